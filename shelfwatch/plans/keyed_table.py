@@ -1,0 +1,51 @@
+"""An output table whose rows are replaced by key."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfwatch.operators.picks import last_per
+from shelfwatch.operators.slices import lookup
+from shelfwatch.sources.table_set import TableSet
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table under ``folder/name`` in which the newest revision of each key hides the older ones.
+
+    An upsert writes only the rows it is given, which suits streams. Writing them twice changes nothing.
+    ``within`` names the column that tells a key's rows apart, if a key has more than one.
+    """
+
+    spark: SparkSession
+    folder: str
+    name: str
+    schema: str
+    keys: tuple[str, ...]
+    within: str | None = None
+    max_revisions: int = 32
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Replace all rows of the keys that occur in ``rows``. Beyond ``max_revisions``, fold the table into one."""
+        tables = self._open()
+        tables.append(self.name, rows.withColumn("revision", F.lit(tables.version + 1)))
+        if len(tables.folders(self.name)) > self.max_revisions:
+            tables.replace(self.name, self._newest(tables).sortWithinPartitions(*self.keys, self.within or "revision"))
+        tables.commit()
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._newest(self._open()).drop("revision")
+
+    def _open(self) -> TableSet:
+        return TableSet(self.spark, f"{self.folder}/{self.name}", {self.name: f"{self.schema}, revision bigint"})
+
+    def _newest(self, tables: TableSet) -> DataFrame:
+        rows = tables.read(self.name)
+        if len(tables.folders(self.name)) <= 1:
+            return rows
+        if self.within is None:
+            return last_per(rows, self.keys, ["revision"])
+        current = rows.groupBy(*self.keys).agg(F.max("revision").alias("revision"))
+        return lookup(rows, current, on=[*self.keys, "revision"], spread_by=self.within, how="semi").select(rows.columns)
