@@ -28,6 +28,11 @@ def latest_captures(captures: DataFrame, *extra_columns: str) -> DataFrame:
     return last_per(captures.select("product_id", *_STATE, *extra_columns), ["product_id"], TIME_ORDER)
 
 
+def advance_latest(latest: DataFrame, captures: DataFrame) -> DataFrame:
+    """A table of ``latest_captures`` brought up to date with more captures."""
+    return latest_captures(latest.unionByName(captures.select(*latest.columns)))
+
+
 def with_previous(captures: DataFrame, slices: Slices | None = None, **more_steps: Step) -> DataFrame:
     """Put the capture before it in time beside each capture. Columns that go unused are never computed."""
     return (slices or timelines(captures)).scan(

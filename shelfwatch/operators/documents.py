@@ -18,9 +18,6 @@ from shelfwatch.functions.sitemaps import INDEX_PATH, PRODUCT_SITEMAP_MARKER, re
 from shelfwatch.functions.urls import JSON_SUFFIX, PRODUCT_MARKER, is_product_url
 from shelfwatch.operators.fetches import last_attempts, succeeded
 
-# Up to this many run ids are broadcast to pick out their responses: 8 MB of ids.
-MAX_BROADCAST_RUNS = 1_000_000
-
 
 class _Reader(NamedTuple):
     applies_to: Callable[[Column], Column]
@@ -61,15 +58,3 @@ def read_documents(responses: DataFrame, *readings: str) -> DataFrame:
         *(reading(reader).alias(name) for name, reader in readers.items()),
     )
     return last_attempts(attempts).where(succeeded()).select("run_id", "request_url", "fetched_at", *readers)
-
-
-def responses_around(runs: DataFrame, responses: DataFrame) -> DataFrame:
-    """At least the responses of ``runs``, and as few others as can be left out without shuffling bodies.
-
-    Run ids rise with time, so their range lets the scan skip the files of all other periods.
-    """
-    count, first, last = runs.agg(F.count("*"), F.min("run_id"), F.max("run_id")).first()
-    in_range = responses.where(F.col("run_id").between(first, last))
-    if count > MAX_BROADCAST_RUNS:
-        return in_range
-    return in_range.join(F.broadcast(runs.select("run_id")), "run_id", "semi")

@@ -5,16 +5,14 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.dates import MICROS_PER_SECOND, micros_between
 from shelfwatch.operators.changes import TIME_ORDER, with_previous
-from shelfwatch.operators.slices import Slices, lookup, max_before, running_sum
+from shelfwatch.operators.slices import Slices, lookup, max_before, overall_sum, running_sum
 from shelfwatch.sources.workspace import materialize
 
 
 def lower_medians(counts: DataFrame, key: str, value: str) -> DataFrame:
     """Each key's exact lower ``median``, from a stored table of how often (``count``) it has each value."""
-    slices = Slices.of(counts, [key], [value])
-    totals = counts.groupBy(key).agg(F.sum("count").alias("total"))
-    cumulated = slices.scan(slices.label(counts), reached=running_sum("count"))
-    return slices.join(cumulated, totals).where("2 * reached >= total").groupBy(key).agg(F.min(value).alias("median"))
+    cumulated = Slices.of(counts, [key], [value]).scan(counts, reached=running_sum("count"), total=overall_sum("count"))
+    return cumulated.where("2 * reached >= total").groupBy(key).agg(F.min(value).alias("median"))
 
 
 def price_outliers(captures: DataFrame, factor: int = 10) -> DataFrame:

@@ -90,6 +90,26 @@ def min_after(value: Column | str) -> Step:
     return replace(min_before(value), backwards=True)
 
 
+def overall_sum(value: Column | str) -> Step:
+    """The sum of ``value`` over all rows of the key."""
+    return _overall(value, F.sum)
+
+
+def overall_min(value: Column | str) -> Step:
+    """The least ``value`` over all rows of the key."""
+    return _overall(value, F.min)
+
+
+def _overall(value: Column | str, aggregate: Callable[..., Column]) -> Step:
+    everything = Window.unboundedPreceding, Window.unboundedFollowing
+    return Step(
+        within=lambda window: aggregate(value).over(window.rowsBetween(*everything)),
+        summary=lambda order: aggregate(value),
+        carry=lambda summary, window: aggregate(summary).over(window.rowsBetween(*everything)),
+        merge=lambda own, inherited: F.coalesce(inherited, own),
+    )
+
+
 def _neighbour(value: Column | str, shift: Callable[..., Column], edge: Callable[..., Column]) -> Step:
     return Step(
         within=lambda window: shift(value).over(window),

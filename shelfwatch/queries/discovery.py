@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.operators import listings, sitemaps, url_lists
+from shelfwatch.operators import click_depth, listings, sitemaps, url_lists
 from shelfwatch.plans.scraping import discover, parse_responses, report_aborted
 from shelfwatch.queries import sql_parts as sql
 from shelfwatch.sources.tables import read_table, read_tables
@@ -105,3 +105,8 @@ def plan_product_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     runs, lines, responses = read_tables(spark, data_dir, "scrape_runs", "url_lines", "responses")
     found = discover(runs, lines, responses, "sitemap", "links")
     return listings.product_requests(listings.plan_work(runs, found.inputs, found.documents))
+
+
+def page_click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many clicks from the home page each address of a run lies."""
+    return click_depth.page_click_depth(*read_tables(spark, data_dir, "scrape_runs", "responses"))

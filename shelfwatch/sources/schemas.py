@@ -58,3 +58,29 @@ RUN_REPORTS = """
     stock_split array<struct<status: string, product_count: bigint, percentage: double>>,
     top_prices array<struct<pos: int, name: string, price_eur: double>>
 """
+
+LIVE_ALERT_TABLES = {
+    "alerts": """
+        capture_id bigint, alert_type string, product_id bigint, created_at timestamp, old_value string,
+        new_value string
+    """,
+    "latest_captures": STORE_TABLES["latest_captures"],
+}
+RECORD_LOW_TABLES = {
+    "record_lows": """
+        capture_id bigint, product_id bigint, captured_at timestamp, currency string, old_low_cents bigint,
+        price_cents bigint
+    """,
+    "lowest_prices": "product_id bigint, currency string, low_cents bigint",
+}
+LIVE_CATALOG = """
+    url string, handle string, name string, currency string, last_price_cents bigint, last_available boolean,
+    first_seen_at timestamp, last_seen_at timestamp
+"""
+RUN_HOURS = """
+    run_id bigint, hour_start timestamp, attempt_count bigint, no_connection_count bigint, http_error_count bigint
+"""
+POLLING_BURSTS = """
+    host string, period_start timestamp, started_at timestamp, ended_at timestamp, capture_count bigint,
+    sold_out_count bigint
+"""

@@ -47,6 +47,15 @@ class TrackerStore:
         )
         return reduce(DataFrame.unionByName, descriptions)
 
+    def product_totals(self) -> DataFrame:
+        """Each product's last state with its numbers of captures and alerts, all from one consistent view."""
+        tables = self.open()
+        totals = tables.read("products").select("id", "url", "last_price_cents", "last_available", "last_seen_at")
+        for name, count in (("captures", "capture_count"), ("alerts", "alert_count")):
+            counts = tables.read(name).groupBy("product_id").count().toDF("id", count)
+            totals = totals.join(counts, "id", "left").fillna(0, [count])
+        return totals
+
 
 def trial_store(spark: SparkSession, base: str | None = None) -> TrackerStore:
     """A new store in the shared scratch folder, for seeing what a job would write without touching ``base``."""

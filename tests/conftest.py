@@ -6,8 +6,7 @@ import pytest
 
 from shelfwatch.operators.slices import SLICE_ROWS_SETTING
 from shelfwatch.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward_tables import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -41,3 +40,21 @@ def slice_rows(spark):
     """Call with a small number to have keys of more rows treated as hot for the rest of the test."""
     yield lambda rows: spark.conf.set(SLICE_ROWS_SETTING, str(rows))
     spark.conf.unset(SLICE_ROWS_SETTING)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir", "empty_dir"])
+def any_dir(request, slice_rows):
+    """Each folder of tables in turn. On the awkward ones, slices are so small that many keys count as hot."""
+    if request.param == "awkward_dir":
+        slice_rows(7)
+    return request.getfixturevalue(request.param)
