@@ -1,4 +1,8 @@
-"""Reading loosely typed JSON through Spark's variant type, which tells ``29.95`` from ``"29.95"``."""
+"""Reading loosely typed JSON through Spark's variant type, which tells ``29.95`` from ``"29.95"``.
+
+Spark's JSON functions stop after the first value, so they read ``12 euros`` as 12. To reject that, a text is
+parsed as the first element of an array whose second element, a hash of the text, must come out intact.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,22 +11,35 @@ from shelfwatch.functions.binding import let
 
 # The JSON values that count as "not given", as Spark prints them.
 _BLANK_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
+_STANDARD_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_strictly(text: Column) -> Column:
-    """The single JSON value in a text, or null if the text is anything else.
+def _sealed(text: Column | str) -> Column:
+    return F.concat(F.lit("["), text, F.lit(',{"seal":'), F.xxhash64(text).cast("string"), F.lit("}]"))
 
-    ``try_parse_json`` stops after the first value, so it reads ``12 euros`` as 12. Here the text is parsed
-    as the first element of an array whose second element, a hash of the text, must come out intact.
-    """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    return let(
-        sealed,
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "bigint") == seal, F.try_variant_get(pair, "$[0]", "variant")
-        ),
-    )
+
+def _struct_of(keys: tuple[str, ...]) -> str:
+    return "struct<" + ", ".join(f"`{key}`: variant" for key in keys) + ">"
+
+
+def parse_value(text: Column | str) -> Column:
+    """The one JSON value in a text as a variant, or null if the text is anything else."""
+
+    def first_if_intact(pair: Column) -> Column:
+        intact = F.try_variant_get(pair, "$[1].seal", "bigint") == F.xxhash64(text)
+        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
+
+    return let(F.try_parse_json(_sealed(text)), first_if_intact)
+
+
+def parse_members(text: Column | str, *keys: str) -> Column:
+    """The ``members`` of the one JSON object in a text. The rest of the document is checked but never built."""
+
+    def first_if_intact(pair: Column) -> Column:
+        return F.when(F.get(pair, 1).seal.try_cast("bigint") == F.xxhash64(text), F.get(pair, 0))
+
+    schema = f"array<{_struct_of((*keys, 'seal'))}>"
+    return let(F.from_json(_sealed(text), schema, _STANDARD_JSON_ONLY), first_if_intact)
 
 
 def members(value: Column, *keys: str, path: str = "$") -> Column:
@@ -30,8 +47,7 @@ def members(value: Column, *keys: str, path: str = "$") -> Column:
 
     A missing key is SQL null, while a key set to JSON null is a variant.
     """
-    fields = ", ".join(f"`{key}`: variant" for key in keys)
-    return F.try_variant_get(value, path, f"struct<{fields}>")
+    return F.try_variant_get(value, path, _struct_of(keys))
 
 
 def kind(value: Column) -> Column:

@@ -19,7 +19,7 @@ _URL_PARTS = re.compile(r"(?:([A-Za-z][A-Za-z0-9+.-]*):)?(//[^/?#]*)?([^?#]*)")
 _LINE_WRAPS = re.compile(r"[\t\n\r]")
 
 
-def page_links(page: Column, page_url: Column, containing: str = "") -> Column:
+def page_links(page: Column | str, page_url: Column | str, containing: str = "") -> Column:
     """The targets, without query or fragment, of the links whose decoded text has ``containing`` in it.
 
     Links resolve against the requested address; ``<base>`` is ignored.

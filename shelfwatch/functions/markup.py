@@ -8,7 +8,7 @@ repeats are possessive and every construct may end with the page, so a cut-off p
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_VALUE = r"""(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)"""
+_VALUE = r"""(?:"[^"]*+"?+|'[^']*+'?+|(?!["'])[^\s>]*+)"""
 _ATTRIBUTE = rf"(?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+)"
 _NAME_END = r"(?=[\s/>])"
 
@@ -20,7 +20,7 @@ _ANY_TAG = rf"<[a-z][^\s/>]*+{_ATTRIBUTE}*+"
 def _start_tag(tag: str, attribute: str, value: str) -> str:
     """A complete start tag whose first attribute of the given name matches ``value``."""
     other_attribute = rf"(?:(?!{attribute}[\s/>=]){_ATTRIBUTE})"
-    return rf"<{tag}{_NAME_END}{other_attribute}*+{attribute}\s*+=\s*+(?>{value}){_ATTRIBUTE}*+>"
+    return rf"<{tag}{_NAME_END}{other_attribute}*+{attribute}\s*+=\s*+{value}{_ATTRIBUTE}*+>"
 
 
 _ANCHOR = _start_tag("a", "href", f"({_VALUE})")
@@ -28,13 +28,13 @@ _JSON_LD_TYPE = r"""(?-i:"application/ld\+json"|'application/ld\+json'|applicati
 _JSON_LD = _start_tag("script", "type", _JSON_LD_TYPE) + rf"(.*?)(?:</script{_NAME_END}|\z)"
 
 
-def _find_all(html: Column, wanted: str) -> Column:
+def _find_all(html: Column | str, wanted: str) -> Column:
     """The non-empty texts of the one group in ``wanted``, in document order."""
     pattern = f"(?is)(?=<)(?:{wanted}|{_COMMENT}|{_RAW_TEXT}|{_ANY_TAG})"
     return F.array_remove(F.regexp_extract_all(F.coalesce(html, F.lit("")), F.lit(pattern), 1), "")
 
 
-def raw_hrefs(html: Column) -> Column:
+def raw_hrefs(html: Column | str) -> Column:
     """The distinct ``href`` values of a page's anchors as written, with their quotes and entities."""
     return F.array_distinct(_find_all(html, _ANCHOR))
 

@@ -1,13 +1,16 @@
 """Reading a product out of its JSON or out of its page.
 
 Both readers return a struct of an ``outcome`` and a ``product``, which is null unless the outcome is ``ok``.
+They take the names of their input columns. The expressions are large, so each is built only once.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.binding import let
-from shelfwatch.functions.json_values import given, is_given, kind, members, parse_strictly, text_or
+from shelfwatch.functions.json_values import given, is_given, kind, members, parse_members, parse_value, text_or
 from shelfwatch.functions.markup import json_ld_blocks
 from shelfwatch.functions.money import price_in_cents
 from shelfwatch.functions.text import trim
@@ -16,50 +19,48 @@ from shelfwatch.functions.urls import last_segment, without_json_suffix
 DEFAULT_CURRENCY = "EUR"
 
 
-def read_product_json(body: Column, request_url: Column) -> Column:
+@cache
+def read_product_json(body: str, request_url: str) -> Column:
     """Read a product's JSON, whose prices are in cents.
 
     The outcome is ``fallback`` when the text or its price is unreadable, which the product's page may make
     up for, and ``error`` when valid JSON has the wrong shape. Only the first variant is consulted.
     """
 
-    def parts(document: Column) -> Column:
-        return F.struct(
-            document.isNotNull().alias("is_json"),
-            members(document, "title", "handle", "price", "currency", "available", "variants").alias("top"),
-            members(document, "price", "available", path="$.variants[0]").alias("variant"),
+    def read_object(top: Column) -> Column:
+        first_variant = members(top.variants, "price", "available", path="$[0]")
+        return (
+            F.when(top.isNotNull(), let(first_variant, lambda variant: _read_fields(top, variant, request_url)))
+            .when(parse_value(body).isNotNull(), _reading("error"))
+            .otherwise(_reading("fallback"))
         )
 
-    def interpret(document: Column) -> Column:
-        top, variant = document.top, document.variant
-        price = F.coalesce(given(top.price), given(variant.price))
-        handle = text_or(top.handle, without_json_suffix(F.substring_index(request_url, "/", -1)))
-        misshapen = (
-            top.isNull() | (variant.isNull() & is_given(top.variants)) | kind(price).isin("ARRAY", "OBJECT")
+    return let(parse_members(body, "title", "handle", "price", "currency", "available", "variants"), read_object)
+
+
+def _read_fields(top: Column, variant: Column, request_url: str) -> Column:
+    handle = text_or(top.handle, without_json_suffix(F.substring_index(request_url, "/", -1)))
+
+    def judge(product: Column) -> Column:
+        not_text = product.handle.isNull() | product["name"].isNull() | product.currency.isNull()
+        return (
+            F.when(product.price_cents.isNull(), _reading("fallback"))
+            .when(not_text, _reading("error"))
+            .otherwise(_reading("ok", product))
         )
+
+    def read_at(price: Column) -> Column:
         product = _product(
             handle=handle,
             name=trim(text_or(top.title, handle)),
-            price_cents=let(price, _whole_cents),
+            price_cents=_whole_cents(price),
             currency=text_or(top.currency, F.lit(DEFAULT_CURRENCY)),
             available=is_given(F.coalesce(variant.available, top.available)),
         )
+        misshapen = (variant.isNull() & is_given(top.variants)) | kind(price).isin("ARRAY", "OBJECT")
+        return F.when(misshapen, _reading("error")).otherwise(let(product, judge))
 
-        def judge(read: Column) -> Column:
-            not_text = read.handle.isNull() | read["name"].isNull() | read.currency.isNull()
-            return (
-                F.when(read.price_cents.isNull(), _reading("fallback"))
-                .when(not_text, _reading("error"))
-                .otherwise(_reading("ok", read))
-            )
-
-        return (
-            F.when(~document.is_json, _reading("fallback"))
-            .when(misshapen, _reading("error"))
-            .otherwise(let(product, judge))
-        )
-
-    return let(let(parse_strictly(body), parts), interpret)
+    return let(F.coalesce(given(top.price), given(variant.price)), read_at)
 
 
 def _whole_cents(price: Column) -> Column:
@@ -72,14 +73,15 @@ def _whole_cents(price: Column) -> Column:
     )
 
 
-def read_product_page(body: Column, request_url: Column) -> Column:
+@cache
+def read_product_page(body: str, request_url: str) -> Column:
     """Read the first JSON-LD block of a page that is a ``Product``; later blocks describe other things.
 
     The outcome is ``no_product`` without such a block, and ``bad_product`` if it has no usable price or name.
+    A currency that is not text is kept as its JSON.
     """
-    blocks = F.transform(
-        json_ld_blocks(body), lambda text: members(parse_strictly(trim(text)), "@type", "name", "offers")
-    )
+    texts = F.transform(json_ld_blocks(F.col(body)), trim)
+    blocks = F.transform(texts, lambda text: parse_members(text, "@type", "name", "offers"))
     first_product = F.get(F.filter(blocks, lambda block: block["@type"].cast("string") == "Product"), 0)
 
     def interpret(block: Column) -> Column:

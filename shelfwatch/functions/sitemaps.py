@@ -23,7 +23,7 @@ PRODUCT_SITEMAP_MARKER = "/sitemap_products_"
 _NAMESPACE_END = "/schemas/sitemap/0.9"
 
 
-def read_sitemap(xml: Column) -> Column:
+def read_sitemap(xml: Column | str) -> Column:
     """A document's ``product_sitemaps`` and ``product_urls`` in order; null unless it is well-formed XML."""
 
     @F.arrow_udf("struct<product_sitemaps: array<string>, product_urls: array<string>>")

@@ -27,6 +27,7 @@ from shelfwatch.functions.urls import (
 )
 from shelfwatch.operators.fetches import succeeded
 from shelfwatch.operators.slices import Slices, slice_rows
+from shelfwatch.sources.tables import spread
 from shelfwatch.sources.workspace import materialize, scratch_path, write_and_read
 
 # The helpers travel with the task, so executors do not need this package installed.
@@ -40,7 +41,7 @@ def page_click_depth(runs: DataFrame, responses: DataFrame) -> DataFrame:
     url = F.col("request_url")
     fetched = responses.where(succeeded() & ~url.endswith(JSON_SUFFIX) & ~url.contains(".xml") & is_web_url(trim(url)))
     by_run = Slices.of(fetched, ["run_id"], ["response_id"])
-    linked = fetched.select("run_id", "response_id", "request_url", page_links(F.col("body"), url).alias("links"))
+    linked = spread(fetched).select("run_id", "response_id", url, page_links("body", url).alias("links"))
     own_links = F.filter("links", lambda link: is_web_url(link) & (authority(link) == F.col("shop_host")))
     pages = by_run.join(linked.dropDuplicates(["response_id"]), runs).select(
         "run_id",

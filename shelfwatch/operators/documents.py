@@ -21,7 +21,7 @@ from shelfwatch.operators.fetches import last_attempts, succeeded
 
 class _Reader(NamedTuple):
     applies_to: Callable[[Column], Column]
-    read: Callable[[Column, Column], Column]
+    read: Callable[[str, str], Column]
 
 
 _READERS = {
@@ -43,18 +43,13 @@ def read_documents(responses: DataFrame, *readings: str) -> DataFrame:
     """
     readers = {name: _READERS[name] for name in readings or _READERS}
     url = F.col("request_url")
-
-    def reading(reader: _Reader) -> Column:
-        wanted = succeeded() & reader.applies_to(url)
-        # Spark calls a Python function for every row, whatever the condition around it, so the inputs are masked too.
-        return F.when(wanted, reader.read(F.when(wanted, F.col("body")), F.when(wanted, url)))
-
-    attempts = responses.where(reduce(or_, (reader.applies_to(url) for reader in readers.values()))).select(
-        "run_id",
-        "request_url",
-        "fetched_at",
-        "response_id",
-        "status",
-        *(reading(reader).alias(name) for name, reader in readers.items()),
-    )
-    return last_attempts(attempts).where(succeeded()).select("run_id", "request_url", "fetched_at", *readers)
+    attempts = responses.where(reduce(or_, (reader.applies_to(url) for reader in readers.values())))
+    for name, reader in readers.items():
+        # Spark calls a Python function for every row, whatever the condition around it, so the body is masked too.
+        attempts = (
+            attempts.withColumn("wanted", succeeded() & reader.applies_to(url))
+            .withColumn("wanted_body", F.expr("if(wanted, body, NULL)"))
+            .withColumn(name, F.when(F.col("wanted"), reader.read("wanted_body", "request_url")))
+        )
+    deciding = last_attempts(attempts.drop("body", "wanted", "wanted_body"))
+    return deciding.where(succeeded()).select("run_id", "request_url", "fetched_at", *readers)

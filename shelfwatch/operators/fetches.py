@@ -9,21 +9,22 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.urls import JSON_SUFFIX, PRODUCT_MARKER, written_host
 from shelfwatch.operators.picks import last_per
-from shelfwatch.operators.slices import lookup
+from shelfwatch.operators.slices import Slices
 
 UNKNOWN_SHOP = "unknown"
 _ATTEMPT_ORDER = ("fetched_at", "response_id")
+_HTTP_ERROR = "status >= 400 AND status <= 599"
 _TOO_MANY_REQUESTS = 429
 
 
 def is_http_error() -> Column:
     """Whether the shop answered an attempt with an error; null if it did not answer."""
-    return F.col("status").between(400, 599)
+    return F.expr(_HTTP_ERROR)
 
 
 def succeeded() -> Column:
     """Whether an attempt brought a document."""
-    return F.isnotnull("status") & ~is_http_error()
+    return F.expr(f"status IS NOT NULL AND NOT ({_HTTP_ERROR})")
 
 
 def last_attempts(responses: DataFrame, **totals: Column) -> DataFrame:
@@ -43,8 +44,10 @@ def catalog_requests(runs: DataFrame, products: DataFrame) -> DataFrame:
         written_host("url").alias("shop_host"),
         F.concat("url", F.lit(JSON_SUFFIX)).alias("request_url"),
     )
-    return lookup(addresses, runs, on=["shop_host"], spread_by="product_id").select(
-        "run_id", "product_id", "request_url"
+    return (
+        Slices.of(addresses, ["shop_host"], ["product_id"])
+        .join_many(addresses, runs.select("run_id", "shop_host"), spread_other_by="run_id")
+        .select("run_id", "product_id", "request_url")
     )
 
 

@@ -3,10 +3,11 @@
 Listings with the same set of words, whatever their order, case, accents or punctuation, share a wording.
 Two wordings name the same article when
 
-1. their common words carry a good part of the weight of each, where rare words weigh most;
+1. they share a telling word: one that is rare, or that carries much of the weight of both;
 2. every word of one appears in the other, give or take a slip of one letter, so that a shop may add
-   words such as "new season" but another colour or size is another article; and
-3. their usual prices are not far apart in a currency that both are sold in.
+   words such as "new season" but another colour or size is another article;
+3. the words that they have in common carry a good part of the weight of each, rare words weighing most; and
+4. their usual prices are not far apart in a currency that both are sold in.
 
 An article is a connected group of wordings.
 """
@@ -22,6 +23,9 @@ from shelfwatch.operators.similarity import candidate_pairs, rarest_first
 from shelfwatch.operators.slices import Slices, lookup, overall_min
 from shelfwatch.sources.workspace import materialize
 
+# A word found in at most this many wordings is rare.
+_RARE = 20
+
 
 def match_across_shops(
     products: DataFrame, captures: DataFrame, min_shared_weight: float = 0.4, max_price_ratio: float = 3.0
@@ -57,11 +61,11 @@ def _listings(products: DataFrame, captures: DataFrame) -> DataFrame:
         F.max_by(F.struct("captured_at", "price_cents", "available", "currency"), F.struct(*TIME_ORDER)).alias("seen")
     )
     usual = captures.groupBy(F.col("product_id").alias("id"), "currency").agg(F.avg(F.ln("price_cents")).alias("usual"))
-    saved = "struct(last_seen_at AS captured_at, last_price_cents AS price_cents, last_available AS available, currency)"
+    saved = "last_seen_at AS captured_at, last_price_cents AS price_cents, last_available AS available, currency"
     worded = products.withColumn("wording", F.array_join(words("name"), " "))
     described = (
         worded.join(histories, "id", "left")
-        .withColumn("state", F.expr(f"if(seen.captured_at >= last_seen_at, seen, {saved})"))
+        .withColumn("state", F.expr(f"if(seen.captured_at >= last_seen_at, seen, struct({saved}))"))
         .select("id", bare_host("url").alias("host"), "name", "wording", "state.*")
         .join(usual, ["id", "currency"], "left")
         .withColumn("usual", F.coalesce("usual", F.ln("price_cents")))
@@ -77,25 +81,29 @@ def _similar_wordings(listings: DataFrame, min_shared_weight: float) -> DataFram
     def weight(tokens: Column | str) -> Column:
         return F.aggregate(tokens, F.lit(0.0), lambda total, word: total + F.log1p(wording_count / word.frequency) ** 2)
 
+    def is_telling(word: Column, index: Column) -> Column:
+        with_commoner_words = F.slice("tokens", index + 1, F.size("tokens"))
+        return (word.frequency <= _RARE) | (weight(with_commoner_words) >= F.col("needed"))
+
     ranked = rarest_first(wordings).withColumn("needed", min_shared_weight * weight("tokens"))
-    # A word can be the rarest one shared only if it and the commoner words still weigh enough.
-    prefix = F.filter("tokens", lambda word, index: weight(F.slice("tokens", index + 1, F.size("tokens"))) >= F.col("needed"))
-    signatures = ranked.select("id", F.explode(prefix.token).alias("signature"))
+    signatures = ranked.select("id", F.explode(F.filter("tokens", is_telling).token).alias("signature"))
+    common = {"common": _found_in("tokens", "other_tokens"), "other_common": _found_in("other_tokens", "tokens")}
     return (
         candidate_pairs(ranked, signatures)
-        .where(weight(F.array_intersect("tokens", "other_tokens")) >= F.greatest("needed", "other_needed"))
-        .where(_covers("tokens.token", "other_tokens.token") | _covers("other_tokens.token", "tokens.token"))
+        .withColumns(common)
+        .where("common = tokens OR other_common = other_tokens")
+        .where((weight("common") >= F.col("needed")) & (weight("other_common") >= F.col("other_needed")))
         .selectExpr("id AS left", "other_id AS right")
     )
 
 
-def _covers(longer: str, shorter: str) -> Column:
+def _found_in(tokens: str, other_tokens: str) -> Column:
     def resembles(word: Column, other: Column) -> Column:
         # In a number or a very short word, one character is a different quantity or size rather than a slip.
         may_slip = (F.greatest(F.length(word), F.length(other)) >= 3) & ~word.rlike(r"\A\p{N}")
         return (word == other) | (may_slip & (F.levenshtein(word, other, 1) == 1))
 
-    return F.forall(shorter, lambda word: F.exists(longer, lambda other: resembles(word, other)))
+    return F.filter(tokens, lambda word: F.exists(other_tokens, lambda other: resembles(word.token, other.token)))
 
 
 def _without_price_conflicts(links: DataFrame, listings: DataFrame, max_price_ratio: float) -> DataFrame:

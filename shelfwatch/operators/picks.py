@@ -3,7 +3,7 @@
 Every task reduces its own rows before the shuffle, so a hot key costs only a few rows per task.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """Each key's first row in ``order``, beside any ``totals`` aggregated over all of the key's rows."""
-    return _pick(F.min_by, rows, keys, order, totals)
+    return _pick("min_by", rows, keys, order, totals)
 
 
 def last_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """Each key's last row in ``order``, beside any ``totals`` aggregated over all of the key's rows."""
-    return _pick(F.max_by, rows, keys, order, totals)
+    return _pick("max_by", rows, keys, order, totals)
 
 
 def top_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
@@ -29,15 +29,11 @@ def top_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     return ranked.where(F.col("pos") <= count)
 
 
-def _pick(
-    choose: Callable[[Column, Column], Column],
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    totals: dict[str, Column],
-) -> DataFrame:
-    rest = F.struct(*(name for name in rows.columns if name not in keys))
-    picked = rows.groupBy(*keys).agg(
-        choose(rest, F.struct(*order)).alias("picked"), *(total.alias(name) for name, total in totals.items())
+def _pick(choice: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: dict) -> DataFrame:
+    rest = [name for name in rows.columns if name not in keys]
+    picked = F.expr(f"{choice}(struct({', '.join(rest)}), struct({', '.join(order)})) AS picked")
+    return (
+        rows.groupBy(*keys)
+        .agg(picked, *(total.alias(name) for name, total in totals.items()))
+        .selectExpr(*(name if name in keys else f"picked.{name}" for name in rows.columns), *totals)
     )
-    return picked.select(*(name if name in keys else f"picked.{name}" for name in rows.columns), *totals)

@@ -16,6 +16,8 @@ from shelfwatch.sources.workspace import materialize
 
 # Keeps floating-point error in the filters from losing a pair that lies exactly on the threshold.
 _SLACK = 1e-9
+# The work under one signature is quadratic, so it is shared out in much smaller slices than usual.
+_BLOCK_ROWS = 2000
 
 
 def rarest_first(items: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -31,7 +33,7 @@ def rarest_first(items: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return materialize(ranked, "tokens")
 
 
-def candidate_pairs(ranked: DataFrame, signatures: DataFrame, plausible: Column | None = None) -> DataFrame:
+def candidate_pairs(ranked: DataFrame, signatures: DataFrame, plausible: Column | str = "true") -> DataFrame:
     """The rows of ``ranked`` that share a ``signature``, two by two; the larger id's columns begin with ``other_``.
 
     ``plausible`` sees both rows of ``signatures`` inside the join, so the pairs that it rejects are never output.
@@ -40,8 +42,8 @@ def candidate_pairs(ranked: DataFrame, signatures: DataFrame, plausible: Column
     def as_other(rows: DataFrame) -> DataFrame:
         return rows.toDF(*(name if name == "signature" else f"other_{name}" for name in rows.columns))
 
-    met = Slices.of(signatures, ["signature"], ["id"]).join(signatures, as_other(signatures)).where("id < other_id")
-    pairs = (met if plausible is None else met.where(plausible)).select("id", "other_id").distinct()
+    met = Slices.of(signatures, ["signature"], ["id"], size=_BLOCK_ROWS).join(signatures, as_other(signatures))
+    pairs = met.where("id < other_id").where(plausible).select("id", "other_id").distinct()
     return pairs.join(ranked, "id").join(as_other(ranked), "other_id")
 
 

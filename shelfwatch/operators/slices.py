@@ -20,6 +20,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 SLICE_ROWS_SETTING = "spark.shelfwatch.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
@@ -136,27 +137,30 @@ def _window(keys: Sequence[str], order: Sequence[str], step: Step) -> WindowSpec
     return Window.partitionBy(*keys).orderBy(*(map(F.desc, order) if step.backwards else order))
 
 
-def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
-    """A row's place in the table. The constant gives a table without keys one key to compare."""
-    return F.struct(F.struct(F.lit(0).alias("_table"), *keys).alias("key"), F.struct(*order).alias("at"))
-
-
 @dataclass(frozen=True)
 class _Cuts:
     points: Column
-    """A constant, sorted array of the places at which a new slice starts."""
+    """A constant, sorted array of the key and order values at which a new slice starts."""
+    point_keys: Column
+    """The same array with only the keys."""
     count: int
     is_cut: Column
-    """A predicate that holds for the rows of cut keys, simple enough to reach a Parquet scan."""
+    """A predicate on the keys that holds for exactly the cut ones, and that a Parquet scan can use."""
+
+    def with_rank(
+        self, rows: DataFrame, name: str, columns: Sequence[str], among: Column, has_passed: Callable[..., Column]
+    ) -> DataFrame:
+        """Add how many cuts a row's ``columns`` have passed, or 0 if its key is not cut.
 
-    def with_rank(self, rows: DataFrame, name: str, passed: Callable[[Column], Column]) -> DataFrame:
-        """Add the number of cuts that a row has ``passed``, by a binary search unrolled into generated code."""
-        rows = rows.withColumn(name, F.lit(0))
+        This is a binary search, unrolled into one projection per step so that it runs as generated code.
+        """
+        rows = rows.withColumns({"_place": F.when(self.is_cut, F.struct(*columns)), name: F.lit(0)})
+        place, rank = F.col("_place"), F.col(name)
         for bit in reversed(range(self.count.bit_length())):
-            further = F.col(name) + (1 << bit)
-            reached = passed(F.try_element_at(self.points, further))
-            rows = rows.withColumn(name, F.when(reached, further).otherwise(F.col(name)))
-        return rows
+            further = rank + (1 << bit)
+            passed = has_passed(place, F.try_element_at(among, further))
+            rows = rows.withColumn(name, F.when(passed, further).otherwise(rank))
+        return rows.drop("_place")
 
 
 @dataclass(frozen=True)
@@ -173,10 +177,21 @@ class Slices:
     tie_breakers: tuple[str, ...] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None) -> "Slices":
-        """Find the oversized keys of ``rows``. This reads the named columns at once, so pass a stored table."""
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        row_count: int | None = None,
+        size: int | None = None,
+    ) -> "Slices":
+        """Find the keys with more than about ``size`` rows.
+
+        This reads the named columns at once, so ``rows`` should be a stored table or a cheap view of one.
+        A known ``row_count``, or an upper bound on it, saves counting.
+        """
         row_count = rows.count() if row_count is None else row_count
-        size = max(slice_rows(rows.sparkSession), math.ceil(row_count / MAX_SLICES))
+        size = max(size or slice_rows(rows.sparkSession), math.ceil(row_count / MAX_SLICES))
         return cls(tuple(keys), tuple(order), _find_cuts(rows, keys, order, size) if row_count > size else None)
 
     def then_by(self, *columns: str) -> "Slices":
@@ -190,13 +205,12 @@ class Slices:
         """
         if self.cuts is None or self._mark in rows.columns:
             return rows
-        placed = rows.withColumn("_point", _point(self.keys, self.order))
-        return self.cuts.with_rank(placed, self._mark, lambda cut: cut <= F.col("_point")).drop("_point")
+        return self.cuts.with_rank(rows, self._mark, (*self.keys, *self.order), self.cuts.points, operator.ge)
 
     def scan(self, rows: DataFrame, **steps: Step) -> DataFrame:
         """Add one new column per step, computed along each key's rows in order."""
         order = (*self.order, *self.tie_breakers)
-        partition = self.keys if self.cuts is None else (*self.keys, self._mark)
+        partition = self._partition
         labelled = self.label(rows)
         scanned = labelled.withColumns(
             {name: step.within(_window(partition, order, step)) for name, step in steps.items()}
@@ -216,7 +230,7 @@ class Slices:
                 for name, step in steps.items()
             ),
         )
-        return scanned.join(F.broadcast(inherited), list(partition), "left").select(
+        return scanned.join(F.broadcast(inherited), partition, "left").select(
             *rows.columns,
             *(step.merge(F.col(name), F.col(f"_inherited_{name}")).alias(name) for name, step in steps.items()),
         )
@@ -225,15 +239,37 @@ class Slices:
         """Join ``rows`` to ``other`` on the keys, with an inner, left, semi or anti join."""
         if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"A {how} join would report the repeated rows of the other side as unmatched.")
+        joined = self.label(rows).join(self._repeat(other), self._partition, how)
+        return joined if self._mark in rows.columns else joined.drop(self._mark)
+
+    def join_many(self, rows: DataFrame, other: DataFrame, spread_other_by: str) -> DataFrame:
+        """An inner join in which the stored table ``other`` may have many rows per key as well.
+
+        The output is the product of both sides, so ``other`` is cut too, and much more finely. Each pair of
+        slices then meets in a task of its own.
+        """
+        spark = rows.sparkSession
+        theirs = Slices.of(other, self.keys, [spread_other_by], size=math.isqrt(slice_rows(spark)))
+        if theirs.cuts is None:
+            return self.join(rows, other)
+        cell = [*self._partition, theirs._mark]
+        # Adaptive execution sizes tasks by their input, and would merge these again but for an explicit number.
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        left = theirs._repeat(self.label(rows)).repartition(tasks, *cell)
+        right = self._repeat(theirs.label(other)).repartition(tasks, *cell)
+        return left.join(right, cell).drop(self._mark, theirs._mark)
+
+    def _repeat(self, other: DataFrame) -> DataFrame:
+        """Each row once for every slice of its key."""
         if self.cuts is None:
-            return rows.join(other, list(self.keys), how)
+            return other
+        spans = self.cuts.with_rank(other, "_first", self.keys, self.cuts.point_keys, operator.gt)
+        spans = self.cuts.with_rank(spans, "_last", self.keys, self.cuts.point_keys, operator.ge)
+        return spans.select(*other.columns, F.explode(F.sequence("_first", "_last")).alias(self._mark))
 
-        key = _point(self.keys, self.keys).key
-        spans = self.cuts.with_rank(other, "_first", lambda cut: cut.key < key)
-        spans = self.cuts.with_rank(spans, "_last", lambda cut: cut.key <= key)
-        repeated = spans.select(*other.columns, F.explode(F.sequence("_first", "_last")).alias(self._mark))
-        joined = self.label(rows).join(repeated, [*self.keys, self._mark], how)
-        return joined if self._mark in rows.columns else joined.drop(self._mark)
+    @property
+    def _partition(self) -> list[str]:
+        return [*self.keys] if self.cuts is None else [*self.keys, self._mark]
 
     @property
     def _mark(self) -> str:
@@ -244,21 +280,26 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size:
     """Sort a probe of about ``_PROBES_PER_SLICE`` rows per slice, and cut wherever one key fills a whole slice."""
     stride = min(_PROBES_PER_SLICE, size)
     probe = rows.select(*keys, *order).dropna().sample(stride / size, seed=0)
-    ordered = probe.agg(F.sort_array(F.collect_list(_point(keys, order))).alias("probe"))
+    ordered = probe.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("probe"))
 
     def starts_slice(point: Column, index: Column) -> Column:
-        return (index % stride == 0) & (F.get("probe", index - stride).key == point.key)
+        same_key = (F.get("probe", index - stride)[key] == point[key] for key in keys)
+        return reduce(operator.and_, same_key, (index > 0) & (index % stride == 0))
 
     exact_times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
     text = ordered.select(F.to_json(F.filter("probe", starts_slice), exact_times)).first()[0]
     points = json.loads(text)
     if not points:
         return None
-    cut_keys = (F.col(key).isin(sorted({point["key"][key] for point in points})) for key in keys)
+    point_keys = F.from_json(F.lit(text), ArrayType(probe.schema[: len(keys)]), exact_times)
+    tests = [F.col(key).isin(sorted({point[key] for point in points})) for key in keys]
+    if len(keys) > 1:
+        tests.append(F.array_contains(F.array_distinct(point_keys), F.struct(*keys)))
     return _Cuts(
-        points=F.from_json(F.lit(text), ordered.schema["probe"].dataType, exact_times),
+        points=F.from_json(F.lit(text), ArrayType(probe.schema), exact_times),
+        point_keys=point_keys,
         count=len(points),
-        is_cut=reduce(operator.and_, cut_keys, F.lit(True)),
+        is_cut=reduce(operator.and_, tests, F.lit(True)),
     )
 
 

@@ -76,9 +76,9 @@ def count_run_captures(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
-def greatest_id(table: DataFrame) -> Column:
-    """A table's greatest id, or 0 if it is empty, as a scalar subquery."""
-    return table.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+def greatest_id(table: DataFrame) -> int:
+    """A table's greatest id, or 0 if it is empty."""
+    return table.agg(F.max("id")).first()[0] or 0
 
 
 def assign_product_ids(snapshots: DataFrame, products: DataFrame, in_order: Slices | None = None) -> DataFrame:

@@ -1,0 +1,19 @@
+"""Submitting independent Spark jobs side by side."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
+    """Run jobs at once, so that one's stragglers do not idle the cluster, and return their results in order.
+
+    All jobs end before this returns or raises the first failure. They inherit the caller's job group and pool.
+    """
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
+    return [future.result() for future in futures]

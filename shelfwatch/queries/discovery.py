@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.operators import click_depth, listings, sitemaps, url_lists
+from shelfwatch.operators import click_depth, inputs, listings, sitemaps, url_lists
 from shelfwatch.plans.scraping import discover, parse_responses, report_aborted
 from shelfwatch.queries import sql_parts as sql
 from shelfwatch.sources.tables import read_table, read_tables
@@ -95,6 +95,12 @@ def discover_product_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.discover_product_links(*read_tables(spark, data_dir, "scrape_runs", "responses"))
 
 
+def aborted_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that cannot start, each with the reason and the line or sitemap to put right."""
+    runs, lines, responses = read_tables(spark, data_dir, "scrape_runs", "url_lines", "responses")
+    return inputs.aborted_runs(runs, lines, parse_responses(runs, responses, "sitemap"))
+
+
 def gather_run_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated, distinct input URLs of every run. Runs that cannot start are reported."""
     return discover(*read_tables(spark, data_dir, "scrape_runs", "url_lines", "responses"), "sitemap").inputs

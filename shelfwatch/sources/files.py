@@ -16,15 +16,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def names(spark: SparkSession, folder: str, suffix: str) -> list[str]:
-    """The names in a folder that end in ``suffix``; none if the folder is missing."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    listed = (status.getPath().getName() for status in system.listStatus(location))
-    return [name for name in listed if name.endswith(suffix)]
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """A path in the form that means the same from any working directory."""
     system, location = _locate(spark, path)
@@ -41,6 +32,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. Raises ``FileExistsError`` if it is there already."""
     system, location = _locate(spark, path)

@@ -13,6 +13,7 @@ Only one job may write to a root at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +34,7 @@ class TableSet:
         self.spark = spark
         self.root = root
         self._schemas = schemas
-        published = files.names(spark, f"{root}/manifests", suffix=".json")
-        self.version = max((int(name.removesuffix(".json")) for name in published), default=0)
+        self.version = self._newest_version()
         if self.version:
             manifest = json.loads(files.read_text(spark, self._manifest_path(self.version)))
         else:
@@ -76,5 +76,16 @@ class TableSet:
         schema = self._schemas[name]
         return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
 
+    def _newest_version(self) -> int:
+        """Manifests are numbered without gaps, so a search finds the last one without listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/manifests/{version:08d}.json"

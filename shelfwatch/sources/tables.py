@@ -20,6 +20,15 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Share out a scan that is about to be parsed if it would leave most cores idle. A large scan is left alone.
+
+    Spark splits files by their compressed size, and a few megabytes of pages take many seconds to parse.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimiser knows to be empty and drops from joins and unions."""
     return spark.createDataFrame([], schema).limit(0)

@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwatch.sources import files
+
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet, inside this application's part of ``spark.checkpoint.dir``."""
@@ -22,7 +29,26 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     Unlike ``checkpoint()``, a Parquet table lets each reader prune columns and gives the planner its true size.
     """
-    return write_and_read(rows, scratch_path(rows.sparkSession, label))
+    path = scratch_path(rows.sparkSession, label)
+    stored = write_and_read(rows, path)
+    _made_in_scope.get([]).append(path)
+    return stored
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``materialize`` makes inside the block when it ends, and nothing else.
+
+    This is for jobs whose results live elsewhere, so that a stream of them does not fill the shared folder.
+    """
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            files.remove(spark, path)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -30,7 +56,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir("file://" + tempfile.mkdtemp(prefix="shelfwatch-"))
     return context.getCheckpointDir()

@@ -4,8 +4,10 @@ None sets a watermark, because a row counts however late it is. Spark's state st
 values, and each batch upserts only the keys that it changed. On a cluster, use the RocksDB state store.
 """
 
+from collections.abc import Iterable
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -51,7 +53,7 @@ def stream_fetch_windows(
 ) -> StreamingQuery:
     """Keep hourly counts of attempts and failures, with a response that is delivered twice counted once."""
     counts = (
-        responses.select("response_id", "run_id", "status", "fetched_at")
+        _thinned(responses.select("response_id", "run_id", "status", "fetched_at"))
         .dropDuplicates(["response_id"])
         .groupBy("run_id", floor_to("fetched_at", timedelta(hours=1)).alias("hour_start"))
         .agg(F.count("*"), F.count_if(F.isnull("status")), F.count_if(is_http_error()))
@@ -60,6 +62,16 @@ def stream_fetch_windows(
     return for_each_batch(counts, _fetch_table(responses.sparkSession, folder).upsert, folder, interval_seconds)
 
 
+def _thinned(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch, since a streaming ``dropDuplicates`` shuffles every copy to one task."""
+
+    def distinct_rows(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_rows, rows.schema)
+
+
 def fetch_windows(runs: DataFrame, folder: str) -> DataFrame:
     """The counts of ``stream_fetch_windows`` per shop and hour.
 

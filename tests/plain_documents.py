@@ -114,13 +114,13 @@ def read_page(body: str | None, request_url: str) -> dict:
             case {"@type": "Product", "offers": {"price": price} as offer} if (
                 price_in_cents(price) is not None and isinstance(name := block.get("name") or handle, str)
             ):
-                stock = offer.get("availability")
+                stock, currency = offer.get("availability"), offer.get("priceCurrency") or "EUR"
                 return {
                     "outcome": "ok",
                     "handle": handle,
                     "name": name.strip(),
                     "price_cents": price_in_cents(price),
-                    "currency": str(offer.get("priceCurrency") or "EUR"),
+                    "currency": currency if isinstance(currency, str) else json.dumps(currency, separators=(",", ":")),
                     "available": isinstance(stock, str) and stock[-7:].lower() == "instock",
                 }
             case {"@type": "Product"}:

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfwatch.sources.schemas import INPUT_TABLES
+from shelfwatch.sources.schemas import INPUT_TABLES, STORE_TABLES
 from shelfwatch.sources.tables import table_path
 
 SHOP = "https://shop.example"
@@ -47,6 +47,25 @@ def stored_records(folder: str, name: str) -> list[dict]:
     return pq.read_table(table_path(folder, name)).to_pylist()
 
 
+def histories(folder: str) -> dict[int, list[dict]]:
+    """Each product's captures in time order, read without Spark."""
+    by_product = {}
+    for row in sorted(stored_records(folder, "captures"), key=lambda row: (row["captured_at"], row["id"])):
+        by_product.setdefault(row["product_id"], []).append(row)
+    return by_product
+
+
+def store_contents(store) -> dict[str, list[tuple]]:
+    """All rows of all tables of a store."""
+    return {name: tuples(store.read(name)) for name in STORE_TABLES}
+
+
+def evaluate(spark, function, values, data_type: str = "string") -> dict:
+    """What a column function gives for each of some values."""
+    frame = table(spark, f"value {data_type}", [(value,) for value in values])
+    return {row["value"]: row["result"] for row in records(frame.withColumn("result", function(frame.value)))}
+
+
 def _sort_key(values) -> list:
     return [(value is None, value) for value in values]
 
