@@ -9,6 +9,7 @@ from shelfwatch.functions.text import trim
 
 # Groups: sign, whole digits, fraction digits, exponent.
 _DECIMAL = r"\A([+-]?+)(?=\.?[0-9])([0-9]*+)\.?+([0-9]*+)(?:[eE]([+-]?[0-9]++))?\z"
+_SHORT_DECIMAL = r"\A[0-9]{1,9}(?:\.[0-9]{1,5})?\z"
 _LONG_DIGITS = 19
 
 
@@ -28,15 +29,19 @@ def price_in_cents(price: Column) -> Column:
     Text is an amount in euros, in which a comma is the decimal mark and makes any dot a thousands mark.
     A number is taken as cents already, and a boolean as 0 or 1. Half a cent goes to the even neighbour.
     """
-    kind = json_values.kind(price)
-    written = price.cast("string")
-    amount = trim(F.replace(written, F.lit("€")))
-    decimal = (
-        F.when(kind == "STRING", F.when(written.contains(","), F.translate(amount, ",.", ".")).otherwise(amount))
-        .when(kind == "BOOLEAN", price.cast("int").cast("string"))
-        .otherwise(written)
-    )
-    return let(decimal, lambda text: _nearest_integer(text, shift=F.when(kind == "STRING", 2).otherwise(0)))
+
+    def read(value: Column) -> Column:
+        is_text = value.kind == "STRING"
+        amount = trim(F.replace(value.written, F.lit("€")))
+        decimal = (
+            F.when(is_text & value.written.contains(","), F.translate(amount, ",.", "."))
+            .when(is_text, amount)
+            .when(value.kind == "BOOLEAN", price.cast("int").cast("string"))
+            .otherwise(value.written)
+        )
+        return let(decimal, lambda text: _nearest_integer(text, shift=F.when(is_text, 2).otherwise(0)))
+
+    return let(F.struct(json_values.kind(price).alias("kind"), price.cast("string").alias("written")), read)
 
 
 def is_doubtful(price: Column) -> Column:
@@ -47,8 +52,8 @@ def is_doubtful(price: Column) -> Column:
 def _nearest_integer(text: Column, shift: Column) -> Column:
     """Decimal text times ten to the power ``shift``, rounded half to even.
 
-    The point is moved within the digits, because a cast to ``decimal`` would round long fractions twice
-    and would stall on an extreme exponent.
+    Short decimals, which nearly all prices are, are simply cast. In any other the point is moved within the
+    digits, because a cast would round a long fraction twice and would stall on an extreme exponent.
     """
     sign, whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL, group) for group in range(1, 5))
     power = F.coalesce(exponent.try_cast("double"), F.lit(0)) + shift - F.length(fraction)
@@ -65,4 +70,5 @@ def _nearest_integer(text: Column, shift: Column) -> Column:
         )
 
     parts = F.struct(F.ltrim(F.concat(whole, fraction), F.lit("0")).alias("digits"), power.alias("power"))
-    return F.when(text.rlike(_DECIMAL), let(parts, rounded))
+    simply_cast = F.bround(text.cast("decimal(14,5)") * F.pow(10, shift).cast("decimal(3,0)")).cast("bigint")
+    return F.when(text.rlike(_SHORT_DECIMAL), simply_cast).when(text.rlike(_DECIMAL), let(parts, rounded))

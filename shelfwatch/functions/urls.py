@@ -7,6 +7,8 @@ shop addresses do contain.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.binding import let
+
 # What marks the address of a product, and what turns it into the address of the product's JSON.
 PRODUCT_MARKER = "/products/"
 JSON_SUFFIX = ".js"
@@ -41,11 +43,17 @@ def canonical_url(url: Column | str) -> Column:
     its ``products`` segment, such as a locale or a collection, and its empty segments. The authority
     stays as written, because only the shop knows whether two spellings of its host are the same site.
     """
+
+    def tidy(address: Column) -> Column:
+        def rebuild(product_path: Column) -> Column:
+            product = F.concat(F.substring_index(address, "/", 1), F.regexp_replace(product_path, r"/(?=/|\z)", ""))
+            return F.when(product_path == "", address).otherwise(product)
+
+        return let(F.regexp_extract(address, r"(?s)/products(?:/.*|\z)", 0), rebuild)
+
     scheme = F.when(F.substring(url, 5, 1) == ":", "http://").otherwise("https://")
-    address = F.regexp_replace(F.regexp_extract(url, r"://([^?#]*)", 1), r"(/[^/;]*+);[^/]*+\z", "$1")
-    product_path = F.regexp_extract(address, r"(?s)/products(?:/.*|\z)", 0)
-    product_address = F.concat(authority(url), F.regexp_replace(product_path, r"/(?=/|\z)", ""))
-    return F.concat(scheme, F.when(product_path == "", address).otherwise(product_address))
+    with_parameters = F.regexp_extract(url, r"://([^?#]*)", 1)
+    return F.concat(scheme, let(F.regexp_replace(with_parameters, r"(/[^/;]*+);[^/]*+\z", "$1"), tidy))
 
 
 def without_trailing_slash(url: Column | str) -> Column:
@@ -70,7 +78,7 @@ def without_json_suffix(url: Column | str) -> Column:
 
 def written_host(url: Column | str) -> Column:
     """The third ``/``-separated piece of a stored URL, or the empty text if there is none."""
-    return F.regexp_extract(url, r"\A[^/]*+/[^/]*+/([^/]*)", 1)
+    return F.substring_index(F.substring_index(F.concat(url, F.lit("//")), "/", 3), "/", -1)
 
 
 def host(url: Column | str) -> Column:

@@ -25,7 +25,9 @@ class Estimates(NamedTuple):
     baseline_error: float | None
 
 
-def estimate_prices(products: DataFrame, currency: str = "EUR", folds: int = 3, vocabulary_size: int = 1024) -> Estimates:
+def estimate_prices(
+    products: DataFrame, currency: str = "EUR", folds: int = 3, vocabulary_size: int = 1024
+) -> Estimates:
     """Estimate every price in one currency by a ridge regression of log price on the commonest words.
 
     Products are dealt into folds by name, and each fold is scored by a model of the other folds, so no

@@ -58,7 +58,8 @@ def predict_price_drop(captures: DataFrame, cutoff: datetime, horizon_days: int
             *(F.expr(f"{total} FILTER (WHERE age > 0)").alias(name) for name, total in _PAST.items()),
         )
         .where("captures > 0")
-        .selectExpr("product_id", "horizons_back", "dropped", *(f"{text} AS {name}" for name, text in _FEATURES.items()))
+        .withColumns({name: F.expr(formula) for name, formula in _FEATURES.items()})
+        .drop(*_PAST)
     )
     examples = materialize(examples, "price-drop-examples")
     held_out = examples.where("horizons_back = 0").drop("horizons_back")

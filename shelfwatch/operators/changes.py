@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.wording import AVAILABILITY_CHANGE, PRICE_DROP, PRICE_INCREASE, alert_message, flag_value
 from shelfwatch.operators.picks import last_per
-from shelfwatch.operators.slices import Slices, Step, max_before, position, previous
+from shelfwatch.operators.slices import Slices, Step, max_before, min_after, position, previous
 
 # Ids rise in the order of storing, which for a late capture is not the order of time.
 TIME_ORDER = ("captured_at", "id")
@@ -46,24 +46,17 @@ def with_previous(captures: DataFrame, slices: Slices | None = None, **more_step
     )
 
 
-def with_known_state(captures: DataFrame, stored: DataFrame | None = None, row_count: int | None = None) -> DataFrame:
+def with_known_state(captures: DataFrame, stored: DataFrame, row_count: int | None = None) -> DataFrame:
     """Add ``known``: the newest capture of the product at the moment when this one was stored.
 
     ``stored`` holds the ``latest_captures`` from before all of ``captures``.
     """
     slices = Slices.of(captures, ["product_id"], ["id"], row_count)
     scanned = slices.scan(slices.label(captures), known=max_before(F.struct(*_STATE)))
-    if stored is None:
-        return scanned.select(*captures.columns, "known")
     joined = slices.join(scanned, stored.select("product_id", F.struct(*_STATE).alias("stored")), "left")
     return joined.select(*captures.columns, F.greatest("known", "stored").alias("known"))
 
 
-def is_news() -> Column:
-    """Whether a row of ``with_known_state`` is newer than all stored before it, rather than late or repeated."""
-    return F.coalesce(F.struct(*_STATE) > F.col("known"), F.lit(True))
-
-
 def raise_alerts(compared: DataFrame, old_cents: str, old_available: str) -> DataFrame:
     """One row per alert of each capture against an older state. ``alert_rank`` puts price before stock."""
     return (
@@ -139,7 +132,7 @@ def alert_feed(captures: DataFrame, products: DataFrame) -> DataFrame:
 
 def live_alerts(captures: DataFrame, stored: DataFrame) -> DataFrame:
     """The alerts of captures as they arrive after ``stored``. A late or repeated capture raises none."""
-    news = with_known_state(captures, stored).where(is_news())
+    news = with_known_state(captures, stored).where(F.struct(*_STATE) > F.col("known"))
     return raise_alerts(news, "known.price_cents", "known.available").select(
         "capture_id", "alert_type", "product_id", "created_at", "old_value", "new_value"
     )
@@ -150,10 +143,13 @@ def alert_repairs(captures: DataFrame) -> DataFrame:
 
     Both feeds are worked out on the capture's own row, so they never have to be joined.
     """
-    both = with_previous(with_known_state(captures), timelines(captures))
-    affected = both.where(~is_news() | ~F.col("known.id").eqNullSafe(F.col("previous_id"))).withColumns(
+    slices = timelines(captures)
+    marked = slices.scan(slices.label(captures), least_later_id=min_after("id"))
+    on_time = F.expr("least_later_id IS NULL OR least_later_id > id")
+    both = with_previous(marked, slices, known=max_before(F.when(on_time, F.struct(*_STATE))))
+    affected = both.where(~on_time | F.expr("NOT known.id <=> previous_id")).withColumns(
         {
-            "live": F.when(is_news(), _alerts("known.price_cents", "known.available")).otherwise(F.array()),
+            "live": F.when(on_time, _alerts("known.price_cents", "known.available")).otherwise(F.array()),
             "correct": _alerts("previous_cents", "previous_available"),
         }
     )

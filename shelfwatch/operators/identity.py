@@ -37,9 +37,9 @@ def identity_groups(products: DataFrame) -> DataFrame:
     )
     # Linking each product to the first with the same sign connects as much as linking all pairs would.
     linked = Slices.of(signs, ["kind", "value"], ["id"]).scan(signs, first_id=min_before("id"))
-    components = connected_components(linked.where("first_id IS NOT NULL").selectExpr("id AS left", "first_id AS right"))
+    edges = linked.where("first_id IS NOT NULL").selectExpr("id AS left", "first_id AS right")
 
-    members = materialize(components.withColumnRenamed("node", "id"), "components")
+    members = materialize(connected_components(edges).withColumnRenamed("node", "id"), "components")
     groups = Slices.of(members, ["component"], ["id"]).scan(
         members, group_id=overall_min("id"), group_size=overall_sum(F.lit(1))
     )

@@ -15,6 +15,7 @@ An article is a connected group of wordings.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.binding import let
 from shelfwatch.functions.text import words
 from shelfwatch.functions.urls import bare_host
 from shelfwatch.operators.changes import TIME_ORDER
@@ -85,23 +86,22 @@ def _similar_wordings(listings: DataFrame, min_shared_weight: float) -> DataFram
         with_commoner_words = F.slice("tokens", index + 1, F.size("tokens"))
         return (word.frequency <= _RARE) | (weight(with_commoner_words) >= F.col("needed"))
 
+    def agree(common: Column) -> Column:
+        one_is_whole = (common[0] == F.col("tokens")) | (common[1] == F.col("other_tokens"))
+        return one_is_whole & (weight(common[0]) >= F.col("needed")) & (weight(common[1]) >= F.col("other_needed"))
+
     ranked = rarest_first(wordings).withColumn("needed", min_shared_weight * weight("tokens"))
     signatures = ranked.select("id", F.explode(F.filter("tokens", is_telling).token).alias("signature"))
-    common = {"common": _found_in("tokens", "other_tokens"), "other_common": _found_in("other_tokens", "tokens")}
-    return (
-        candidate_pairs(ranked, signatures)
-        .withColumns(common)
-        .where("common = tokens OR other_common = other_tokens")
-        .where((weight("common") >= F.col("needed")) & (weight("other_common") >= F.col("other_needed")))
-        .selectExpr("id AS left", "other_id AS right")
-    )
+    common_words = F.array(_found_in("tokens", "other_tokens"), _found_in("other_tokens", "tokens"))
+    matches = candidate_pairs(ranked, signatures).where(let(common_words, agree))
+    return matches.selectExpr("id AS left", "other_id AS right")
 
 
 def _found_in(tokens: str, other_tokens: str) -> Column:
     def resembles(word: Column, other: Column) -> Column:
         # In a number or a very short word, one character is a different quantity or size rather than a slip.
         may_slip = (F.greatest(F.length(word), F.length(other)) >= 3) & ~word.rlike(r"\A\p{N}")
-        return (word == other) | (may_slip & (F.levenshtein(word, other, 1) == 1))
+        return (word == other) | ((F.levenshtein(word, other, 1) == 1) & may_slip)
 
     return F.filter(tokens, lambda word: F.exists(other_tokens, lambda other: resembles(word.token, other.token)))
 

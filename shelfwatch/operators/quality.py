@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.dates import MICROS_PER_SECOND, micros_between
-from shelfwatch.operators.changes import TIME_ORDER, with_previous
-from shelfwatch.operators.slices import Slices, lookup, max_before, overall_sum, running_sum
+from shelfwatch.operators.changes import timelines, with_previous
+from shelfwatch.operators.slices import Slices, lookup, min_after, overall_sum, running_sum
 from shelfwatch.sources.workspace import materialize
 
 
@@ -62,17 +62,13 @@ def overdue_products(captures: DataFrame, patience: int = 3) -> DataFrame:
 
 def audit(products: DataFrame, captures: DataFrame) -> DataFrame:
     """Per product, how many rows are missing, stale, doubled or out of order. A sound store gives no rows."""
-    scanned = Slices.of(captures, ["product_id"], ["id"]).scan(captures, newest_before=max_before("captured_at"))
-    instants = scanned.groupBy("product_id", "captured_at").agg(
+    scanned = timelines(captures).scan(captures, least_later_id=min_after("id"), next_at=min_after("captured_at"))
+    histories = scanned.groupBy("product_id").agg(
         F.count("*").alias("stored"),
-        F.expr("count_if(captured_at < newest_before) AS late"),
-        F.expr("count_if(price_cents <= 0) AS non_positive"),
-        F.max(F.struct(*TIME_ORDER, "price_cents", "available", "currency")).alias("latest"),
-    )
-    histories = instants.groupBy("product_id").agg(
-        F.count("*").alias("instants"),
-        F.max("latest").alias("latest"),
-        *(F.sum(name).alias(name) for name in ("stored", "late", "non_positive")),
+        F.expr("count_if(next_at = captured_at) AS same_instant"),
+        F.expr("count_if(least_later_id < id) AS late_captures"),
+        F.expr("count_if(price_cents <= 0) AS non_positive_price"),
+        F.expr("max(if(next_at IS NULL, struct(price_cents, available, currency), NULL)) AS latest"),
     )
     return (
         histories.join(products.withColumn("product_id", F.col("id")), "product_id", "full")
@@ -82,9 +78,9 @@ def audit(products: DataFrame, captures: DataFrame) -> DataFrame:
             "bigint(stored IS NULL) AS no_captures",
             """bigint(latest.price_cents != last_price_cents OR latest.available != last_available
                       OR latest.currency != currency) AS stale_state""",
-            "stored - instants AS same_instant",
-            "late AS late_captures",
-            "non_positive AS non_positive_price",
+            "same_instant",
+            "late_captures",
+            "non_positive_price",
         )
         .unpivot("product_id", None, "issue", "row_count")
         .where("row_count > 0")

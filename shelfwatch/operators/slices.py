@@ -207,6 +207,10 @@ class Slices:
             return rows
         return self.cuts.with_rank(rows, self._mark, (*self.keys, *self.order), self.cuts.points, operator.ge)
 
+    def sort(self, rows: DataFrame) -> DataFrame:
+        """Sort each partition by key and order. This costs nothing on labelled rows that have just been scanned."""
+        return self.label(rows).sortWithinPartitions(*self._partition, *self.order).select(rows.columns)
+
     def scan(self, rows: DataFrame, **steps: Step) -> DataFrame:
         """Add one new column per step, computed along each key's rows in order."""
         order = (*self.order, *self.tie_breakers)

@@ -114,7 +114,7 @@ def upsert_products(products: DataFrame, identified: DataFrame) -> DataFrame:
 
 def refresh_products(products: DataFrame, captures: DataFrame) -> DataFrame:
     """The catalogue with each product's last state caught up with its newest capture."""
-    newest = latest_captures(captures, "currency").select(F.col("product_id").alias("id"), F.struct("*").alias("newest"))
+    newest = latest_captures(captures, "currency").selectExpr("product_id AS id", "struct(*) AS newest")
     state = ["currency", "last_price_cents", "last_available", "last_seen_at"]
     return products.join(newest, "id", "left").select(
         "id", "url", "handle", "name", *_overwritten(state, F.expr("newest.captured_at >= last_seen_at"))

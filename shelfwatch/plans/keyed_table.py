@@ -48,4 +48,4 @@ class KeyedTable:
         if self.within is None:
             return last_per(rows, self.keys, ["revision"])
         current = rows.groupBy(*self.keys).agg(F.max("revision").alias("revision"))
-        return lookup(rows, current, on=[*self.keys, "revision"], spread_by=self.within, how="semi").select(rows.columns)
+        return lookup(rows, current, on=current.columns, spread_by=self.within, how="semi").select(rows.columns)

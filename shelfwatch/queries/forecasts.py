@@ -31,7 +31,7 @@ def predict_price_drop(spark: SparkSession, data_dir: str, cutoff: datetime = PR
 def price_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each euro price beside the price that the product's name suggests."""
     estimates = name_prices.estimate_prices(read_table(spark, data_dir, "products"))
-    logger.info("Held-out log error of prices: %s, against %s for the median", estimates.error, estimates.baseline_error)
+    logger.info("Held-out log error: %s, against %s for the median price", estimates.error, estimates.baseline_error)
     return estimates.predictions
 
 

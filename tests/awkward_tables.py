@@ -16,15 +16,17 @@ from tests.support import arrow_table, at
 
 HOSTS = ["shop.example", "shop.example", "www.shop.example", "Shop.Example:443", "other.example", "third.example"]
 NAMES = [
-    *("", " ", "¡¿?!", "ab", "Straße  Tee", "STRASSE\ttee", "Caña", "Can\N{COMBINING TILDE}a", "CAÑA", "ΟΔΟΣ", "οδος"),
-    *("Gorra\N{NO-BREAK SPACE}Negro", "gorra negro", "100% a_b \\ c", "línea\nnueva", "湯のみ 🌵", "2½ m²", "Z", "_z"),
+    *("", " ", "¡¿?!", "ab", "Z", "_z", "100% a_b \\ c", "línea\nnueva", "湯のみ 🌵", "2½ m²"),
+    *("Straße  Tee", "STRASSE\ttee", "Caña", "Can\N{COMBINING TILDE}a", "CAÑA", "ΟΔΟΣ", "οδος"),
+    *("Gorra\N{NO-BREAK SPACE}Negro", "gorra negro"),
     *(f"Lámpara de mesa grande {ending}" for ending in ("", "1", "12", "negro", "negra")),
     *(f"Taza {number}" for number in range(25)),
 ]
 PRICES = [-5, 0, 1, 99, 100, 1000, 1000, 1000, 1001, 2500, 9999, 10000, 123450]
 CURRENCIES = ["EUR"] * 6 + ["eur", "USD"]
 PAUSES = [timedelta(0), timedelta(microseconds=1), timedelta(minutes=30), timedelta(hours=1, microseconds=1)]
-ODD_VALUES = [None, True, False, 0, 0.0, 7, 29.95, -2.5, "", " ", "0", " 12 ", "29.95", "1.234,56", [], [1], {}, {"a": 1}]
+ODD_TEXTS = ["", " ", "0", " 12 ", "29.95", "1.234,56"]
+ODD_VALUES = [None, True, False, 0, 0.0, 7, 29.95, -2.5, *ODD_TEXTS, [], [1], {}, {"a": 1}]
 TERMS = [None, "", " ", "%", "_", "\\", "a_b", "NEGR", "CAÑA", "l%a_nueva", "_🌵", "z", "z", ".*", "/P1"]
 FILE_TEXTS = [None, "", "a\r\n#b\r c \x0bd\x1ce\x85\n\nf\N{LINE SEPARATOR}g", "\N{BYTE ORDER MARK}#x\n", "a", "a"]
 NAMESPACE = "http://www.sitemaps.example/schemas/sitemap/0.9"
@@ -160,4 +162,5 @@ class _Draws(random.Random):
         offers = self.loose(price=self.choice(["10,00 €", "25"]), priceCurrency="USD", availability=stock)
         product = self.loose(**{"@type": "Product"}, name=self.choice(NAMES), offers=offers)
         blocks = self.sample(["{", json.dumps([product]), json.dumps(product)], 3)
-        return "".join(f'<script type="application/ld+json">{block}</script>' for block in blocks) + self.listing(origin)
+        scripts = "".join(f'<script type="application/ld+json">{block}</script>' for block in blocks)
+        return scripts + self.listing(origin)

@@ -21,6 +21,10 @@ def name_key(name: str) -> str:
     return re.sub(r"\s+", " ", name).strip().casefold()
 
 
+def host(url: str) -> str:
+    return "".join(url.split("/")[2:3]).lower()
+
+
 def url_pieces(url: str) -> list[str]:
     """Scheme, an empty piece, authority and path segments; nothing for a URL without an authority."""
     pieces = re.split("[?#]", url.strip())[0].split("/")
@@ -131,7 +135,7 @@ def read_page(body: str | None, request_url: str) -> dict:
 def product_links(body: str | None, request_url: str, shop_host: str) -> list[str] | str:
     """A listing's canonical links, or the reason why it has none."""
     targets = [urljoin(request_url, href) for href in Page(body).hrefs if "/products/" in href]
-    links = [canonical(target) for target in targets if url_pieces(target) and url_pieces(target)[2].endswith(shop_host)]
+    links = [canonical(url) for url in targets if url_pieces(url) and url_pieces(url)[2].endswith(shop_host)]
     if None in links:
         return "bad_link"
     return list(dict.fromkeys(links)) or "no_links"

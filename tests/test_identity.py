@@ -32,7 +32,8 @@ def groups_of(labelled) -> list[list]:
 def test_long_chains_and_large_stars_are_connected(spark, slice_rows):
     slice_rows(100)
     in_order, shuffled, leaves = range(200), random.Random(1).sample(range(200, 400), 200), range(400, 700)
-    edges = [*pairwise(in_order), *pairwise(shuffled), *((leaf, 700) for leaf in leaves), (-1, -2), (-2, -1), (900, 900)]
+    star = [(leaf, 700) for leaf in leaves]
+    edges = [*pairwise(in_order), *pairwise(shuffled), *star, (-1, -2), (-2, -1), (900, 900)]
     components = connected_components(table(spark, "left bigint, right bigint", edges))
     assert groups_of(tuples(components)) == [[-2, -1], list(in_order), sorted(shuffled), [*leaves, 700]]
 

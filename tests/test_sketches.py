@@ -7,6 +7,7 @@ import pytest
 
 from shelfwatch.operators.sketches import distinct_products
 from shelfwatch.queries.history import approx_distinct_products, approx_price_quantiles
+from tests import plain_documents as plain
 from tests.support import records, stored_records
 
 
@@ -14,7 +15,7 @@ def test_quantiles_are_occurring_prices_of_about_the_right_rank(spark, any_dir):
     groups = defaultdict(list)
     for row in stored_records(any_dir, "captures"):
         if row["price_cents"] > 0:
-            groups[(row["source_url"] + "//").split("/")[2].lower(), row["currency"]].append(row["price_cents"])
+            groups[plain.host(row["source_url"]), row["currency"]].append(row["price_cents"])
 
     estimates = records(approx_price_quantiles(spark, any_dir))
     assert len(estimates) == len(groups)

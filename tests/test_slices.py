@@ -16,9 +16,10 @@ SCHEMA = "shop string, product bigint, seen timestamp, id bigint, value bigint"
 @pytest.fixture(scope="module")
 def rows():
     draw = random.Random(3)
+    shops, values = draw.choices(["a", "a", 'ñ"\n', ""], k=300), draw.choices(range(-50, 50), k=300)
     return [
-        (draw.choice(["a", "a", "ñ\"\n", ""]), draw.choice([1, 1, 1, 2, number]), at(microseconds=number % 7), number, value)
-        for number, value in enumerate(draw.choices(range(-50, 50), k=300))
+        (shops[number], draw.choice([1, 1, 1, 2, number]), at(microseconds=number % 7), number, values[number])
+        for number in range(300)
     ]
 
 

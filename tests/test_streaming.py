@@ -4,6 +4,7 @@ import os
 from collections import Counter
 from datetime import timedelta
 from functools import partial
+from operator import itemgetter
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,7 @@ from shelfwatch.plans.reporting import export_run_reports, run_report_table
 from shelfwatch.sources.store import TrackerStore
 from shelfwatch.sources.tables import read_table, read_tables, stream_table, table_path
 from shelfwatch.streaming import alerts, monitors, runs
+from tests import plain_documents as plain
 from tests.plain_tracker import PlainScraper, PlainStore
 from tests.support import assert_same_rows, records, stored_records, tuples
 
@@ -81,7 +83,7 @@ def test_record_lows(spark, deliver, captures, slice_rows):
 
 def test_catalog(spark, deliver, awkward_dir):
     expected = {}
-    for row in sorted(stored_records(awkward_dir, "snapshots"), key=lambda row: (row["captured_at"], row["snapshot_id"])):
+    for row in sorted(stored_records(awkward_dir, "snapshots"), key=itemgetter("captured_at", "snapshot_id")):
         state = expected.setdefault(row["url"], {"first_seen_at": row["captured_at"]})
         state.update(row, last_price_cents=row["price_cents"], last_available=row["available"])
         state["last_seen_at"] = row["captured_at"]
@@ -106,7 +108,7 @@ def test_fetch_windows(spark, deliver, awkward_dir):
 
 
 def test_polling_sessions(spark, deliver, captures):
-    sightings = [((row["source_url"] + "//").split("/")[2].lower(), row["captured_at"], row["available"]) for row in captures]
+    sightings = [(plain.host(row["source_url"]), row["captured_at"], row["available"]) for row in captures]
     sessions = []
     for host, instant, available in sorted(sightings):
         if not sessions or sessions[-1][0] != host or instant - sessions[-1][2] > timedelta(minutes=30):
