@@ -11,7 +11,6 @@ work: every row is processed, and any choice of cuts gives the same result. When
 are no cuts, and the plan is the plain window or join.
 """
 
-import json
 import math
 import operator
 from collections.abc import Callable, Sequence
@@ -20,7 +19,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 SLICE_ROWS_SETTING = "spark.shelfwatch.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
@@ -160,7 +158,9 @@ class _Cuts:
             further = rank + (1 << bit)
             passed = has_passed(place, F.try_element_at(among, further))
             rows = rows.withColumn(name, F.when(passed, further).otherwise(rank))
-        return rows.drop("_place")
+        # The optimiser traces a join key back through projections, which here would triple it in size per step.
+        # It stops at a generator.
+        return rows.drop("_place").withColumn(name, F.explode(F.array(name)))
 
 
 @dataclass(frozen=True)
@@ -290,21 +290,19 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size:
         same_key = (F.get("probe", index - stride)[key] == point[key] for key in keys)
         return reduce(operator.and_, same_key, (index > 0) & (index % stride == 0))
 
-    exact_times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    text = ordered.select(F.to_json(F.filter("probe", starts_slice), exact_times)).first()[0]
-    points = json.loads(text)
-    if not points:
+    found = ordered.select(F.filter("probe", starts_slice).alias("points")).toArrow()
+    points = found["points"][0].values
+    if len(points) == 0:
         return None
-    point_keys = F.from_json(F.lit(text), ArrayType(probe.schema[: len(keys)]), exact_times)
-    tests = [F.col(key).isin(sorted({point[key] for point in points})) for key in keys]
+
+    # As subqueries the arrays reach each task once. As literals they would be printed and hashed with every plan.
+    constants = rows.sparkSession.createDataFrame(found)
+    point_keys = F.transform("points", lambda point: F.struct(*(point[key].alias(key) for key in keys)))
+    tests = [F.col(key).isin(points.field(key).unique().to_pylist()) for key in keys]
     if len(keys) > 1:
-        tests.append(F.array_contains(F.array_distinct(point_keys), F.struct(*keys)))
-    return _Cuts(
-        points=F.from_json(F.lit(text), ArrayType(probe.schema), exact_times),
-        point_keys=point_keys,
-        count=len(points),
-        is_cut=reduce(operator.and_, tests, F.lit(True)),
-    )
+        tests.append(F.array_contains(constants.select(F.array_distinct(point_keys)).scalar(), F.struct(*keys)))
+    is_cut = reduce(operator.and_, tests, F.lit(True))
+    return _Cuts(constants.scalar(), constants.select(point_keys).scalar(), len(points), is_cut)
 
 
 def lookup(rows: DataFrame, other: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:

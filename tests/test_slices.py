@@ -1,6 +1,7 @@
 """Sliced scans and joins give the plain result for any cuts, and do spread a hot key."""
 
 import random
+import time
 from itertools import groupby
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators import slices
 from shelfwatch.operators.slices import Slices, lookup
+from shelfwatch.sources.workspace import write_and_read
 from tests.support import at, table, tuples
 
 SCHEMA = "shop string, product bigint, seen timestamp, id bigint, value bigint"
@@ -83,3 +85,15 @@ def test_a_hot_key_is_cut_evenly_and_other_keys_not_at_all(spark):
 def test_the_number_of_cuts_is_bounded(spark, monkeypatch):
     monkeypatch.setattr(slices, "MAX_SLICES", 50)
     assert Slices.of(spark.range(100_000), [], ["id"], size=1).cuts.count < 60
+
+
+def test_planning_stays_quick_with_the_greatest_number_of_cuts(spark, tmp_path):
+    stored = write_and_read(spark.range(200_000).selectExpr("id", "id % 2 AS key"), str(tmp_path / "rows"))
+    division = Slices.of(stored, ["key"], ["id"], size=1)
+    assert division.cuts.count > 0.9 * slices.MAX_SLICES
+
+    misnumbered = division.scan(stored, pos=slices.position()).where("pos != id DIV 2 + 1")
+    started = time.monotonic()
+    misnumbered.explain()
+    assert time.monotonic() - started < 20
+    assert misnumbered.isEmpty()
