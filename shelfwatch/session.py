@@ -11,7 +11,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A JSON key that a shop repeats takes its last value instead of spoiling the document.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Recording the Python call site of every column expression doubles the time spent building plans.
+    # A scrape compiles more classes than the default cache holds, so every batch would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # These jobs add no jars per session, and a class loader per session slows down every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression makes building plans much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
