@@ -1,6 +1,6 @@
 """What a product should cost, judging by its name alone: a check on prices that have no history yet."""
 
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.ml.feature import CountVectorizerModel
@@ -8,6 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.concurrency import side_by_side
 from shelfwatch.functions.text import name_key, words
 from shelfwatch.sources.workspace import materialize
 
@@ -42,7 +43,7 @@ def estimate_prices(
     )
     priced = materialize(priced, "priced-names")
     examples = _word_counter(priced, vocabulary_size).transform(priced)
-    scored = (_score(examples.where(f"fold != {fold}"), examples.where(f"fold = {fold}")) for fold in range(folds))
+    scored = side_by_side(products.sparkSession, *(partial(_score_fold, examples, fold) for fold in range(folds)))
     predictions = reduce(DataFrame.unionByName, scored)
 
     median = priced.agg(F.percentile_approx("price_cents", 0.5)).scalar()
@@ -59,7 +60,8 @@ def _word_counter(priced: DataFrame, size: int) -> CountVectorizerModel:
     return CountVectorizerModel.from_vocabulary(["", *vocabulary], inputCol="words", outputCol="features")
 
 
-def _score(training: DataFrame, held_out: DataFrame) -> DataFrame:
+def _score_fold(examples: DataFrame, fold: int) -> DataFrame:
+    training, held_out = examples.where(F.col("fold") != fold), examples.where(F.col("fold") == fold)
     count, lowest, highest = training.agg(F.count("*"), F.min("price_cents"), F.max("price_cents")).first()
     if lowest == highest:
         estimate = F.lit(float(lowest or _UNINFORMED_CENTS))

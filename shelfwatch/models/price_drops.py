@@ -5,13 +5,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.dates import MICROS_PER_SECOND, micros_between
+from shelfwatch.functions.dates import MICROS_PER_DAY, micros_between
 from shelfwatch.models.classifier import Forecast, forecast
 from shelfwatch.operators.changes import with_previous
 from shelfwatch.sources.workspace import materialize
 
-_MICROS_PER_DAY = 24 * 60 * 60 * MICROS_PER_SECOND
-
 # Totals over a product's days before an origin; ``age`` counts days back from it, starting at 1.
 _PAST = {
     "captures": "sum(captures)",
@@ -39,7 +37,7 @@ def predict_price_drop(captures: DataFrame, cutoff: datetime, horizon_days: int
     The model learns from the same question asked one, two and more horizons earlier, whose answers all lie
     before the cutoff. Later captures supply only the ``dropped`` column that the forecast is judged by.
     """
-    day = F.floor(micros_between(F.lit(cutoff), "captured_at") / _MICROS_PER_DAY)
+    day = F.floor(micros_between(F.lit(cutoff), "captured_at") / MICROS_PER_DAY)
     days = (
         with_previous(captures.where(F.col("captured_at") < cutoff + timedelta(days=horizon_days)))
         .groupBy("product_id", day.alias("day"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.wording import AVAILABILITY_CHANGE, PRICE_DROP, PRICE_INCREASE, alert_message, flag_value
 from shelfwatch.operators.picks import last_per
-from shelfwatch.operators.slices import Slices, Step, max_before, min_after, position, previous
+from shelfwatch.operators.slices import Slices, Step, following, max_before, min_after, position, previous
 
 # Ids rise in the order of storing, which for a late capture is not the order of time.
 TIME_ORDER = ("captured_at", "id")
@@ -113,6 +113,22 @@ def detect_availability_changes(captures: DataFrame) -> DataFrame:
     )
 
 
+def price_blips(captures: DataFrame) -> DataFrame:
+    """The prices seen only once between two equal prices. Each raised two alerts, and may be a misreading."""
+    return (
+        with_previous(captures, next_cents=following("price_cents"), next_at=following("captured_at"))
+        .where("price_cents != previous_cents AND next_cents = previous_cents")
+        .selectExpr(
+            "id AS capture_id",
+            "product_id",
+            "captured_at",
+            "next_at AS reverted_at",
+            "previous_cents AS usual_cents",
+            "price_cents AS blip_cents",
+        )
+    )
+
+
 def alert_feed(captures: DataFrame, products: DataFrame) -> DataFrame:
     """Every alert of the history, numbered per product and worded with the product's current name."""
     slices = timelines(captures)

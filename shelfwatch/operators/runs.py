@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Up to this many run ids are broadcast: 8 MB of them.
+# Up to this many runs have their ids broadcast, which is 8 MB of ids.
 MAX_BROADCAST_RUNS = 1_000_000
 
 
-def narrowed_to_runs(rows: DataFrame, runs: DataFrame, max_broadcast: int = MAX_BROADCAST_RUNS) -> DataFrame:
-    """All rows of ``runs``, and as few others as can be managed without a shuffle.
+def narrowed_to_runs(
+    rows: DataFrame, runs: DataFrame, key: str = "run_id", max_broadcast: int = MAX_BROADCAST_RUNS
+) -> DataFrame:
+    """All rows whose ``key`` occurs in ``runs``, and as few others as can be managed without a shuffle.
 
-    Run ids rise with time, so their range lets the scan skip the files of all other periods.
+    Ids rise with time, so their range lets the scan skip the files of all other periods.
     """
-    count, first, last = runs.agg(F.count("*"), F.min("run_id"), F.max("run_id")).first()
-    in_range = rows.where(F.col("run_id").between(first, last))
+    count, first, last = runs.selectExpr("count(*)", f"min({key})", f"max({key})").first()
+    in_range = rows.where(F.col(key).between(first, last))
     if count > max_broadcast:
         return in_range
-    return in_range.join(F.broadcast(runs.select("run_id")), "run_id", "semi")
+    return in_range.join(F.broadcast(runs.select(key)), key, "semi")

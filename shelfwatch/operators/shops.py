@@ -10,7 +10,8 @@ from shelfwatch.operators.changes import raise_alerts, timelines, with_previous
 from shelfwatch.operators.history import closing_prices
 
 
-def _product_hosts(products: DataFrame) -> DataFrame:
+def product_hosts(products: DataFrame) -> DataFrame:
+    """The ``host`` of every ``product_id``."""
     return products.select(F.col("id").alias("product_id"), host("url").alias("host"))
 
 
@@ -23,7 +24,7 @@ def sale_days(captures: DataFrame, products: DataFrame, min_reduced: int = 3, on
     )
     reduced_count, product_count = F.col("reduced_count"), F.col("product_count")
     return (
-        product_days.join(_product_hosts(products), "product_id")
+        product_days.join(product_hosts(products), "product_id")
         .groupBy("host", "sale_day")
         .agg(F.count("*").alias("product_count"), F.count_if("reduced").alias("reduced_count"))
         .where((reduced_count >= min_reduced) & (reduced_count * one_in >= product_count))
@@ -44,7 +45,7 @@ def price_index(captures: DataFrame, products: DataFrame) -> DataFrame:
         closing_prices(captures, week_start("captured_at").alias("week_start"))
         .withColumn("before", before)
         .withColumn("log_ratio", F.when(matched, F.expr("ln(cents / before.cents)")))
-        .join(_product_hosts(products), "product_id")
+        .join(product_hosts(products), "product_id")
         .groupBy("host", "currency", "week_start")
         .agg(F.count("log_ratio").alias("matched_count"), F.expr("coalesce(avg(log_ratio), 0) AS log_ratio"))
     )

@@ -57,6 +57,19 @@ FROM compared WHERE available != old_available
 """
 
 
+def price_blips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price changes that the very next capture took back."""
+    return changes.price_blips(read_table(spark, data_dir, "captures"))
+
+
+PRICE_BLIPS_SQL = f"""
+SELECT id AS capture_id, product_id, captured_at, lead(captured_at) OVER w AS reverted_at,
+       lag(price_cents) OVER w AS usual_cents, price_cents AS blip_cents
+FROM captures WINDOW w AS {sql.TIMELINE}
+QUALIFY blip_cents != usual_cents AND lead(price_cents) OVER w = usual_cents
+"""
+
+
 def repair_alerts_after_late_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrections that turn the live alert feed into the one that late captures imply."""
     return changes.alert_repairs(read_table(spark, data_dir, "captures"))

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.operators import history, quality, shops, sketches
+from shelfwatch.operators import history, outlook, quality, shops, sketches
 from shelfwatch.queries import sql_parts as sql
 from shelfwatch.sources.tables import read_table, read_tables
 
@@ -64,6 +64,42 @@ FROM numbered WHERE NOT available GROUP BY product_id, episode
 """
 
 
+def restock_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely a sold-out product of each shop is to be back within so many days."""
+    return outlook.restock_outlook(*read_tables(spark, data_dir, "captures", "products"))
+
+
+RESTOCK_OUTLOOK_SQL = f"""
+WITH ends AS (SELECT product_id, max(captured_at) AS last_at FROM captures GROUP BY 1), spells AS (
+    SELECT {sql.host("url")} AS host, restocked_at,
+           ceil((epoch_us(coalesce(restocked_at, last_at)) - epoch_us(sold_out_at)) / 86400e6)::BIGINT AS days
+    FROM ({STOCKOUT_EPISODES_SQL}) JOIN ends USING (product_id) JOIN products p ON p.id = product_id
+    WHERE cents_before IS NOT NULL
+), lengths AS (
+    SELECT host, days, (SELECT count(*) FROM spells o WHERE o.host = s.host AND o.days >= s.days) AS waiting,
+           count(restocked_at) AS restocked
+    FROM spells s GROUP BY 1, 2
+)
+SELECT *, 1 - product(1 - restocked / waiting) OVER (PARTITION BY host ORDER BY days) AS restocked_share FROM lengths
+"""
+
+
+def suggest_polling_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each product is worth polling, given how often it changes."""
+    return outlook.polling_intervals(read_table(spark, data_dir, "captures"))
+
+
+SUGGEST_POLLING_INTERVALS_SQL = f"""
+WITH {sql.COMPARED}
+SELECT product_id, count(*) AS polls,
+       count(*) FILTER (price_cents != old_cents OR available != old_available) AS changes,
+       (epoch_us(max(captured_at)) - epoch_us(min(previous_at))) / 1e6 / polls AS mean_gap_seconds,
+       86400 * ln((polls + 0.5) / (polls - changes + 0.5)) / mean_gap_seconds AS changes_per_day,
+       greatest(3600, 86400 / greatest(4 * changes_per_day, 1 / 7)) AS suggested_gap_seconds
+FROM compared WHERE captured_at > previous_at GROUP BY 1
+"""
+
+
 def time_weighted_price_and_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's time in stock and mean price, unbiased by how often it was polled."""
     return history.time_weighted_price_and_stock(read_table(spark, data_dir, "captures"))

@@ -47,8 +47,9 @@ def short_lived_tables(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _made_in_scope.reset(token)
-        for path in made:
-            files.remove(spark, path)
+        for own_table in made:
+            system, location = files.locate(spark, own_table)
+            system.delete(location, True)
 
 
 def _shared_folder(spark: SparkSession) -> str:
