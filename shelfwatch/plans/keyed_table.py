@@ -9,6 +9,8 @@ from shelfwatch.operators.picks import last_per
 from shelfwatch.operators.slices import lookup
 from shelfwatch.sources.table_set import TableSet
 
+_ROWS = "revisions"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -29,9 +31,9 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> None:
         """Replace all rows of the keys that occur in ``rows``. Beyond ``max_revisions``, fold the table into one."""
         tables = self._open()
-        tables.append(self.name, rows.withColumn("revision", F.lit(tables.version + 1)))
-        if len(tables.folders(self.name)) > self.max_revisions:
-            tables.replace(self.name, self._newest(tables).sortWithinPartitions(*self.keys, self.within or "revision"))
+        tables.append(_ROWS, rows.withColumn("revision", F.lit(tables.version + 1)))
+        if len(tables.folders(_ROWS)) > self.max_revisions:
+            tables.replace(_ROWS, self._newest(tables).sortWithinPartitions(*self.keys, self.within or "revision"))
         tables.commit()
 
     def read(self) -> DataFrame:
@@ -39,11 +41,11 @@ class KeyedTable:
         return self._newest(self._open()).drop("revision")
 
     def _open(self) -> TableSet:
-        return TableSet(self.spark, f"{self.folder}/{self.name}", {self.name: f"{self.schema}, revision bigint"})
+        return TableSet(self.spark, f"{self.folder}/{self.name}", {_ROWS: f"{self.schema}, revision bigint"})
 
     def _newest(self, tables: TableSet) -> DataFrame:
-        rows = tables.read(self.name)
-        if len(tables.folders(self.name)) <= 1:
+        rows = tables.read(_ROWS)
+        if len(tables.folders(_ROWS)) <= 1:
             return rows
         if self.within is None:
             return last_per(rows, self.keys, ["revision"])

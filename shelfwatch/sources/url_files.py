@@ -13,12 +13,10 @@ def read_url_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``file``, ``pos`` and ``url`` of every line under ``path`` that is neither blank nor a comment.
 
     Files are UTF-8. They are read in parallel, each one whole, which is what keeps its lines in order.
-    Folders named ``key=value`` become further columns.
     """
-    texts = spark.read.text(path, wholetext=True)
     lines = F.filter(F.transform(F.split("value", _LINE_END), trim), lambda line: ~is_skipped_line(line))
     return (
-        texts.select("*", F.col("_metadata.file_path").alias("file"), F.posexplode(lines).alias("pos", "url"))
+        spark.read.text(path, wholetext=True)
+        .select(F.col("_metadata.file_path").alias("file"), F.posexplode(lines).alias("pos", "url"))
         .withColumn("pos", F.expr("pos + 1L"))
-        .drop("value")
     )

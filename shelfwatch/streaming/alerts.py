@@ -8,6 +8,7 @@ sliced scans of the batch operators. A repeated batch finds its own effect in th
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfwatch.concurrency import side_by_side
 from shelfwatch.operators.bargains import lowest_prices, record_lows
 from shelfwatch.operators.changes import advance_latest, live_alerts
 from shelfwatch.sources import schemas
@@ -28,8 +29,11 @@ def stream_alerts(
     def apply(batch: DataFrame) -> None:
         tables = alert_tables(batch.sparkSession, folder)
         latest = tables.read("latest_captures")
-        tables.append("alerts", live_alerts(batch, latest))
-        tables.replace("latest_captures", advance_latest(latest, batch))
+        side_by_side(
+            tables.spark,
+            lambda: tables.append("alerts", live_alerts(batch, latest)),
+            lambda: tables.replace("latest_captures", advance_latest(latest, batch)),
+        )
         tables.commit()
 
     return for_each_batch(captures.drop("source_url", "currency"), apply, folder, interval_seconds)
@@ -48,8 +52,11 @@ def stream_record_lows(
     def apply(batch: DataFrame) -> None:
         tables = record_low_tables(batch.sparkSession, folder)
         lows = tables.read("lowest_prices")
-        tables.append("record_lows", record_lows(batch, lows))
-        tables.replace("lowest_prices", lowest_prices(batch, lows))
+        side_by_side(
+            tables.spark,
+            lambda: tables.append("record_lows", record_lows(batch, lows)),
+            lambda: tables.replace("lowest_prices", lowest_prices(batch, lows)),
+        )
         tables.commit()
 
     return for_each_batch(captures.drop("source_url"), apply, folder, interval_seconds)
