@@ -4,20 +4,33 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import functions as F
+
 from shelfwatch.operators.search import list_catalog
+from shelfwatch.operators.url_lists import combine_urls
 from shelfwatch.plans.reporting import export_product_reports
 from shelfwatch.plans.scraping import ingest_runs
 from shelfwatch.plans.storing import store_snapshots
 from shelfwatch.session import build_session
 from shelfwatch.sources.store import TrackerStore
 from shelfwatch.sources.tables import read_table, read_tables, stream_table, table_path
+from shelfwatch.sources.url_files import read_url_files
 from shelfwatch.streaming.batches import DEFAULT_INTERVAL_SECONDS
 from shelfwatch.streaming.runs import stream_ingest
 
+_GIVEN_LIST_ID = 0
+
 
 def _scrape(store: TrackerStore, options: argparse.Namespace) -> None:
-    inputs = read_tables(store.spark, options.data_dir, "scrape_runs", "url_lines", "responses")
-    ingest_runs(store, *inputs, options.reports)
+    spark = store.spark
+    runs, responses = read_tables(spark, options.data_dir, "scrape_runs", "responses")
+    if options.url or options.urls_file:
+        file_urls = read_url_files(spark, options.urls_file) if options.urls_file else None
+        lines = combine_urls(spark, _GIVEN_LIST_ID, options.url, file_urls)
+        runs = runs.withColumn("list_id", F.lit(_GIVEN_LIST_ID).cast("bigint"))
+    else:
+        lines = read_table(spark, options.data_dir, "url_lines")
+    ingest_runs(store, runs, lines, responses, options.reports)
 
 
 def _watch(store: TrackerStore, options: argparse.Namespace) -> None:
@@ -59,6 +72,8 @@ def _arguments() -> argparse.ArgumentParser:
         reader.add_argument("data_dir", help="the folder of input tables")
     for scraper in (scrape, watch):
         scraper.add_argument("--reports", help="a folder for the summaries of whole-shop runs")
+    scrape.add_argument("--url", action="append", default=[], help="a URL to use instead of the runs' own lists")
+    scrape.add_argument("--urls-file", help="a text file, or a folder of them, with further such URLs")
     watch.add_argument("--interval", type=int, default=DEFAULT_INTERVAL_SECONDS, help="seconds between batches")
     watch.add_argument("--catch-up", action="store_true", help="stop once all landed runs are applied")
     report.add_argument("folder", help="the reports folder; reports of the same name are replaced")

@@ -11,11 +11,11 @@ from shelfwatch.functions.binding import let
 
 # The JSON values that count as "not given", as Spark prints them.
 _BLANK_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
-_STANDARD_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
 def _sealed(text: Column | str) -> Column:
-    return F.concat(F.lit("["), text, F.lit(',{"seal":'), F.xxhash64(text).cast("string"), F.lit("}]"))
+    return F.concat(F.lit('{"pair":['), text, F.lit(',{"seal":'), F.xxhash64(text).cast("string"), F.lit("}]}"))
 
 
 def _struct_of(keys: tuple[str, ...]) -> str:
@@ -25,9 +25,9 @@ def _struct_of(keys: tuple[str, ...]) -> str:
 def parse_value(text: Column | str) -> Column:
     """The one JSON value in a text as a variant, or null if the text is anything else."""
 
-    def first_if_intact(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, "$[1].seal", "bigint") == F.xxhash64(text)
-        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
+    def first_if_intact(sealed: Column) -> Column:
+        intact = F.try_variant_get(sealed, "$.pair[1].seal", "bigint") == F.xxhash64(text)
+        return F.when(intact, F.try_variant_get(sealed, "$.pair[0]", "variant"))
 
     return let(F.try_parse_json(_sealed(text)), first_if_intact)
 
@@ -35,11 +35,13 @@ def parse_value(text: Column | str) -> Column:
 def parse_members(text: Column | str, *keys: str) -> Column:
     """The ``members`` of the one JSON object in a text. The rest of the document is checked but never built."""
 
-    def first_if_intact(pair: Column) -> Column:
-        return F.when(F.get(pair, 1).seal.try_cast("bigint") == F.xxhash64(text), F.get(pair, 0))
+    def first_if_intact(sealed: Column) -> Column:
+        # ``from_json`` reads on after a syntax error in a member, and admits it only in the corrupt-record column.
+        intact = sealed.broken.isNull() & (F.get(sealed.pair, 1).seal.try_cast("bigint") == F.xxhash64(text))
+        return F.when(intact, F.get(sealed.pair, 0))
 
-    schema = f"array<{_struct_of((*keys, 'seal'))}>"
-    return let(F.from_json(_sealed(text), schema, _STANDARD_JSON_ONLY), first_if_intact)
+    schema = f"pair array<{_struct_of((*keys, 'seal'))}>, broken string"
+    return let(F.from_json(_sealed(text), schema, _STRICT), first_if_intact)
 
 
 def members(value: Column, *keys: str, path: str = "$") -> Column:

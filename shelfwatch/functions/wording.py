@@ -7,20 +7,23 @@ from shelfwatch.functions.dates import time_label
 from shelfwatch.functions.money import format_euros
 from shelfwatch.functions.text import slug
 
-# Alert types, and the headline of each one's message.
+# Alert types, and each one's message with places for the product's name, the old value and the new value.
 PRICE_DROP = "price_drop"
 PRICE_INCREASE = "price_increase"
 AVAILABILITY_CHANGE = "availability_change"
-_HEADLINES = {
-    PRICE_DROP: "Bajada de precio",
-    PRICE_INCREASE: "Subida de precio",
-    AVAILABILITY_CHANGE: "Cambio de stock",
+_MESSAGES = {
+    PRICE_DROP: "Bajada de precio para %s: %s -> %s",
+    PRICE_INCREASE: "Subida de precio para %s: %s -> %s",
+    AVAILABILITY_CHANGE: "Cambio de stock para %s: %s -> %s",
 }
 
-# Stock states, and the layouts of an alert message, a catalogue line and the two kinds of report name.
+# Stock states in running text, and as labels in a report.
 IN_STOCK = "disponible"
 SOLD_OUT = "agotado"
-_ALERT_MESSAGE = "%s para %s: %s -> %s"
+IN_STOCK_LABEL = "Disponible"
+SOLD_OUT_LABEL = "Agotado"
+
+# The layouts of a catalogue line and of the two kinds of report name.
 _CATALOG_LINE = "%s: %s | %s | %s | %s"
 _PRODUCT_REPORT_NAME = "%s_%s"
 _RUN_REPORT_NAME = "scrape_run_%s"
@@ -43,9 +46,8 @@ def alert_message(alert_type: str, name: str, old_value: str, new_value: str) ->
         state, price = stock_state(F.col(value) == "True"), format_euros(F.col(value).try_cast("bigint"))
         return F.when(F.col(alert_type) == AVAILABILITY_CHANGE, state).otherwise(price)
 
-    headline = F.create_map(*(F.lit(text) for pair in _HEADLINES.items() for text in pair))[F.col(alert_type)]
-    message = F.format_string(_ALERT_MESSAGE, headline, name, shown(old_value), shown(new_value))
-    return F.when(F.isnotnull(name), message)
+    template = F.create_map(*(F.lit(text) for pair in _MESSAGES.items() for text in pair))[F.col(alert_type)]
+    return F.when(F.isnotnull(name), F.printf(template, name, shown(old_value), shown(new_value)))
 
 
 def catalog_line(product_id: str, name: str, price: str, status: str, url: str) -> Column:

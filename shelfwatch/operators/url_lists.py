@@ -5,7 +5,7 @@ Within a list, URLs given directly come before the lines of a file.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import trim
@@ -30,12 +30,15 @@ def _canonical(lines: DataFrame) -> DataFrame:
     return _judged(lines).where(is_web_url("url")).select("list_id", *_LIST_ORDER, canonical_url("url").alias("url"))
 
 
-def combine_urls(list_id: int, direct_urls: Sequence[str], file_urls: DataFrame) -> DataFrame:
-    """The lines of one list, from a few URLs given directly and the result of ``read_url_files``."""
-    direct = file_urls.sparkSession.createDataFrame(list(enumerate(direct_urls, 1)), "line_id bigint, url string")
-    numbered = Slices.of(file_urls, [], ["file", "pos"]).scan(file_urls, number=position())
-    from_files = numbered.select((F.col("number") + len(direct_urls)).alias("line_id"), "url")
-    return direct.unionByName(from_files).select(
+def combine_urls(
+    spark: SparkSession, list_id: int, direct_urls: Sequence[str], file_urls: DataFrame | None = None
+) -> DataFrame:
+    """The lines of one list, from a few URLs given directly and then the result of ``read_url_files``."""
+    urls = spark.createDataFrame(list(enumerate(direct_urls, 1)), "line_id bigint, url string")
+    if file_urls is not None:
+        numbered = Slices.of(file_urls, [], ["file", "pos"]).scan(file_urls, number=position())
+        urls = urls.union(numbered.select(F.col("number") + len(direct_urls), "url"))
+    return urls.select(
         "line_id",
         F.lit(list_id).cast("bigint").alias("list_id"),
         (F.col("line_id") > len(direct_urls)).alias("from_file"),

@@ -10,6 +10,7 @@ from shelfwatch.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
+# The default ends of the training periods.
 STOCKOUT_CUTOFF = datetime(2025, 3, 4, tzinfo=UTC)
 PRICE_DROP_CUTOFF = datetime(2025, 3, 18, tzinfo=UTC)
 

@@ -10,6 +10,7 @@ from shelfwatch.operators import history, outlook, quality, shops, sketches
 from shelfwatch.queries import sql_parts as sql
 from shelfwatch.sources.tables import read_table, read_tables
 
+# The default instants at which the catalogue is reconstructed.
 MONTH_STARTS = tuple(datetime(2025, month, 1, tzinfo=UTC) for month in (2, 3, 4))
 
 

@@ -13,6 +13,7 @@ from shelfwatch.sources.store import TrackerStore
 from shelfwatch.sources.tables import read_tables
 from shelfwatch.sources.workspace import scratch_path
 
+# The defaults for where a summary starts and which products a series shows.
 SUMMARY_START = datetime(2025, 3, 25, tzinfo=UTC)
 SERIES_TERM = "NEGRO"
 

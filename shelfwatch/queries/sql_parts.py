@@ -73,7 +73,7 @@ def alerts_of(compared: str) -> str:
     return f"""(
         SELECT *, 0 AS alert_rank, if(price_cents < old_cents, 'price_drop', 'price_increase') AS alert_type,
                old_cents::VARCHAR AS old_value, price_cents::VARCHAR AS new_value,
-               if(price_cents < old_cents, 'Bajada', 'Subida') || ' de precio para ' AS opening,
+               if(price_cents < old_cents, 'Bajada de precio para ', 'Subida de precio para ') AS opening,
                ': ' || {euros("old_cents")} || ' -> ' || {euros("price_cents")} AS closing
         FROM {compared} WHERE price_cents != old_cents
         UNION ALL

@@ -57,7 +57,8 @@ def load_json(text: str | None):
 
 def price_in_cents(value) -> int | None:
     if isinstance(value, str):
-        amount = value.translate({ord("€"): None, ord(","): "."} | ({ord("."): None} if "," in value else {})).strip()
+        marks = str.maketrans(",", ".", "." if "," in value else "")
+        amount = re.sub("€", "", value).strip().translate(marks)
         if not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", amount, re.ASCII):
             return None
         value = Fraction(amount) * 100
