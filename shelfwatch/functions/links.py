@@ -17,6 +17,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Groups: scheme, authority with its two slashes, path.
 _URL_PARTS = re.compile(r"(?:([A-Za-z][A-Za-z0-9+.-]*):)?(//[^/?#]*)?([^?#]*)")
 _LINE_WRAPS = re.compile(r"[\t\n\r]")
+# Eight digits already exceed Unicode, and thousands of them would make ``html.unescape`` raise and fail the job.
+_OVERLONG_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 def page_links(page: Column | str, page_url: Column | str, containing: str = "") -> Column:
@@ -37,7 +39,8 @@ def page_links(page: Column | str, page_url: Column | str, containing: str = "")
 
 
 def _decode(href: str) -> str:
-    return html.unescape(href[1:-1] if href[0] in "\"'" else href)
+    unquoted = href[1:-1] if href[0] in "\"'" else href
+    return html.unescape(_OVERLONG_ENTITY.sub(r"&#\1", unquoted))
 
 
 def _resolve(base: str, link: str) -> str:
