@@ -63,7 +63,7 @@ class TableSet:
     def commit(self) -> None:
         """Show all staged changes and ``counters`` to readers at once."""
         manifest = json.dumps({"tables": self._folders, "counters": self.counters}, indent=1)
-        files.publish_text(self.spark, self._manifest_path(self.version + 1), manifest)
+        files.publish_bytes(self.spark, self._manifest_path(self.version + 1), manifest.encode())
         self.version += 1
 
     def _stage(self, name: str, rows: DataFrame, keep: list[str]) -> DataFrame:
