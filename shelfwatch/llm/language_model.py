@@ -104,7 +104,8 @@ def _count_features(sample: DataFrame, languages: tuple[str, ...]) -> DataFrame:
                 if not len(words.codes):
                     continue
                 features, word_starts = _features(words.vocabulary)
-                weights = np.repeat(np.bincount(words.codes), np.diff(word_starts, append=len(features[0][0])))
+                uses = np.bincount(words.codes, minlength=len(word_starts))
+                weights = np.repeat(uses, np.diff(word_starts, append=len(features[0][0])))
                 columns = (np.broadcast_to(buckets, weights.shape) for pair in features for buckets in pair)
                 counts = sum(np.bincount(buckets, weights, _BUCKETS) for buckets in columns)
                 used = np.flatnonzero(counts)

@@ -50,7 +50,10 @@ def folding(separators: bytes = b"") -> bytes:
 
 @dataclass(frozen=True)
 class Words:
-    """Text ``i`` consists of the words ``vocabulary[codes[offsets[i]:offsets[i + 1]]]``."""
+    """Text ``i`` consists of the words ``vocabulary[codes[offsets[i]:offsets[i + 1]]]``.
+
+    The vocabulary may also hold the empty string, which no code refers to.
+    """
 
     vocabulary: pa.Array
     codes: np.ndarray
