@@ -9,24 +9,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.slices import Slices
-from shelfwatch.sources.workspace import materialize
+from shelfwatch.sources.workspace import count_rows, materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, about: int | None = None) -> DataFrame:
     """The ``component`` of every ``node`` that the ``left`` and ``right`` ids of ``edges`` link to another.
 
-    A component is named after one of its nodes, though not necessarily the smallest.
+    A component is named after one of its nodes, though not necessarily the smallest. ``about`` is the rough number
+    of edges, if known.
     """
     merges: list[tuple[DataFrame, int]] = []
-    edges = _stored(edges)
-    while edge_count := edges.count():
-        merge = materialize(_merge_targets(edges, len(merges)), "merges")
+    edges = _stored(edges, about)
+    while edge_count := count_rows(edges):
+        merge = materialize(_merge_targets(edges, len(merges)), "merges", edge_count)
         merges.append((merge, 2 * edge_count))
         contracted = edges
         for end, other_end in (("left", "right"), ("right", "left")):
             renamed = merge.toDF(end, f"new_{end}")
             contracted = Slices.of(edges, [end], [other_end], edge_count).join(contracted, renamed)
-        edges = _stored(contracted.selectExpr("new_left AS left", "new_right AS right"))
+        edges = _stored(contracted.selectExpr("new_left AS left", "new_right AS right"), edge_count)
 
     resolved = edges.toDF("node", "component")
     for merge, most_nodes in reversed(merges):
@@ -35,9 +36,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return resolved
 
 
-def _stored(edges: DataFrame) -> DataFrame:
+def _stored(edges: DataFrame, about: int | None) -> DataFrame:
     undirected = edges.selectExpr("least(left, right) AS left", "greatest(left, right) AS right")
-    return materialize(undirected.where("left != right").distinct(), "edges")
+    return materialize(undirected.where("left != right").distinct(), "edges", about)
 
 
 def _merge_targets(edges: DataFrame, pass_number: int) -> DataFrame:

@@ -20,6 +20,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfwatch.sources.workspace import count_rows, materialize
+
 SLICE_ROWS_SETTING = "spark.shelfwatch.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 
@@ -190,7 +192,7 @@ class Slices:
         This reads the named columns at once, so ``rows`` should be a stored table or a cheap view of one.
         A known ``row_count``, or an upper bound on it, saves counting.
         """
-        row_count = rows.count() if row_count is None else row_count
+        row_count = count_rows(rows) if row_count is None else row_count
         size = max(size or slice_rows(rows.sparkSession), math.ceil(row_count / MAX_SLICES))
         return cls(tuple(keys), tuple(order), _find_cuts(rows, keys, order, size) if row_count > size else None)
 
@@ -207,6 +209,10 @@ class Slices:
             return rows
         return self.cuts.with_rank(rows, self._mark, (*self.keys, *self.order), self.cuts.points, operator.ge)
 
+    def settle(self, rows: DataFrame) -> DataFrame:
+        """Prepare the few rows left of one scan for another. With cuts, a scan reads its input twice."""
+        return rows if self.cuts is None else materialize(rows, "scanned")
+
     def sort(self, rows: DataFrame) -> DataFrame:
         """Sort each partition by key and order. This costs nothing on labelled rows that have just been scanned."""
         return self.label(rows).sortWithinPartitions(*self._partition, *self.order).select(rows.columns)
@@ -305,6 +311,13 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size:
     return _Cuts(constants.scalar(), constants.select(point_keys).scalar(), len(points), is_cut)
 
 
-def lookup(rows: DataFrame, other: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    row_count: int | None = None,
+) -> DataFrame:
     """Join a stored table whose keys may be hot to ``other``, spreading a hot key by ranges of another column."""
-    return Slices.of(rows, on, [spread_by]).join(rows, other, how)
+    return Slices.of(rows, on, [spread_by], row_count).join(rows, other, how)

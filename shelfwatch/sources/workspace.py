@@ -5,12 +5,17 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwatch.sources import files
 
+_LEAST_ROWS_PER_FILE = 20_000
+
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+_counted_on_writing: WeakKeyDictionary[DataFrame, Observation] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -24,17 +29,31 @@ def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, about: int | None = None) -> DataFrame:
     """Compute rows once for several readers, and cut their lineage.
 
     Unlike ``checkpoint()``, a Parquet table lets each reader prune columns and gives the planner its true size.
+    ``about`` is the rough number of rows, if known. A small table then gets one file per core rather than one per
+    shuffle partition, even where adaptive execution does not merge those.
     """
-    path = scratch_path(rows.sparkSession, label)
-    stored = write_and_read(rows, path)
+    if about is not None:
+        rows = rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, about // _LEAST_ROWS_PER_FILE))
+    path, counter = scratch_path(rows.sparkSession, label), Observation()
+    stored = write_and_read(rows.observe(counter, F.count("*")), path)
     _made_in_scope.get([]).append(path)
+    _counted_on_writing[stored] = counter
     return stored
 
 
+def count_rows(rows: DataFrame) -> int:
+    """The number of rows. A result of ``materialize`` was counted while it was written, which saves a job."""
+    counter = _counted_on_writing.get(rows)
+    # The count comes by an event that Spark may drop under load. ``Observation.get`` would then wait for ever.
+    if counter is not None and (reported := counter._jo.getRowOrEmpty()).isDefined() and reported.get().size():
+        return reported.get().getLong(0)
+    return rows.count()
+
+
 @contextmanager
 def short_lived_tables(spark: SparkSession) -> Iterator[None]:
     """Remove the tables that ``materialize`` makes inside the block when it ends, and nothing else.
