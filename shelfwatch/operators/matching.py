@@ -3,13 +3,14 @@
 Listings with the same set of words, whatever their order, case, accents or punctuation, share a wording.
 Two wordings name the same article when
 
-1. they share a telling word: one that is rare, or that carries much of the weight of both;
+1. they have at least one word in common exactly;
 2. every word of one appears in the other, give or take a slip of one letter, so that a shop may add
    words such as "new season" but another colour or size is another article;
 3. the words that they have in common carry a good part of the weight of each, rare words weighing most; and
 4. their usual prices are not far apart in a currency that both are sold in.
 
-An article is a connected group of wordings.
+An article is a connected group of wordings. Slips are worked out once, between the words of the vocabulary, which
+makes rule 2 an exact containment join. No word is too common to be compared.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,12 +21,13 @@ from shelfwatch.functions.text import words
 from shelfwatch.functions.urls import bare_host
 from shelfwatch.operators.changes import TIME_ORDER
 from shelfwatch.operators.components import connected_components
-from shelfwatch.operators.similarity import candidate_pairs, rarest_first
+from shelfwatch.operators.containment import containment_candidates
+from shelfwatch.operators.similarity import rarest_first
 from shelfwatch.operators.slices import Slices, lookup, overall_min
 from shelfwatch.sources.workspace import materialize
 
-# A word found in at most this many wordings is rare.
-_RARE = 20
+# In a number or a shorter word, one character is a different quantity or size rather than a slip.
+_SHORTEST_SLIPPING_WORD = 3
 
 
 def match_across_shops(
@@ -82,26 +84,54 @@ def _similar_wordings(listings: DataFrame, min_shared_weight: float) -> DataFram
     def weight(tokens: Column | str) -> Column:
         return F.aggregate(tokens, F.lit(0.0), lambda total, word: total + F.log1p(wording_count / word.frequency) ** 2)
 
-    def is_telling(word: Column, index: Column) -> Column:
-        with_commoner_words = F.slice("tokens", index + 1, F.size("tokens"))
-        return (word.frequency <= _RARE) | (weight(with_commoner_words) >= F.col("needed"))
-
     def agree(common: Column) -> Column:
         one_is_whole = (common[0] == F.col("tokens")) | (common[1] == F.col("other_tokens"))
         return one_is_whole & (weight(common[0]) >= F.col("needed")) & (weight(common[1]) >= F.col("other_needed"))
 
-    ranked = rarest_first(wordings).withColumn("needed", min_shared_weight * weight("tokens"))
-    signatures = ranked.select("id", F.explode(F.filter("tokens", is_telling).token).alias("signature"))
+    ranked = rarest_first(wordings)
+    pairs = containment_candidates(ranked.select("id", F.col("tokens.token").alias("tokens")), _with_slips(ranked))
+    pairs = pairs.where("id != other_id AND size(array_except(tokens, other_tokens)) = 0").select("id", "other_id")
+    weighed = ranked.withColumn("needed", min_shared_weight * weight("tokens"))
     common_words = F.array(_found_in("tokens", "other_tokens"), _found_in("other_tokens", "tokens"))
-    matches = candidate_pairs(ranked, signatures).where(let(common_words, agree))
-    return matches.selectExpr("id AS left", "other_id AS right")
+    return (
+        lookup(materialize(pairs, "contained"), weighed, on=["id"], spread_by="other_id")
+        .join(weighed.toDF("other_id", "other_tokens", "other_needed"), "other_id")
+        .where(F.arrays_overlap("tokens.token", "other_tokens.token") & let(common_words, agree))
+        .selectExpr("id AS left", "other_id AS right")
+    )
+
+
+def _with_slips(ranked: DataFrame) -> DataFrame:
+    """Each wording's ``tokens`` together with all words of the vocabulary that are one slip away, from the rarest."""
+    occurrences = ranked.select("id", F.explode("tokens").alias("word")).withColumn("token", F.col("word.token"))
+    # Two words are one slip apart if blanking a letter of one gives the other with a letter blanked or a blank added.
+    blanks = """concat(transform(sequence(1, length(token)), place -> xxhash64(overlay(token, ' ', place, 1))),
+                       transform(sequence(1, length(token) + 1), place -> xxhash64(overlay(token, ' ', place, 0))))"""
+    vocabulary = occurrences.drop("id").where(F.length("token") >= _SHORTEST_SLIPPING_WORD - 1).distinct()
+    blanked = vocabulary.withColumn("pattern", F.explode(F.expr(blanks)))
+    slips = (
+        blanked.select("token", "pattern")
+        .join(blanked.select("word", "pattern"), "pattern")
+        .where(_is_slip(F.col("word.token"), F.col("token")))
+        .groupBy("token")
+        .agg(F.collect_set("word").alias("slips"))
+    )
+    offered = F.array_append(F.coalesce("slips", F.array()), F.col("word"))
+    return (
+        lookup(occurrences, slips, on=["token"], spread_by="id", how="left")
+        .groupBy("id")
+        .agg(F.array_distinct(F.sort_array(F.flatten(F.collect_list(offered))).token).alias("tokens"))
+    )
+
+
+def _is_slip(word: Column, other: Column) -> Column:
+    may_slip = (F.greatest(F.length(word), F.length(other)) >= _SHORTEST_SLIPPING_WORD) & ~word.rlike(r"\A\p{N}")
+    return (F.levenshtein(word, other, 1) == 1) & may_slip
 
 
 def _found_in(tokens: str, other_tokens: str) -> Column:
     def resembles(word: Column, other: Column) -> Column:
-        # In a number or a very short word, one character is a different quantity or size rather than a slip.
-        may_slip = (F.greatest(F.length(word), F.length(other)) >= 3) & ~word.rlike(r"\A\p{N}")
-        return (word == other) | ((F.levenshtein(word, other, 1) == 1) & may_slip)
+        return (word == other) | _is_slip(word, other)
 
     return F.filter(tokens, lambda word: F.exists(other_tokens, lambda other: resembles(word.token, other.token)))
 

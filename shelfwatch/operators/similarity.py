@@ -24,9 +24,10 @@ def rarest_first(items: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Store each ``id`` with its ``tokens`` as pairs of ``frequency`` and ``token``, sorted from the rarest."""
     keys = [*within, "token"]
     occurrences = items.select("id", *within, F.explode("tokens").alias("token"))
+    count = items.agg(F.sum(F.size("tokens"))).first()[0] or 0
     frequencies = occurrences.groupBy(*keys).agg(F.count("*").alias("frequency"))
     ranked = (
-        lookup(occurrences, frequencies, on=keys, spread_by="id")
+        lookup(occurrences, frequencies, on=keys, spread_by="id", row_count=count)
         .groupBy("id", *within)
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "token"))).alias("tokens"))
     )

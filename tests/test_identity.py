@@ -7,6 +7,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from shelfwatch.operators.components import connected_components
+from shelfwatch.operators.containment import containment_candidates
 from shelfwatch.operators.matching import match_across_shops
 from shelfwatch.operators.similarity import near_duplicate_names
 from shelfwatch.queries.identity import match_products_across_shops
@@ -80,6 +81,29 @@ def test_rewordings_match_but_other_colours_sizes_and_prices_do_not(spark):
     ]
 
 
+def test_a_slip_matches_however_common_the_shared_word_is(spark):
+    draw = random.Random(3)
+    crowd = [("z.example", "gorra " + "".join(draw.choices("bcdfghjklm", k=12)), 1500) for _ in range(3000)]
+    listings = [("a.example", "gorra zanzibar", 1500), ("b.example", "gorra zanzibor", 1500), *crowd]
+    matches = match_across_shops(catalog(spark, listings), table(spark, "captures"))
+    assert tuples(matches, "product_id", "article_id") == [(0, 0), (1, 0)]
+
+
+def test_candidates_grow_with_the_sets_and_lose_no_containment(spark):
+    def count_candidates(size: int) -> int:
+        draw, sets = random.Random(size), {}
+        while len(sets) < size:
+            words = draw.sample("abcdefghijklmnopqrstuvwxyz0123456789", draw.randint(3, 5))
+            sets.setdefault(tuple(sorted(words)), len(sets))
+        rows = table(spark, "tokens array<string>, id bigint", sets.items())
+        pairs = tuples(containment_candidates(rows, rows), "id", "other_id")
+        parts = ((part, whole) for whole in sets for length in (3, 4, 5) for part in combinations(whole, length))
+        assert {(sets[part], sets[whole]) for part, whole in parts if part in sets} <= set(pairs)
+        return len(pairs)
+
+    assert count_candidates(20_000) < 20 * count_candidates(2_000)
+
+
 def test_matches_agree_with_handles_which_matching_never_sees(spark, large_data_dir):
     products = {row["id"]: row for row in stored_records(large_data_dir, "products")}
     articles = dict(tuples(match_products_across_shops(spark, large_data_dir), "product_id", "article_id"))
