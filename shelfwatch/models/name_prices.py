@@ -3,7 +3,7 @@
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,10 @@ from shelfwatch.functions.text import name_key, words
 from shelfwatch.sources.workspace import materialize
 
 _RIDGE_PENALTY = 0.3
+_MAX_ITERATIONS = 40
+# Words are hashed to this many times as many features, up to a number that bounds the size of the model.
+_FEATURES_PER_WORD = 32
+_MAX_FEATURES = 1 << 22
 # The estimate where there is nothing at all to learn from, and the greatest logarithm that a price can have.
 _UNINFORMED_CENTS = 2000
 _MAX_LOG_CENTS = 44
@@ -26,10 +30,8 @@ class Estimates(NamedTuple):
     baseline_error: float | None
 
 
-def estimate_prices(
-    products: DataFrame, currency: str = "EUR", folds: int = 3, vocabulary_size: int = 1024
-) -> Estimates:
-    """Estimate every price in one currency by a ridge regression of log price on the commonest words.
+def estimate_prices(products: DataFrame, currency: str = "EUR", folds: int = 3) -> Estimates:
+    """Estimate every price in one currency by a ridge regression of log price on all words of the name, hashed.
 
     Products are dealt into folds by name, and each fold is scored by a model of the other folds, so no
     estimate has seen the price of its product or of a namesake.
@@ -42,7 +44,7 @@ def estimate_prices(
         F.pmod(F.xxhash64(name_key("name")), folds).alias("fold"),
     )
     priced = materialize(priced, "priced-names")
-    examples = _word_counter(priced, vocabulary_size).transform(priced)
+    examples = _word_hasher(priced).transform(priced)
     scored = side_by_side(products.sparkSession, *(partial(_score_fold, examples, fold) for fold in range(folds)))
     predictions = reduce(DataFrame.unionByName, scored)
 
@@ -53,11 +55,11 @@ def estimate_prices(
     return Estimates(predictions, *errors.toDF("model", "median").agg(F.avg("model"), F.avg("median")).first())
 
 
-def _word_counter(priced: DataFrame, size: int) -> CountVectorizerModel:
-    """Ties go by the word, so the vocabulary is the same in every run. The empty word keeps it from being empty."""
-    counts = priced.select(F.explode("words").alias("word")).groupBy("word").count().where("count > 1")
-    vocabulary = [row.word for row in counts.orderBy(F.desc("count"), "word").take(size)]
-    return CountVectorizerModel.from_vocabulary(["", *vocabulary], inputCol="words", outputCol="features")
+def _word_hasher(priced: DataFrame) -> HashingTF:
+    """Every word gets a feature, however rare it is, and few words have to share one."""
+    (distinct_words,) = priced.select(F.explode("words")).agg(F.approx_count_distinct("col")).first()
+    features = min(1 << (_FEATURES_PER_WORD * distinct_words).bit_length(), _MAX_FEATURES)
+    return HashingTF(numFeatures=features, binary=True, inputCol="words", outputCol="features")
 
 
 def _score_fold(examples: DataFrame, fold: int) -> DataFrame:
@@ -66,7 +68,9 @@ def _score_fold(examples: DataFrame, fold: int) -> DataFrame:
     if lowest == highest:
         estimate = F.lit(float(lowest or _UNINFORMED_CENTS))
     else:
-        model = LinearRegression(regParam=_RIDGE_PENALTY / count, standardization=False).fit(training)
+        model = LinearRegression(
+            regParam=_RIDGE_PENALTY / count, standardization=False, solver="l-bfgs", maxIter=_MAX_ITERATIONS
+        ).fit(training)
         held_out = model.transform(held_out)
         estimate = F.exp(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_MAX_LOG_CENTS)))
     return held_out.select("product_id", "price_cents", estimate.alias("estimated_cents"))

@@ -1,10 +1,8 @@
 """Grouping products by how often their price and stock change, to decide which need frequent polling."""
 
-from itertools import count
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.changes import with_previous
@@ -28,10 +26,18 @@ def behaviour_segments(captures: DataFrame, segments: int = 4) -> DataFrame:
     )
     rates = materialize(rates, "rates")
     centres = sorted(_centres(rates, segments), key=lambda centre: (centre[0] + centre[1], centre))
-    distances = F.array(
+    return rates.withColumn("segment", _nearest(centres))
+
+
+def _distances(centres: list[list[float]]) -> Column:
+    return F.array(
         *(sum((F.col(name) - value) ** 2 for name, value in zip(_RATES, centre, strict=True)) for centre in centres)
     ).cast("array<double>")
-    return rates.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    distances = _distances(centres)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def _centres(rates: DataFrame, segments: int) -> list[list[float]]:
@@ -42,8 +48,19 @@ def _centres(rates: DataFrame, segments: int) -> list[list[float]]:
         return [list(point) for point in few]
 
     vectors = VectorAssembler(inputCols=list(_RATES), outputCol="features").transform(points)
-    # On very few points, a start can leave a segment empty; another start is then tried.
-    for seed in count():
-        model = KMeans(k=segments, weightCol="count", initSteps=2 + seed, maxIter=100, tol=1e-3, seed=seed).fit(vectors)
-        if min(model.summary.clusterSizes) > 0:
-            return [centre.tolist() for centre in model.clusterCenters()]
+    model = KMeans(k=segments, weightCol="count", maxIter=100, tol=1e-3, seed=0).fit(vectors)
+    return fill_empty_segments(points, [centre.tolist() for centre in model.clusterCenters()], segments)
+
+
+def fill_empty_segments(points: DataFrame, centres: list[list[float]], segments: int) -> list[list[float]]:
+    """Move each centre that is missing or has no points onto the point that lies furthest from its own centre.
+
+    A centre on a point keeps that point for good, so there is at most one move per segment.
+    """
+    for _ in range(segments):
+        centres = [centres[index] for (index,) in sorted(points.select(_nearest(centres)).distinct().collect())]
+        if len(centres) == segments:
+            break
+        furthest = points.orderBy(F.array_min(_distances(centres)).desc(), *_RATES).select(*_RATES).first()
+        centres.append(list(furthest))
+    return centres

@@ -1,4 +1,7 @@
-"""Forecasts and segments. Each forecast is scored on data that it was not trained on, and logs how it did."""
+"""Forecasts and segments. Each forecast is scored on data that it was not trained on, and logs how it did.
+
+Those figures say how far to trust the result, so they are logged at the level that is shown by default.
+"""
 
 import logging
 from datetime import UTC, datetime
@@ -18,21 +21,21 @@ PRICE_DROP_CUTOFF = datetime(2025, 3, 18, tzinfo=UTC)
 def predict_stockout(spark: SparkSession, data_dir: str, cutoff: datetime = STOCKOUT_CUTOFF) -> DataFrame:
     """For each in-stock capture from ``cutoff`` on, the chance that the next one is sold out."""
     forecast = stockouts.predict_stockout(read_table(spark, data_dir, "captures"), cutoff)
-    logger.info("Stock-out forecast on held-out captures: %s", forecast.quality)
+    logger.warning("Stock-out forecast on held-out captures: %s", forecast.quality)
     return forecast.predictions
 
 
 def predict_price_drop(spark: SparkSession, data_dir: str, cutoff: datetime = PRICE_DROP_CUTOFF) -> DataFrame:
     """For each product, the chance that its price drops in the two weeks from ``cutoff``."""
     forecast = price_drops.predict_price_drop(read_table(spark, data_dir, "captures"), cutoff)
-    logger.info("Price-drop forecast on the held-out weeks: %s", forecast.quality)
+    logger.warning("Price-drop forecast on the held-out weeks: %s", forecast.quality)
     return forecast.predictions
 
 
 def price_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each euro price beside the price that the product's name suggests."""
     estimates = name_prices.estimate_prices(read_table(spark, data_dir, "products"))
-    logger.info("Held-out log error: %s, against %s for the median price", estimates.error, estimates.baseline_error)
+    logger.warning("Held-out log error: %s, against %s for the median price", estimates.error, estimates.baseline_error)
     return estimates.predictions
 
 
