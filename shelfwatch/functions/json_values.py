@@ -4,7 +4,7 @@ Spark's JSON functions stop after the first value, so they read ``12 euros`` as
 parsed as the first element of an array whose second element, a hash of the text, must come out intact.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.binding import let
@@ -14,6 +14,15 @@ _BLANK_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
+def tolerate_repeated_keys(rows: DataFrame) -> DataFrame:
+    """Let a JSON key that a shop repeats take its last value instead of spoiling the document.
+
+    Spark offers this only as a setting of the session. Every operator that parses JSON passes its input through here.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return rows
+
+
 def _sealed(text: Column | str) -> Column:
     return F.concat(F.lit('{"pair":['), text, F.lit(',{"seal":'), F.xxhash64(text).cast("string"), F.lit("}]}"))
 

@@ -13,6 +13,8 @@ _ATTRIBUTE = rf"(?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+)"
 _NAME_END = r"(?=[\s/>])"
 
 _COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\z))"
+# Inline SVG may close these two in their start tag, and then they have no content to pass over.
+_SELF_CLOSED = rf"<(?:style|title){_NAME_END}{_ATTRIBUTE}*+(?<=/)>"
 _RAW_TEXT = rf"<(?<raw>script|style|textarea|title){_NAME_END}{_ATTRIBUTE}*+.*?(?:</\k<raw>{_NAME_END}|\z)"
 _ANY_TAG = rf"<[a-z][^\s/>]*+{_ATTRIBUTE}*+"
 
@@ -30,7 +32,7 @@ _JSON_LD = _start_tag("script", "type", _JSON_LD_TYPE) + rf"(.*?)(?:</script{_NA
 
 def _find_all(html: Column | str, wanted: str) -> Column:
     """The non-empty texts of the one group in ``wanted``, in document order."""
-    pattern = f"(?is)(?=<)(?:{wanted}|{_COMMENT}|{_RAW_TEXT}|{_ANY_TAG})"
+    pattern = f"(?is)(?=<)(?:{wanted}|{_COMMENT}|{_SELF_CLOSED}|{_RAW_TEXT}|{_ANY_TAG})"
     return F.array_remove(F.regexp_extract_all(F.coalesce(html, F.lit("")), F.lit(pattern), 1), "")
 
 
@@ -39,6 +41,11 @@ def raw_hrefs(html: Column | str) -> Column:
     return F.array_distinct(_find_all(html, _ANCHOR))
 
 
+def has_json_ld(html: Column) -> Column:
+    """A quick test that every page with a JSON-LD script passes."""
+    return html.contains("application/ld+json")
+
+
 def json_ld_blocks(html: Column) -> Column:
     """The texts of a page's JSON-LD scripts."""
-    return F.when(html.contains("application/ld+json"), _find_all(html, _JSON_LD)).otherwise(F.array())
+    return F.when(has_json_ld(html), _find_all(html, _JSON_LD)).otherwise(F.array())

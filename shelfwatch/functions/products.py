@@ -99,11 +99,16 @@ def read_product_page(body: str, request_url: str) -> Column:
             unusable = read.price_cents.isNull() | read["name"].isNull()
             return F.when(unusable, _reading("bad_product")).otherwise(_reading("ok", read))
 
-        return F.when(block.isNull(), _reading("no_product")).otherwise(let(product, judge))
+        return F.when(block.isNull(), no_product()).otherwise(let(product, judge))
 
     return let(first_product, interpret)
 
 
+def no_product() -> Column:
+    """The reading of a page without a ``Product`` block."""
+    return _reading("no_product")
+
+
 def _product(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 

@@ -12,8 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.json_values import tolerate_repeated_keys
 from shelfwatch.functions.links import page_links
-from shelfwatch.functions.products import read_product_json, read_product_page
+from shelfwatch.functions.markup import has_json_ld
+from shelfwatch.functions.products import no_product, read_product_json, read_product_page
 from shelfwatch.functions.sitemaps import INDEX_PATH, PRODUCT_SITEMAP_MARKER, read_sitemap
 from shelfwatch.functions.urls import JSON_SUFFIX, PRODUCT_MARKER, is_product_url
 from shelfwatch.operators.fetches import last_attempts, succeeded
@@ -24,6 +26,11 @@ class _Reader(NamedTuple):
     read: Callable[[str, str], Column]
 
 
+def _read_page(body: str, request_url: str) -> Column:
+    """A handle may end in the JSON suffix, so it is the body that keeps product JSON away from the page reader."""
+    return F.when(has_json_ld(F.col(body)), read_product_page(body, request_url)).otherwise(no_product())
+
+
 _READERS = {
     "sitemap": _Reader(
         lambda url: url.endswith(INDEX_PATH) | url.contains(PRODUCT_SITEMAP_MARKER),
@@ -31,7 +38,7 @@ _READERS = {
     ),
     "links": _Reader(lambda url: ~is_product_url(url), lambda body, url: page_links(body, url, PRODUCT_MARKER)),
     "json": _Reader(lambda url: url.endswith(JSON_SUFFIX), read_product_json),
-    "page": _Reader(lambda url: url.contains(PRODUCT_MARKER), read_product_page),
+    "page": _Reader(lambda url: url.contains(PRODUCT_MARKER), _read_page),
 }
 
 
@@ -43,7 +50,8 @@ def read_documents(responses: DataFrame, *readings: str) -> DataFrame:
     """
     readers = {name: _READERS[name] for name in readings or _READERS}
     url = F.col("request_url")
-    attempts = responses.where(reduce(or_, (reader.applies_to(url) for reader in readers.values())))
+    is_wanted = reduce(or_, (reader.applies_to(url) for reader in readers.values()))
+    attempts = tolerate_repeated_keys(responses).where(is_wanted)
     for name, reader in readers.items():
         # Spark calls a Python function for every row, whatever the condition around it, so the body is masked too.
         attempts = (

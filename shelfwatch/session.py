@@ -9,7 +9,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default, INT96, has no usable statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A JSON key that a shop repeats takes its last value instead of spoiling the document.
+    # The operators turn this on themselves; here it also serves direct users of the JSON functions.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # A scrape compiles more classes than the default cache holds, so every batch would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
