@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.dates import period_number, shifted
 from shelfwatch.functions.urls import host
-from shelfwatch.operators.changes import TIME_ORDER, with_previous
+from shelfwatch.operators.changes import TIME_ORDER, of_captured_products, with_previous
 from shelfwatch.operators.picks import last_per, top_per
 from shelfwatch.operators.slices import Slices, min_after, min_before
 
@@ -87,9 +87,10 @@ def _buyable(captures: DataFrame) -> DataFrame:
 
 
 def lowest_prices(captures: DataFrame, stored_lows: DataFrame) -> DataFrame:
-    """The ``low_cents`` of each product and currency in ``stored_lows``, brought up to date with more captures."""
+    """The ``low_cents`` per currency of the products in ``captures``, counting their ``stored_lows`` too."""
     offered = _buyable(captures).selectExpr(*_PRICED, "price_cents AS low_cents")
-    return offered.unionByName(stored_lows).groupBy(*_PRICED).agg(F.min("low_cents").alias("low_cents"))
+    known = of_captured_products(stored_lows, captures)
+    return offered.unionByName(known).groupBy(*_PRICED).agg(F.min("low_cents").alias("low_cents"))
 
 
 def record_lows(captures: DataFrame, stored_lows: DataFrame) -> DataFrame:
@@ -98,7 +99,7 @@ def record_lows(captures: DataFrame, stored_lows: DataFrame) -> DataFrame:
     slices = Slices.of(buyable, _PRICED, ["id"])
     scanned = slices.scan(slices.label(buyable), earlier_cents=min_before("price_cents"))
     return (
-        slices.join(scanned, stored_lows, "left")
+        slices.join(scanned, of_captured_products(stored_lows, captures), "left")
         .withColumn("old_low_cents", F.least("earlier_cents", "low_cents"))
         .where("price_cents < old_low_cents")
         .selectExpr("id AS capture_id", "product_id", "captured_at", "currency", "old_low_cents", "price_cents")

@@ -91,7 +91,7 @@ def assign_product_ids(snapshots: DataFrame, products: DataFrame, in_order: Slic
         F.min(F.struct(*PROCESSING_ORDER)).alias("first"),
         F.max_by(F.struct(*_FOLLOWED.values()), F.struct("captured_at", *PROCESSING_ORDER)).alias("newest"),
     )
-    matched = sighted.join(products.select("url", "id"), "url", "left").selectExpr(
+    matched = sighted.join(_sighted_products(products, snapshots).select("url", "id"), "url", "left").selectExpr(
         "url", "id", "id IS NULL AS is_new", "first.*", "newest"
     )
     return in_order.scan(matched, new_so_far=running_sum(F.col("is_new").cast("int"))).select(
@@ -105,13 +105,21 @@ def assign_product_ids(snapshots: DataFrame, products: DataFrame, in_order: Slic
 
 
 def upsert_products(products: DataFrame, identified: DataFrame) -> DataFrame:
-    """The catalogue after merging in the result of ``assign_product_ids``. A late sighting changes nothing."""
+    """The catalogue rows to insert or replace for the result of ``assign_product_ids``.
+
+    A late sighting leaves its row as it is. Products that were not sighted do not appear.
+    """
     is_current = F.expr("id IS NULL OR newest.captured_at >= last_seen_at")
-    return products.join(identified.select("url", "product_id", "newest"), "url", "full").select(
+    return identified.join(_sighted_products(products, identified), "url", "left").select(
         F.coalesce("id", "product_id").alias("id"), "url", *_overwritten(list(_FOLLOWED), is_current)
     )
 
 
+def _sighted_products(products: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Spark cannot broadcast the kept side of an outer join, but it can filter the catalogue by a small batch."""
+    return products.join(sightings.select("url").distinct(), "url", "semi")
+
+
 def refresh_products(products: DataFrame, captures: DataFrame) -> DataFrame:
     """The catalogue with each product's last state caught up with its newest capture."""
     newest = latest_captures(captures, "currency").selectExpr("product_id AS id", "struct(*) AS newest")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators.picks import last_per
 from shelfwatch.operators.slices import lookup
-from shelfwatch.sources.table_set import TableSet
+from shelfwatch.sources.table_set import MAX_FOLDERS, TableSet
 
 _ROWS = "revisions"
 
@@ -26,13 +26,13 @@ class KeyedTable:
     schema: str
     keys: tuple[str, ...]
     within: str | None = None
-    max_revisions: int = 32
+    max_revisions: int = MAX_FOLDERS
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace all rows of the keys that occur in ``rows``. Beyond ``max_revisions``, fold the table into one."""
         tables = self._open()
         tables.append(_ROWS, rows.withColumn("revision", F.lit(tables.version + 1)))
-        if len(tables.folders(_ROWS)) > self.max_revisions:
+        if len(tables.folders(_ROWS)) > min(self.max_revisions, MAX_FOLDERS):
             tables.replace(_ROWS, self._newest(tables).sortWithinPartitions(*self.keys, self.within or "revision"))
         tables.commit()
 

@@ -17,6 +17,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a single file."""
+    system, location = locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def matching_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the non-empty files that match a glob pattern, which should be few."""
+    system, location = locate(spark, pattern)
+    found = system.globStatus(location) or []
+    return [status.getPath().getName() for status in found if status.isFile() and status.getLen()]
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path in the form that means the same from any working directory."""
     system, location = locate(spark, path)

@@ -26,12 +26,14 @@ INPUT_TABLES = {
     "offers": "offer_id bigint, url string, price_json string, currency string, seen_at timestamp",
     "url_files": "file_id bigint, file_name string, file_text string",
     "report_terms": "term_id bigint, term string",
+    "exchange_rates": "rate_id bigint, currency string, rate_day date, units_per_eur double",
 }
 
 STORE_TABLES = {
     "products": PRODUCTS,
-    # The extra columns keep what the product was called at the time. They are null in adopted history.
-    "captures": f"{CAPTURES}, run_id bigint, url string, handle string, name string",
+    # The extra columns keep what the product was called at the time, and a scraped capture's place in its run.
+    # They are null in adopted history.
+    "captures": f"{CAPTURES}, run_id bigint, url string, handle string, name string, input_pos bigint, link_pos int",
     "alerts": """
         id bigint, capture_id bigint, product_id bigint, run_id bigint, created_at timestamp,
         alert_type string, old_value string, new_value string, message string
@@ -48,6 +50,9 @@ STORE_TABLES = {
     "snapshot_outcomes": "run_id bigint, capture_count bigint",
 }
 
+# The keys of the tables of states, in the store and beside the streams.
+STATE_KEYS = {"products": ("url",), "latest_captures": ("product_id",), "lowest_prices": ("product_id", "currency")}
+
 PRODUCT_REPORTS = """
     report_name string, title string, product_id bigint, point_no bigint, capture_id bigint,
     captured_at timestamp, price_eur double, stock int, valid_to timestamp
@@ -77,9 +82,13 @@ LIVE_CATALOG = """
     url string, handle string, name string, currency string, last_price_cents bigint, last_available boolean,
     first_seen_at timestamp, last_seen_at timestamp
 """
-RUN_HOURS = """
-    run_id bigint, hour_start timestamp, attempt_count bigint, no_connection_count bigint, http_error_count bigint
-"""
+FETCH_WINDOW_TABLES = {
+    "counted_responses": "response_id bigint, run_id bigint, status int, fetched_at timestamp",
+    # What each batch adds to the counts of a run and hour.
+    "run_hours": """
+        run_id bigint, hour_start timestamp, attempt_count bigint, no_connection_count bigint, http_error_count bigint
+    """,
+}
 POLLING_BURSTS = """
     host string, period_start timestamp, started_at timestamp, ended_at timestamp, capture_count bigint,
     sold_out_count bigint

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.sources.schemas import STORE_TABLES
+from shelfwatch.sources.schemas import STATE_KEYS, STORE_TABLES
 from shelfwatch.sources.table_set import TableSet
 from shelfwatch.sources.workspace import scratch_path
 
@@ -24,9 +24,14 @@ class TrackerStore:
         self.root = root
         self.base = base
 
+    @property
+    def report_folder(self) -> str:
+        """Where the summaries of whole-shop runs go unless another folder is named."""
+        return f"{self.root}/reports"
+
     def open(self) -> TableSet:
         """A consistent view of all tables as they are now, on which changes can be staged and committed."""
-        return TableSet(self.spark, self.root, STORE_TABLES, self.base)
+        return TableSet(self.spark, self.root, STORE_TABLES, self.base, STATE_KEYS)
 
     def read(self, name: str) -> DataFrame:
         """One table as it is now."""

@@ -8,32 +8,48 @@ each table. A job that stops halfway leaves only folders that no manifest names;
     root/captures/00000001-<unique>/part-*.parquet
     root/captures/00000002-<unique>/part-*.parquet
 
+A batch writes only its own rows, also to a table of states: there, a row hides those of equal key in older
+folders. When a table has many folders, the newest are merged, so a row is rewritten a logarithmic number of times.
+
 Only one job may write to a root at a time.
 """
 
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwatch.sources import files
 from shelfwatch.sources.tables import empty_table, table_path
 
+MAX_FOLDERS = 16
+
 
 class TableSet:
     """The tables under ``root`` as of the newest manifest, and the changes staged for the next one.
 
     Before the first commit, the tables are the plain ``<name>.parquet`` ones in ``base``, or else in ``root``.
     They are adopted where they lie, not copied. A table that is nowhere to be found reads as empty.
+    ``keys`` names the key columns of the tables that are changed with ``revise``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, str], base: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schemas: Mapping[str, str],
+        base: str | None = None,
+        keys: Mapping[str, Sequence[str]] | None = None,
+    ):
         self.spark = spark
         self.root = root
         self._schemas = schemas
+        self._keys = keys or {}
         self.version = self._newest_version()
         if self.version:
             manifest = json.loads(files.read_text(spark, self._manifest_path(self.version)))
@@ -50,18 +66,26 @@ class TableSet:
 
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema, including what this object has staged."""
-        return self._scan(name, self.folders(name))
+        return self._current(name, self.folders(name))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Stage more rows for a table, and return them as written."""
         return self._stage(name, rows, keep=self._folders.get(name, []))
 
+    def revise(self, name: str, rows: DataFrame) -> DataFrame:
+        """Stage rows, one per key, that take the place of any with the same key, and return them as written."""
+        if name not in self._keys:
+            raise ValueError(f"The table {name} has no key.")
+        return self._stage(name, rows, keep=self._folders.get(name, []))
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Stage new contents for a table, and return them as written."""
         return self._stage(name, rows, keep=[])
 
     def commit(self) -> None:
         """Show all staged changes and ``counters`` to readers at once."""
+        for name in [name for name, folders in self._folders.items() if len(folders) > MAX_FOLDERS]:
+            self._merge_newest(name)
         manifest = json.dumps({"tables": self._folders, "counters": self.counters}, indent=1)
         files.publish_bytes(self.spark, self._manifest_path(self.version + 1), manifest.encode())
         self.version += 1
@@ -72,6 +96,23 @@ class TableSet:
         self._folders[name] = [*keep, folder]
         return self._scan(name, self.folders(name)[-1:])
 
+    def _merge_newest(self, name: str) -> None:
+        """Merge the folders from the first that is no larger than all later ones together, or else the last two."""
+        paths = self.folders(name)
+        sizes = [files.size(self.spark, path) for path in paths]
+        first = next((index for index, size in enumerate(sizes[:-2]) if size <= sum(sizes[index + 1 :])), len(paths) - 2)
+        self._stage(name, self._current(name, paths[first:]), keep=self._folders[name][:first])
+
+    def _current(self, name: str, paths: list[str]) -> DataFrame:
+        if name not in self._keys or len(paths) < 2:
+            return self._scan(name, paths)
+        keys, (oldest, *later) = list(self._keys[name]), (self._scan(name, [path]) for path in paths)
+        revised = reduce(DataFrame.union, (rows.withColumn("age", F.lit(-index)) for index, rows in enumerate(later)))
+        values = F.struct(*oldest.drop(*keys).columns)
+        newest = revised.groupBy(*keys).agg(F.min_by(values, "age").alias("values")).select(*keys, "values.*")
+        unrevised = oldest.join(revised, keys, "anti").select(oldest.columns)
+        return unrevised.unionByName(later[0] if len(later) == 1 else newest)
+
     def _scan(self, name: str, paths: list[str]) -> DataFrame:
         schema = self._schemas[name]
         return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwatch.sources import files
 from shelfwatch.sources.schemas import INPUT_TABLES
 
 
@@ -35,7 +36,13 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, landing_folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read the Parquet files that land in a folder as a stream of rows of an input table, oldest file first."""
+    """Read the Parquet files that land in a folder as a stream of rows of an input table, oldest file first.
+
+    A table that is one file is delivered once, as a single batch.
+    """
+    if files.is_file(spark, landing_folder):
+        # Spark streams a folder or a pattern, so the file's name is written as a pattern.
+        landing_folder = f"{landing_folder[:-1]}[{landing_folder[-1]}]"
     reader = spark.readStream.schema(INPUT_TABLES[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

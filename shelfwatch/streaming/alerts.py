@@ -2,7 +2,8 @@
 
 Each product's state never expires, and lives in a table that is committed together with the output. Keyed
 streaming state would pass all of a hot product's captures through one task; a table lets a batch use the
-sliced scans of the batch operators. A repeated batch finds its own effect in the state and adds nothing.
+sliced scans of the batch operators. A batch writes the state of its own products only. A repeated batch finds its
+own effect in the state and adds nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from shelfwatch.streaming.batches import DEFAULT_INTERVAL_SECONDS, for_each_batc
 
 def alert_tables(spark: SparkSession, folder: str) -> TableSet:
     """The ``alerts`` that ``stream_alerts`` has raised, and its ``latest_captures``."""
-    return TableSet(spark, folder, schemas.LIVE_ALERT_TABLES)
+    return TableSet(spark, folder, schemas.LIVE_ALERT_TABLES, keys=schemas.STATE_KEYS)
 
 
 def stream_alerts(
@@ -32,7 +33,7 @@ def stream_alerts(
         side_by_side(
             tables.spark,
             lambda: tables.append("alerts", live_alerts(batch, latest)),
-            lambda: tables.replace("latest_captures", advance_latest(latest, batch)),
+            lambda: tables.revise("latest_captures", advance_latest(latest, batch)),
         )
         tables.commit()
 
@@ -41,7 +42,7 @@ def stream_alerts(
 
 def record_low_tables(spark: SparkSession, folder: str) -> TableSet:
     """The ``record_lows`` that ``stream_record_lows`` has announced, and its ``lowest_prices``."""
-    return TableSet(spark, folder, schemas.RECORD_LOW_TABLES)
+    return TableSet(spark, folder, schemas.RECORD_LOW_TABLES, keys=schemas.STATE_KEYS)
 
 
 def stream_record_lows(
@@ -55,7 +56,7 @@ def stream_record_lows(
         side_by_side(
             tables.spark,
             lambda: tables.append("record_lows", record_lows(batch, lows)),
-            lambda: tables.replace("lowest_prices", lowest_prices(batch, lows)),
+            lambda: tables.revise("lowest_prices", lowest_prices(batch, lows)),
         )
         tables.commit()
 

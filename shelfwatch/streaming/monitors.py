@@ -1,13 +1,11 @@
 """Live aggregates over streams whose rows may come in any order.
 
-None sets a watermark, because a row counts however late it is. Spark's state store holds the running
-values, and each batch upserts only the keys that it changed. On a cluster, use the RocksDB state store.
+None sets a watermark, because a row counts however late it is, and each batch writes only what it changed.
+The catalogue and the sessions keep their running values in Spark's state store; on a cluster, use RocksDB for it.
 """
 
-from collections.abc import Iterable
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,8 +14,10 @@ from shelfwatch.functions.dates import floor_to, shifted
 from shelfwatch.functions.urls import host
 from shelfwatch.operators.fetches import is_http_error, with_shop
 from shelfwatch.operators.picks import last_per
+from shelfwatch.operators.runs import narrowed_to_runs
 from shelfwatch.plans.keyed_table import KeyedTable
 from shelfwatch.sources import schemas
+from shelfwatch.sources.table_set import TableSet
 from shelfwatch.streaming.batches import DEFAULT_INTERVAL_SECONDS, for_each_batch
 
 SESSION_GAP = timedelta(minutes=30)
@@ -44,32 +44,29 @@ def live_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return _catalog_table(spark, folder).read()
 
 
-def _fetch_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, folder, "run_hours", schemas.RUN_HOURS, ("run_id", "hour_start"))
+def _fetch_tables(spark: SparkSession, folder: str) -> TableSet:
+    return TableSet(spark, folder, schemas.FETCH_WINDOW_TABLES)
 
 
 def stream_fetch_windows(
     responses: DataFrame, folder: str, interval_seconds: int | None = DEFAULT_INTERVAL_SECONDS
 ) -> StreamingQuery:
-    """Keep hourly counts of attempts and failures, with a response that is delivered twice counted once."""
-    counts = (
-        _thinned(responses.select("response_id", "run_id", "status", "fetched_at"))
-        .dropDuplicates(["response_id"])
-        .groupBy("run_id", floor_to("fetched_at", timedelta(hours=1)).alias("hour_start"))
-        .agg(F.count("*"), F.count_if(F.isnull("status")), F.count_if(is_http_error()))
-        .toDF("run_id", "hour_start", *_FETCH_COUNTS)
-    )
-    return for_each_batch(counts, _fetch_table(responses.sparkSession, folder).upsert, folder, interval_seconds)
-
+    """Keep hourly counts of attempts and failures, with a response that is delivered twice counted once.
 
-def _thinned(rows: DataFrame) -> DataFrame:
-    """Drop the copies within each Arrow batch, since a streaming ``dropDuplicates`` shuffles every copy to one task."""
+    The responses counted so far are a table on disk, of which a batch reads only its own range of ids.
+    """
 
-    def distinct_rows(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+    def apply(batch: DataFrame) -> None:
+        tables = _fetch_tables(batch.sparkSession, folder)
+        counted = narrowed_to_runs(tables.read("counted_responses"), batch, key="response_id")
+        new = tables.append("counted_responses", batch.distinct().join(counted, "response_id", "anti"))
+        counts = new.groupBy("run_id", floor_to("fetched_at", timedelta(hours=1))).agg(
+            F.count("*"), F.count_if(F.isnull("status")), F.count_if(is_http_error())
+        )
+        tables.append("run_hours", counts.toDF("run_id", "hour_start", *_FETCH_COUNTS))
+        tables.commit()
 
-    return rows.mapInArrow(distinct_rows, rows.schema)
+    return for_each_batch(responses.drop("request_url", "body"), apply, folder, interval_seconds)
 
 
 def fetch_windows(runs: DataFrame, folder: str) -> DataFrame:
@@ -78,11 +75,9 @@ def fetch_windows(runs: DataFrame, folder: str) -> DataFrame:
     Shops are attached on reading, so that responses which came before their run was listed move to the
     right shop once it is.
     """
-    return (
-        with_shop(_fetch_table(runs.sparkSession, folder).read(), runs)
-        .groupBy("shop_host", "hour_start")
-        .agg(*(F.sum(name).alias(name) for name in _FETCH_COUNTS))
-    )
+    totals = [F.sum(name).alias(name) for name in _FETCH_COUNTS]
+    run_hours = _fetch_tables(runs.sparkSession, folder).read("run_hours").groupBy("run_id", "hour_start").agg(*totals)
+    return with_shop(run_hours, runs).groupBy("shop_host", "hour_start").agg(*totals)
 
 
 def _burst_table(spark: SparkSession, folder: str) -> KeyedTable:

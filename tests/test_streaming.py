@@ -15,7 +15,7 @@ from shelfwatch.sources.tables import read_table, read_tables, stream_table, tab
 from shelfwatch.streaming import alerts, monitors, runs
 from tests import plain_documents as plain
 from tests.plain_tracker import PlainScraper, PlainStore
-from tests.support import assert_same_rows, records, stored_records, tuples
+from tests.support import arrow_table, assert_same_rows, at, records, stored_records, tuples
 
 
 @pytest.fixture
@@ -68,6 +68,24 @@ def test_alerts(spark, deliver, captures, slice_rows):
     assert tuples(raised, "capture_id", "alert_type", "old_value", "new_value") == sorted(expected)
 
 
+@pytest.mark.parametrize(
+    ("start", "open_tables", "state"),
+    [
+        (alerts.stream_alerts, alerts.alert_tables, "latest_captures"),
+        (alerts.stream_record_lows, alerts.record_low_tables, "lowest_prices"),
+    ],
+)
+def test_a_batch_of_one_product_writes_one_state_row(spark, tmp_path, start, open_tables, state):
+    landing, output = tmp_path / "landing", str(tmp_path / "output")
+    landing.mkdir()
+    for day, count in enumerate((500, 1)):
+        rows = [(1000 * day + number, number, at(days=day), 9 - day, True, "EUR", "u") for number in range(count)]
+        pq.write_table(arrow_table("captures", rows), landing / f"{day}.parquet")
+        start(stream_table(spark, str(landing), "captures"), output, None).awaitTermination()
+    tables = open_tables(spark, output)
+    assert (spark.read.parquet(tables.folders(state)[-1]).count(), tables.read(state).count()) == (1, 500)
+
+
 def test_record_lows(spark, deliver, captures, slice_rows):
     slice_rows(20)
     lows, expected = {}, []
