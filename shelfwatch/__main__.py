@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators.search import list_catalog
 from shelfwatch.operators.url_lists import combine_urls
+from shelfwatch.plans.exporting import export_scrape_results
 from shelfwatch.plans.reporting import export_product_reports
-from shelfwatch.plans.scraping import ingest_runs
+from shelfwatch.plans.scraping import ingest_runs, scrape_given_urls
 from shelfwatch.plans.storing import store_snapshots
 from shelfwatch.session import build_session
 from shelfwatch.sources.store import TrackerStore
@@ -25,12 +26,24 @@ def _scrape(store: TrackerStore, options: argparse.Namespace) -> None:
     spark = store.spark
     runs, responses = read_tables(spark, options.data_dir, "scrape_runs", "responses")
     if options.url or options.urls_file:
-        file_urls = read_url_files(spark, options.urls_file) if options.urls_file else None
-        lines = combine_urls(spark, _GIVEN_LIST_ID, options.url, file_urls)
-        runs = runs.withColumn("list_id", F.lit(_GIVEN_LIST_ID).cast("bigint"))
+        if not options.run:
+            raise SystemExit("Name the runs that are to use these URLs with --run.")
+        try:
+            file_urls = read_url_files(spark, options.urls_file) if options.urls_file else None
+            lines = combine_urls(spark, _GIVEN_LIST_ID, options.url, file_urls)
+            added = scrape_given_urls(store, runs, options.run, lines, responses)
+        except ValueError as mistake:
+            raise SystemExit(str(mistake)) from mistake
     else:
-        lines = read_table(spark, options.data_dir, "url_lines")
-    ingest_runs(store, runs, lines, responses, options.reports)
+        chosen = runs.where(F.col("run_id").isin(options.run)) if options.run else runs
+        added = ingest_runs(store, chosen, read_table(spark, options.data_dir, "url_lines"), responses, options.reports)
+    folder = options.output or f"{store.root}/results"
+    export_scrape_results(store, folder, options.reports)
+    print(f"Stored {added.count()} captures. The log, alerts, errors, outcomes and reports are in {folder}")
+
+
+def _export(store: TrackerStore, options: argparse.Namespace) -> None:
+    export_scrape_results(store, options.folder, options.reports)
 
 
 def _watch(store: TrackerStore, options: argparse.Namespace) -> None:
@@ -64,15 +77,19 @@ def _arguments() -> argparse.ArgumentParser:
 
     scrape = command("scrape", _scrape, "apply the scrape runs that are not yet stored")
     watch = command("watch", _watch, "apply scrape runs as their files land")
+    export = command("export", _export, "write out the log, alerts, errors, outcomes and reports of all scrapes")
     store = command("store", _store, "apply already extracted snapshots")
     report = command("report", _report, "write the products' price and stock series")
     listing = command("list", _list, "write the catalogue as lines of text, in name order")
 
     for reader in (scrape, watch, store):
         reader.add_argument("data_dir", help="the folder of input tables")
-    for scraper in (scrape, watch):
-        scraper.add_argument("--reports", help="a folder for the summaries of whole-shop runs")
-    scrape.add_argument("--url", action="append", default=[], help="a URL to use instead of the runs' own lists")
+    for scraper in (scrape, watch, export):
+        scraper.add_argument("--reports", help="the folder of the summaries of whole-shop runs; default STORE/reports")
+    export.add_argument("folder", help="the results folder; runs that it lacks are added")
+    scrape.add_argument("--output", help="the results folder, as for export; default STORE/results")
+    scrape.add_argument("--run", action="append", type=int, default=[], help="apply only this run; may be repeated")
+    scrape.add_argument("--url", action="append", default=[], help="a URL for the named runs, instead of their own")
     scrape.add_argument("--urls-file", help="a text file, or a folder of them, with further such URLs")
     watch.add_argument("--interval", type=int, default=DEFAULT_INTERVAL_SECONDS, help="seconds between batches")
     watch.add_argument("--catch-up", action="store_true", help="stop once all landed runs are applied")

@@ -1,4 +1,4 @@
-"""The words that users read in alerts, catalogue lines and reports."""
+"""The words that users read in alerts, catalogue lines, logs and reports."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +28,13 @@ _CATALOG_LINE = "%s: %s | %s | %s | %s"
 _PRODUCT_REPORT_NAME = "%s_%s"
 _RUN_REPORT_NAME = "scrape_run_%s"
 
+# The layouts of the lines of a scrape's log, and what precedes the address of a product that failed.
+_CAPTURE_LINE = "[OK] %s | %s | %s | %s"
+_ALERT_LINE = "  [ALERTA] %s"
+_ERROR_LINE = "[ERROR] %s%s: %s"
+_NOT_FETCHED = "Conexión fallida en "
+_NOT_PROCESSED = "No se pudo procesar "
+
 
 def stock_state(available: Column) -> Column:
     """Availability in words."""
@@ -55,6 +62,22 @@ def catalog_line(product_id: str, name: str, price: str, status: str, url: str)
     return F.format_string(_CATALOG_LINE, product_id, name, price, status, url)
 
 
+def capture_line(name: str, price_cents: str, available: str, url: str) -> Column:
+    """A stored capture as a line of the log, from the columns of these names."""
+    return F.format_string(_CAPTURE_LINE, name, format_euros(F.col(price_cents)), stock_state(F.col(available)), url)
+
+
+def alert_line(message: str) -> Column:
+    """An alert as a line of the log, from the column of this name."""
+    return F.format_string(_ALERT_LINE, message)
+
+
+def error_line(stage: str, url: str, reason: str) -> Column:
+    """A failure as a line of the log, from the columns of these names."""
+    prefix = F.when(F.col(stage) == "discover", "").when(F.col(reason) == "fetch_failed", _NOT_FETCHED)
+    return F.format_string(_ERROR_LINE, prefix.otherwise(_NOT_PROCESSED), url, reason)
+
+
 def product_report_name(product_id: Column | str, name: Column | str) -> Column:
     """The name of a product's report, which the id keeps unique."""
     return F.format_string(_PRODUCT_REPORT_NAME, product_id, slug(name))

@@ -103,7 +103,9 @@ def aborted_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gather_run_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated, distinct input URLs of every run. Runs that cannot start are reported."""
-    return discover(*read_tables(spark, data_dir, "scrape_runs", "url_lines", "responses"), "sitemap").inputs
+    found = discover(*read_tables(spark, data_dir, "scrape_runs", "url_lines", "responses"), "sitemap")
+    report_aborted(found.aborted)
+    return found.inputs
 
 
 def plan_product_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,11 @@ from shelfwatch.operators import extraction
 from shelfwatch.operators.listings import plan_work
 from shelfwatch.operators.summaries import report_headlines
 from shelfwatch.plans import scraping
+from shelfwatch.plans.exporting import scrape_and_export
 from shelfwatch.plans.reporting import run_report_table
 from shelfwatch.queries.storing import CAPTURE_COLUMNS
 from shelfwatch.sources.store import trial_store
-from shelfwatch.sources.tables import read_tables
+from shelfwatch.sources.tables import read_tables, table_path
 from shelfwatch.sources.workspace import scratch_path
 
 _SCRAPE_TABLES = ("scrape_runs", "url_lines", "responses")
@@ -39,15 +40,15 @@ def split_errors(spark: SparkSession, data_dir: str, folder: str | None = None)
 def ingest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every pending run on top of the stored history, and return the catalogue."""
     store = trial_store(spark, data_dir)
-    scraping.ingest_runs(store, *read_tables(spark, data_dir, *_SCRAPE_TABLES))
+    scraping.ingest_runs(store, *read_tables(spark, data_dir, *_SCRAPE_TABLES), reports=False)
     return store.read("products")
 
 
 def scrape_url_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the runs that work from URL lists on top of the stored history, and return the captures added."""
     runs, lines, responses = read_tables(spark, data_dir, *_SCRAPE_TABLES)
-    added = scraping.ingest_runs(trial_store(spark, data_dir), runs.where("NOT all_products"), lines, responses)
-    return added.select(*CAPTURE_COLUMNS)
+    store, list_runs = trial_store(spark, data_dir), runs.where("NOT all_products")
+    return scraping.ingest_runs(store, list_runs, lines, responses, reports=False).select(*CAPTURE_COLUMNS)
 
 
 def scrape_whole_shop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,5 +62,12 @@ def scrape_whole_shop(spark: SparkSession, data_dir: str) -> DataFrame:
 def scrape_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every run to an empty store, and return how each one ended."""
     store = trial_store(spark)
-    scraping.ingest_runs(store, *read_tables(spark, data_dir, *_SCRAPE_TABLES))
+    scraping.ingest_runs(store, *read_tables(spark, data_dir, *_SCRAPE_TABLES), reports=False)
     return store.read("scrape_outcomes").drop("abort_reason", "offending_input")
+
+
+def export_scrape_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every pending run on top of the stored history, write out what each did, and return the written log."""
+    store, folder = trial_store(spark, data_dir), scratch_path(spark, "scrape-results")
+    scrape_and_export(store, folder, *read_tables(spark, data_dir, *_SCRAPE_TABLES))
+    return spark.read.parquet(table_path(folder, "log"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import trim
 from shelfwatch.functions.urls import is_skipped_line
+from shelfwatch.sources import files
 
 _LINE_END = r"[\n\x0b\f\r\x1c-\x1e\x85\u2028\u2029]"
 
@@ -13,7 +14,12 @@ def read_url_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``file``, ``pos`` and ``url`` of every line under ``path`` that is neither blank nor a comment.
 
     Files are UTF-8. They are read in parallel, each one whole, which is what keeps its lines in order.
+    Spark cannot see files whose names start with an underscore or a dot, so rather than lose their URLs this raises
+    ``ValueError``. Only inside a folder are dot files passed over, as other tools leave many of those.
     """
+    is_hidden = path.rstrip("/").rpartition("/")[2].startswith(("_", "."))
+    if hidden := files.matching_files(spark, path if is_hidden and files.is_file(spark, path) else f"{path}/_*"):
+        raise ValueError(f"Spark cannot read files with these names; rename them: {', '.join(sorted(hidden))}")
     lines = F.filter(F.transform(F.split("value", _LINE_END), trim), lambda line: ~is_skipped_line(line))
     return (
         spark.read.text(path, wholetext=True)
