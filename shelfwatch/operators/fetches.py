@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.urls import JSON_SUFFIX, PRODUCT_MARKER, written_host
 from shelfwatch.operators.picks import last_per
+from shelfwatch.operators.runs import narrowed_to_runs
 from shelfwatch.operators.slices import Slices
 
 UNKNOWN_SHOP = "unknown"
@@ -51,6 +52,12 @@ def catalog_requests(runs: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def catalog_responses(runs: DataFrame, products: DataFrame, responses: DataFrame) -> DataFrame:
+    """``attach_responses`` for the ``catalog_requests``. Bodies that cannot match are dropped at the scan."""
+    candidates = narrowed_to_runs(responses.where(F.col("request_url").endswith(JSON_SUFFIX)), runs)
+    return attach_responses(catalog_requests(runs, products), candidates)
+
+
 def attach_responses(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Each request with its ``outcome`` and deciding response. Only an ``ok`` outcome has a body."""
     trimmed = responses.withColumn("body", F.when(succeeded(), F.coalesce("body", F.lit(""))))

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from shelfwatch.operators import slices
 from shelfwatch.operators.documents import read_documents
 from shelfwatch.queries import alerts, discovery, extraction, history, identity, reports
 from shelfwatch.sources.tables import read_table
@@ -41,6 +42,20 @@ def test_a_hot_products_captures_are_shuffled_by_slice(spark, data_dir, nodes, s
     assert all(re.search(r"hashpartitioning\(product_id#\d+L, _slice", node) for node in shuffles)
 
 
+@pytest.mark.parametrize("query", [alerts.alert_feed, history.price_periods])
+def test_chained_scans_read_the_captures_twice_at_most(spark, data_dir, nodes, slice_rows, monkeypatch, query):
+    slice_rows(500)
+    plans, materialize = [], slices.materialize
+    monkeypatch.setattr(slices, "materialize", lambda rows, label: plans.append(rows) or materialize(rows, label))
+    plans.append(query(spark, data_dir))
+    assert sum("captures.parquet" in scan for plan in plans for scan in nodes(plan, "Scan")) == 2
+
+
+def test_only_product_json_is_read_to_attach_responses(spark, data_dir, nodes):
+    (scan,) = (scan for scan in nodes(extraction.attach_responses(spark, data_dir), "Scan") if "body" in scan)
+    assert "StringEndsWith(request_url,.js)" in scan and "GreaterThanOrEqual(run_id" in scan
+
+
 def test_the_start_time_reaches_the_scan(spark, data_dir, nodes):
     scans = nodes(reports.run_summary(spark, data_dir), "Scan")
     assert any("GreaterThanOrEqual(captured_at" in scan for scan in scans)
