@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.operators import history, outlook, quality, shops, sketches
+from shelfwatch.operators import currencies, history, outlook, quality, shops, sketches
 from shelfwatch.queries import sql_parts as sql
 from shelfwatch.sources.tables import read_table, read_tables
 
@@ -29,6 +29,25 @@ FROM captures WHERE product_id = (SELECT product_id FROM captures GROUP BY 1 ORD
 """
 
 
+def price_history_in_euros(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every capture with its price in euros at the rate of its day, so that shops of any currency compare."""
+    return currencies.in_euros(*read_tables(spark, data_dir, "captures", "exchange_rates"))
+
+
+PRICE_HISTORY_IN_EUROS_SQL = f"""
+WITH rated AS (
+    SELECT DISTINCT ON (c.id) c.*, rate_day, if({sql.fold_ascii("c.currency")} = 'eur', 1, units_per_eur) AS rate
+    FROM captures c LEFT JOIN (
+        FROM exchange_rates WHERE isfinite(units_per_eur) AND units_per_eur > 0 AND {sql.fold_ascii("currency")} != 'eur'
+    ) r ON {sql.fold_ascii("r.currency")} = {sql.fold_ascii("c.currency")} AND rate_day <= captured_at::DATE
+    ORDER BY rate_day DESC, rate_id DESC
+)
+SELECT id AS capture_id, product_id, captured_at, price_cents, currency, available, rate_day, rate AS units_per_eur,
+       price_cents / 100 / rate AS price_eur
+FROM rated
+"""
+
+
 def price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history condensed into periods of constant price, currency and availability."""
     return history.price_periods(read_table(spark, data_dir, "captures"))

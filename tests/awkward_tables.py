@@ -56,6 +56,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "offers": draw.with_copies([(number, urls[0], text, None, at()) for number, text in enumerate(prices)]),
         "url_files": [(number, "same.txt", text) for number, text in enumerate(FILE_TEXTS)],
         "report_terms": list(enumerate(TERMS)),
+        "exchange_rates": [draw.exchange_rate(number) for number in range(90)],
     }
 
 
@@ -68,6 +69,10 @@ class _Draws(random.Random):
         source_url = self.choice([*urls, "no host"])
         return number, self.skewed(70), self.instant(), *self.state(), self.choice(CURRENCIES), source_url
 
+    def exchange_rate(self, number: int) -> tuple:
+        rate = self.choice([None, 0.0, -1.0, float("nan"), float("inf"), 0.5, 1.25, 160.0])
+        return number, self.choice(["USD", "usd", "USD ", "EUR"]), at(days=self.randrange(30, 100, 7)).date(), rate
+
     def scrape_run(self, number: int) -> tuple:
         shop_host, list_id = self.choice(["shop.example", "other.example"]), self.choice([*range(9), None])
         return number, shop_host, at(days=91, hours=number // 2), number % 3 == 0, number % 4 == 0, list_id
