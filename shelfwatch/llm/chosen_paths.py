@@ -12,7 +12,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.shingle_sets import SIGNATURE_TOKENS
@@ -55,20 +55,20 @@ def grow_trees(signatures: DataFrame, similarity: float, trees: int, node_size:
     is_dense = F.coalesce(F.col("size") >= dense_share * F.col("parent_size"), F.lit(False))
     is_leaf = (F.col("size") <= node_size) | is_dense
 
-    leaves = []
+    leaves, about = [], None
     for depth in count(LEVELS_PER_PASS, LEVELS_PER_PASS):
-        members = materialize(_descend(descending, similarity), f"level-{depth}")
+        members = materialize(_descend(descending, similarity), f"level-{depth}", about)
         sizes = members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-        shared = materialize(lookup(members, sizes, ["node"], "doc_id"), f"shared-{depth}")
+        shared = materialize(lookup(members, sizes, ["node"], "doc_id"), f"shared-{depth}", about)
         leaves.append(shared.where(is_leaf).select("node", "size", "doc_id"))
         crowded = shared.where(~is_leaf)
-        if not crowded.count():
+        if not (about := crowded.count()):
             return reduce(DataFrame.union, leaves)
         parents = crowded.groupBy("doc_id").agg(F.collect_set(_parent(F.col("node"), F.col("size"))).alias("parents"))
         descending = signatures.join(parents, "doc_id")
 
 
-def _parent(node, size):
+def _parent(node: Column, size: Column) -> Column:
     return F.struct(node.alias("node"), size.cast("bigint").alias("size"))
 
 

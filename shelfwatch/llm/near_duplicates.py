@@ -29,7 +29,7 @@ from shelfwatch.llm.tasks import map_chunks, map_groups, run_bounds
 from shelfwatch.llm.words import cut_bytes, mix
 from shelfwatch.operators.components import connected_components
 from shelfwatch.operators.slices import lookup
-from shelfwatch.sources.workspace import materialize, scratch_path, short_lived_tables, write_and_read
+from shelfwatch.sources.workspace import count_rows, materialize, scratch_path, short_lived_tables, write_and_read
 
 # A pair goes on to the exact comparison unless its signatures fall short by more standard deviations than this.
 _SIGNATURE_MARGIN = 4.5
@@ -59,13 +59,16 @@ def find_near_duplicates(documents: DataFrame, settings: Settings = Settings())
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
     with short_lived_tables(spark):
         sketches = materialize(_sketch(texts, settings), "sketches")
+        total = count_rows(sketches)
         comparable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        firsts = comparable.groupBy("digest").agg(F.min("doc_id").alias("first"))
-        classes = materialize(lookup(comparable, firsts, ["digest"], "doc_id"), "classes")
+        repeated = comparable.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+        repeated = materialize(repeated.where("copies > 1"), "repeated-sets", total)
+        classes = materialize(lookup(comparable, repeated, ["digest"], "doc_id", "left", total), "classes")
         copies = classes.where("doc_id != first").selectExpr("doc_id AS left", "first AS right")
-        signatures = classes.where("doc_id = first").select("doc_id", "signature")
+        signatures = classes.where("first IS NULL OR doc_id = first").select("doc_id", "signature")
 
-        members = materialize(connected_components(copies.union(_links(signatures, texts, settings))), "members")
+        links = copies.union(_links(signatures, total, texts, settings))
+        members = materialize(connected_components(links, total), "members", total)
         least = members.groupBy("component").agg(F.min("node").alias("least"))
         grouped = lookup(members, least, ["component"], "node").select(F.col("node").alias("doc_id"), "least")
         component = F.coalesce("least", "doc_id")
@@ -89,7 +92,7 @@ def _sketch(texts: DataFrame, settings: Settings) -> DataFrame:
     return map_chunks(texts, sketch, "doc_id bigint, n_shingles bigint, digest binary, signature binary")
 
 
-def _links(signatures: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
+def _links(signatures: DataFrame, total: int, texts: DataFrame, settings: Settings) -> DataFrame:
     """Confirmed ``left`` and ``right`` ids that connect whatever similar pairs share a leaf."""
     similarity = settings.percent / 100
     leaves = grow_trees(signatures, similarity, trees_for(settings.recall, similarity), settings.node_size)
@@ -100,39 +103,52 @@ def _links(signatures: DataFrame, texts: DataFrame, settings: Settings) -> DataF
     places = small.groupBy("doc_id").agg(F.max_by("node", _rank("size", "node")).alias("home"))
     places = places.withColumn("label", F.col("doc_id"))
     tiles = small.select(F.col("node").alias("tile"), "doc_id")
-    if dense.count():
-        followers, dense_tiles = _settle(dense, texts, settings)
+    if dense_rows := dense.count():
+        followers, dense_tiles = _settle(dense, dense_rows, texts, settings)
         places = places.join(followers, "doc_id", "anti").unionByName(followers)
         tiles = tiles.union(dense_tiles)
-    placed = materialize(signatures.join(places, "doc_id"), "places")
+    placed = materialize(signatures.join(places, "doc_id"), "places", total)
 
-    confirmed = _confirm(_candidates(tiles.join(placed, "doc_id"), similarity), texts, settings)
-    return confirmed.union(placed.where("doc_id != label").select("doc_id", "label"))
+    calls = materialize(_candidates(tiles.join(placed, "doc_id"), similarity).distinct(), "calls", total)
+    return _confirm(calls, texts, settings).union(placed.where("doc_id != label").select("doc_id", "label"))
 
 
-def _settle(dense: DataFrame, texts: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
-    """Compare the members of dense leaves with their hubs.
+def _settle(dense: DataFrame, rows: int, texts: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """Compare the members of dense leaves, which take so many ``rows``, with their hubs.
 
     Returns each member's ``home`` and ``label``, where equal labels are connected, and the tiles that remain.
     """
+
+    def blocks(members: DataFrame, group: str) -> DataFrame:
+        """Deal each group's members into blocks of about a node's size: first the open ones, then the settled."""
+        counts = members.groupBy(group).agg(
+            F.ceil(F.count_if(~F.col("settled")) / settings.node_size).alias("open_blocks"),
+            F.ceil(F.count_if("settled") / settings.node_size).alias("settled_blocks"),
+        )
+        lot = F.xxhash64("doc_id")
+        block = F.when(F.col("settled"), F.col("open_blocks") + F.pmod(lot, "settled_blocks"))
+        counted = lookup(members, counts, [group], "doc_id", row_count=rows)
+        return counted.withColumn("block", block.otherwise(F.pmod(lot, "open_blocks")))
+
+    # The more of a group's nodes a document is in, and the larger they are, the closer it is to the group's centre.
     weights = dense.groupBy("doc_id").agg(F.sum("size").alias("weight"))
-    most_central = F.max(F.struct("weight", "doc_id")).alias("pivot")
-    pivots = materialize(dense.join(weights, "doc_id").groupBy("node").agg(most_central), "pivots")
-    led = materialize(lookup(dense, pivots, ["node"], "doc_id"), "dense")
-    hubs = materialize(led.groupBy("doc_id").agg(F.max("pivot").doc_id.alias("hub")), "hubs")
+    pivots = dense.join(weights, "doc_id").groupBy("node").agg(F.max(F.struct("weight", "doc_id")).alias("pivot"))
+    led = materialize(lookup(dense, pivots, ["node"], "doc_id", row_count=rows), "dense", rows)
+    hubs = materialize(led.groupBy("doc_id").agg(F.max("pivot").doc_id.alias("hub")), "hubs", rows)
 
-    trips = _blocks(hubs.withColumn("settled", F.lit(False)), "hub", settings).select(
+    calls = blocks(hubs.withColumn("settled", F.lit(False)), "hub").select(
         F.xxhash64("hub", "block").alias("tile"), F.posexplode(F.array("hub", "doc_id")).alias("rank", "doc_id")
     )
-    labels = _confirm(trips, texts, settings).groupBy(F.col("left").alias("doc_id")).agg(F.min("right").alias("label"))
+    links = _confirm(materialize(calls.distinct(), "calls", rows), texts, settings).where("left != right")
+    labels = links.groupBy(F.col("left").alias("doc_id")).agg(F.min("right").alias("label"))
     labelled = hubs.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-    labelled = materialize(labelled.withColumn("settled", F.col("label") == F.col("hub")), "labels")
-    followers = _blocks(labelled, "hub", settings).select("doc_id", F.xxhash64("hub", "block").alias("home"), "label")
+    labelled = materialize(labelled.withColumn("settled", F.col("label") == F.col("hub")), "labels", rows)
+    followers = blocks(labelled, "hub").select("doc_id", F.xxhash64("hub", "block").alias("home"), "label")
 
     sides = led.join(labelled, "doc_id").selectExpr("node", "doc_id", "label = pivot.doc_id AS settled")
     partners = F.when(F.col("settled"), F.col("open_blocks")).otherwise(F.col("open_blocks") + F.col("settled_blocks"))
     tiles = (
-        _blocks(materialize(sides, "sides"), "node", settings)
+        blocks(materialize(sides, "sides", rows), "node")
         .where(partners > 0)
         .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select(F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other")).alias("tile"), "doc_id")
@@ -140,17 +156,6 @@ def _settle(dense: DataFrame, texts: DataFrame, settings: Settings) -> tuple[Dat
     return followers, tiles
 
 
-def _blocks(members: DataFrame, group: str, settings: Settings) -> DataFrame:
-    """Deal each group's members into blocks of about a node's size: first the open ones, then the ``settled``."""
-    counts = members.groupBy(group).agg(
-        F.ceil(F.count_if(~F.col("settled")) / settings.node_size).alias("open_blocks"),
-        F.ceil(F.count_if("settled") / settings.node_size).alias("settled_blocks"),
-    )
-    lot = F.xxhash64("doc_id")
-    block = F.when(F.col("settled"), F.col("open_blocks") + F.pmod(lot, "settled_blocks"))
-    return lookup(members, counts, [group], "doc_id").withColumn("block", block.otherwise(F.pmod(lot, "open_blocks")))
-
-
 def _rank(size: str, node: str) -> Column:
     """Orders small nodes by size, and those of one size alike for all their members, as a single number."""
     return F.shiftleft(size, 40) + F.shiftrightunsigned(node, 24)
@@ -184,7 +189,7 @@ def _candidates(members: DataFrame, similarity: float) -> DataFrame:
 
 
 def _confirm(calls: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
-    """Compare the full sets within each tile, and link each document to the first, by ``rank``, that it reaches."""
+    """Compare the full sets in each tile of stored calls. Each document links to the first, by rank, it reaches."""
 
     def confirm(chunk: pa.RecordBatch) -> list:
         sets = ShingleSets.of(chunk["text"], settings.shingle_words)
@@ -197,9 +202,7 @@ def _confirm(calls: DataFrame, texts: DataFrame, settings: Settings) -> DataFram
         linked = np.flatnonzero(firsts != np.arange(len(chunk)))
         return [chunk["doc_id"].take(linked), chunk["doc_id"].take(firsts[linked])]
 
-    calls = materialize(calls.groupBy("tile", "doc_id").agg(F.min("rank").alias("rank")), "calls")
-    called = materialize(calls.select("doc_id").distinct(), "called")
-    members = lookup(calls, keep_ids(texts, called), ["doc_id"], "tile")
+    members = lookup(calls, keep_ids(texts, calls), ["doc_id"], "tile")
     return map_groups(members, ["tile", "rank", "doc_id"], confirm, "left bigint, right bigint")
 
 

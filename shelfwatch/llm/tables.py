@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.sources.tables import table_path
+from shelfwatch.sources.workspace import count_rows
 
 CORPUS_TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -33,5 +34,5 @@ def drop_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
 def _filter_by_id(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """The ids are counted. If they are few they are broadcast and the texts stay where they are; else both shuffle."""
     listed = ids.select(F.col("doc_id").alias("listed_id"))
-    is_listed = documents["doc_id"].eqNullSafe(listed["listed_id"])
-    return documents.join(F.broadcast(listed) if ids.count() <= MAX_BROADCAST_IDS else listed, is_listed, how)
+    listed = F.broadcast(listed) if count_rows(ids) <= MAX_BROADCAST_IDS else listed.distinct()
+    return documents.join(listed, documents["doc_id"].eqNullSafe(listed["listed_id"]), how)
