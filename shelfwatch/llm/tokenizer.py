@@ -9,12 +9,14 @@ import json
 import os
 import re
 import string
-from array import array
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
+from itertools import compress
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -25,13 +27,13 @@ from shelfwatch.sources import files
 TOKEN_ID = np.dtype("<u4")
 """How ids are laid out in binary columns: ``numpy.frombuffer(ids, TOKEN_ID)`` reads them."""
 
-_REMEMBERED_PARTS = 600_000
+_REMEMBERED_PARTS = 800_000
 _LONGEST_REMEMBERED_PART = 48
 
 # The split pattern of the common BPE vocabularies with word ends.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_PLAIN_WORD = re.compile(f" ?[{_PLAIN_LETTERS}]+")
+_PLAIN_WORD = f"^ ?[{_PLAIN_LETTERS}]+$"
 _IS_ASCII_LETTER = bytes(chr(byte) in string.ascii_letters for byte in range(256))
 _IS_MARK = bytes(chr(byte) in '!"#$%&()*+,-.:;=?' for byte in range(256))
 
@@ -65,9 +67,8 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._model = self._tokenizer.model
         self._by_word = _stops_at_word_ends(json.loads(definition))
-        self._remembered: dict[str, bytes] = {}
+        self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = flat_bytes(texts)
@@ -75,30 +76,38 @@ class _Encoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         parts = cut_bytes(data, cuts, pa.large_string()).dictionary_encode()
-        distinct = self._recall(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, part_offsets = flat_bytes(pa.array(distinct, pa.large_binary()).take(parts.indices))
-        return ids.view(np.uint32).astype(TOKEN_ID, copy=False), part_offsets[np.searchsorted(cuts, bounds)] // 4
-
-    def _recall(self, parts: list[str]) -> list[bytes]:
-        known = list(map(self._remembered.get, parts))
-        if len(self._remembered) > _REMEMBERED_PARTS:
-            self._remembered = {part: ids for part, ids in zip(parts, known) if ids is not None}
-        return [self._learn(part) if ids is None else ids for part, ids in zip(parts, known)]
-
-    def _learn(self, part: str) -> bytes:
-        if self._by_word and _PLAIN_WORD.fullmatch(part):
-            # The steps before the model take most of the time, and all they do to such a word is respell it.
-            ids = [token.id for token in self._model.tokenize(part.translate(self._spelling))]
-        else:
-            ids = self._tokenizer.encode(part, add_special_tokens=False).ids
-        packed = array("I", ids).tobytes()
-        if len(part) <= _LONGEST_REMEMBERED_PART:
-            self._remembered[part] = packed
-        return packed
+        ids, part_offsets = flat_bytes(self._recall(parts.dictionary).take(parts.indices))
+        return ids.view(TOKEN_ID), part_offsets[np.searchsorted(cuts, bounds)] // TOKEN_ID.itemsize
+
+    def _recall(self, parts: pa.Array) -> pa.Array:
+        """The ids of distinct parts, each as one binary value."""
+        ids = pa.array(list(map(self._remembered.get, _as_bytes(parts))), pa.large_binary())
+        unseen = parts.filter(ids.is_null())
+        learned = self._tokenize(unseen)
+        # Common words are met first, so it is the latest entries that make room.
+        while len(self._remembered) > _REMEMBERED_PARTS:
+            for _ in range(_REMEMBERED_PARTS // 4):
+                self._remembered.popitem()
+        is_short = pc.binary_length(unseen).to_numpy() <= _LONGEST_REMEMBERED_PART
+        self._remembered.update(compress(zip(_as_bytes(unseen), _as_bytes(learned)), is_short.tolist()))
+        return pc.replace_with_mask(ids, ids.is_null(), learned)
+
+    def _tokenize(self, parts: pa.Array) -> pa.Array:
+        """The steps before the model take most of the time, and all they do to a plain word is respell it."""
+        is_plain = pc.match_substring_regex(parts, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self._by_word
+        merge, id_of = self._tokenizer.model.tokenize, attrgetter("id")
+        ids, ends = [], [0]
+        for part, plain in zip(parts.to_numpy(zero_copy_only=False), is_plain.tolist()):
+            if plain:
+                ids += map(id_of, merge(part.translate(self._spelling)))
+            else:
+                ids += self._tokenizer.encode(part, add_special_tokens=False).ids
+            ends.append(len(ids))
+        return cut_bytes(np.array(ids, TOKEN_ID), np.array(ends) * TOKEN_ID.itemsize)
 
     @cached_property
-    def _spelling(self) -> dict[int, str]:
-        """How each plain letter, and the space before a word, reaches the model."""
+    def _spelling(self) -> list[str | None]:
+        """How each plain letter, and the space before a word, reaches the model, by code point."""
 
         def spelled(word: str) -> str:
             normalizer = self._tokenizer.normalizer
@@ -107,7 +116,8 @@ class _Encoder:
             )
             return piece
 
-        return str.maketrans({letter: spelled(letter) for letter in _PLAIN_LETTERS} | {" ": spelled(" a")[:-1]})
+        spellings = {letter: spelled(letter) for letter in _PLAIN_LETTERS} | {" ": spelled(" a")[:-1] or None}
+        return [spellings.get(chr(point)) for point in range(256)]
 
 
 @lru_cache(maxsize=1)
@@ -116,6 +126,10 @@ def _encoder(definition: str) -> _Encoder:
     return _Encoder(definition)
 
 
+def _as_bytes(values: pa.Array) -> np.ndarray:
+    return values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """Where a space or line feed follows something other than white space, or a mark follows a letter."""
     ends = np.zeros(len(data) + 1, bool)
@@ -124,7 +138,8 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     ends[2:-1] &= data[:-2] != 0xC2
     ends[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
     letters, marks = (np.frombuffer(data.tobytes().translate(table), bool) for table in (_IS_ASCII_LETTER, _IS_MARK))
-    ends[1:-1] |= letters[:-1] & marks[1:]
+    # A single line feed between two words is a part of its own.
+    ends[1:-1] |= (ends[:-2] & (data[:-1] == 0x0A) & letters[1:]) | (letters[:-1] & marks[1:])
     return ends
 
 
