@@ -1,11 +1,11 @@
 """Files in formats that Spark has no writer for, written and read by tasks on shared storage.
 
-A file is named after its partition and appears only when complete. Its content depends on the partition alone,
-so a task that is repeated after the loss of an executor puts the same file in the same place.
+Every attempt of a task writes a file of its own, which appears only when complete. The task reports the name in
+its output, and Spark commits the output of exactly one attempt. So a task that is repeated after the loss of an
+executor can never change a file that is already listed; at worst it leaves one that no list names.
 """
 
 import re
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -33,15 +33,16 @@ def make_folder(spark: SparkSession, folder: str) -> str:
 
 
 def partition_file_name(extension: str) -> str:
-    """The name of the running task's file. Names sort like their partitions."""
-    return f"part-{TaskContext.get().partitionId():08d}.{extension}"
+    """The name of the running attempt's file. Names sort like their partitions."""
+    task = TaskContext.get()
+    return f"part-{task.partitionId():08d}-{task.taskAttemptId()}.{extension}"
 
 
 @contextmanager
 def create_file(uri: str, name: str) -> Iterator[pa.NativeFile]:
     """Write under a hidden name, and take the real one when the block ends without an error."""
     system, folder = FileSystem.from_uri(uri)
-    draft = f"{folder}/.{name}.{uuid.uuid4().hex}.draft"
+    draft = f"{folder}/.{name}.draft"
     with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         yield stream
     system.move(draft, f"{folder}/{name}")

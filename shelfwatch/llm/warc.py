@@ -60,7 +60,8 @@ def write_collection(
                 lines = []
                 for *capture, payload, key, original in zip(*(column.to_pylist() for column in chunk.columns)):
                     member, digest = encode_record(Capture(*capture), payload, original and Capture(**original))
-                    lines.append(f"{key} {'revisit' if original else 'response'} {digest} {name} {offset} {len(member)}")
+                    record_type = "revisit" if original else "response"
+                    lines.append(f"{key} {record_type} {digest} {name} {offset} {len(member)}")
                     offset += stream.write(member)
                 yield [lines]
 
@@ -69,8 +70,8 @@ def write_collection(
         lines = materialize(map_partitions(records, write_archive, "line string"), "runs")
         entries = _entries(merge_lines(lines, shard_lines))
         slices = Slices.of(entries, ["url_key"], ["position"], lines.count())
-        histories = slices.scan(entries, capture_no=position(), earlier_digest=previous("payload_digest"))
-        index = histories.withColumn("changed", F.col("payload_digest") != F.col("earlier_digest")).drop("earlier_digest")
+        histories = slices.scan(entries, capture_no=position(), before=previous("payload_digest"))
+        index = histories.withColumn("changed", F.col("payload_digest") != F.col("before")).drop("before")
         return write_and_read(index.orderBy("position"), f"{folder}/index")
 
 
@@ -104,7 +105,7 @@ def read_records(entries: DataFrame, folder: str) -> DataFrame:
 
 
 def url_key(url: Column) -> Column:
-    """The sort-friendly form of a URL: ``https://www.Shop.example:443/A?b=1&a=2#c`` gives ``example,shop)/a?a=2&b=1``."""
+    """A URL in sort-friendly form: ``https://www.Shop.example/A?b=1&a=2#c`` gives ``example,shop)/a?a=2&b=1``."""
     pattern = r"^(?:[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?(?:www\d*\.)?([^/?#]*?)\.?(?::80|:443|(:\d+))?(?=[/?#]|$))?"
     pattern += r"([^?#]*)\??([^#]*)"
 
@@ -152,12 +153,8 @@ def _with_originals(captures: DataFrame, min_bytes: int) -> DataFrame:
         "revisits",
     )
     size = revisits.agg(F.sum(F.octet_length("original.uri") + 100)).first()[0] or 0
-    if size <= _MAX_BROADCAST_BYTES:
-        joined = marked.join(F.broadcast(revisits), ["page_id", "mark"], "left")
-    else:
-        # After a shuffle, only sorting makes a repeated task write the same file.
-        joined = marked.join(revisits, ["page_id", "mark"], "left").sortWithinPartitions("key", "uri", "mark")
-    return joined.select(*captures.columns, "original")
+    revisits = F.broadcast(revisits) if size <= _MAX_BROADCAST_BYTES else revisits
+    return marked.join(revisits, ["page_id", "mark"], "left").select(*captures.columns, "original")
 
 
 def _entries(merged: DataFrame) -> DataFrame:
