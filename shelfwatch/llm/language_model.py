@@ -10,11 +10,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.tasks import map_partitions
 from shelfwatch.llm.words import Words, folding, mix
+from shelfwatch.operators.picks import top_per
 
 DEFAULT_SAMPLE_SIZE = 1000
 MAX_LANGUAGES = 200
@@ -40,21 +41,21 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, labelled: DataFrame, sample_size: int = DEFAULT_SAMPLE_SIZE) -> "LanguageModel":
-        """Learn from the whole ``text`` of ``sample_size`` documents per ``lang``, chosen by a hash of ``doc_id``.
+        """Learn from the whole ``text`` of at most ``sample_size`` rows per ``lang``, chosen by a hash.
 
         Rows with a null label teach nothing, and without any labels the model knows no language.
         """
-        rows = labelled.where("lang IS NOT NULL").select("lang", F.xxhash64("doc_id").alias("lot"), "text")
-        drawn = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
-        last_lots = rows.withColumn("drawn", drawn).where(F.col("drawn") <= sample_size).groupBy("lang").max("lot")
-        limits = dict(sorted(last_lots.head(MAX_LANGUAGES + 1)))
-        if len(limits) > MAX_LANGUAGES:
+        rows = labelled.where("lang IS NOT NULL").select("lang", "text", F.xxhash64("doc_id", "text").alias("lot"))
+        sizes = dict(sorted(rows.groupBy("lang").count().head(MAX_LANGUAGES + 1)))
+        if len(sizes) > MAX_LANGUAGES:
             raise ValueError(f"There are more than {MAX_LANGUAGES} labels.")
-        languages = tuple(limits)
+        languages = tuple(sizes)
         counts = np.zeros((_BUCKETS, len(languages)), np.float32)
         if languages:
-            limit_of = F.map_from_arrays(F.lit(list(languages)), F.lit(list(limits.values())))
-            sample = rows.where(F.col("lot") <= limit_of[F.col("lang")])
+            # Only the lowest lots can be drawn, so all others stay out of the shuffle.
+            shares = [(2 * sample_size + 50) / size for size in sizes.values()]
+            share = F.map_from_arrays(F.lit(list(languages)), F.lit(shares))[F.col("lang")]
+            sample = top_per(rows.where(F.col("lot") / 2.0**64 + 0.5 <= share), ["lang"], ["lot"], sample_size)
             found = _count_features(sample, languages).toArrow()
             counts[found["bucket"].to_numpy(), found["language"].to_numpy()] = found["count"].to_numpy()
         return cls(languages, counts)
