@@ -109,7 +109,9 @@ def locate_turns(template: Template, messages: list[Message]) -> tuple[str, list
     return final, spans, True
 
 
-def _locate_text(template: Template, messages: list[Message], index: int, output: str, earliest: int) -> tuple[int, int]:
+def _locate_text(
+    template: Template, messages: list[Message], index: int, output: str, earliest: int
+) -> tuple[int, int]:
     """The part of ``output`` that depends on one message's text. It is empty if the template leaves that text out."""
     one, other = (template([*messages[:index], (messages[index][0], text), *messages[index + 1 :]]) for text in "ab")
     if one == other:

@@ -75,7 +75,9 @@ def find_contamination(
         return write_and_read(result, scratch_path(spark, "contamination"))
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words: int = DEFAULT_WINDOW_WORDS) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, window_words: int = DEFAULT_WINDOW_WORDS
+) -> DataFrame:
     """The rows, with all their columns, whose ``doc_id`` is not that of a contaminated one. Null counts as an id."""
     found = find_contamination(documents, benchmark, window_words).where("contaminated").select("doc_id")
     return drop_ids(documents, found)

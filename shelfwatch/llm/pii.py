@@ -54,7 +54,7 @@ def replace_personal_data(
 
 
 def count_entities(replaced: DataFrame) -> DataFrame:
-    """For a result of ``replace_personal_data``, the numbers of ``mentions`` and distinct ``spellings`` per ``kind``."""
+    """For a result of ``replace_personal_data``, the ``mentions`` and distinct ``spellings`` per ``kind``."""
     written = "transform(entities, found -> (found.kind, substr(text, found.start + 1, found.stop - found.start)))"
     return (
         replaced.selectExpr(f"inline({written}) AS (kind, surrogate)")

@@ -131,8 +131,8 @@ class Surrogates:
         while True:
             halves = list(divmod(number, 1 << half))
             for step in steps:
-                digest = hashlib.blake2b(f"{kind} {size} {step} {halves[1 - step % 2]}".encode(), key=self._key).digest()
-                halves[step % 2] ^= int.from_bytes(digest) % (1 << half)
+                keyed = hashlib.blake2b(f"{kind} {size} {step} {halves[1 - step % 2]}".encode(), key=self._key)
+                halves[step % 2] ^= int.from_bytes(keyed.digest()) % (1 << half)
             if (number := halves[0] << half | halves[1]) < size:
                 return number
 

@@ -14,7 +14,7 @@ from tests.llm.samples import cluttered, prose
 from tests.support import records, tuples
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
-FRAGMENTS = ["<s>", "</s>", "[INST]", "[/INST]", "[ROLE]", "[/ROLE]", "<", "[", "\\", "/s>", "INST]", "a", "b", "\n", "😀"]
+FRAGMENTS = ["<s>", "</s>", "[INST]", "[/INST]", "[ROLE]", "[/ROLE]", "/s>", "INST]", *"<[\\ab\n😀"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=6).map("".join)
 MESSAGES = st.lists(st.tuples(st.sampled_from(["user", "assistant"]) | TEXTS, TEXTS), min_size=1, max_size=5)
 

@@ -21,7 +21,7 @@ def test_odd_rows_chains_and_pairs_on_the_threshold(spark):
     just_below = [numbered(f"b{pair}", 0, stop) for pair in range(50) for stop in (80, 101)]
     chain = [numbered("c", start, start + 100) for start in range(0, 300, 10)]
     long = prose(1, 300_000)
-    texts = dict(enumerate([*ODD_TEXTS, *ODD_TEXTS, *on_threshold, *just_below, *chain, long, edited(long, 1, 900)], -9))
+    texts = dict(enumerate([*ODD_TEXTS * 2, *on_threshold, *just_below, *chain, long, edited(long, 1, 900)], -9))
     expected = plain_groups(texts, 2)
     rows = [*texts.items(), (-6, "one"), (None, "one")]
     found = tuples(find_near_duplicates(documents(spark, rows), Settings(shingle_words=2)))

@@ -45,7 +45,8 @@ def assert_packs(layout, rows):
 def test_plan_places_every_piece(seed):
     chance = random.Random(seed)
     capacity = chance.choice([1, 2, 7, 64, 300])
-    histogram = {chance.randint(1, capacity): chance.choice([1, 2, 3, 50, 10**12]) for _ in range(chance.randint(1, 60))}
+    counts = [1, 2, 3, 50, 10**12]
+    histogram = {chance.randint(1, capacity): chance.choice(counts) for _ in range(chance.randint(1, 60))}
     used = Counter()
     for pattern in plan_sequences(histogram, capacity):
         assert pattern.gap == capacity - sum(length * times for length, times in pattern.parts) >= 0

@@ -1,5 +1,7 @@
 """Each stage on its own input, and all stages in a row."""
 
+import re
+
 import pytest
 
 import corpus_pipeline
@@ -20,7 +22,7 @@ def rows(data_dir):
     items = [tuple(item.values()) for item in stored_records(data_dir, "benchmark")]
     sample = [(row["doc_id"], row["text"]) for row in stored_records(data_dir, "documents")]
     clean = {doc_id for doc_id, _, hit, _ in plain_search(sample[:100], items) if not hit}
-    fit = [text for doc_id, text in sample if doc_id in clean and not any(map(str.isdigit, text)) and "AKIA" not in text]
+    fit = [text for doc_id, text in sample if doc_id in clean and not re.search(r"\d|AKIA", text)]
     first, second = sorted(set(fit), key=lambda text: len(set(text.split())))[-1:-21:-19]
     texts = [first, first, edited(first, 1, 2), None, "", f"{items[0][1]} {items[1][1]}", f"{second} {ADDRESS}"]
     listed = [(number, text, None, None, None) for number, text in enumerate(texts)]
@@ -51,7 +53,8 @@ def test_stage_takes_an_empty_table(spark, data_dir, name):
 
 
 def test_ids_filter_alike_with_and_without_a_broadcast(spark, monkeypatch):
-    documents, ids = table(spark, "doc_id bigint", [(1,), (2,), (None,)]), table(spark, "doc_id bigint", [(2,), (None,)])
+    documents = table(spark, "doc_id bigint", [(1,), (2,), (None,)])
+    ids = table(spark, "doc_id bigint", [(2,), (None,)])
     for bound in (0, 10):
         monkeypatch.setattr(tables, "MAX_BROADCAST_IDS", bound)
         assert tuples(tables.drop_ids(documents, ids)) == [(1,)]

@@ -67,7 +67,8 @@ def test_sample_matches_the_plain_count_and_the_labels(spark, data_dir):
     assert sum(found[label["doc_id"]]["kept"] == bool(label["quality"]) for label in labelled) > 0.9 * len(labelled)
 
 
-def test_plan_has_no_python_and_no_shuffle(spark, data_dir):
-    plan = apply_quality_rules(read_corpus(spark, data_dir, "documents"))._jdf.queryExecution().executedPlan().toString()
+def test_plan_has_no_python_and_no_shuffle(spark, data_dir, capsys):
+    apply_quality_rules(read_corpus(spark, data_dir, "documents")).explain()
+    plan = capsys.readouterr().out
     assert not re.search("Exchange|Python|Arrow|Generate", plan)
     assert "struct<doc_id:bigint,text:string>" in plan
