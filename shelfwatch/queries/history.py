@@ -38,7 +38,8 @@ PRICE_HISTORY_IN_EUROS_SQL = f"""
 WITH rated AS (
     SELECT DISTINCT ON (c.id) c.*, rate_day, if({sql.fold_ascii("c.currency")} = 'eur', 1, units_per_eur) AS rate
     FROM captures c LEFT JOIN (
-        FROM exchange_rates WHERE isfinite(units_per_eur) AND units_per_eur > 0 AND {sql.fold_ascii("currency")} != 'eur'
+        FROM exchange_rates
+        WHERE isfinite(units_per_eur) AND units_per_eur > 0 AND {sql.fold_ascii("currency")} != 'eur'
     ) r ON {sql.fold_ascii("r.currency")} = {sql.fold_ascii("c.currency")} AND rate_day <= captured_at::DATE
     ORDER BY rate_day DESC, rate_id DESC
 )

@@ -100,7 +100,8 @@ class TableSet:
         """Merge the folders from the first that is no larger than all later ones together, or else the last two."""
         paths = self.folders(name)
         sizes = [files.size(self.spark, path) for path in paths]
-        first = next((index for index, size in enumerate(sizes[:-2]) if size <= sum(sizes[index + 1 :])), len(paths) - 2)
+        outgrown = (index for index, size in enumerate(sizes[:-2]) if size <= sum(sizes[index + 1 :]))
+        first = next(outgrown, len(paths) - 2)
         self._stage(name, self._current(name, paths[first:]), keep=self._folders[name][:first])
 
     def _current(self, name: str, paths: list[str]) -> DataFrame:

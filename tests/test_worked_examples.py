@@ -42,7 +42,8 @@ def changes(tmp_path_factory):
 
 
 def test_alert_feed(spark, changes):
-    assert tuples(alerts.alert_feed(spark, changes), "product_id", "alert_no", "capture_id", "old_value", "message") == [
+    feed = alerts.alert_feed(spark, changes)
+    assert tuples(feed, "product_id", "alert_no", "capture_id", "old_value", "message") == [
         (1, 1, 5, "123450", "Bajada de precio para Gorra negro: €1234.50 -> €1234.49"),
         (1, 2, 2, "123449", "Bajada de precio para Gorra negro: €1234.49 -> €-0.05"),
         (1, 3, 2, "True", "Cambio de stock para Gorra negro: disponible -> agotado"),
@@ -161,8 +162,8 @@ def test_run_counts_and_differences(spark, tmp_path):
 def test_the_recent_low_reaches_back_exactly_720_hours(spark, tmp_path):
     captures = [
         capture(10 * number + step, number, instant, cents)
-        for number, beyond in ((1, 0), (2, 1))
-        for step, (instant, cents) in enumerate([(at(), 50), (at(hours=1), 100), (at(hours=720, microseconds=beyond), 50)])
+        for number, last in ((1, at(hours=720)), (2, at(hours=720, microseconds=1)))
+        for step, (instant, cents) in enumerate([(at(), 50), (at(hours=1), 100), (last, 50)])
     ]
     found = alerts.discount_against_30_day_low(spark, write_tables(tmp_path, {"captures": captures}))
     assert tuples(found, "product_id", "low_cents", "real_discount") == [(1, 50, False), (2, 100, True)]
@@ -238,7 +239,7 @@ def test_euros_take_the_newest_usable_rate_up_to_their_day(spark, tmp_path):
     sightings = [(0, "USD"), (1, "Usd"), (18.99, "USD"), (19, "USD"), (19, "USD "), (19, "eur")]
     tables = {
         "exchange_rates": [(number, code, date(2025, 1, day), rate) for number, code, day, rate in rates],
-        "captures": [capture(number, 1, at(days=day), -1000, True, code) for number, (day, code) in enumerate(sightings)],
+        "captures": [capture(row, 1, at(days=day), -1000, True, code) for row, (day, code) in enumerate(sightings)],
     }
     converted = history.price_history_in_euros(spark, write_tables(tmp_path, tables))
     assert tuples(converted, "capture_id", "rate_day", "units_per_eur", "price_eur") == [
