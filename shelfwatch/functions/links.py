@@ -5,6 +5,7 @@ import re
 import sys
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Groups: scheme, authority with its two slashes, path.
 _URL_PARTS = re.compile(r"(?:([A-Za-z][A-Za-z0-9+.-]*):)?(//[^/?#]*)?([^?#]*)")
+# A quoted absolute or root-relative link with nothing to decode, strip or simplify before its query or fragment.
+_PLAIN_LINK = r"""^"(?P<origin>https?://[\w.:-]+)?(?P<path>(?:/[\w~%-][\w.~%-]*)+/?)(?:[?#]|"$)"""
+_ORIGIN = r"^(?P<origin>[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)"
 _LINE_WRAPS = re.compile(r"[\t\n\r]")
 # Eight digits already exceed Unicode, and thousands of them would make ``html.unescape`` raise and fail the job.
 _OVERLONG_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -29,13 +33,23 @@ def page_links(page: Column | str, page_url: Column | str, containing: str = "")
 
     @F.arrow_udf("array<string>")
     def resolve_links(bases: pa.Array, pages: pa.Array) -> pa.Array:
-        targets = (
-            [_resolve(base, link) for link in map(_decode, hrefs) if containing in link]
-            for base, hrefs in zip(bases.to_pylist(), pages.to_pylist(), strict=True)
-        )
-        return pa.array(targets, pa.list_(pa.string()))
+        targets = _targets(bases, pc.list_parent_indices(pages), pages.flatten(), containing)
+        return pa.ListArray.from_arrays(pc.subtract(pages.offsets, pages.offsets[0]), targets)
 
-    return resolve_links(page_url, raw_hrefs(page))
+    return F.array_compact(resolve_links(page_url, raw_hrefs(page)))
+
+
+def _targets(bases: pa.Array, owners: pa.Array, hrefs: pa.Array, containing: str) -> pa.Array:
+    """Each link's target, or null if it is not wanted. Arrow resolves the plain ones, which are nearly all."""
+    origin, path = pc.extract_regex(hrefs, _PLAIN_LINK).flatten()
+    (base_origin,) = pc.extract_regex(bases, _ORIGIN).flatten()
+    plain = pc.binary_join_element_wise(pc.if_else(pc.equal(origin, ""), base_origin.take(owners), origin), path, "")
+    plain = pc.if_else(pc.match_substring(path, containing), plain, None)
+
+    is_open = pc.and_(plain.is_null(), pc.or_(pc.match_substring(hrefs, containing), pc.match_substring(hrefs, "&")))
+    rest = zip(bases.take(owners.filter(is_open)).to_pylist(), map(_decode, hrefs.filter(is_open).to_pylist()))
+    resolved = [_resolve(base, link) if containing in link else None for base, link in rest]
+    return pc.replace_with_mask(plain, is_open, pa.array(resolved, plain.type))
 
 
 def _decode(href: str) -> str:
