@@ -32,6 +32,7 @@ class Detector(NamedTuple):
 # The fixed beginnings of common access keys and tokens.
 KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|xox[abprs]-|[sr]k_(?:live|test)_|sk-|eyJ)"
 _SECRET_NAME = r"""(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)["']?[ \t]*[:=][ \t]*"""
+_IMPERSONAL_ADDRESSES = ("0.0.0.0", "127.0.0.1", "255.255.255.0", "255.255.255.255")
 _TITLE = r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Monsieur|Madame|Sr|Sra|Srta|Señor|Señora)"
 _CAPITAL = "[A-ZÀ-ÖØ-ÞČŁŚŠŽΆ-ΩЀ-Я]"
 _NAME = rf"(?:[OD]['’]|Ma?c)?{_CAPITAL}(?:(?!{_CAPITAL})[^\W\d_])++(?!\w)"
@@ -54,10 +55,10 @@ def digits_of(value: str) -> str:
 
 def _is_address(value: str) -> bool:
     try:
-        address = ipaddress.ip_address(value)
+        ipaddress.ip_address(value)
     except ValueError:
         return False
-    return not (address.is_loopback or address.is_unspecified) and any(map(str.isdigit, value))
+    return value not in _IMPERSONAL_ADDRESSES and any(map(str.isdigit, value))
 
 
 def _is_card(value: str) -> bool:
