@@ -54,8 +54,9 @@ def format_conversations(
     Returns one row per ``conv_id`` and ``segment`` (from 0) of ``n_segments``: its ``text``, whether the template
     ``rewrites_history``, and its ``turns`` with their spans. The loss mask is the text span of each turn ``in_loss``.
 
-    A null text or role is empty. Rows go by ``turn``, nulls last, then by role and text. Repeated rows are all
-    turns, and the rows with a null id form one conversation. Other input columns are ignored, whatever their names.
+    A null text or role is empty, and no text is ever cut. Rows go by ``turn``, nulls last, and ties by role and text.
+    Repeated rows are all turns, the rows with a null id form one conversation, and an empty table gives no rows.
+    Other input columns are ignored, whatever their names.
     """
     if segment_turns < CONTEXT_TURNS:
         raise ValueError(f"A segment needs at least {CONTEXT_TURNS} turns.")

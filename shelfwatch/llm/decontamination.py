@@ -44,9 +44,11 @@ def find_contamination(
     window is one window. Returns ``doc_id``, ``n_words``, ``n_hit`` (words inside any occurrence), the sorted
     ``item_ids`` found, the maximal ``spans`` of hit words, counted from 0, and ``contaminated``.
 
-    Null and empty texts have no words: such a document is clean and such an item matches nothing. Repeated items
-    count once, and one with a null id hits words but is not listed. Every document row gives one output row, also
-    if it is repeated or its id is null. Other input columns are ignored, whatever their names.
+    Null and empty texts have no words: such a document is clean and such an item matches nothing. Texts of any length
+    are searched to their end. Repeated items count once, items that share a window are all listed, and one with a
+    null id hits words but is not listed. Every document row gives one output row, also if it is repeated or its id is
+    null. So no documents give no rows, and an empty benchmark leaves all clean. Other input columns are ignored,
+    whatever their names.
     """
     spark = documents.sparkSession
     row_key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))

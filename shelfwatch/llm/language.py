@@ -62,8 +62,9 @@ def identify_documents(documents: DataFrame, model: LanguageModel, fusion: Fusio
 
     The source acts as the host, and null sources form one of their own. A text without letters, null and empty ones
     included, has the language ``und`` with confidence 0. A text in no known language is ``und`` too, and neither is
-    kept. Languages that tie go by alphabet. Every input row gives one output row, also if it is repeated or its id
-    is null. Other input columns are ignored, whatever their names, so a label in ``lang`` is never evidence.
+    kept. Every word of a long text counts, and languages that tie go by alphabet. Every input row gives one output
+    row, also if it is repeated or its id is null, so an empty table gives none. Other input columns are ignored,
+    whatever their names; a label in ``lang`` is never evidence.
     """
     source, nothing = F.coalesce("source", F.lit("")), F.lit(None).cast("string")
     rows = _rows(documents, "doc_id", "text", declared=nothing, suffix=nothing, host=source, site=source)

@@ -31,9 +31,9 @@ _MAX_LINK_SHARE = 0.6
 def extract_main_text(pages: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """``page_id``, ``url``, the main ``text`` of the whole ``html``, and its ``n_chars``. Nothing is shuffled.
 
-    Null or empty HTML, and a page of nothing but furniture, give an empty text. Paths that tie are all kept.
-    Every input row gives one output row, also if it is repeated or its id or URL is null. Other input columns are
-    ignored, whatever their names.
+    Null or empty HTML, and a page of nothing but furniture, give an empty text. A page of any length or depth is read
+    to its end, and paths that tie are all kept. Every input row gives one output row, also if it is repeated or its
+    id or URL is null, so an empty table gives none. Other input columns are ignored, whatever their names.
     """
 
     def main_texts(chunk: pa.RecordBatch) -> list:

@@ -36,8 +36,9 @@ def cut_into_pieces(
     """Encode each whole ``text``, add ``end_id``, and cut it if it is longer than ``capacity``.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` within the document, ``length`` and the binary ``ids``. All
-    pieces but a document's first are full. A null or empty text is one piece of just the end id. Repeated rows and
-    rows with a null id are documents like any other. Other input columns are ignored, whatever their names.
+    pieces but a document's first are full, however long it is. A null or empty text is one piece of just the end id.
+    Repeated rows and rows with a null id are documents like any other, and an empty table gives no pieces. Other
+    input columns are ignored, whatever their names.
     """
 
     def pieces(chunk: pa.RecordBatch) -> list:
@@ -73,7 +74,7 @@ def place_pieces(pieces: DataFrame, capacity: int = DEFAULT_CAPACITY) -> DataFra
 
     running = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
     earlier = counts.select("length", "salt", (running - F.col("count")).alias("earlier"))
-    number = F.row_number().over(Window.partitionBy("length", "salt").orderBy("carried"))
+    number = F.row_number().over(Window.partitionBy("length", "salt").orderBy("carried.doc_id", "carried.piece"))
     ranked = stored.join(earlier, ["length", "salt"]).withColumn("rank", F.col("earlier") + number - 1)
     return (
         ranked.join(F.broadcast(slots), "length")

@@ -29,9 +29,10 @@ def replace_personal_data(
     IP addresses and credentials. Whoever holds ``key`` can undo the replacement, so keep it secret.
     ``given_names`` lists the names to recognise, by script and gender.
 
-    A text without findings is returned unchanged, and null stays null. Every input row gives one output row, and
-    repeated rows are rewritten alike. All other columns pass through untouched, null or not, except that one named
-    ``entities`` is replaced.
+    A text without findings, an empty one included, is returned unchanged, and null stays null. A text of any length
+    is searched to its end. Of two findings that overlap, the earlier and then the longer wins. Every input row gives
+    one output row, so an empty table gives none, and repeated rows are rewritten alike. All other columns pass
+    through untouched, null or not, except that one named ``entities`` is replaced.
     """
     if not key:
         raise ValueError("The key must not be empty.")

@@ -44,8 +44,9 @@ def write_token_files(
 
     ``folder`` must be new or empty. Returns the manifest: one row per file, with the ``start`` of its ids.
 
-    A null or empty text is just the end id. Null ids come first, rows of equal id are ordered by text, and repeated
-    rows are all written. An empty table gives a manifest without files. Other input columns are ignored.
+    A null or empty text is just the end id, and a very long one spans many blocks. Null ids come first, rows of equal
+    id are ordered by text, and repeated rows are all written. An empty table gives a manifest without files. Other
+    input columns are ignored, whatever their names.
     """
     spark = documents.sparkSession
     uri = task_files.make_folder(spark, folder)

@@ -42,9 +42,10 @@ def write_collection(
     ``fetched_at`` gives each row's time; the default is now. Among equal payloads of at least ``min_revisit_bytes``,
     the greatest id is stored as a response, and the others as revisits of it.
 
-    Null HTML is an empty payload, a null or empty URL is ``about:blank``, and a null time is the start of 1970.
-    Every row gets a record: repeated rows get equal ones, and a row with a null id is always a response. An empty
-    table gives an empty index and no files. Other input columns are ignored, whatever their names.
+    Null HTML is an empty payload, a null or empty URL is ``about:blank``, and a null time is the start of 1970. No
+    payload is ever truncated. Every row gets a record: repeated rows get equal ones, and a row with a null id is
+    always a response. Captures that tie in key and time go by id. An empty table gives an empty index and no files.
+    Other input columns are ignored, whatever their names.
     """
     spark = pages.sparkSession
     uri = task_files.make_folder(spark, folder)
