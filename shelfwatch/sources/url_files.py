@@ -18,7 +18,8 @@ def read_url_files(spark: SparkSession, path: str) -> DataFrame:
     ``ValueError``. Only inside a folder are dot files passed over, as other tools leave many of those.
     """
     is_hidden = path.rstrip("/").rpartition("/")[2].startswith(("_", "."))
-    if hidden := files.matching_files(spark, path if is_hidden and files.is_file(spark, path) else f"{path}/_*"):
+    pattern = path if is_hidden and files.is_file(spark, path) else f"{path}/_*"
+    if hidden := set(files.matching_files(spark, pattern)) - {"_SUCCESS"}:
         raise ValueError(f"Spark cannot read files with these names; rename them: {', '.join(sorted(hidden))}")
     lines = F.filter(F.transform(F.split("value", _LINE_END), trim), lambda line: ~is_skipped_line(line))
     return (
