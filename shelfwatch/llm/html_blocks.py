@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import count
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -65,11 +66,14 @@ class Block(NamedTuple):
     path: TagPath
     text: str
     link_chars: int
+    region: int
+    """Numbers the innermost region element around the text. One path may lead through many of those."""
 
 
 class _Element(NamedTuple):
     tag: str
     path: TagPath
+    region: int
     in_link: bool
     furniture: str
     """Why the element's text is passed over, or empty."""
@@ -103,7 +107,8 @@ class _Reader:
         root = TagPath(None, "body", False)
         self.paths: dict[tuple, TagPath] = {(): root}
         self.blocks: list[Block] = []
-        self._stack = [_Element("", root, False, "")]
+        self._stack = [_Element("", root, 0, False, "")]
+        self._region_numbers = count(1)
         self._open = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
@@ -120,7 +125,7 @@ class _Reader:
     def end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append(Block(self._stack[-1].path, text, self._link_chars))
+                self.blocks.append(Block(self._stack[-1].path, text, self._link_chars, self._stack[-1].region))
             self._pieces, self._link_chars = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
@@ -134,7 +139,7 @@ class _Reader:
         if tag in _WITHOUT_CONTENT or tag in _FRAME or (tag == "svg" and attributes.endswith("/")):
             return
 
-        _, path, in_link, furniture = self._stack[-1]
+        _, path, region, in_link, furniture = self._stack[-1]
         classes, role = _describe(tag, attributes)
         if (role == "main" and furniture != "hidden") or (role == "article" and furniture == "form"):
             # Some sites wrap the whole page in a form, or in an element named after its sidebar.
@@ -146,7 +151,9 @@ class _Reader:
             if key not in self.paths:
                 self.paths[key] = TagPath(path, tag, path.in_article or role in ("main", "article"))
             path = self.paths[key]
-        self._stack.append(_Element(tag, path, in_link or (tag == "a" and "href" in attributes.lower()), furniture))
+            region = next(self._region_numbers) if tag in REGIONS else region
+        in_link = in_link or (tag == "a" and "href" in attributes.lower())
+        self._stack.append(_Element(tag, path, region, in_link, furniture))
         self._open[tag] += 1
 
     def end(self, tag: str) -> None:

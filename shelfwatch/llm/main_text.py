@@ -1,9 +1,10 @@
 """The main text of web pages, by tag-path ratios (after Wu et al., "Web news extraction via path ratios", 2013).
 
 An article's paragraphs share a few tag paths, which hold much text and much punctuation per node. Menus and
-notices have paths of their own with little of either. Each page is judged alone, where it is read:
+notices have paths of their own with little of either, and comments scatter theirs over many small regions. Each
+page is judged alone, where it is read:
 
-1. *Aggregate* length and punctuation per path, as totals and as ratios per node.
+1. *Aggregate* length and punctuation per path, as totals and as ratios per region and per node.
 2. *Smooth* each feature over the tree of paths, so that a heading or a list gains from the paragraphs beside it.
 3. *Fuse* the features into one score.
 4. *Threshold* the score against the page's best, and keep the blocks of the paths that pass.
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from shelfwatch.llm.html_blocks import HEADINGS, REGIONS, Block, TagPath, read_blocks
 from shelfwatch.llm.tasks import map_chunks
 
-DEFAULT_THRESHOLD = 0.25
+DEFAULT_THRESHOLD = 0.5
 
 _PUNCTUATION = re.compile("[.,;:!?…、。，；：！？،؟।]")
 # The share of a feature that crosses the border of a region, and the weight of text outside a declared article.
@@ -60,7 +61,7 @@ def main_text(page: str | None, threshold: float = DEFAULT_THRESHOLD) -> str:
 
 
 def _aggregate(blocks: list[Block]) -> dict[TagPath, tuple[float, ...]]:
-    """Length, length per node, punctuation and punctuation per node of each path that is not a list of links."""
+    """Length, length per region, punctuation and punctuation per node of each path that is not a list of links."""
     by_path = defaultdict(list)
     for block in blocks:
         by_path[block.path].append(block)
@@ -72,7 +73,7 @@ def _aggregate(blocks: list[Block]) -> dict[TagPath, tuple[float, ...]]:
             weight = 1 if path.in_article else _OUTSIDE_ARTICLE
             plain = weight * max(length - linked, 1)
             marks = weight * (1 + sum(len(_PUNCTUATION.findall(block.text)) for block in own))
-            features[path] = plain, plain / len(own), marks, marks / len(own)
+            features[path] = plain, plain / len({block.region for block in own}), marks, marks / len(own)
     return features
 
 

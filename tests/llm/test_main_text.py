@@ -28,9 +28,10 @@ def test_marked_furniture_goes_however_long_it_is():
 
 
 def test_unmarked_furniture_is_told_by_its_ratios():
+    remarks = f"<div class=r><b>A reader</b><p>{STORY[0]}</p></div>" * 3
     page = f"""<div class=a>{LINKS}</div><div class=b>We use small files. Fine?</div>
         <div class=c><div class=d><h1>Headline</h1><div class=e>{PARAGRAPHS}<ul><li>one<li>two</ul></div></div>
-        <div class=f><p>Popular now</p>{LINKS}</div></div><div class=g><p>All rights reserved.</p></div>"""
+        {remarks}<div class=f><p>Popular now</p>{LINKS}</div></div><div class=g><p>All rights reserved.</p></div>"""
     assert main_text(page).split("\n\n") == ["Headline", *STORY, "one", "two"]
 
 
