@@ -5,6 +5,8 @@ import random
 import re
 import string
 import zlib
+from collections import defaultdict
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from tokenizers import Tokenizer
 from tests.support import table
 
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+_ALPHANUMERIC_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 # Names that the operators use for their own columns.
 CLASHING_COLUMNS = """
@@ -94,3 +97,32 @@ def plain_groups(texts: dict[int, str | None], width: int) -> list[tuple]:
                 merged = group[one] | group[other]
                 group |= dict.fromkeys(merged, merged)
     return sorted((doc_id, len(sets[doc_id]), min(group[doc_id]), doc_id == min(group[doc_id])) for doc_id in sets)
+
+
+def plain_search(rows, items):
+    """Each document's id, number of words, hit positions and item ids."""
+    windows = defaultdict(set)
+    for item_id, text in items:
+        words = plain_words(text, _ALPHANUMERIC_WORD)
+        for start in range(max(len(words) - 9, 1) if words else 0):
+            windows[tuple(words[start : start + 10])].add(item_id)
+    lengths = set(map(len, windows))
+    for doc_id, text in rows:
+        words, hit, found = plain_words(text, _ALPHANUMERIC_WORD), set(), set()
+        for length in lengths:
+            for start in range(len(words) - length + 1):
+                if sources := windows.get(tuple(words[start : start + length])):
+                    hit |= set(range(start, start + length))
+                    found |= sources - {None}
+        yield doc_id, len(words), sorted(hit), sorted(found)
+
+
+def count_sequences(placed: list[dict], capacity: int) -> int:
+    """Check that sequences are gapless and within the capacity."""
+    sequences = defaultdict(list)
+    for piece in placed:
+        sequences[piece["sequence_id"]].append((piece["offset"], piece["length"]))
+    for pieces in sequences.values():
+        offsets, lengths = zip(*sorted(pieces))
+        assert [*offsets, sum(lengths)] == list(accumulate(lengths, initial=0)) and sum(lengths) <= capacity
+    return len(sequences)

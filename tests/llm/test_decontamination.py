@@ -1,35 +1,15 @@
 """Benchmark passages against a plain search."""
 
 import hashlib
-from collections import defaultdict
 
 import pytest
 
 from shelfwatch.llm.decontamination import find_contamination
 from shelfwatch.llm.queries import benchmark_contamination
-from tests.llm.samples import ODD_TEXTS, cluttered, documents, plain_words, prose
+from tests.llm.samples import ODD_TEXTS, cluttered, documents, plain_search, prose
 from tests.support import records, stored_records, tuples
 
 ITEMS = "item_id bigint, text string"
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-
-
-def plain_search(rows, items):
-    """Each document's id, number of words, hit positions and item ids."""
-    windows = defaultdict(set)
-    for item_id, text in items:
-        words = plain_words(text, WORD)
-        for start in range(max(len(words) - 9, 1) if words else 0):
-            windows[tuple(words[start : start + 10])].add(item_id)
-    lengths = set(map(len, windows))
-    for doc_id, text in rows:
-        words, hit, found = plain_words(text, WORD), set(), set()
-        for length in lengths:
-            for start in range(len(words) - length + 1):
-                if sources := windows.get(tuple(words[start : start + length])):
-                    hit |= set(range(start, start + length))
-                    found |= sources - {None}
-        yield doc_id, len(words), sorted(hit), sorted(found)
 
 
 @pytest.mark.parametrize("filter_bits", [64, 1 << 20])

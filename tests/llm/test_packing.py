@@ -2,8 +2,7 @@
 
 import math
 import random
-from collections import Counter, defaultdict
-from itertools import accumulate
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -12,24 +11,13 @@ from shelfwatch.llm.packing import pack_documents, place_pieces
 from shelfwatch.llm.packing_plan import plan_sequences
 from shelfwatch.llm.queries import packed_pieces, piece_layout
 from shelfwatch.llm.tokenizer import TOKEN_ID, Vocabulary
-from tests.llm.samples import ODD_TEXTS, checksum, cluttered, documents, plain_ids, prose
+from tests.llm.samples import ODD_TEXTS, checksum, cluttered, count_sequences, documents, plain_ids, prose
 from tests.support import records, stored_records, tuples
 
 BYTE_BPE = "byte_bpe_50k.json"
 PIECES = "doc_id bigint, piece int, length bigint"
 
 
-def count_sequences(placed: list[dict], capacity: int) -> int:
-    """Check that sequences are gapless and within the capacity."""
-    sequences = defaultdict(list)
-    for piece in placed:
-        sequences[piece["sequence_id"]].append((piece["offset"], piece["length"]))
-    for pieces in sequences.values():
-        offsets, lengths = zip(*sorted(pieces))
-        assert [*offsets, sum(lengths)] == list(accumulate(lengths, initial=0)) and sum(lengths) <= capacity
-    return len(sequences)
-
-
 def assert_packs(layout, rows):
     expected = Counter()
     for (doc_id, _), ids in zip(rows, plain_ids(BYTE_BPE, [text for _, text in rows], 0)):

@@ -7,9 +7,7 @@ import pytest
 import corpus_pipeline
 from shelfwatch.llm import tables
 from shelfwatch.llm.tables import CORPUS_TABLES
-from tests.llm.samples import cluttered, edited, plain_groups
-from tests.llm.test_decontamination import plain_search
-from tests.llm.test_packing import count_sequences
+from tests.llm.samples import cluttered, count_sequences, edited, plain_groups, plain_search
 from tests.support import records, stored_records, table, tuples
 
 STAGES = dict(corpus_pipeline.STAGES)
