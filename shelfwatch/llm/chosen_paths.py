@@ -3,22 +3,25 @@
 Every node selects signature positions by a hash of its own path, and sends each of its documents to the child
 named by that document's minwise token there. A node selects 1/s positions on average, where s is the similarity
 sought, so a pair of that similarity shares one node per level on average while dissimilar pairs part quickly.
-Branching stops at nodes that are small, or so dense with similar documents that they no longer shrink.
+Branching stops at nodes that are small, or so dense with similar documents that they would hardly shrink.
 """
 
 import math
 from functools import reduce
-from itertools import count
+from itertools import count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.shingle_sets import SIGNATURE_TOKENS
-from shelfwatch.llm.tasks import map_chunks
+from shelfwatch.llm.tables import keep_ids
+from shelfwatch.llm.tasks import map_chunks, map_groups, run_bounds
 from shelfwatch.llm.words import flat_bytes, mix
-from shelfwatch.operators.slices import lookup
+from shelfwatch.operators.picks import top_per
+from shelfwatch.operators.slices import Slices, lookup, overall_min, overall_sum
 from shelfwatch.sources.workspace import materialize
 
 # Documents descend this many levels between two shuffles.
@@ -27,6 +30,14 @@ LEVELS_PER_PASS = 4
 PLANNED_DEPTH = 12
 # A node is dense if its documents agree, on average, in this share of the similarity sought.
 _DENSE_SHARE = 0.8
+_WITNESSES = 16
+
+
+class Leaves(NamedTuple):
+    """The ``node``, its ``size`` and the ``doc_id`` for each member of each leaf that has two or more."""
+
+    small: DataFrame
+    dense: DataFrame
 
 
 def trees_for(recall: float, similarity: float, depth: int = PLANNED_DEPTH) -> int:
@@ -43,33 +54,53 @@ def signature_matrix(signatures: pa.Array) -> np.ndarray:
     return flat_bytes(signatures)[0].reshape(-1, SIGNATURE_TOKENS)
 
 
-def grow_trees(signatures: DataFrame, similarity: float, trees: int, node_size: int) -> DataFrame:
-    """The ``node``, its ``size`` and the ``doc_id`` for each member of each leaf that has two or more.
+def grow_trees(documents: DataFrame, signatures: DataFrame, similarity: float, trees: int, node_size: int) -> Leaves:
+    """Branch ``documents``, which are some rows of the stored table ``signatures`` of ``doc_id`` and ``signature``.
 
-    ``signatures`` is a stored table of ``doc_id`` and ``signature``. Leaves above ``node_size`` are the dense ones.
-    A node goes on only after shrinking by a fixed factor, so the number of passes is at most logarithmic.
+    Only nodes that are neither small nor dense go on to another pass, and those shrink geometrically.
     """
-    roots = F.transform(F.sequence(F.lit(1), F.lit(trees)), lambda tree: _parent(F.xxhash64(tree), F.lit(None)))
-    descending = signatures.withColumn("parents", roots)
-    dense_share = (_DENSE_SHARE * similarity) ** (LEVELS_PER_PASS / 2)
-    is_dense = F.coalesce(F.col("size") >= dense_share * F.col("parent_size"), F.lit(False))
-    is_leaf = (F.col("size") <= node_size) | is_dense
-
-    leaves, about = [], None
+    descending = documents.withColumn("parents", F.array(*(F.xxhash64(F.lit(tree)) for tree in range(trees))))
+    small, dense, about = [], [], None
     for depth in count(LEVELS_PER_PASS, LEVELS_PER_PASS):
         members = materialize(_descend(descending, similarity), f"level-{depth}", about)
-        sizes = members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-        shared = materialize(lookup(members, sizes, ["node"], "doc_id"), f"shared-{depth}", about)
-        leaves.append(shared.where(is_leaf).select("node", "size", "doc_id"))
-        crowded = shared.where(~is_leaf)
+        shared = materialize(_in_shared_nodes(members), f"shared-{depth}", about)
+        # Many trees end in the same small leaf. Named after its members, it need be compared only once.
+        small.append(shared.where(F.col("size") <= node_size).select(F.col("roster").alias("node"), "size", "doc_id"))
+        crowded = shared.where(F.col("size") > node_size).select("node", "size", "doc_id")
         if not (about := crowded.count()):
-            return reduce(DataFrame.union, leaves)
-        parents = crowded.groupBy("doc_id").agg(F.collect_set(_parent(F.col("node"), F.col("size"))).alias("parents"))
-        descending = signatures.join(parents, "doc_id")
+            break
+        verdicts = materialize(_density(crowded, signatures, similarity, about), "density", about)
+        judged = lookup(crowded, verdicts, ["node"], "doc_id", "left", about)
+        judged = materialize(judged, f"crowded-{depth}", about)
+        dense.append(judged.where("is_dense").drop("is_dense"))
+        if verdicts.where("NOT is_dense").isEmpty():
+            break
+        parents = judged.where("NOT is_dense").groupBy("doc_id").agg(F.collect_set("node").alias("parents"))
+        descending = keep_ids(signatures, judged).join(parents, "doc_id")
+    return Leaves(reduce(DataFrame.union, small), reduce(DataFrame.union, dense, crowded.limit(0)))
+
+
+def _in_shared_nodes(members: DataFrame) -> DataFrame:
+    """The members of nodes of two or more, with their node's ``size`` and a hash of its whole ``roster``."""
+    marks = F.shiftrightunsigned(F.xxhash64("doc_id"), 36)
+    scanned = Slices.of(members, ["node"], ["doc_id"]).scan(
+        members, size=overall_sum(F.lit(1)), least=overall_min("doc_id"), marks=overall_sum(marks)
+    )
+    return scanned.where("size > 1").selectExpr("node", "size", "doc_id", "xxhash64(size, least, marks) AS roster")
+
+
+def _density(crowded: DataFrame, signatures: DataFrame, similarity: float, about: int) -> DataFrame:
+    """Whether each ``node`` ``is_dense``, judged by a few members. This only chooses how all members are compared."""
 
+    def density(chunk: pa.RecordBatch) -> list:
+        tokens, bounds = signature_matrix(chunk["signature"]), run_bounds(chunk["node"].to_numpy())
+        agreements = ((tokens[start:stop, None] == tokens[start:stop]).mean(axis=2) for start, stop in pairwise(bounds))
+        means = [(pairs.sum() - len(pairs)) / (pairs.size - len(pairs)) for pairs in agreements]
+        return [chunk["node"].take(bounds[:-1]), np.array(means) >= _DENSE_SHARE * similarity]
 
-def _parent(node: Column, size: Column) -> Column:
-    return F.struct(node.alias("node"), size.cast("bigint").alias("size"))
+    witnesses = materialize(top_per(crowded, ["node"], [F.xxhash64("node", "doc_id")], _WITNESSES), "witnesses", about)
+    heard = witnesses.join(keep_ids(signatures, witnesses), "doc_id").select("node", "signature")
+    return map_groups(heard, ["node"], density, "node bigint, is_dense boolean")
 
 
 def _fork_chance(similarity: float) -> float:
@@ -82,14 +113,14 @@ def _descend(documents: DataFrame, similarity: float) -> DataFrame:
     fork_below = round(_fork_chance(similarity) * 2**16)
 
     def descend(chunk: pa.RecordBatch) -> list:
-        tokens, parents = signature_matrix(chunk["signature"]), chunk["parents"].flatten()
+        tokens = signature_matrix(chunk["signature"])
+        nodes = chunk["parents"].flatten().to_numpy().view(np.uint64)
         owners = np.repeat(np.arange(len(chunk)), chunk["parents"].value_lengths())
-        nodes, origins = parents.field("node").to_numpy().view(np.uint64), np.arange(len(parents))
         for _ in range(LEVELS_PER_PASS):
             forks = np.flatnonzero((nodes >> 48) < fork_below)
             positions = np.concatenate((nodes, nodes[forks] >> 16)) % SIGNATURE_TOKENS
-            nodes, origins = np.concatenate((nodes, nodes[forks])), np.concatenate((origins, origins[forks]))
-            nodes = mix(nodes + 1 + (positions << 8) + tokens[owners[origins], positions])
-        return [nodes.view(np.int64), chunk["doc_id"].take(owners[origins]), parents.field("size").take(origins)]
+            nodes, owners = np.concatenate((nodes, nodes[forks])), np.concatenate((owners, owners[forks]))
+            nodes = mix(nodes + 1 + (positions << 8) + tokens[owners, positions])
+        return [nodes.view(np.int64), chunk["doc_id"].take(owners)]
 
-    return map_chunks(documents, descend, "node bigint, doc_id bigint, parent_size bigint")
+    return map_chunks(documents.select("doc_id", "signature", "parents"), descend, "node bigint, doc_id bigint")

@@ -4,10 +4,10 @@
 2. ``chosen_paths`` branches the signatures in independent trees until the nodes are small or dense.
 3. Each member of a dense leaf is compared with a central member, its *hub*. That settles the bulk of a large group
    of near copies in linear time, since documents known to be connected need no further comparison.
-4. Every leaf is compared exhaustively, by signature. Large ones are cut into blocks, and each pair of blocks that
-   is not wholly settled is a *tile* of bounded size.
-5. The documents that have a promising partner are compared on their full sets, again in tiles. These tiles are the
-   same for all trees, so a pair found many times is confirmed once. Only spanning links leave a tile.
+4. Every leaf is compared exhaustively. In a small one, signatures first rule out the hopeless pairs. In a dense
+   one, documents form blocks, and each block that is not settled meets all others.
+5. Those comparisons are on full sets, in *tiles* of two blocks of bounded size. The tiles are the same for all
+   trees, so a pair found many times is confirmed once. Only spanning links leave a tile.
 6. Connected components of all links give the groups.
 
 Texts move only in steps 3 and 5, and only those of candidates. No step writes out the pairs of a group.
@@ -15,18 +15,19 @@ Texts move only in steps 3 and 5, and only those of candidates. No step writes o
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.chosen_paths import grow_trees, signature_matrix, trees_for
+from shelfwatch.llm.chosen_paths import Leaves, grow_trees, signature_matrix, trees_for
 from shelfwatch.llm.shingle_sets import SIGNATURE_TOKENS, ShingleSets
-from shelfwatch.llm.tables import drop_ids, keep_ids
+from shelfwatch.llm.tables import drop_ids, filter_keys, keep_ids
 from shelfwatch.llm.tasks import map_chunks, map_groups, run_bounds
-from shelfwatch.llm.words import cut_bytes, mix
+from shelfwatch.llm.words import cut_bytes
 from shelfwatch.operators.components import connected_components
 from shelfwatch.operators.slices import lookup
 from shelfwatch.sources.workspace import count_rows, materialize, scratch_path, short_lived_tables, write_and_read
@@ -47,13 +48,19 @@ class Settings:
     node_size: int = 256
     """Nodes up to this size are not branched further. A tile holds about twice as many documents at most."""
 
+    @property
+    def similarity(self) -> float:
+        """The threshold as a fraction."""
+        return self.percent / 100
+
 
 def find_near_duplicates(documents: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles``, ``component_id`` (the least id linked to it by any chain) and ``kept``.
 
-    A null or wordless text has an empty set and is linked with nothing. A pair exactly at the threshold is linked.
-    Every input row gives one output row. Rows of equal id are one document, linked through any of their texts. A row
-    with a null id is linked with nothing, has a null component and is kept. Other input columns are ignored.
+    A null or wordless text has an empty set and is linked with nothing, and every shingle of a long one counts. A pair
+    exactly at the threshold is linked. Every input row gives one output row, so an empty table gives none. Rows of
+    equal id are one document, linked through any of their texts. A row with a null id is linked with nothing, has a
+    null component and is kept. Other input columns are ignored, whatever their names.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
@@ -61,13 +68,13 @@ def find_near_duplicates(documents: DataFrame, settings: Settings = Settings())
         sketches = materialize(_sketch(texts, settings), "sketches")
         total = count_rows(sketches)
         comparable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        repeated = comparable.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-        repeated = materialize(repeated.where("copies > 1"), "repeated-sets", total)
-        classes = materialize(lookup(comparable, repeated, ["digest"], "doc_id", "left", total), "classes")
-        copies = classes.where("doc_id != first").selectExpr("doc_id AS left", "first AS right")
-        signatures = classes.where("first IS NULL OR doc_id = first").select("doc_id", "signature")
+        copies = _exact_copies(comparable, total)
+        distinct = comparable.join(filter_keys(copies, "doc_id", "digest"), ["doc_id", "digest"], "anti")
+
+        signatures, trees = comparable.select("doc_id", "signature"), trees_for(settings.recall, settings.similarity)
+        leaves = grow_trees(distinct, signatures, settings.similarity, trees, settings.node_size)
+        links = _links(leaves, signatures, total, texts, settings).union(copies.select("doc_id", "first"))
 
-        links = copies.union(_links(signatures, total, texts, settings))
         members = materialize(connected_components(links, total), "members", total)
         least = members.groupBy("component").agg(F.min("node").alias("least"))
         grouped = lookup(members, least, ["component"], "node").select(F.col("node").alias("doc_id"), "least")
@@ -92,68 +99,70 @@ def _sketch(texts: DataFrame, settings: Settings) -> DataFrame:
     return map_chunks(texts, sketch, "doc_id bigint, n_shingles bigint, digest binary, signature binary")
 
 
-def _links(signatures: DataFrame, total: int, texts: DataFrame, settings: Settings) -> DataFrame:
-    """Confirmed ``left`` and ``right`` ids that connect whatever similar pairs share a leaf."""
-    similarity = settings.percent / 100
-    leaves = grow_trees(signatures, similarity, trees_for(settings.recall, similarity), settings.node_size)
-    is_dense = F.col("size") > settings.node_size
-    small, dense = leaves.where(~is_dense), leaves.where(is_dense)
+def _exact_copies(sketches: DataFrame, total: int) -> DataFrame:
+    """Store each ``doc_id`` whose ``digest`` belongs to a lesser id too, with the ``first`` of those."""
+    digests = sketches.select("doc_id", "digest")
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    repeated = materialize(firsts.where("copies > 1").drop("copies"), "repeated-sets", total)
+    copies = lookup(digests, repeated, ["digest"], "doc_id", row_count=total).where("doc_id != first")
+    return materialize(copies, "copies", total)
+
 
-    # A document's home names the documents with which it travels to exact comparisons: those of its largest leaf.
-    places = small.groupBy("doc_id").agg(F.max_by("node", _rank("size", "node")).alias("home"))
+def _links(leaves: Leaves, signatures: DataFrame, total: int, texts: DataFrame, settings: Settings) -> DataFrame:
+    """Confirmed ``left`` and ``right`` ids that connect whatever similar pairs share a leaf."""
+    # A document's home is the block with which it travels to exact comparisons. By default that is its largest leaf.
+    places = leaves.small.groupBy("doc_id").agg(F.max_by("node", _rank("size", "node")).alias("home"))
     places = places.withColumn("label", F.col("doc_id"))
-    tiles = small.select(F.col("node").alias("tile"), "doc_id")
-    if dense_rows := dense.count():
-        followers, dense_tiles = _settle(dense, dense_rows, texts, settings)
+    calls = []
+    if dense_rows := leaves.dense.count():
+        followers, dense_calls = _settle(leaves.dense, dense_rows, texts, settings)
         places = places.join(followers, "doc_id", "anti").unionByName(followers)
-        tiles = tiles.union(dense_tiles)
-    placed = materialize(signatures.join(places, "doc_id"), "places", total)
+        calls.append(dense_calls)
+    places = materialize(places, "places", total)
 
-    calls = materialize(_candidates(tiles.join(placed, "doc_id"), similarity).distinct(), "calls", total)
-    return _confirm(calls, texts, settings).union(placed.where("doc_id != label").select("doc_id", "label"))
+    described = places.join(keep_ids(signatures, places), "doc_id")
+    calls.append(_candidates(leaves.small.distinct().join(described, "doc_id"), settings.similarity))
+    tile = F.xxhash64(F.least("home", "partner"), F.greatest("home", "partner")).alias("tile")
+    tiles = reduce(DataFrame.unionByName, calls).select(tile, F.lit(0).alias("rank"), "doc_id").distinct()
+    settled = places.where("doc_id != label").select("doc_id", "label")
+    return _confirm(materialize(tiles, "tiles", total), texts, settings).union(settled)
 
 
 def _settle(dense: DataFrame, rows: int, texts: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
     """Compare the members of dense leaves, which take so many ``rows``, with their hubs.
 
-    Returns each member's ``home`` and ``label``, where equal labels are connected, and the tiles that remain.
+    Returns each member's ``home`` and ``label``, where equal labels are connected, and the ``partner`` homes that
+    it still has to meet.
     """
 
-    def blocks(members: DataFrame, group: str) -> DataFrame:
-        """Deal each group's members into blocks of about a node's size: first the open ones, then the settled."""
-        counts = members.groupBy(group).agg(
-            F.ceil(F.count_if(~F.col("settled")) / settings.node_size).alias("open_blocks"),
-            F.ceil(F.count_if("settled") / settings.node_size).alias("settled_blocks"),
-        )
-        lot = F.xxhash64("doc_id")
-        block = F.when(F.col("settled"), F.col("open_blocks") + F.pmod(lot, "settled_blocks"))
-        counted = lookup(members, counts, [group], "doc_id", row_count=rows)
-        return counted.withColumn("block", block.otherwise(F.pmod(lot, "open_blocks")))
+    def with_homes(members: DataFrame, *group: str) -> DataFrame:
+        """Deal the members of each group into blocks of about a node's size."""
+        blocks = members.groupBy(*group).agg(F.ceil(F.count("*") / settings.node_size).alias("blocks"))
+        home = F.xxhash64(*group, F.pmod(F.xxhash64("doc_id"), "blocks"))
+        return lookup(members, blocks, group, "doc_id").withColumn("home", home)
 
     # The more of a group's nodes a document is in, and the larger they are, the closer it is to the group's centre.
-    weights = dense.groupBy("doc_id").agg(F.sum("size").alias("weight"))
-    pivots = dense.join(weights, "doc_id").groupBy("node").agg(F.max(F.struct("weight", "doc_id")).alias("pivot"))
+    weighed = dense.withColumn("weight", F.sum("size").over(Window.partitionBy("doc_id")))
+    pivots = weighed.groupBy("node").agg(F.max(F.struct("weight", "doc_id")).alias("pivot"))
     led = materialize(lookup(dense, pivots, ["node"], "doc_id", row_count=rows), "dense", rows)
     hubs = materialize(led.groupBy("doc_id").agg(F.max("pivot").doc_id.alias("hub")), "hubs", rows)
 
-    calls = blocks(hubs.withColumn("settled", F.lit(False)), "hub").select(
-        F.xxhash64("hub", "block").alias("tile"), F.posexplode(F.array("hub", "doc_id")).alias("rank", "doc_id")
-    )
-    links = _confirm(materialize(calls.distinct(), "calls", rows), texts, settings).where("left != right")
+    tiles = with_homes(hubs, "hub").selectExpr("home AS tile", "posexplode(array(hub, doc_id)) AS (rank, doc_id)")
+    links = _confirm(materialize(tiles.distinct(), "tiles", rows), texts, settings).where("left != right")
     labels = links.groupBy(F.col("left").alias("doc_id")).agg(F.min("right").alias("label"))
     labelled = hubs.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
     labelled = materialize(labelled.withColumn("settled", F.col("label") == F.col("hub")), "labels", rows)
-    followers = blocks(labelled, "hub").select("doc_id", F.xxhash64("hub", "block").alias("home"), "label")
-
-    sides = led.join(labelled, "doc_id").selectExpr("node", "doc_id", "label = pivot.doc_id AS settled")
-    partners = F.when(F.col("settled"), F.col("open_blocks")).otherwise(F.col("open_blocks") + F.col("settled_blocks"))
-    tiles = (
-        blocks(materialize(sides, "sides", rows), "node")
-        .where(partners > 0)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .select(F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other")).alias("tile"), "doc_id")
+    followers = materialize(with_homes(labelled, "hub", "settled").select("doc_id", "home", "label"), "homes", rows)
+
+    # Homes that are wholly connected to a leaf's pivot need not meet each other there.
+    is_open = F.bool_or(F.col("label") != F.col("pivot.doc_id")).alias("is_open")
+    present = materialize(led.join(followers, "doc_id").groupBy("node", "home").agg(is_open), "dense-homes", rows)
+    meetings = (
+        lookup(present, present.where("is_open").selectExpr("node", "home AS partner"), ["node"], "home")
+        .selectExpr("stack(2, home, partner, partner, home) AS (home, partner)")
+        .distinct()
     )
-    return followers, tiles
+    return followers, followers.join(meetings, "home").drop("label")
 
 
 def _rank(size: str, node: str) -> Column:
@@ -162,19 +171,19 @@ def _rank(size: str, node: str) -> Column:
 
 
 def _candidates(members: DataFrame, similarity: float) -> DataFrame:
-    """Compare all signatures within each tile, and call both sides of a promising pair to the tile of their homes."""
+    """Compare all signatures in each small node, and give both sides of a promising pair the other's home."""
     deviation = math.sqrt(similarity * (1 - similarity) * SIGNATURE_TOKENS)
     least_agreement = similarity * SIGNATURE_TOKENS - _SIGNATURE_MARGIN * deviation
 
     def candidates(chunk: pa.RecordBatch) -> list:
-        tiles, labels, homes = (chunk[name].to_numpy() for name in ("tile", "label", "home"))
+        nodes, labels, homes = (chunk[name].to_numpy() for name in ("node", "label", "home"))
         tokens = signature_matrix(chunk["signature"])
-        distinct_homes, home_numbers = np.unique(mix(homes.view(np.uint64)), return_inverse=True)
+        distinct_homes, home_numbers = np.unique(homes, return_inverse=True)
         calls, lefts = [], np.arange(len(chunk))
-        # Pairing each row with the one so many rows further covers all tiles of the chunk at once.
+        # Pairing each row with the one so many rows further covers all nodes of the chunk at once.
         for distance in count(1):
             lefts = lefts[lefts < len(chunk) - distance]
-            lefts = lefts[tiles[lefts] == tiles[lefts + distance]]
+            lefts = lefts[nodes[lefts] == nodes[lefts + distance]]
             left = lefts[labels[lefts] != labels[lefts + distance]]
             left = left[(tokens[left] == tokens[left + distance]).sum(1, dtype=np.uint16) >= least_agreement]
             right = left + distance
@@ -182,14 +191,13 @@ def _candidates(members: DataFrame, similarity: float) -> DataFrame:
             if not len(lefts):
                 break
         rows, partner_homes = np.divmod(np.unique(np.concatenate(calls)), len(chunk))
-        meeting = distinct_homes[home_numbers[rows]] + distinct_homes[partner_homes]
-        return [meeting.view(np.int64), np.zeros(len(rows), np.int32), chunk["doc_id"].take(rows)]
+        return [chunk["doc_id"].take(rows), homes[rows], distinct_homes[partner_homes]]
 
-    return map_groups(members, ["tile"], candidates, "tile bigint, rank int, doc_id bigint")
+    return map_groups(members, ["node"], candidates, "doc_id bigint, home bigint, partner bigint")
 
 
-def _confirm(calls: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
-    """Compare the full sets in each tile of stored calls. Each document links to the first, by rank, it reaches."""
+def _confirm(tiles: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
+    """Compare the full sets in each stored tile. Each document links to the first, by rank, that it reaches."""
 
     def confirm(chunk: pa.RecordBatch) -> list:
         sets = ShingleSets.of(chunk["text"], settings.shingle_words)
@@ -202,7 +210,7 @@ def _confirm(calls: DataFrame, texts: DataFrame, settings: Settings) -> DataFram
         linked = np.flatnonzero(firsts != np.arange(len(chunk)))
         return [chunk["doc_id"].take(linked), chunk["doc_id"].take(firsts[linked])]
 
-    members = lookup(calls, keep_ids(texts, calls), ["doc_id"], "tile")
+    members = lookup(tiles, keep_ids(texts, tiles), ["doc_id"], "tile")
     return map_groups(members, ["tile", "rank", "doc_id"], confirm, "left bigint, right bigint")
 
 

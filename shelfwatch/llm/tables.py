@@ -1,6 +1,6 @@
 """The tables of a text corpus, and joining decisions back to them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.sources.tables import table_path
@@ -31,8 +31,13 @@ def drop_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     return _filter_by_id(documents, ids, "anti")
 
 
+def filter_keys(stored: DataFrame, *columns: Column | str) -> DataFrame:
+    """Narrow columns of a stored table for a semi or anti join: broadcast if a count shows that they are few."""
+    keys = stored.select(*columns)
+    return F.broadcast(keys) if count_rows(stored) <= MAX_BROADCAST_IDS else keys.distinct()
+
+
 def _filter_by_id(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """The ids are counted. If they are few they are broadcast and the texts stay where they are; else both shuffle."""
-    listed = ids.select(F.col("doc_id").alias("listed_id"))
-    listed = F.broadcast(listed) if count_rows(ids) <= MAX_BROADCAST_IDS else listed.distinct()
+    """With few ids the documents stay where they are. Otherwise both sides shuffle."""
+    listed = filter_keys(ids, F.col("doc_id").alias("listed_id"))
     return documents.join(listed, documents["doc_id"].eqNullSafe(listed["listed_id"]), how)
