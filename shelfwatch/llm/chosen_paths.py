@@ -31,6 +31,8 @@ PLANNED_DEPTH = 12
 # A node is dense if its documents agree, on average, in this share of the similarity sought.
 _DENSE_SHARE = 0.8
 _WITNESSES = 16
+# Whatever is still crowded at this depth counts as dense, and so is compared exhaustively.
+_LAST_DEPTH = 64
 
 
 class Leaves(NamedTuple):
@@ -55,7 +57,7 @@ def signature_matrix(signatures: pa.Array) -> np.ndarray:
 
 
 def grow_trees(documents: DataFrame, signatures: DataFrame, similarity: float, trees: int, node_size: int) -> Leaves:
-    """Branch ``documents``, which are some rows of the stored table ``signatures`` of ``doc_id`` and ``signature``.
+    """Branch ``documents``, which are some of the stored ``signatures``: rows of ``doc_id`` and ``signature``.
 
     Only nodes that are neither small nor dense go on to another pass, and those shrink geometrically.
     """
@@ -69,7 +71,8 @@ def grow_trees(documents: DataFrame, signatures: DataFrame, similarity: float, t
         crowded = shared.where(F.col("size") > node_size).select("node", "size", "doc_id")
         if not (about := crowded.count()):
             break
-        verdicts = materialize(_density(crowded, signatures, similarity, about), "density", about)
+        least_agreement = _DENSE_SHARE * similarity if depth < _LAST_DEPTH else 0
+        verdicts = materialize(_density(crowded, signatures, least_agreement, about), "density", about)
         judged = lookup(crowded, verdicts, ["node"], "doc_id", "left", about)
         judged = materialize(judged, f"crowded-{depth}", about)
         dense.append(judged.where("is_dense").drop("is_dense"))
@@ -89,14 +92,14 @@ def _in_shared_nodes(members: DataFrame) -> DataFrame:
     return scanned.where("size > 1").selectExpr("node", "size", "doc_id", "xxhash64(size, least, marks) AS roster")
 
 
-def _density(crowded: DataFrame, signatures: DataFrame, similarity: float, about: int) -> DataFrame:
+def _density(crowded: DataFrame, signatures: DataFrame, least_agreement: float, about: int) -> DataFrame:
     """Whether each ``node`` ``is_dense``, judged by a few members. This only chooses how all members are compared."""
 
     def density(chunk: pa.RecordBatch) -> list:
         tokens, bounds = signature_matrix(chunk["signature"]), run_bounds(chunk["node"].to_numpy())
         agreements = ((tokens[start:stop, None] == tokens[start:stop]).mean(axis=2) for start, stop in pairwise(bounds))
         means = [(pairs.sum() - len(pairs)) / (pairs.size - len(pairs)) for pairs in agreements]
-        return [chunk["node"].take(bounds[:-1]), np.array(means) >= _DENSE_SHARE * similarity]
+        return [chunk["node"].take(bounds[:-1]), np.array(means) >= least_agreement]
 
     witnesses = materialize(top_per(crowded, ["node"], [F.xxhash64("node", "doc_id")], _WITNESSES), "witnesses", about)
     heard = witnesses.join(keep_ids(signatures, witnesses), "doc_id").select("node", "signature")

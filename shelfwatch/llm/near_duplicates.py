@@ -68,6 +68,9 @@ def find_near_duplicates(documents: DataFrame, settings: Settings = Settings())
         sketches = materialize(_sketch(texts, settings), "sketches")
         total = count_rows(sketches)
         comparable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
+        if comparable.groupBy("doc_id").count().where("count > 1").count():
+            # Repeated rows would multiply in every join by id.
+            comparable, texts = materialize(comparable.distinct(), "sketches", total), texts.distinct()
         copies = _exact_copies(comparable, total)
         distinct = comparable.join(filter_keys(copies, "doc_id", "digest"), ["doc_id", "digest"], "anti")
 

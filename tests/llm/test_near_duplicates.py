@@ -23,9 +23,9 @@ def test_odd_rows_chains_and_pairs_on_the_threshold(spark):
     long = prose(1, 300_000)
     texts = dict(enumerate([*ODD_TEXTS * 2, *on_threshold, *just_below, *chain, long, edited(long, 1, 900)], -9))
     expected = plain_groups(texts, 2)
-    rows = [*texts.items(), (-6, "one"), (None, "one")]
+    rows = [*texts.items(), *[(-6, "one")] * 5000, (None, "one")]
     found = tuples(find_near_duplicates(documents(spark, rows), Settings(shingle_words=2)))
-    assert found == [*sorted([*expected, (-6, 1, -6, True)]), (None, 1, None, True)]
+    assert found == [*sorted([*expected, *[(-6, 1, -6, True)] * 5000]), (None, 1, None, True)]
 
 
 def test_large_groups_with_fringes_and_a_common_passage(spark):
