@@ -1,10 +1,10 @@
 """Rule-based quality filtering: a table of thresholds, compiled into one projection of built-in functions.
 
 There is no shuffle and no Python on the executors. A text is split once, and its cost is that of sorting its
-own three-word windows. The default bounds follow Rae et al., "Scaling Language Models" (2021), appendix A.
+own three-word windows. The default bounds are adapted from Rae et al., "Scaling Language Models" (2021).
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -72,8 +72,9 @@ def apply_quality_rules(
     Returns ``doc_id``, the counts of ``text_counts``, ``base_failed`` (a base rule is broken), ``kept`` (no rule
     at all is broken) and the names of the ``broken_rules``.
 
-    A null or empty text has no words and is too short. A value exactly on a bound passes. Every input row gives
-    one output row, also if it is repeated or has a null id. Other input columns are ignored, whatever their names.
+    A null or empty text has no words and is too short; no text is too long. A value exactly on a bound passes. Every
+    input row gives one output row, also if it is repeated or has a null id, so an empty table gives none. Other input
+    columns are ignored, whatever their names.
     """
 
     def broken(counts: Column, among: Sequence[Rule]) -> Column:
@@ -98,44 +99,67 @@ def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Colum
     Words end at ASCII white space. Lines end at a line feed and count only if they have a word.
     """
 
-    def count(values: Column, test) -> Column:
+    def count(values: Column, test: Callable[[Column], Column]) -> Column:
         return F.size(F.filter(values, test))
 
-    def measure(words: Column, lines: Column) -> Column:
+    spellings = sorted({spelling for word in stop_words for spelling in (word, word.capitalize(), word.upper())})
+
+    def measure(words: Column, unusual: Column, lines: Column) -> Column:
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _words_in_repeated_windows(words),
-            "n_letter_words": count(words, lambda word: word.rlike(r"\p{L}")),
-            "n_capital_words": count(words, lambda word: word.rlike(r"^\P{L}*+\p{Lu}{2}\P{Ll}*+\z")),
-            "n_stop_words": count(words, lambda word: F.lower(word).isin(*sorted(stop_words))),
+            "n_letter_words": F.size(words) - count(unusual, _has_no_letter),
+            "n_capital_words": count(unusual, lambda word: word.rlike(r"^\P{L}*+\p{Lu}{2}\P{Ll}*+\z")),
+            "n_stop_words": count(words, lambda word: word.isin(spellings)),
             "n_lines": F.size(lines),
             "n_bullet_lines": count(lines, lambda line: line.rlike(r"^\s*+[-*•‣◦]\s")),
             "n_ellipsis_lines": count(lines, lambda line: line.rlike(r"(?:\.\.\.|…)\s*+\z")),
         }
         return F.struct(*(value.cast("bigint").alias(name) for name, value in counts.items()))
 
-    parts = F.struct(
-        F.regexp_extract_all(text, F.lit(_WORD_CHARACTER + "+"), 0).alias("words"),
-        F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD_CHARACTER)).alias("lines"),
-    )
-    return let(parts, lambda split: measure(split.words, split.lines))
+    def measure_words(words: Column) -> Column:
+        # Most words start with a small ASCII letter, which answers the questions about letters without a pattern.
+        parts = F.struct(
+            F.filter(words, lambda word: ~word.between("a", "z~")).alias("unusual"),
+            F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD_CHARACTER)).alias("lines"),
+        )
+        return let(parts, lambda split: measure(words, split.unusual, split.lines))
+
+    return let(F.regexp_extract_all(text, F.lit(_WORD_CHARACTER + "+"), 0), measure_words)
+
+
+def _has_no_letter(word: Column) -> Column:
+    return ~word.between("A", "Z~") & ~word.rlike(r"\p{L}")
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """How many words lie in a three-word window that occurs more than once. Sorting puts equal windows side by side."""
+    """How many words lie in a three-word window that occurs more than once.
+
+    Sorting puts equal windows side by side. All windows are sorted as numbers, of a hash above a position. Only the
+    few whose hash repeats are then sorted as text, which makes the count exact.
+    """
+
+    def twins(values: Column, are_twins: Callable[[Column, Column], Column]) -> Column:
+        def among(ordered: Column) -> Column:
+            def has_twin(own: Column, place: Column) -> Column:
+                return are_twins(own, F.get(ordered, place - 1)) | are_twins(own, F.get(ordered, place + 1))
+
+            return F.filter(ordered, has_twin)
 
-    def window(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", F.slice(words, start, 3)).alias("phrase"), start.alias("start"))
+        return let(F.sort_array(values), among)
 
-    def covered(windows: Column) -> Column:
-        def has_twin(own: Column, place: Column) -> Column:
-            return (F.get(windows, place - 1).phrase == own.phrase) | (F.get(windows, place + 1).phrase == own.phrase)
+    def as_number(word: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, F.get(words, start + 1), F.get(words, start + 2)), 32) + start
 
-        places = F.transform(F.filter(windows, has_twin), lambda twin: F.sequence(twin.start, twin.start + 2))
-        return F.size(F.array_distinct(F.flatten(places)))
+    def as_text(number: Column) -> Column:
+        start = number.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", F.slice(words, start + 1, 3)).alias("phrase"), start.alias("start"))
 
-    ordered = F.sort_array(F.transform(F.sequence(F.lit(1), F.size(words) - 2), window))
-    return F.when(F.size(words) > 3, let(ordered, covered)).otherwise(0)
+    # The last two words start shorter phrases, which can equal no other.
+    suspects = twins(F.transform(words, as_number), lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0)
+    repeated = twins(F.transform(suspects, as_text), lambda one, other: one.phrase == other.phrase)
+    places = F.transform(repeated, lambda window: F.array(window.start, window.start + 1, window.start + 2))
+    return F.size(F.array_distinct(F.flatten(places)))
