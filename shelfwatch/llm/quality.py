@@ -55,7 +55,7 @@ DEFAULT_RULES = (
     Rule("few_letters", "n_letter_words", per="n_words", at_least=0.8),
     Rule("capitals", "n_capital_words", per="n_words", at_most=0.5),
     Rule("few_stop_words", "n_stop_words", per="n_words", at_least=0.04),
-    Rule("repeated_lines", "n_dup_lines", per="n_lines", at_most=0.3),
+    Rule("repeated_lines", "n_dup_lines", per="n_lines", at_most=0.5),
     Rule("bullet_lines", "n_bullet_lines", per="n_lines", at_most=0.9),
     Rule("unfinished_lines", "n_ellipsis_lines", per="n_lines", at_most=0.3),
 )

@@ -40,7 +40,7 @@ def test_each_rule_catches_its_kind_of_junk(spark):
         "few_letters": GOOD.replace("word", ""),
         "capitals": GOOD.upper(),
         "few_stop_words": GOOD.replace("the", "thy"),
-        "repeated_lines": "\nagain\n".join(lines),
+        "repeated_lines": "\nagain\nanew\n".join(f"word{number} the item{number}" for number in range(40)),
         "bullet_lines": "\n".join(f"- {line} more{line[8:]}" for line in lines),
         "unfinished_lines": "...\n".join(lines),
     }
