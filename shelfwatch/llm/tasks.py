@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
 
@@ -18,8 +18,11 @@ from shelfwatch.sources.workspace import scratch_path
 
 # Working on a text takes some tens of times its size, and a few workers share an executor's spare memory.
 CHUNK_BYTES = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied_applications: set[str] = set()
+# In a worker: the step that it ran last, and what that step keeps from one task to the next.
+_step_memory: dict = {}
 
 
 def supply_package(spark: SparkSession) -> None:
@@ -48,9 +51,13 @@ def map_partitions(
 ) -> DataFrame:
     """Hand each partition to ``function`` in chunks. It yields lists of columns, in the order of ``schema``."""
     supply_package(rows.sparkSession)
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        # A batch is held several times over, outside the heap and in the worker, and the default is far larger.
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, str(2 * CHUNK_BYTES))
     fields = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _begin_step(function.__name__)
         for columns in function(_chunks(batches)):
             yield pa.RecordBatch.from_arrays(list(columns), schema=fields)
 
@@ -83,11 +90,24 @@ def map_groups(
     return map_partitions(rows.repartition(order[0]).sortWithinPartitions(*order), run, schema)
 
 
+def kept_by_worker[T](key: Hashable, make: Callable[[], T]) -> T:
+    """An object that outlives the running task, until its worker turns to another step and needs the memory."""
+    if key not in _step_memory:
+        _step_memory[key] = make()
+    return _step_memory[key]
+
+
 def run_bounds(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values starts, followed by the number of values."""
     return np.concatenate(([0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]))
 
 
+def _begin_step(name: str) -> None:
+    if _step_memory.get("step") != name:
+        _step_memory.clear()
+        _step_memory["step"] = name
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Slices of about ``CHUNK_BYTES`` of text, plus one row."""
     for batch in filter(len, batches):
@@ -97,6 +117,8 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sizes += pc.binary_length(column).fill_null(0).to_numpy()
         for start, stop in pairwise(run_bounds(np.cumsum(sizes) // CHUNK_BYTES)):
             yield batch.slice(start, stop - start)
+        # Arrow would otherwise hold on to its peak for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
 
 def _whole_groups(chunks: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

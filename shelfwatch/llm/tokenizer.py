@@ -10,7 +10,7 @@ import os
 import re
 import string
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import compress
 from operator import attrgetter
 
@@ -21,13 +21,14 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from shelfwatch.llm.tasks import kept_by_worker
 from shelfwatch.llm.words import cut_bytes, flat_bytes
 from shelfwatch.sources import files
 
 TOKEN_ID = np.dtype("<u4")
 """How ids are laid out in binary columns: ``numpy.frombuffer(ids, TOKEN_ID)`` reads them."""
 
-_REMEMBERED_PARTS = 800_000
+_REMEMBERED_PARTS = 500_000
 _LONGEST_REMEMBERED_PART = 48
 
 # The split pattern of the common BPE vocabularies with word ends.
@@ -58,7 +59,8 @@ class Vocabulary:
 
         No special tokens are added. The string of one inside a text becomes that token, as in the library.
         """
-        ids, offsets = _encoder(self.definition.value).encode(texts)
+        definition = self.definition.value
+        ids, offsets = kept_by_worker(definition, lambda: _Encoder(definition)).encode(texts)
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
@@ -120,12 +122,6 @@ class _Encoder:
         return [spellings.get(chr(point)) for point in range(256)]
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    """The worker's encoder, which keeps what it has seen from task to task."""
-    return _Encoder(definition)
-
-
 def _as_bytes(values: pa.Array) -> np.ndarray:
     return values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
 
