@@ -19,7 +19,8 @@ from shelfwatch.llm.words import cut_bytes, offsets_of, ranges
 from shelfwatch.sources.workspace import materialize
 
 DEFAULT_CAPACITY = 2048
-_SALTS = 1024
+_LEAST_SALTS = 256
+_PIECES_PER_SALT = 50_000
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
 
@@ -63,19 +64,18 @@ def place_pieces(pieces: DataFrame, capacity: int = DEFAULT_CAPACITY) -> DataFra
     so the result does not depend on partitioning. No pieces give no rows.
     """
     carried = F.struct(*pieces.drop("sequence_id", "offset").columns).alias("carried")
-    salt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(_SALTS)).alias("salt")
-    stored = materialize(pieces.select("length", salt, carried), "pieces")
-
-    counts = stored.groupBy("length", "salt").count()
+    stored = materialize(pieces.select("length", F.xxhash64("doc_id", "piece").alias("lot"), carried), "pieces")
     histogram = dict(stored.groupBy("length").count().head(capacity + 1))
     if not all(length is not None and 1 <= length <= capacity for length in histogram):
         raise ValueError(f"Every length must be from 1 to {capacity}.")
     slots = pieces.sparkSession.createDataFrame(_slots(plan_sequences(histogram, capacity)))
 
+    salts = max([_LEAST_SALTS, *(count // _PIECES_PER_SALT for count in histogram.values())])
+    salted = stored.withColumn("salt", F.pmod("lot", F.lit(salts)))
     running = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
-    earlier = counts.select("length", "salt", (running - F.col("count")).alias("earlier"))
-    number = F.row_number().over(Window.partitionBy("length", "salt").orderBy("carried.doc_id", "carried.piece"))
-    ranked = stored.join(earlier, ["length", "salt"]).withColumn("rank", F.col("earlier") + number - 1)
+    earlier = salted.groupBy("length", "salt").count().withColumn("earlier", running - F.col("count"))
+    number = F.row_number().over(Window.partitionBy("length", "salt").orderBy("lot"))
+    ranked = salted.join(earlier, ["length", "salt"]).withColumn("rank", F.col("earlier") + number - 1)
     return (
         ranked.join(F.broadcast(slots), "length")
         .where("first_rank <= rank AND rank < end_rank")
