@@ -27,7 +27,11 @@ def spread(scan: DataFrame) -> DataFrame:
     Spark splits files by their compressed size, and a few megabytes of pages take many seconds to parse.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    tasks = scan.rdd.getNumPartitions()
+    if tasks < cores:
+        # A small file usually has one row group, and then all but one of its splits are empty.
+        tasks = min(tasks, len(scan.inputFiles()) or tasks)
+    return scan.repartition(cores) if 2 * tasks < cores else scan
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -3,11 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwatch.operators import slices
 from shelfwatch.operators.documents import read_documents
 from shelfwatch.queries import alerts, discovery, extraction, history, identity, reports
-from shelfwatch.sources.tables import read_table
+from shelfwatch.sources.tables import read_table, spread
 
 
 @pytest.fixture
@@ -66,6 +67,21 @@ def test_top_rows_are_limited_before_the_shuffle(spark, data_dir, nodes):
     assert nodes(reports.top_priced_products(spark, data_dir), "TakeOrderedAndProject")
 
 
+def test_a_file_of_one_row_group_is_spread_although_it_has_several_splits(spark, tmp_path):
+    cores, path = spark.sparkContext.defaultParallelism, tmp_path / "table"
+    if cores < 4:
+        pytest.skip("One task is a fair share of so few cores.")
+    spark.range(10_000, numPartitions=1).write.parquet(str(path))
+    (file,) = path.glob("*.parquet")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", file.stat().st_size // (cores - 1) + 1)
+    try:
+        scan = spark.read.parquet(str(path))
+        assert scan.rdd.getNumPartitions() == cores - 1
+        assert spread(scan).select(F.spark_partition_id()).distinct().count() == cores
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_bodies_are_read_once_and_never_shuffled(spark, data_dir, nodes):
     documents = read_documents(read_table(spark, data_dir, "responses"))
     assert len(nodes(documents, "Scan")) == 1
