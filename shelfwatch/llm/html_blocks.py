@@ -6,12 +6,14 @@ The reader is tolerant and takes linear time: end tags may be missing or stray,
 import html
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import count
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_SUBHEADINGS = HEADINGS - {"h1"}
 # Block elements that divide a page into regions, and those that only structure the text within one.
 REGIONS = frozenset("div section article main nav aside header footer form dialog menu center td".split())
 _PROSE = HEADINGS | frozenset(
@@ -40,6 +42,15 @@ _FURNITURE_WORDS = frozenset(
 _MASTHEAD_WORDS = frozenset(("header", "masthead", "topbar"))
 # Classes such as "has-sidebar" and "tag-social" describe an element's surroundings or topic, not the element.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:\S*[-_])?(?:has|with|no|tag|category)[-_]\S*")
+_CAMEL_CASE = re.compile(r"(?<![A-Za-z])[A-Za-z][a-z]++(?:[A-Z][a-z]++)++(?![A-Z])")
+# A form or a telling name may also belong to a wrapper of the whole article, as in "content-sidebar-wrap".
+_DOUBTFUL = ("form", "named")
+# The headings that open a region of reader comments, in English, French, German and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |reader |user )?(?:comments?|replies|commentaires?|kommentare|comentarios)(?: ?\(\d+\))?:?"
+    r"|\d+ responses?|leave a (?:comment|reply)",
+    re.I,
+)
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*+>?"""
@@ -47,7 +58,7 @@ _MARKUP = re.compile(
     re.S,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _LONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 
@@ -70,6 +81,15 @@ class Block(NamedTuple):
     """Numbers the innermost region element around the text. One path may lead through many of those."""
 
 
+class Reading(NamedTuple):
+    """A page's paths, parents first, and its blocks in order."""
+
+    paths: list[TagPath]
+    blocks: list[Block]
+    lost_headline: bool
+    """No headline was read, but one lies in a form or in an element that is furniture only by its name."""
+
+
 class _Element(NamedTuple):
     tag: str
     path: TagPath
@@ -79,9 +99,9 @@ class _Element(NamedTuple):
     """Why the element's text is passed over, or empty."""
 
 
-def read_blocks(page: str) -> tuple[list[TagPath], list[Block]]:
-    """A page's paths, parents first, and its blocks in order, without the text that is marked as furniture."""
-    reader = _Reader()
+def read_blocks(page: str, unwrap: bool = False) -> Reading:
+    """Read a page without the text that is marked as furniture. ``unwrap`` ignores doubtful marks around a headline."""
+    reader = _Reader(unwrap)
     position = 0
     while found := _MARKUP.search(page, position):
         if found.start() > position:
@@ -99,14 +119,17 @@ def read_blocks(page: str) -> tuple[list[TagPath], list[Block]]:
             position = _RAW_TEXT[tag].search(page, position).start()
     reader.text(page[position:])
     reader.end_block()
-    return list(reader.paths.values()), reader.blocks
+    lost_headline = reader.passed_headline and not any(block.path.tag == "h1" for block in reader.blocks)
+    return Reading(list(reader.paths.values()), reader.blocks, lost_headline)
 
 
 class _Reader:
-    def __init__(self):
+    def __init__(self, unwrap: bool):
         root = TagPath(None, "body", False)
         self.paths: dict[tuple, TagPath] = {(): root}
         self.blocks: list[Block] = []
+        self.passed_headline = False
+        self._unwrap = unwrap
         self._stack = [_Element("", root, 0, False, "")]
         self._region_numbers = count(1)
         self._open = Counter()
@@ -124,8 +147,12 @@ class _Reader:
 
     def end_block(self) -> None:
         if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append(Block(self._stack[-1].path, text, self._link_chars, self._stack[-1].region))
+            text, element = " ".join("".join(self._pieces).split()), self._stack[-1]
+            opens_region = self.blocks and self.blocks[-1].region < element.region
+            if opens_region and element.path.tag in _SUBHEADINGS and _COMMENTS_HEADING.fullmatch(text):
+                self._mark_innermost("furniture", lambda around: around.region == element.region)
+            elif text:
+                self.blocks.append(Block(element.path, text, self._link_chars, element.region))
             self._pieces, self._link_chars = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
@@ -139,13 +166,21 @@ class _Reader:
         if tag in _WITHOUT_CONTENT or tag in _FRAME or (tag == "svg" and attributes.endswith("/")):
             return
 
+        if tag == "h1" and self._stack[-1].furniture in _DOUBTFUL:
+            self.passed_headline = True
+            if self._unwrap:
+                self._mark_innermost("", lambda around: around.furniture in _DOUBTFUL)
+
         _, path, region, in_link, furniture = self._stack[-1]
         classes, role = _describe(tag, attributes)
+        if role == "named" and (self._open["pre"] or self._open["code"]):
+            # In a listing, a class such as "comment" only chooses a colour.
+            role = ""
         if (role == "main" and furniture != "hidden") or (role == "article" and furniture == "form"):
             # Some sites wrap the whole page in a form, or in an element named after its sidebar.
             furniture = ""
-        elif role in ("hidden", "furniture", "form") or (role == "masthead" and not path.in_article):
-            furniture = role if furniture in ("", "form") else furniture
+        elif role in ("hidden", "furniture", *_DOUBTFUL) or (role == "masthead" and not path.in_article):
+            furniture = role if furniture in ("", *_DOUBTFUL) else furniture
         if is_block:
             key = (path, tag, classes)
             if key not in self.paths:
@@ -165,27 +200,37 @@ class _Reader:
             self._stack.pop()
             self._open[closed] -= 1
 
+    def _mark_innermost(self, furniture: str, applies: Callable[[_Element], bool]) -> None:
+        """Change the mark of the open elements, from the innermost outwards for as long as a condition ``applies``."""
+        for depth in reversed(range(len(self._stack))):
+            if not applies(self._stack[depth]):
+                return
+            self._stack[depth] = self._stack[depth]._replace(furniture=furniture)
+
 
 def _describe(tag: str, attributes: str) -> tuple[str, str]:
     """An element's classes, and the part that it says it plays in the page."""
     if not attributes:
         return "", _role(tag, "", "")
-    values = {name: value.strip("\"'") for name, value in reversed(_ATTRIBUTE.findall(attributes.lower()))}
-    classes = values.get("class", "")
-    if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE_STYLE.search(values.get("style", "")):
+    values = {name.lower(): value.strip("\"'") for name, value in reversed(_ATTRIBUTE.findall(attributes))}
+    classes, is_unspoken = values.get("class", ""), values.get("aria-hidden", "").lower() == "true"
+    if "hidden" in values or is_unspoken or _INVISIBLE_STYLE.search(values.get("style", "")):
         return classes, "hidden"
     # The id of a heading or an anchor usually repeats its words, so only that of a region tells anything.
     name = values.get("id", "") if tag in REGIONS or tag in ("ul", "ol") else ""
-    return classes or name.rstrip("0123456789"), _role(tag, values.get("role", ""), f"{classes} {name}")
+    return classes or name.rstrip("0123456789"), _role(tag, values.get("role", "").lower(), f"{classes} {name}")
 
 
 @lru_cache(maxsize=4096)
 def _role(tag: str, declared: str, labels: str) -> str:
     if "main" in (tag, declared):
         return "main"
-    words = {declared, *re.findall("[a-z]+", _DESCRIPTIVE_CLASS.sub("", labels))}
-    if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
+    if tag in _FURNITURE_TAGS or declared in _FURNITURE_WORDS:
         return "furniture"
+    hyphenated = _CAMEL_CASE.sub(lambda name: re.sub("(?<=[a-z])(?=[A-Z])", "-", name[0]), labels).lower()
+    words = {declared, *re.findall("[a-z]+", _DESCRIPTIVE_CLASS.sub("", hyphenated))}
+    if words & _FURNITURE_WORDS:
+        return "named"
     if tag == "header" or words & _MASTHEAD_WORDS:
         return "masthead"
     return next((role for role in ("article", "form") if role in (tag, declared)), "")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.html_blocks import HEADINGS, REGIONS, Block, TagPath, read_blocks
+from shelfwatch.llm.html_blocks import HEADINGS, REGIONS, Block, Reading, TagPath, read_blocks
 from shelfwatch.llm.tasks import map_chunks
 
 DEFAULT_THRESHOLD = 0.5
@@ -27,6 +27,8 @@ _PUNCTUATION = re.compile("[.,;:!?…、。，；：！？،؟।]")
 _ACROSS_REGIONS = 0.2
 _OUTSIDE_ARTICLE = 0.001
 _MAX_LINK_SHARE = 0.6
+# Text named as furniture is the article after all if it has the headline and this much more than twice the rest.
+_WRAPPED_CHARS = 200
 
 
 def extract_main_text(pages: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -47,7 +49,17 @@ def extract_main_text(pages: DataFrame, threshold: float = DEFAULT_THRESHOLD) ->
 
 def main_text(page: str | None, threshold: float = DEFAULT_THRESHOLD) -> str:
     """The blocks whose paths score at least ``threshold`` times the page's best, joined by empty lines."""
-    paths, blocks = read_blocks(page or "")
+    reading = read_blocks(page or "")
+    text = _select(reading, threshold)
+    if reading.lost_headline:
+        unwrapped = _select(read_blocks(page, unwrap=True), threshold)
+        if len(unwrapped) >= 2 * len(text) + _WRAPPED_CHARS:
+            return unwrapped
+    return text
+
+
+def _select(reading: Reading, threshold: float) -> str:
+    paths, blocks, _ = reading
     features = _aggregate(blocks)
     if not features:
         return ""
@@ -66,17 +78,25 @@ def _aggregate(blocks: list[Block]) -> dict[TagPath, tuple[float, ...]]:
     for block in blocks:
         by_path[block.path].append(block)
 
-    features = {}
+    features, outside_weight = {}, 1 if _articles_are_teasers(blocks) else _OUTSIDE_ARTICLE
     for path, own in by_path.items():
         length, linked = sum(len(block.text) for block in own), sum(block.link_chars for block in own)
         if linked <= _MAX_LINK_SHARE * length or (path.in_article and path.tag in ("h1", "p")):
-            weight = 1 if path.in_article else _OUTSIDE_ARTICLE
+            weight = 1 if path.in_article else outside_weight
             plain = weight * max(length - linked, 1)
             marks = weight * (1 + sum(len(_PUNCTUATION.findall(block.text)) for block in own))
             features[path] = plain, plain / len({block.region for block in own}), marks, marks / len(own)
     return features
 
 
+def _articles_are_teasers(blocks: list[Block]) -> bool:
+    """Whether the headline stands outside the declared articles, and all their headings link to other pages."""
+    headings = [block for block in blocks if block.path.tag in HEADINGS]
+    are_links = [heading.link_chars >= len(heading.text) for heading in headings if heading.path.in_article]
+    headlines = [heading.path for heading in headings if heading.path.tag == "h1"]
+    return bool(are_links and headlines) and all(are_links) and not any(path.in_article for path in headlines)
+
+
 def _smooth(paths: list[TagPath], feature: dict[TagPath, float]) -> dict[TagPath, float]:
     """Give each path the greatest value of any path, damped by every border of a region that lies between them.
 

@@ -55,6 +55,34 @@ def test_markup_of_all_sorts(page, expected):
     assert main_text(page) == expected
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<nav>{links}</nav><article class="post comments-open">{story}</article>',
+        '<div class="layout sidebar-left"><div class=menu>{links}</div><div class=content>{story}</div></div>',
+        '<div class="content-sidebar-wrap"><article>{story}</article><div class=sidebar>{remark}</div></div>',
+        "<form id=page><div id=menu>{links}</div><div id=content>{story}</div></form>",
+        "<div>{story}</div><div class=more><article><h3><a href=x>Other</a></h3><p>A teaser.</p></article></div>",
+        "<article>{story}<div class=adSlot>{remark}</div><div id=CommentList>{remark}</div></article>",
+        "<article>{story}<section><h2>3 Comments</h2><article>{remark}</article></section></article>",
+        "<main>{story}<div><h3><b>Kommentare</b> (1)</h3><div>{remark}</div></div></main>",
+        "<div class=banner><h1>Site</h1>{remark}</div><div class=xAdQz>{story}</div>",
+    ],
+)
+def test_layouts_whose_marks_mislead_or_are_missing(layout):
+    page = layout.format(links=LINKS, story=f"<h1>Headline</h1>{PARAGRAPHS}", remark="<p>Thanks, I liked it.</p>")
+    assert main_text(page).split("\n\n") == ["Headline", *STORY]
+
+
+def test_a_site_name_does_not_turn_furniture_into_an_article():
+    assert main_text(f"<div class=menu><h1>Site</h1><p>All the news.</p>{LINKS}</div>") == ""
+
+
+def test_comments_in_the_articles_own_text_stay():
+    listing = '<h2>Comments</h2><pre>x = 1 <span class="comment"># why</span></pre>'
+    assert main_text(f"<article>{PARAGRAPHS}{listing}</article>").split("\n\n") == [*STORY, "Comments", "x = 1 # why"]
+
+
 def test_huge_and_deep_pages_are_read_whole():
     assert main_text("<article>" + PARAGRAPHS * 20_000).split("\n\n") == STORY * 20_000
     assert main_text("<div><b>" * 30_000 + "deep" + "</i>" * 30_000 + "<a " * 30_000) == "deep"
