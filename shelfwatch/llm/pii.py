@@ -26,7 +26,7 @@ def replace_personal_data(
     """Rewrite each whole ``text``, and add the ``entities`` of the new text: their kinds and spans in code points.
 
     The kinds are given and family names, e-mail addresses, phone, card, bank account and social security numbers,
-    IP addresses and credentials. Whoever holds ``key`` can undo the replacement, so keep it secret.
+    IP and MAC addresses and credentials. Whoever holds ``key`` can undo the replacement, so keep it secret.
     ``given_names`` lists the names to recognise, by script and gender.
 
     A text without findings, an empty one included, is returned unchanged, and null stays null. A text of any length

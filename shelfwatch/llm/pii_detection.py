@@ -36,6 +36,9 @@ _IMPERSONAL_ADDRESSES = ("0.0.0.0", "127.0.0.1", "255.255.255.0", "255.255.255.2
 _TITLE = r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Monsieur|Madame|Sr|Sra|Srta|Señor|Señora)"
 _CAPITAL = "[A-ZÀ-ÖØ-ÞČŁŚŠŽΆ-ΩЀ-Я]"
 _NAME = rf"(?:[OD]['’]|Ma?c)?{_CAPITAL}(?:(?!{_CAPITAL})[^\W\d_])++(?!\w)"
+_PARTICLE = "(?:van(?: de[nr]?)?|von(?: der)?|de la|del?|d[aiu]|bin)"
+_INTRODUCTION = "(?:[Mm]y name is|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]e llamo)"
+_PHONE_LABEL = r"(?i:t[eé]l|(?:t[eé]l[eé])?phone|telefon|teléfono|fax|mobile|móvil)\.?:?[ \t]*"
 
 
 def luhn_sum(digits: str) -> int:
@@ -67,6 +70,17 @@ def _is_card(value: str) -> bool:
     return len(digits) == 16 or (luhn_sum(digits) % 10 == 0 and digits[0] in "3456")
 
 
+def _is_no_date(value: str) -> bool:
+    """Dates and spans of years follow words such as "phone" too."""
+    year = r"(?:1[5-9]|20)\d\d"
+    return not re.fullmatch(rf"{year}[/-]{year}|{year}-\d\d-\d\d|\d\d?[./]\d\d?[./]{year}", value)
+
+
+def _is_code(value: str) -> bool:
+    """Whether an unquoted value is a credential, and not just the next word of a sentence."""
+    return len(value) >= 24 or bool(digits_of(value))
+
+
 def _by_pattern(kind: str, hint: str, pattern: str, is_valid: Callable[[str], bool] = bool) -> Detector:
     """Finds the matches of a pattern, or of its last group if it has any."""
     compiled = re.compile(pattern)
@@ -81,11 +95,10 @@ def _by_pattern(kind: str, hint: str, pattern: str, is_valid: Callable[[str], bo
 
 _PATTERN_DETECTORS = (
     _by_pattern("email", "@", r"(?<![\w.%+-])[.%+-]*+(\w[\w.%+-]*+@(?:[\w-]++\.)+[^\W\d_]{2,})"),
-    _by_pattern(
-        "secret",
-        _SECRET_NAME,
-        _SECRET_NAME + r"""(?:"([^"\s]{6,})"|'([^'\s]{6,})'|(?=[^\s"',;&]*[0-9])([^\s"',;&]{5,}[\w=]))""",
-    ),
+    _by_pattern("secret", _SECRET_NAME + "[\"']", _SECRET_NAME + r"""(?:"([^"\s]{6,}+)"|'([^'\s]{6,}+)')"""),
+    _by_pattern("secret", _SECRET_NAME, _SECRET_NAME + r"""([^\s"',;&]{5,}[\w=])""", _is_code),
+    _by_pattern("secret", "Bearer |: Basic ", r"(?a)\b(?:Bearer|Authorization: Basic) ([\w.~+/-]{11,}\w)", _is_code),
+    _by_pattern("secret", "://[^/]*@", r"://[^\s/:@]*+:([^\s/?#@]++)@"),
     _by_pattern(
         "secret",
         KEY_PREFIX + r"[\w-]{16}",
@@ -112,6 +125,13 @@ _PATTERN_DETECTORS = (
         r"(?ai)(?<![\w:])[\da-f]{4}(?::[\da-f]{0,4}){1,6}:[\da-f]{1,4}\b",
         _is_address,
     ),
+    _by_pattern(
+        "mac",
+        "(?:[:-][0-9A-Fa-f]{2}){5}",
+        r"(?ai)(?<![\w:-])[\da-f]{2}(?:(?::[\da-f]{2}){5}|(?:-[\da-f]{2}){5})\b(?![:-]\w)",
+        lambda value: any(map(str.isalpha, value)),
+    ),
+    _by_pattern("phone", _PHONE_LABEL + "[0-9]", rf"\b{_PHONE_LABEL}([0-9](?:[ ./-]?[0-9]){{6,14}})\b", _is_no_date),
     _by_pattern(
         "phone",
         r"[+(]\d|\d\d[ ./-]\d\d",
@@ -119,7 +139,7 @@ _PATTERN_DETECTORS = (
             (?:\+?1[ .-]?)? (?:\(\d{3}\)[ .-]?|\d{3}[ .-]) \d{3}[ .-]\d{4}
             | \+\d{1,3} (?:[ .-]?\(\d{1,4}\))? (?:[ .-]?\d){6,12}
             | 0\d(?:[ .]\d\d){4}
-            | 0\d{2,4}[ /-]\d{3,4}[ ]?\d{3,4}
+            | (?:0\d{2,4}[ /-]|\(0\d{1,4}\)[ ]?) \d{3,4}[ ]?\d{3,4}
         ) \b""",
         lambda value: 9 <= len(digits_of(value)) <= 15,
     ),
@@ -130,20 +150,27 @@ def detectors(given_names: Collection[str]) -> tuple[Detector, ...]:
     """All detectors. Where two find the same stretch of text, the earlier one decides its kind."""
     known = frozenset(given_names)
     given = "(?:" + "|".join([*map(re.escape, sorted(known)), r"[^\s\S]"]) + ")"
+    part = rf"(?:{_CAPITAL}\. ){{0,3}}(?!{_TITLE}\b){_NAME}(?:-{_NAME})?"
     full_name = re.compile(
-        rf"(?<![\w-])(?:{_TITLE}\.? |(?={given}[ -](?:{_CAPITAL}\. )?{_NAME}))"
-        rf"((?:{given}[ -]){{0,3}}(?:{_CAPITAL}\. ){{0,3}}{_NAME}(?:-{_NAME})?)"
+        rf"(?<![\w-])(?:{_TITLE}\.? |{_INTRODUCTION} |(?={given}[ -](?:{_PARTICLE} )?{part}))"
+        rf"((?:{given}[ -]){{0,3}}(?:{_PARTICLE} )?{part}(?: {part})?)"
     )
-    name_word = re.compile(rf"(?<!\w){_NAME}")
+    name_word = re.compile(rf"(?<!\w)(?:{_NAME}|(?:[OD]['’])?{_CAPITAL}{{3,}}+(?!\w))")
 
     def find_people(text: str) -> Iterator[Entity]:
-        """A title or a known given name introduces a person. Any word of that name then counts throughout the text."""
-        introduced = {word for name in full_name.findall(text) for word in name_word.findall(name)}
-        for match in name_word.finditer(text) if introduced else ():
-            if match[0] in introduced:
-                yield Entity(*match.span(), "given_name" if match[0] in known else "family_name")
-
-    return *_PATTERN_DETECTORS, Detector(rf"(?:{_TITLE}\.?|{given})[ -]{_CAPITAL}", find_people)
+        """A title, a phrase or a known given name introduces a person.
+
+        Any word of that name then counts throughout the text, also in capitals.
+        """
+        introduced = sorted({word for name in full_name.findall(text) for word in name_word.findall(name)})
+        kinds = {word: "given_name" if word in known else "family_name" for word in introduced}
+        kinds |= {word.upper(): kind for word, kind in kinds.items()}
+        for match in name_word.finditer(text) if kinds else ():
+            if match[0] in kinds:
+                yield Entity(*match.span(), kinds[match[0]])
+
+    hint = rf"(?:{_TITLE}\.?|{_INTRODUCTION}|{given})[ -](?:{_PARTICLE} )?{_CAPITAL}"
+    return *_PATTERN_DETECTORS, Detector(hint, find_people)
 
 
 def detect(texts: pa.Array, among: Collection[Detector]) -> dict[int, list[Entity]]:

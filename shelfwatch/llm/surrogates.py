@@ -28,7 +28,8 @@ _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _GENDERED_ENDING = re.compile(r"(?<=..)(?:[ое]ва?|ина?|ск(?:ий|ая)|ος|ου|ης|ας|[oe]va?|ová|sk[ia])$|$")
 # Calling codes have one, two or three digits, and none begins another.
 _DIALLING_PREFIX = re.compile(
-    r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})(?: ?\(0\))?|1(?=(?:\D*\d){10}$)|0|"
+    r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})(?: ?\(0\))?"
+    r"|1(?=(?:\D*\d){10}$)|0|\(0(?!\d\d\)\D?\d{3}\D\d{4}$)|"
 )
 _FEISTEL_ROUNDS = 10
 _SYMBOLS_PER_CYCLE = 64
@@ -71,6 +72,8 @@ class Surrogates:
     def successor(self, kind: str, value: str) -> str:
         """The value that follows in the cycle of all values of this kind and shape."""
         match kind:
+            case "given_name" | "family_name" if value.isupper() and value != value.capitalize():
+                return self.successor(kind, value.capitalize()).upper()
             case "given_name" if len(self._pool_of.get(value, ())) > 1:
                 return self._advance(kind, [value], [self._pool_of[value]])[0]
             case "given_name" | "family_name":
@@ -143,7 +146,7 @@ def _identity(kind: str, value: str) -> str:
         return digits_of(value[_DIALLING_PREFIX.match(value).end() :])
     if kind in ("card", "iban"):
         return re.sub("[ -]", "", value)
-    return value.lower() if kind in ("email", "ipv6") else value
+    return value if kind == "secret" else value.lower()
 
 
 @cache
