@@ -252,14 +252,16 @@ class Slices:
         joined = self.label(rows).join(self._repeat(other), self._partition, how)
         return joined if self._mark in rows.columns else joined.drop(self._mark)
 
-    def join_many(self, rows: DataFrame, other: DataFrame, spread_other_by: str) -> DataFrame:
+    def join_many(
+        self, rows: DataFrame, other: DataFrame, spread_other_by: str, other_count: int | None = None
+    ) -> DataFrame:
         """An inner join in which the stored table ``other`` may have many rows per key as well.
 
         The output is the product of both sides, so ``other`` is cut too, and much more finely. Each pair of
-        slices then meets in a task of its own.
+        slices then meets in a task of its own. A known upper bound ``other_count`` saves counting its rows.
         """
         spark = rows.sparkSession
-        theirs = Slices.of(other, self.keys, [spread_other_by], size=math.isqrt(slice_rows(spark)))
+        theirs = Slices.of(other, self.keys, [spread_other_by], other_count, size=math.isqrt(slice_rows(spark)))
         if theirs.cuts is None:
             return self.join(rows, other)
         cell = [*self._partition, theirs._mark]
