@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.dates import utc_day
 from shelfwatch.functions.text import fold_ascii
-from shelfwatch.operators.slices import lookup
+from shelfwatch.operators.slices import lookup_stored
 from shelfwatch.sources.workspace import materialize
 
 _EURO = "eur"
@@ -20,7 +20,7 @@ def in_euros(captures: DataFrame, rates: DataFrame) -> DataFrame:
     dated = captures.withColumns({"code": fold_ascii("currency"), "day": utc_day("captured_at")})
     in_force = materialize(_rates_in_force(dated.select("code", "day"), rates), "daily-rates")
     units = F.when(F.col("code") == _EURO, 1.0).otherwise(F.col("units_per_eur"))
-    return lookup(dated, in_force, on=["code", "day"], spread_by="id", how="left").select(
+    return lookup_stored(dated, in_force, on=["code", "day"], spread_by="id", how="left").select(
         F.col("id").alias("capture_id"),
         *("product_id", "captured_at", "price_cents", "currency", "available", "rate_day"),
         units.alias("units_per_eur"),

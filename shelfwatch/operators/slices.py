@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfwatch.sources.workspace import count_rows, materialize
+from shelfwatch.sources.workspace import count_rows, fits_broadcast, materialize
 
 SLICE_ROWS_SETTING = "spark.shelfwatch.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
@@ -323,3 +323,12 @@ def lookup(
 ) -> DataFrame:
     """Join a stored table whose keys may be hot to ``other``, spreading a hot key by ranges of another column."""
     return Slices.of(rows, on, [spread_by], row_count).join(rows, other, how)
+
+
+def lookup_stored(
+    rows: DataFrame, stored: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Like ``lookup``, but if ``stored`` measures small it is broadcast, and ``rows`` are neither probed nor moved."""
+    if fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), list(on), how)
+    return lookup(rows, stored, on, spread_by, how)

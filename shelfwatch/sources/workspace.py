@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.sources import files
 
+MAX_BROADCAST_BYTES = 32 << 20
 _LEAST_ROWS_PER_FILE = 20_000
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
@@ -47,23 +49,35 @@ def materialize(rows: DataFrame, label: str, about: int | None = None) -> DataFr
 
 def count_rows(rows: DataFrame) -> int:
     """The number of rows. A result of ``materialize`` was counted while it was written, which saves a job."""
-    counter = _counted_on_writing.get(rows)
-    # The count comes by an event that Spark may drop under load. ``Observation.get`` would then wait for ever.
-    if counter is not None and (reported := counter._jo.getRowOrEmpty()).isDefined() and reported.get().size():
+    # The count comes by an event that Spark may drop under load. ``Observation.get`` would then wait for ever, so
+    # its JVM side is asked, where there is one.
+    counter = getattr(_counted_on_writing.get(rows), "_jo", None)
+    if counter is not None and (reported := counter.getRowOrEmpty()).isDefined() and reported.get().size():
         return reported.get().getLong(0)
     return rows.count()
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table without nested columns takes at most ``MAX_BROADCAST_BYTES`` as rows in memory."""
+    spare = MAX_BROADCAST_BYTES - 8 * (len(stored.columns) + 1) * count_rows(stored)
+    text_bytes = [F.sum(F.octet_length(name)) for name, kind in stored.dtypes if kind in ("string", "binary")]
+    if spare >= 0 and text_bytes:
+        spare -= sum(filter(None, stored.agg(*text_bytes).first()))
+    return spare >= 0
+
+
 @contextmanager
-def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+def short_lived_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """Remove the tables that ``materialize`` makes inside the block when it ends, and nothing else.
 
-    This is for jobs whose results live elsewhere, so that a stream of them does not fill the shared folder.
+    This keeps a stream of jobs from filling the shared folder. The block is given a form of ``materialize`` for its
+    result, which lasts as long as a table made just outside the block would.
     """
+    keep = partial(copy_context().run, materialize)
     made: list[str] = []
     token = _made_in_scope.set(made)
     try:
-        yield
+        yield keep
     finally:
         _made_in_scope.reset(token)
         for own_table in made:
