@@ -6,17 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.decontamination import find_contamination
+from shelfwatch.llm.fingerprints import compare_texts
 from shelfwatch.llm.language import identify_documents, identify_pages
 from shelfwatch.llm.language_model import LanguageModel
 from shelfwatch.llm.main_text import extract_main_text
 from shelfwatch.llm.near_duplicates import Settings, find_near_duplicates
 from shelfwatch.llm.packing import cut_into_pieces, place_pieces
+from shelfwatch.llm.periodic_runs import collapse_periodic_runs
 from shelfwatch.llm.pii import replace_personal_data
 from shelfwatch.llm.quality import apply_quality_rules
+from shelfwatch.llm.source_divergence import audit_sources
 from shelfwatch.llm.tables import read_corpus
 from shelfwatch.llm.token_files import read_token_files, write_token_files
 from shelfwatch.llm.tokenizer import Vocabulary
 from shelfwatch.llm.warc import read_records, write_collection
+from shelfwatch.queries import sql_parts as sql
 from shelfwatch.sources.tables import spread
 from shelfwatch.sources.workspace import scratch_path
 
@@ -92,6 +96,73 @@ def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_documents(documents, model).unionByName(of_pages, allowMissingColumns=True)
 
 
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each language and source, how far every other source is from it, and the ten terms that it favours most."""
+    return audit_sources(_spread(spark, data_dir, "documents"))
+
+
+SOURCE_DIVERGENCES_SQL = rf"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           {sql.fold_ascii("coalesce(text, '')")} AS text
+    FROM documents
+), words AS (
+    SELECT doc, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM docs
+), kept AS (
+    SELECT lang, term, count(*)::HUGEINT AS in_lang FROM words GROUP BY ALL HAVING count(DISTINCT doc) >= 10
+), usual AS (
+    SELECT lang, term, 1 + 1000000000 * (in_lang + 2) // sum(in_lang + 2) OVER (PARTITION BY lang) AS q FROM kept
+), groups AS (SELECT DISTINCT lang, source FROM docs), counts AS (
+    SELECT lang, source, term, q, count(doc)::HUGEINT AS n
+    FROM groups JOIN usual USING (lang) LEFT JOIN words USING (lang, source, term) GROUP BY ALL
+), shares AS (
+    SELECT *, 1 + 1000000000 * (n + 2) // sum(n + 2) OVER (PARTITION BY lang, source) AS p FROM counts
+), sums AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
+), items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0)::BIGINT AS value
+    FROM groups JOIN (SELECT lang, source AS item FROM groups) USING (lang) LEFT JOIN sums USING (lang, source, item)
+    WHERE item != source
+    UNION ALL
+    SELECT lang, source, 'term', term, ((p - q) * (p - q) // (p + q))::BIGINT FROM shares WHERE n > 0 AND p > q
+)
+SELECT *, (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INTEGER AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 10
+"""
+
+
+def edit_likenesses(versions: DataFrame) -> DataFrame:
+    """How much of each document's ``text`` is left in its ``edited`` text, and how much lies in the ``next`` one."""
+    described = versions.withColumns(
+        {
+            "n_chars": F.expr("bigint(length(coalesce(text, '')))"),
+            "edited_sha256": F.expr("sha2(coalesce(edited, ''), 256)"),
+        }
+    )
+    compared = compare_texts(described, ["edited", "next"], keys=["doc_id", "n_chars", "edited_sha256"])
+    return compared.drop("next_fingerprint")
+
+
+def periodic_run_digests(documents: DataFrame) -> DataFrame:
+    """Each document's number of runs and its longest, the first on ties, with digests of all and of the words kept."""
+    longest = "get(runs, int(array_position(runs.length, array_max(runs.length))) - 1) AS longest"
+    lines = r"transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n'))"
+    single_spaced = r"trim(regexp_replace(text, '[\\t-\\r]\\s*| \\s+', ' '))"
+    return (
+        collapse_periodic_runs(documents)
+        .selectExpr("*", longest)
+        .selectExpr(
+            "doc_id",
+            "bigint(size(runs)) AS n_runs",
+            "longest.*",
+            "1000 * longest.length DIV longest.period AS exponent_milli",
+            f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+            f"sha2(coalesce({single_spaced}, ''), 256) AS collapsed_sha256",
+        )
+    )
+
+
 def piece_layout(documents: DataFrame) -> DataFrame:
     """Pack documents, carrying a checksum of each piece in place of its ids."""
     pieces = cut_into_pieces(documents, Vocabulary.load(documents.sparkSession, "byte_bpe_50k.json"), end_id=0)

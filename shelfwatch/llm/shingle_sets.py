@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_128_digest
 
-from shelfwatch.llm.words import Words, folding, mix, offsets_of
+from shelfwatch.llm.words import Words, folding, mix, offsets_of, sorted_sets
 
 SIGNATURE_TOKENS = 256
 
@@ -30,12 +30,7 @@ class ShingleSets:
         starts_shingle = words.remaining >= width
         starts_shingle[words.offsets[:-1][words.counts > 0]] = True
         hashes, offsets = words.shingle_hashes(width)[starts_shingle], offsets_of(starts_shingle)[words.offsets]
-        for start, stop in pairwise(offsets.tolist()):
-            hashes[start:stop].sort()
-        is_new = np.ones(len(hashes) + 1, bool)
-        is_new[1:-1] = hashes[1:] != hashes[:-1]
-        is_new[offsets] = True
-        return cls(hashes[is_new[:-1]], offsets_of(is_new[:-1])[offsets])
+        return cls(*sorted_sets(hashes, offsets))
 
     @property
     def sizes(self) -> np.ndarray:

@@ -84,12 +84,26 @@ def map_groups(
     """
 
     def run(chunks: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        return map(function, _whole_groups(chunks, order[0]))
+        return map(function, whole_groups(chunks, order[0]))
 
     run.__name__ = function.__name__
     return map_partitions(rows.repartition(order[0]).sortWithinPartitions(*order), run, schema)
 
 
+def whole_groups(chunks: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in chunks that never part consecutive rows with an equal integer ``key``."""
+    unfinished: list[pa.RecordBatch] = []
+    for chunk in chunks:
+        keys = chunk[key].to_numpy()
+        last_start = run_bounds(keys)[-2]
+        if last_start or (unfinished and unfinished[0][key][0].as_py() != keys[0]):
+            yield pa.concat_batches([*unfinished, chunk.slice(0, last_start)])
+            unfinished = []
+        unfinished.append(chunk.slice(last_start))
+    if unfinished:
+        yield pa.concat_batches(unfinished)
+
+
 def kept_by_worker[T](key: Hashable, make: Callable[[], T]) -> T:
     """An object that outlives the running task, until its worker turns to another step and needs the memory."""
     if key not in _step_memory:
@@ -119,16 +133,3 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, stop - start)
         # Arrow would otherwise hold on to its peak for as long as the worker lives.
         pa.default_memory_pool().release_unused()
-
-
-def _whole_groups(chunks: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    unfinished: list[pa.RecordBatch] = []
-    for chunk in chunks:
-        keys = chunk[key].to_numpy()
-        last_start = run_bounds(keys)[-2]
-        if last_start or (unfinished and unfinished[0][key][0].as_py() != keys[0]):
-            yield pa.concat_batches([*unfinished, chunk.slice(0, last_start)])
-            unfinished = []
-        unfinished.append(chunk.slice(last_start))
-    if unfinished:
-        yield pa.concat_batches(unfinished)

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,16 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def sorted_sets(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values of each part between two ``offsets``, with their offsets. Reorders ``values``."""
+    for start, stop in pairwise(offsets.tolist()):
+        values[start:stop].sort()
+    is_new = np.ones(len(values) + 1, bool)
+    is_new[1:-1] = values[1:] != values[:-1]
+    is_new[offsets] = True
+    return values[is_new[:-1]], offsets_of(is_new[:-1])[offsets]
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string or binary column, and the offsets of its values. Null is empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")

@@ -1,5 +1,6 @@
 """Small made-up tables with every kind of odd row, and plain versions of the operators' definitions."""
 
+import hashlib
 import os
 import random
 import re
@@ -21,6 +22,7 @@ _ALPHANUMERIC_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 CLASHING_COLUMNS = """
     counts kept n_words words start length offset ids rank salt position size node label first digest doc id own host
     language key date payload segment number total rows listed_id component_id entities piece line
+    term item value part share runs period fingerprint
 """.split()
 
 ODD_TEXTS = [
@@ -126,3 +128,35 @@ def count_sequences(placed: list[dict], capacity: int) -> int:
         offsets, lengths = zip(*sorted(pieces))
         assert [*offsets, sum(lengths)] == list(accumulate(lengths, initial=0)) and sum(lengths) <= capacity
     return len(sequences)
+
+
+def plain_runs(words: list, min_words: int = 6, min_periods: int = 4) -> list[tuple[int, int, int]]:
+    """The start, length and smallest period of every run, from trying each period at each word."""
+    codes, periods = np.unique(words, return_inverse=True)[1], {}
+    for period in range(1, len(words) // min_periods + 1):
+        agrees = np.concatenate(([0], codes[period:] == codes[:-period], [0]))
+        edges = np.flatnonzero(np.diff(agrees)).reshape(-1, 2) + (0, period)
+        for start, stop in edges[edges[:, 1] - edges[:, 0] >= max(min_words, min_periods * period)].tolist():
+            periods.setdefault((start, stop - start), period)
+    return sorted(((*stretch, period) for stretch, period in periods.items()), key=lambda run: run[::2])
+
+
+def plain_run_digests(doc_id: int | None, words: list[str]) -> tuple:
+    """A document's number of runs, its longest run, and digests of all runs and of the words that they leave."""
+    runs = plain_runs(words)
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    kept = " ".join(word for place, word in enumerate(words) if place not in dropped)
+    listed = "".join(f"{start},{length},{period}\n" for start, length, period in runs)
+    longest = max(runs, key=lambda run: run[1], default=None)
+    described = (*longest, 1000 * longest[1] // longest[2]) if runs else (None,) * 4
+    return doc_id, len(runs), *described, sha256(listed), sha256(kept)
+
+
+def written_words(text: str | None) -> list[str]:
+    """A text's words as they stand."""
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+def sha256(text: str) -> str:
+    """The digest of a text's UTF-8 bytes."""
+    return hashlib.sha256(text.encode()).hexdigest()

@@ -62,5 +62,5 @@ def test_groups_are_never_split_between_chunks():
     keys = np.repeat(np.arange(6), [1, 9, 2, 4, 1, 7])
     for size in (1, 3, 4, 24):
         chunks = (pa.record_batch({"key": keys[start : start + size]}) for start in range(0, len(keys), size))
-        regrouped = [chunk["key"].to_pylist() for chunk in tasks._whole_groups(chunks, "key")]
+        regrouped = [chunk["key"].to_pylist() for chunk in tasks.whole_groups(chunks, "key")]
         assert sum(regrouped, []) == keys.tolist() and sum(len(set(chunk)) for chunk in regrouped) == 6
