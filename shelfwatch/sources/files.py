@@ -36,6 +36,27 @@ def matching_files(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in found if status.isFile() and status.getLen()]
 
 
+def first_entry(spark: SparkSession, path: str) -> str | None:
+    """The name of one file or folder that Spark would read under ``path``, found without listing the others."""
+    system, location = locate(spark, path)
+    entries = system.listStatusIterator(location)
+    while entries.hasNext():
+        if not (name := entries.next().getPath().getName()).startswith(("_", ".")):
+            return name
+    return None
+
+
+def starts_with(spark: SparkSession, path: str, prefix: bytes) -> bool:
+    """Whether a file begins with some bytes, once it is decompressed as its name suggests."""
+    system, location = locate(spark, path)
+    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf()).getCodec(location)
+    stream = codec.createInputStream(system.open(location)) if codec else system.open(location)
+    try:
+        return bytes(stream.readNBytes(len(prefix))) == prefix
+    finally:
+        stream.close()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path in the form that means the same from any working directory."""
     system, location = locate(spark, path)

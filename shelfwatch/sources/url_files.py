@@ -1,19 +1,27 @@
 """Text files with one URL per line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import trim
 from shelfwatch.functions.urls import is_skipped_line
+from shelfwatch.operators.slices import lookup_stored
 from shelfwatch.sources import files
+from shelfwatch.sources.workspace import materialize
+
+DEFAULT_WHOLE_FILE_BYTES = 16 << 20
 
 _LINE_END = r"[\n\x0b\f\r\x1c-\x1e\x85\u2028\u2029]"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_FILE, _FILE_SIZE, _SPLIT_START = "_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start"
 
 
-def read_url_files(spark: SparkSession, path: str) -> DataFrame:
+def read_url_files(spark: SparkSession, path: str, whole_file_bytes: int = DEFAULT_WHOLE_FILE_BYTES) -> DataFrame:
     """The ``file``, ``pos`` and ``url`` of every line under ``path`` that is neither blank nor a comment.
 
-    Files are UTF-8. They are read in parallel, each one whole, which is what keeps its lines in order.
+    Files are UTF-8. One of up to ``whole_file_bytes`` is read in one piece. A larger one is split between tasks at
+    line feeds and carriage returns, with the same result, so its size is not limited by a task's memory.
+
     Spark cannot see files whose names start with an underscore or a dot, so rather than lose their URLs this raises
     ``ValueError``. Only inside a folder are dot files passed over, as other tools leave many of those.
     """
@@ -21,9 +29,44 @@ def read_url_files(spark: SparkSession, path: str) -> DataFrame:
     pattern = path if is_hidden and files.is_file(spark, path) else f"{path}/_*"
     if hidden := set(files.matching_files(spark, pattern)) - {"_SUCCESS"}:
         raise ValueError(f"Spark cannot read files with these names; rename them: {', '.join(sorted(hidden))}")
-    lines = F.filter(F.transform(F.split("value", _LINE_END), trim), lambda line: ~is_skipped_line(line))
-    return (
+
+    # Spark applies conditions on a file's size to its listing, without opening the file.
+    is_large = F.col(_FILE_SIZE) > whole_file_bytes
+    whole = (
         spark.read.text(path, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("file"), F.posexplode(lines).alias("pos", "url"))
+        .where(~is_large)
+        .select(F.col(_FILE).alias("file"), F.posexplode(_urls(F.col("value"))).alias("pos", "url"))
         .withColumn("pos", F.expr("pos + 1L"))
     )
+    large = spark.read.format("binaryFile").load(path).where(is_large).select(_FILE, "path").collect()
+    if not large:
+        return whole
+    marked = [uri for uri, location in large if files.starts_with(spark, location, _BYTE_ORDER_MARK.encode())]
+    return whole.union(_read_in_splits(spark.read.text(path).where(is_large), marked))
+
+
+def _urls(text: Column) -> Column:
+    return F.filter(F.transform(F.split(text, _LINE_END), trim), lambda line: ~is_skipped_line(line))
+
+
+def _read_in_splits(lines: DataFrame, marked: list[str]) -> DataFrame:
+    """Number the URLs within each split where they are read, and add the count of the file's earlier splits.
+
+    Spark's line reader drops a leading byte-order mark, which is therefore put back in the ``marked`` files.
+    """
+    # A task reads its splits from start to end, so these numbers follow the file, and a repeated task repeats them.
+    in_reading_order = F.monotonically_increasing_id()
+    lines = lines.select(F.col(_FILE).alias("file"), F.col(_SPLIT_START).alias("split"), "value")
+    if marked:
+        opens_marked_file = F.col("file").isin(marked) & (F.col("split") == 0)
+        is_first = F.row_number().over(Window.partitionBy("file").orderBy("line")) == 1
+        restored = F.concat(F.when(is_first, _BYTE_ORDER_MARK).otherwise(""), "value")
+        openings = lines.where(opens_marked_file).withColumn("line", in_reading_order)
+        lines = lines.where(~opens_marked_file).union(openings.select("file", "split", restored))
+    urls = lines.select("file", "split", F.explode(_urls(F.col("value"))).alias("url"))
+    urls = materialize(urls.withColumn("number", in_reading_order), "split-urls")
+
+    splits = urls.groupBy("file", "split").agg(F.count("*").alias("count"), F.max("number").alias("last"))
+    reached = F.sum("count").over(Window.partitionBy("file").orderBy("split"))
+    shifts = materialize(splits.select("file", "split", (reached - F.col("last")).alias("shift")), "splits")
+    return lookup_stored(urls, shifts, ["file", "split"], "number").selectExpr("file", "number + shift AS pos", "url")

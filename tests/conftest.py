@@ -7,6 +7,7 @@ import pytest
 from shelfwatch.operators.slices import SLICE_ROWS_SETTING
 from shelfwatch.session import build_session
 from tests.awkward_tables import awkward_tables, write_tables
+from tests.costs import measured
 
 
 @pytest.fixture(scope="session")
@@ -50,6 +51,27 @@ def slice_rows(spark):
     spark.conf.unset(SLICE_ROWS_SETTING)
 
 
+@pytest.fixture
+def settings(spark):
+    """Call with settings that are otherwise unset, to have them apply for the rest of the test."""
+    changed = []
+
+    def change(values: dict[str, str]) -> None:
+        changed.extend(values)
+        for name, value in values.items():
+            spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def measure(spark, tmp_path_factory):
+    """Call for a context that tells what Spark read and shuffled inside it."""
+    return lambda: measured(spark, tmp_path_factory.mktemp("events"))
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
