@@ -140,6 +140,34 @@ def test_variant_stock(scraper, expect):
     expect(extraction.variant_stock, rows)
 
 
+def test_json_structure_changes(scraper, expect):
+    def fields(value, path="$"):
+        names = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null", object: "invalid"}
+        yield path, names.get(type(value), "number")
+        for key in value if isinstance(value, dict) else ():
+            yield from fields(value[key], f"{path}.{key}")
+        for element in value if isinstance(value, list) else ():
+            yield from fields(element, f"{path}[]")
+
+    hosts, documents, holders = {run["run_id"]: run["shop_host"] for run in scraper.runs}, {}, defaultdict(list)
+    for row in filter(plain.succeeded, scraper.responses):
+        if row["run_id"] in hosts and row["request_url"].endswith(".js"):
+            documents.setdefault(hosts[row["run_id"]], []).append(row["run_id"])
+            for field in set(fields(plain.load_json(row["body"]))):
+                holders[hosts[row["run_id"]], *field].append(row["run_id"])
+
+    def describe(host, path, json_type):
+        own, of_shop = holders[host, path, json_type], documents[host]
+        is_new = set(own) == {max(of_shop)} != set(of_shop)
+        return {
+            **{"shop_host": host, "path": path, "json_type": json_type, "document_count": len(own)},
+            **{"share": len(own) / len(of_shop), "first_run_id": min(own), "last_run_id": max(own)},
+            "status": "gone" if max(of_shop) not in own else "new" if is_new else "present",
+        }
+
+    expect(extraction.json_structure_changes, (describe(*key) for key in holders))
+
+
 def test_resolve_products(scraper, expect):
     units = (unit for run in scraper.runs for unit in scraper.units(run))
     expect(scraping.resolve_products, (unit for unit in units if unit["stage"] == "extract"))
