@@ -3,41 +3,48 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import functions as F
 
+from shelfwatch.operators import summaries
+from shelfwatch.operators.history import product_history
 from shelfwatch.operators.search import list_catalog
 from shelfwatch.operators.url_lists import combine_urls
+from shelfwatch.plans.archiving import archive_old_captures
 from shelfwatch.plans.exporting import export_scrape_results
 from shelfwatch.plans.reporting import export_product_reports
-from shelfwatch.plans.scraping import ingest_runs, scrape_given_urls
+from shelfwatch.plans.scraping import ingest_landed_runs, scrape_given_urls
 from shelfwatch.plans.storing import store_snapshots
 from shelfwatch.session import build_session
 from shelfwatch.sources.store import TrackerStore
-from shelfwatch.sources.tables import read_table, read_tables, stream_table, table_path
+from shelfwatch.sources.tables import read_partitions, read_table, stream_table, table_path
 from shelfwatch.sources.url_files import read_url_files
+from shelfwatch.sources.workspace import materialize, short_lived_tables
 from shelfwatch.streaming.batches import DEFAULT_INTERVAL_SECONDS
-from shelfwatch.streaming.runs import stream_ingest
+from shelfwatch.streaming.runs import stream_scrape_log
 
 _GIVEN_LIST_ID = 0
 
 
 def _scrape(store: TrackerStore, options: argparse.Namespace) -> None:
     spark = store.spark
-    runs, responses = read_tables(spark, options.data_dir, "scrape_runs", "responses")
+    runs = read_table(spark, options.data_dir, "scrape_runs")
+    if options.run:
+        runs = runs.where(F.col("run_id").isin(options.run))
     if options.url or options.urls_file:
         if not options.run:
             raise SystemExit("Name the runs that are to use these URLs with --run.")
         try:
             file_urls = read_url_files(spark, options.urls_file) if options.urls_file else None
             lines = combine_urls(spark, _GIVEN_LIST_ID, options.url, file_urls)
+            responses = read_partitions(options.data_dir, "responses", runs, "run_id")
             added = scrape_given_urls(store, runs, options.run, lines, responses)
         except ValueError as mistake:
             raise SystemExit(str(mistake)) from mistake
     else:
-        chosen = runs.where(F.col("run_id").isin(options.run)) if options.run else runs
-        added = ingest_runs(store, chosen, read_table(spark, options.data_dir, "url_lines"), responses, options.reports)
-    folder = options.output or f"{store.root}/results"
+        added = ingest_landed_runs(store, runs, options.data_dir, options.reports)
+    folder = _results_folder(store, options)
     export_scrape_results(store, folder, options.reports)
     print(f"Stored {added.count()} captures. The log, alerts, errors, outcomes and reports are in {folder}")
 
@@ -49,7 +56,13 @@ def _export(store: TrackerStore, options: argparse.Namespace) -> None:
 def _watch(store: TrackerStore, options: argparse.Namespace) -> None:
     runs = stream_table(store.spark, table_path(options.data_dir, "scrape_runs"), "scrape_runs")
     interval = None if options.catch_up else options.interval
-    stream_ingest(runs, options.data_dir, store, options.reports, interval).awaitTermination()
+    folder = _results_folder(store, options)
+    print(f"Each batch's log, alerts, errors, outcomes and reports are added to {folder}")
+    stream_scrape_log(runs, options.data_dir, store, folder, options.reports, interval).awaitTermination()
+
+
+def _results_folder(store: TrackerStore, options: argparse.Namespace) -> str:
+    return options.output or f"{store.root}/results"
 
 
 def _store(store: TrackerStore, options: argparse.Namespace) -> None:
@@ -64,6 +77,25 @@ def _list(store: TrackerStore, options: argparse.Namespace) -> None:
     list_catalog(store.read("products")).orderBy("pos").select("line").write.text(options.folder)
 
 
+def _history(store: TrackerStore, options: argparse.Namespace) -> None:
+    product_history(store.read("captures"), options.product_id).write.parquet(options.folder)
+
+
+def _summary(store: TrackerStore, options: argparse.Namespace) -> None:
+    latest = materialize(summaries.latest_per_name(*store.recent(options.since)), "latest-per-name")
+    for report in (summaries.run_summary, summaries.stock_distribution, summaries.top_priced_products):
+        report(latest).write.parquet(table_path(options.folder, report.__name__))
+
+
+def _archive(store: TrackerStore, options: argparse.Namespace) -> None:
+    print(f"Archived {archive_old_captures(store, options.before)} captures.")
+
+
+def _instant(text: str) -> datetime:
+    given = datetime.fromisoformat(text)
+    return given if given.tzinfo else given.replace(tzinfo=UTC)
+
+
 def _arguments() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfwatch", description="Track prices and stock in web shops.")
     parser.add_argument("--store", required=True, help="the tracker's folder; created by the first write")
@@ -76,18 +108,22 @@ def _arguments() -> argparse.ArgumentParser:
         return added
 
     scrape = command("scrape", _scrape, "apply the scrape runs that are not yet stored")
-    watch = command("watch", _watch, "apply scrape runs as their files land")
+    watch = command("watch", _watch, "apply scrape runs as their files land, and publish what each did")
     export = command("export", _export, "write out the log, alerts, errors, outcomes and reports of all scrapes")
     store = command("store", _store, "apply already extracted snapshots")
     report = command("report", _report, "write the products' price and stock series")
     listing = command("list", _list, "write the catalogue as lines of text, in name order")
+    history = command("history", _history, "write one product's captures, numbered from the oldest")
+    summary = command("summary", _summary, "write the totals, stock split and top prices of the recent captures")
+    archive = command("archive", _archive, "move old captures that showed no change to the archive")
 
     for reader in (scrape, watch, store):
         reader.add_argument("data_dir", help="the folder of input tables")
     for scraper in (scrape, watch, export):
         scraper.add_argument("--reports", help="the folder of the summaries of whole-shop runs; default STORE/reports")
     export.add_argument("folder", help="the results folder; runs that it lacks are added")
-    scrape.add_argument("--output", help="the results folder, as for export; default STORE/results")
+    for publisher in (scrape, watch):
+        publisher.add_argument("--output", help="the results folder, as for export; default STORE/results")
     scrape.add_argument("--run", action="append", type=int, default=[], help="apply only this run; may be repeated")
     scrape.add_argument("--url", action="append", default=[], help="a URL for the named runs, instead of their own")
     scrape.add_argument("--urls-file", help="a text file, or a folder of them, with further such URLs")
@@ -95,7 +131,11 @@ def _arguments() -> argparse.ArgumentParser:
     watch.add_argument("--catch-up", action="store_true", help="stop once all landed runs are applied")
     report.add_argument("folder", help="the reports folder; reports of the same name are replaced")
     report.add_argument("--product", help="only products whose name or URL contains this")
-    listing.add_argument("folder", help="a folder that does not exist yet")
+    history.add_argument("product_id", type=int, help="the id that list shows")
+    for writer in (listing, history, summary):
+        writer.add_argument("folder", help="a folder that does not exist yet")
+    for timed, option in ((summary, "--since"), (archive, "--before")):
+        timed.add_argument(option, type=_instant, required=True, help="an ISO date or time; UTC unless it has a zone")
     return parser
 
 
@@ -103,7 +143,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _arguments().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    options.job(TrackerStore(build_session(), options.store, options.base), options)
+    spark = build_session()
+    with short_lived_tables(spark):
+        options.job(TrackerStore(spark, options.store, options.base), options)
 
 
 if __name__ == "__main__":

@@ -46,5 +46,13 @@ def week_start(instant: Column | str) -> Column:
 
 def time_label(instant: Column | str) -> Column:
     """An instant as ``yyyyMMdd_HHmmss``."""
-    wall_clock = F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.make_dt_interval(secs=F.unix_seconds(instant))
-    return F.translate(wall_clock.cast("string"), " -:", "_")
+    return F.translate(_wall_clock(instant), " -:", "_")
+
+
+def iso_time(instant: Column | str) -> Column:
+    """An instant in whole seconds, as in ``2025-04-01T09:05:00+00:00``."""
+    return F.concat(F.translate(_wall_clock(instant), " ", "T"), F.lit("+00:00"))
+
+
+def _wall_clock(instant: Column | str) -> Column:
+    return (F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.make_dt_interval(secs=F.unix_seconds(instant))).cast("string")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.dates import time_label
+from shelfwatch.functions.dates import iso_time, time_label
 from shelfwatch.functions.money import format_euros
 from shelfwatch.functions.text import slug
 
@@ -29,9 +29,11 @@ _PRODUCT_REPORT_NAME = "%s_%s"
 _RUN_REPORT_NAME = "scrape_run_%s"
 
 # The layouts of the lines of a scrape's log, and what precedes the address of a product that failed.
+_START_LINE = "--- Captura %s | %s ---"
 _CAPTURE_LINE = "[OK] %s | %s | %s | %s"
 _ALERT_LINE = "  [ALERTA] %s"
 _ERROR_LINE = "[ERROR] %s%s: %s"
+_REPORT_LINE = "[REPORTE-RUN] %s"
 _NOT_FETCHED = "Conexión fallida en "
 _NOT_PROCESSED = "No se pudo procesar "
 
@@ -62,6 +64,16 @@ def catalog_line(product_id: str, name: str, price: str, status: str, url: str)
     return F.format_string(_CATALOG_LINE, product_id, name, price, status, url)
 
 
+def start_line(iteration: str, started_at: str) -> Column:
+    """The heading of a periodic run in the log, from the columns of these names."""
+    return F.format_string(_START_LINE, iteration, iso_time(started_at))
+
+
+def report_line(started_at: str) -> Column:
+    """The line of the log that names a run's report, from the column of this name."""
+    return F.format_string(_REPORT_LINE, run_report_name(started_at))
+
+
 def capture_line(name: str, price_cents: str, available: str, url: str) -> Column:
     """A stored capture as a line of the log, from the columns of these names."""
     return F.format_string(_CAPTURE_LINE, name, format_euros(F.col(price_cents)), stock_state(F.col(available)), url)

@@ -28,14 +28,9 @@ def latest_captures(captures: DataFrame, *extra_columns: str) -> DataFrame:
     return last_per(captures.select("product_id", *_STATE, *extra_columns), ["product_id"], TIME_ORDER)
 
 
-def of_captured_products(state: DataFrame, captures: DataFrame) -> DataFrame:
-    """The rows of a state table that some captures concern. For a small batch, the state is not shuffled."""
-    return state.join(captures.select("product_id").distinct(), "product_id", "semi")
-
-
 def advance_latest(latest: DataFrame, captures: DataFrame) -> DataFrame:
-    """The rows of a table of ``latest_captures`` that more captures add or may change."""
-    return latest_captures(of_captured_products(latest, captures).unionByName(captures.select(*latest.columns)))
+    """The ``latest_captures`` of some products, brought up to date with more captures."""
+    return latest_captures(latest.unionByName(captures.select(*latest.columns)))
 
 
 def with_previous(captures: DataFrame, slices: Slices | None = None, **more_steps: Step) -> DataFrame:
@@ -54,12 +49,11 @@ def with_previous(captures: DataFrame, slices: Slices | None = None, **more_step
 def with_known_state(captures: DataFrame, stored: DataFrame, row_count: int | None = None) -> DataFrame:
     """Add ``known``: the newest capture of the product at the moment when this one was stored.
 
-    ``stored`` holds the ``latest_captures`` from before all of ``captures``.
+    ``stored`` holds these products' ``latest_captures`` from before all of ``captures``.
     """
     slices = Slices.of(captures, ["product_id"], ["id"], row_count)
     scanned = slices.scan(slices.label(captures), known=max_before(F.struct(*_STATE)))
-    before = of_captured_products(stored, captures).select("product_id", F.struct(*_STATE).alias("stored"))
-    joined = slices.join(scanned, before, "left")
+    joined = slices.join(scanned, stored.select("product_id", F.struct(*_STATE).alias("stored")), "left")
     return joined.select(*captures.columns, F.greatest("known", "stored").alias("known"))
 
 
@@ -139,7 +133,7 @@ def alert_feed(captures: DataFrame, products: DataFrame) -> DataFrame:
     """Every alert of the history, numbered per product and worded with the product's current name."""
     slices = timelines(captures)
     alerts = raise_alerts(with_previous(slices.label(captures), slices), "previous_cents", "previous_available")
-    unused = ("currency", "source_url", "alert", "previous_id", "previous_at", "previous_currency")
+    unused = ("currency", "source_url", "name", "alert", "previous_id", "previous_at", "previous_currency")
     numbered = slices.then_by("alert_rank").scan(slices.settle(alerts.drop(*unused)), alert_no=position())
     return slices.join(numbered, products.selectExpr("id AS product_id", "name"), "left").select(
         "capture_id",

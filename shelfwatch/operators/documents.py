@@ -1,7 +1,8 @@
 """What the deciding response of each request says.
 
 Bodies make up nearly all of the responses table. They are parsed in the task that reads them, so only
-the few fields that come out of them are ever shuffled or stored.
+the few fields that come out of them are ever shuffled or stored. Product pages are the largest and are seldom
+needed, so a scrape first takes only their ids, and parses those that it turns out to need with ``read_pages``.
 """
 
 from collections.abc import Callable
@@ -39,16 +40,19 @@ _READERS = {
     "links": _Reader(lambda url: ~is_product_url(url), lambda body, url: page_links(body, url, PRODUCT_MARKER)),
     "json": _Reader(lambda url: url.endswith(JSON_SUFFIX), read_product_json),
     "page": _Reader(lambda url: url.contains(PRODUCT_MARKER), _read_page),
+    "page_id": _Reader(lambda url: url.contains(PRODUCT_MARKER), lambda body, url: F.col("response_id")),
 }
+SCRAPE_READINGS = ("sitemap", "links", "json", "page_id")
 
 
 def read_documents(responses: DataFrame, *readings: str) -> DataFrame:
-    """One row per request that succeeded, with its ``fetched_at`` and the named readings, or all four.
+    """One row per request that succeeded, with its ``fetched_at`` and the named readings, or those of a scrape.
 
     ``sitemap`` is what a sitemap lists, ``links`` are the product links of a listing page, and ``json`` and
-    ``page`` are the product in either form. A reading is null for addresses that it does not apply to.
+    ``page`` are the product in either form. ``page_id`` is the ``response_id`` of a product's page, which is left
+    unparsed. A reading is null for addresses that it does not apply to.
     """
-    readers = {name: _READERS[name] for name in readings or _READERS}
+    readers = {name: _READERS[name] for name in readings or SCRAPE_READINGS}
     url = F.col("request_url")
     is_wanted = reduce(or_, (reader.applies_to(url) for reader in readers.values()))
     attempts = tolerate_repeated_keys(responses).where(is_wanted)
@@ -61,3 +65,9 @@ def read_documents(responses: DataFrame, *readings: str) -> DataFrame:
         )
     deciding = last_attempts(attempts.drop("body", "wanted", "wanted_body"))
     return deciding.where(succeeded()).select("run_id", "request_url", "fetched_at", *readers)
+
+
+def read_pages(responses: DataFrame) -> DataFrame:
+    """The ``page`` reading and the time of some chosen responses, once for each ``response_id``."""
+    read = tolerate_repeated_keys(responses).withColumn("page", _read_page("body", "request_url"))
+    return read.select("response_id", "fetched_at", "page").distinct()

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.urls import JSON_SUFFIX, PRODUCT_MARKER, written_host
 from shelfwatch.operators.picks import last_per
-from shelfwatch.operators.runs import narrowed_to_runs
 from shelfwatch.operators.slices import Slices
+from shelfwatch.sources.keys import Keys
 
 UNKNOWN_SHOP = "unknown"
 _ATTEMPT_ORDER = ("fetched_at", "response_id")
@@ -54,7 +54,7 @@ def catalog_requests(runs: DataFrame, products: DataFrame) -> DataFrame:
 
 def catalog_responses(runs: DataFrame, products: DataFrame, responses: DataFrame) -> DataFrame:
     """``attach_responses`` for the ``catalog_requests``. Bodies that cannot match are dropped at the scan."""
-    candidates = narrowed_to_runs(responses.where(F.col("request_url").endswith(JSON_SUFFIX)), runs)
+    candidates = Keys.of(runs, "run_id").prune(responses.where(F.col("request_url").endswith(JSON_SUFFIX)))
     return attach_responses(catalog_requests(runs, products), candidates)
 
 

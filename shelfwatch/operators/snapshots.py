@@ -81,45 +81,39 @@ def greatest_id(table: DataFrame) -> int:
     return table.agg(F.max("id")).first()[0] or 0
 
 
-def assign_product_ids(snapshots: DataFrame, products: DataFrame, in_order: Slices | None = None) -> DataFrame:
-    """One row per URL with its ``product_id``, its first run and snapshot, and its ``newest`` sighting.
+def assign_product_ids(
+    snapshots: DataFrame, products: DataFrame, last_id: int, in_order: Slices | None = None
+) -> DataFrame:
+    """One row per URL: its ``product_id``, first run and snapshot, ``newest`` sighting and ``stored`` catalogue row.
 
-    A known URL keeps its id. New URLs take the ids after the greatest one, in the order first seen.
+    A known URL keeps its id. New URLs take the ids after ``last_id``, in the order first seen. ``products`` need hold
+    only the sighted URLs.
     """
     in_order = in_order or Slices.of(snapshots, [], PROCESSING_ORDER)
     sighted = snapshots.groupBy("url").agg(
         F.min(F.struct(*PROCESSING_ORDER)).alias("first"),
         F.max_by(F.struct(*_FOLLOWED.values()), F.struct("captured_at", *PROCESSING_ORDER)).alias("newest"),
     )
-    matched = sighted.join(_sighted_products(products, snapshots).select("url", "id"), "url", "left").selectExpr(
-        "url", "id", "id IS NULL AS is_new", "first.*", "newest"
-    )
+    matched = sighted.join(products.select("url", "id", F.struct(*_FOLLOWED).alias("stored")), "url", "left")
+    matched = matched.selectExpr("url", "id", "id IS NULL AS is_new", "first.*", "newest", "stored")
     return in_order.scan(matched, new_so_far=running_sum(F.col("is_new").cast("int"))).select(
         "url",
-        F.coalesce("id", greatest_id(products) + F.col("new_so_far")).alias("product_id"),
+        F.coalesce("id", last_id + F.col("new_so_far")).alias("product_id"),
         "is_new",
         F.col("run_id").alias("first_run_id"),
         F.col("snapshot_id").alias("first_snapshot_id"),
         "newest",
+        "stored",
     )
 
 
-def upsert_products(products: DataFrame, identified: DataFrame) -> DataFrame:
-    """The catalogue rows to insert or replace for the result of ``assign_product_ids``.
-
-    A late sighting leaves its row as it is. Products that were not sighted do not appear.
-    """
-    is_current = F.expr("id IS NULL OR newest.captured_at >= last_seen_at")
-    return identified.join(_sighted_products(products, identified), "url", "left").select(
-        F.coalesce("id", "product_id").alias("id"), "url", *_overwritten(list(_FOLLOWED), is_current)
+def upsert_products(identified: DataFrame) -> DataFrame:
+    """The catalogue rows to insert or replace for the result of ``assign_product_ids``. A late sighting gives none."""
+    return identified.where("is_new OR newest.captured_at >= stored.last_seen_at").selectExpr(
+        "product_id AS id", "url", *(f"newest.{sighted} AS {name}" for name, sighted in _FOLLOWED.items())
     )
 
 
-def _sighted_products(products: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Spark cannot broadcast the kept side of an outer join, but it can filter the catalogue by a small batch."""
-    return products.join(sightings.select("url").distinct(), "url", "semi")
-
-
 def refresh_products(products: DataFrame, captures: DataFrame) -> DataFrame:
     """The catalogue with each product's last state caught up with its newest capture."""
     newest = latest_captures(captures, "currency").selectExpr("product_id AS id", "struct(*) AS newest")

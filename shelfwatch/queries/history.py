@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators import currencies, history, outlook, quality, shops, sketches
 from shelfwatch.queries import sql_parts as sql
+from shelfwatch.sources.store import TrackerStore
 from shelfwatch.sources.tables import read_table, read_tables
 
 # The default instants at which the catalogue is reconstructed.
@@ -15,8 +16,8 @@ MONTH_STARTS = tuple(datetime(2025, month, 1, tzinfo=UTC) for month in (2, 3, 4)
 
 
 def product_history(spark: SparkSession, data_dir: str, product_id: int | None = None) -> DataFrame:
-    """One product's captures from the oldest; by default those of the most captured product."""
-    captures = read_table(spark, data_dir, "captures")
+    """One product's captures in the store at ``data_dir``, from the oldest; by default the most captured product's."""
+    captures = TrackerStore(spark, data_dir).read("captures")
     if product_id is None:
         busiest = captures.groupBy("product_id").count().orderBy(F.desc("count"), "product_id").first()
         product_id = busiest.product_id if busiest else None

@@ -100,9 +100,8 @@ FROM kept JOIN snapshot_runs USING (run_id) WINDOW w AS (PARTITION BY run_id) QU
 
 
 def named_captures_since(spark: SparkSession, data_dir: str, start: datetime = SUMMARY_START) -> DataFrame:
-    """The captures from ``start`` on, under their products' current names."""
-    captures, products = read_tables(spark, data_dir, "captures", "products")
-    return summaries.join_capture_names(summaries.captures_since(captures, start), products)
+    """The captures of the store at ``data_dir`` from ``start`` on, under their products' current names."""
+    return summaries.join_capture_names(*TrackerStore(spark, data_dir).recent(start))
 
 
 NAMED_CAPTURES_SINCE_SQL = f"""
@@ -113,8 +112,7 @@ FROM captures c JOIN products p ON p.id = product_id WHERE captured_at >= TIMEST
 
 def latest_per_name(spark: SparkSession, data_dir: str, start: datetime = SUMMARY_START) -> DataFrame:
     """The last price and availability of every name captured from ``start`` on."""
-    captures, products = read_tables(spark, data_dir, "captures", "products")
-    return summaries.latest_per_name(summaries.captures_since(captures, start), products)
+    return summaries.latest_per_name(*TrackerStore(spark, data_dir).recent(start))
 
 
 LATEST_PER_NAME_SQL = f"""

@@ -5,8 +5,6 @@ The queries that write do so in a trial store; ``data_dir`` is never changed.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.operators import extraction
-from shelfwatch.operators.listings import plan_work
 from shelfwatch.operators.summaries import report_headlines
 from shelfwatch.plans import scraping
 from shelfwatch.plans.exporting import scrape_and_export
@@ -16,15 +14,18 @@ from shelfwatch.sources.store import trial_store
 from shelfwatch.sources.tables import read_tables, table_path
 from shelfwatch.sources.workspace import scratch_path
 
+OUTCOME_COLUMNS = (
+    *("run_id", "status", "capture_count", "name_duplicates"),
+    *("error_count", "skipped_count", "first_error_url", "report_made"),
+)
 _SCRAPE_TABLES = ("scrape_runs", "url_lines", "responses")
 
 
 def resolve_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product of every run as read from its JSON or its page, or the reason why it could not be."""
     runs, lines, responses = read_tables(spark, data_dir, *_SCRAPE_TABLES)
-    found = scraping.discover(runs, lines, responses)
-    products = plan_work(runs, found.inputs, found.documents).where("stage = 'extract'")
-    return extraction.resolve_products(products, found.documents).drop("stage")
+    units, _ = scraping.resolve(runs, scraping.discover(runs, lines, responses))
+    return units.where("stage = 'extract'").drop("stage")
 
 
 def split_errors(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -63,11 +64,11 @@ def scrape_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every run to an empty store, and return how each one ended."""
     store = trial_store(spark)
     scraping.ingest_runs(store, *read_tables(spark, data_dir, *_SCRAPE_TABLES), reports=False)
-    return store.read("scrape_outcomes").drop("abort_reason", "offending_input")
+    return store.read("scrape_outcomes").select(*OUTCOME_COLUMNS)
 
 
 def export_scrape_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every pending run on top of the stored history, write out what each did, and return the written log."""
     store, folder = trial_store(spark, data_dir), scratch_path(spark, "scrape-results")
     scrape_and_export(store, folder, *read_tables(spark, data_dir, *_SCRAPE_TABLES))
-    return spark.read.parquet(table_path(folder, "log"))
+    return spark.read.parquet(table_path(folder, "log")).drop("iteration")

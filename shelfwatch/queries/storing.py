@@ -3,14 +3,19 @@
 The queries that write do so in a trial store that continues from ``data_dir``, which is never changed.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwatch.operators import snapshots
-from shelfwatch.plans import storing
+from shelfwatch.plans import archiving, storing
 from shelfwatch.queries import sql_parts as sql
 from shelfwatch.sources.store import TrackerStore, trial_store
 from shelfwatch.sources.tables import read_table, read_tables
 
+# The default for the age from which captures are archived.
+ARCHIVE_CUTOFF = datetime(2025, 3, 1, tzinfo=UTC)
 CAPTURE_COLUMNS = (
     *("id", "product_id", "run_id", "captured_at"),
     *("price_cents", "available", "currency", "source_url", "name"),
@@ -63,7 +68,8 @@ FROM counts
 
 def assign_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored or next free product id of every URL in the snapshots."""
-    return snapshots.assign_product_ids(*read_tables(spark, data_dir, "snapshots", "products")).drop("newest")
+    sighted, products = read_tables(spark, data_dir, "snapshots", "products")
+    return snapshots.assign_product_ids(sighted, products, snapshots.greatest_id(products)).drop("newest", "stored")
 
 
 ASSIGN_PRODUCT_IDS_SQL = f"""
@@ -171,3 +177,20 @@ SELECT * EXCLUDE (capture_id) FROM (
     FROM captures c JOIN products p ON p.id = product_id
 ) QUALIFY row_number() OVER (PARTITION BY id ORDER BY last_seen_at DESC, capture_id DESC NULLS LAST) = 1
 """
+
+
+def archive_old_captures(spark: SparkSession, data_dir: str, cutoff: datetime = ARCHIVE_CUTOFF) -> DataFrame:
+    """Thin the history before ``cutoff``, and return every capture with its ``location``: store or archive."""
+    store, columns = trial_store(spark, data_dir), read_table(spark, data_dir, "captures").columns
+    archiving.archive_old_captures(store, cutoff)
+    tables = store.open()
+    kept = tables.read("captures").select(*columns, F.lit("store").alias("location"))
+    return kept.union(tables.read("archived_captures").select(*columns, F.lit("archive")))
+
+
+ARCHIVE_OLD_CAPTURES_SQL = f"""
+SELECT * EXCLUDE (state),
+       if(captured_at < TIMESTAMPTZ '{ARCHIVE_CUTOFF}' AND state = lag(state) OVER w AND state = lead(state) OVER w,
+          'archive', 'store') AS location
+FROM (SELECT *, concat_ws(' ', price_cents, available, currency) AS state FROM captures) WINDOW w AS {sql.TIMELINE}
+"""

@@ -29,11 +29,14 @@ INPUT_TABLES = {
     "exchange_rates": "rate_id bigint, currency string, rate_day date, units_per_eur double",
 }
 
+# The extra columns keep what the product was called at the time, and a scraped capture's place in its run.
+# They are null in adopted history.
+STORED_CAPTURES = f"{CAPTURES}, run_id bigint, url string, handle string, name string, input_pos bigint, link_pos int"
+
 STORE_TABLES = {
     "products": PRODUCTS,
-    # The extra columns keep what the product was called at the time, and a scraped capture's place in its run.
-    # They are null in adopted history.
-    "captures": f"{CAPTURES}, run_id bigint, url string, handle string, name string, input_pos bigint, link_pos int",
+    "captures": STORED_CAPTURES,
+    "archived_captures": STORED_CAPTURES,
     "alerts": """
         id bigint, capture_id bigint, product_id bigint, run_id bigint, created_at timestamp,
         alert_type string, old_value string, new_value string, message string
@@ -45,14 +48,13 @@ STORE_TABLES = {
     "scrape_outcomes": """
         run_id bigint, status string, capture_count bigint, name_duplicates bigint, error_count bigint,
         skipped_count bigint, first_error_url string, report_made boolean, abort_reason string,
-        offending_input string
+        offending_input string, first_captured_at timestamp, started_at timestamp, iteration bigint
     """,
+    # How often each shop has been scraped with each list, or as a whole.
+    "scrape_series": "series string, iterations bigint",
     "snapshot_outcomes": "run_id bigint, capture_count bigint",
 }
 
-# The keys of the tables of states, in the store and beside the streams.
-STATE_KEYS = {"products": ("url",), "latest_captures": ("product_id",), "lowest_prices": ("product_id", "currency")}
-
 PRODUCT_REPORTS = """
     report_name string, title string, product_id bigint, point_no bigint, capture_id bigint,
     captured_at timestamp, price_eur double, stock int, valid_to timestamp

@@ -1,11 +1,12 @@
 """The tracker's own state: catalogue, history, alerts, errors and the record of applied runs."""
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.sources.schemas import STATE_KEYS, STORE_TABLES
+from shelfwatch.sources.schemas import STORE_TABLES
 from shelfwatch.sources.table_set import TableSet
 from shelfwatch.sources.workspace import scratch_path
 
@@ -31,12 +32,17 @@ class TrackerStore:
 
     def open(self) -> TableSet:
         """A consistent view of all tables as they are now, on which changes can be staged and committed."""
-        return TableSet(self.spark, self.root, STORE_TABLES, self.base, STATE_KEYS)
+        return TableSet(self.spark, self.root, STORE_TABLES, self.base)
 
     def read(self, name: str) -> DataFrame:
         """One table as it is now."""
         return self.open().read(name)
 
+    def recent(self, start: datetime) -> tuple[DataFrame, DataFrame]:
+        """The captures from a time-zone-aware instant on, without opening earlier days, and the catalogue."""
+        tables = self.open()
+        return tables.read_since("captures", start), tables.read("products")
+
     def describe(self) -> DataFrame:
         """The size, next free id and time span of the products, captures and alerts."""
         tables = self.open()
@@ -44,7 +50,7 @@ class TrackerStore:
             tables.read(name).agg(
                 F.lit(name).alias("table_name"),
                 F.count("*").alias("row_count"),
-                F.expr("coalesce(max(id), 0) + 1 AS next_id"),
+                (F.coalesce(F.lit(tables.counters.get(name)), F.max("id"), F.lit(0)) + 1).alias("next_id"),
                 F.min(time).alias("first_at"),
                 F.max(time).alias("last_at"),
             )

@@ -5,11 +5,12 @@ write goes to a new folder, and a small numbered manifest, published last, lists
 each table. A job that stops halfway leaves only folders that no manifest names; nothing is ever deleted.
 
     root/manifests/00000002.json
-    root/captures/00000001-<unique>/part-*.parquet
-    root/captures/00000002-<unique>/part-*.parquet
+    root/alerts/00000001-<unique>/part-*.parquet
+    root/alerts/00000002-<unique>/part-*.parquet
 
-A batch writes only its own rows, also to a table of states: there, a row hides those of equal key in older
-folders. When a table has many folders, the newest are merged, so a row is rewritten a logarithmic number of times.
+A batch costs what it holds. It reads only the rows of its own keys from each folder, and writes only its own rows:
+in a table with keys, those hide all rows of equal key in older folders. When a table has many folders, neighbours of
+like size are merged, so a row is rewritten a logarithmic number of times and small batches leave a large folder alone.
 
 Only one job may write to a root at a time.
 """
@@ -18,16 +19,26 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import datetime
 from functools import reduce
+from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfwatch.operators.slices import lookup
 from shelfwatch.sources import files
-from shelfwatch.sources.tables import empty_table, table_path
+from shelfwatch.sources.keys import Keys
+from shelfwatch.sources.layouts import LAYOUTS, Layout
+from shelfwatch.sources.tables import table_path
+from shelfwatch.sources.workspace import materialize
 
 MAX_FOLDERS = 16
+# A merge is worth its cost if the result is at least this many times the largest folder that goes into it.
+_LEAST_GROWTH = 1.5
+_REVISIONS = "revisions"
 
 
 class TableSet:
@@ -35,7 +46,6 @@ class TableSet:
 
     Before the first commit, the tables are the plain ``<name>.parquet`` ones in ``base``, or else in ``root``.
     They are adopted where they lie, not copied. A table that is nowhere to be found reads as empty.
-    ``keys`` names the key columns of the tables that are changed with ``revise``.
     """
 
     def __init__(
@@ -44,12 +54,12 @@ class TableSet:
         root: str,
         schemas: Mapping[str, str],
         base: str | None = None,
-        keys: Mapping[str, Sequence[str]] | None = None,
+        layouts: Mapping[str, Layout] = LAYOUTS,
     ):
         self.spark = spark
         self.root = root
         self._schemas = schemas
-        self._keys = keys or {}
+        self._layouts = {name: layouts.get(name, Layout()) for name in schemas}
         self.version = self._newest_version()
         if self.version:
             manifest = json.loads(files.read_text(spark, self._manifest_path(self.version)))
@@ -62,61 +72,102 @@ class TableSet:
 
     def folders(self, name: str) -> list[str]:
         """The paths that make up a table, oldest first."""
-        return [folder if ":" in folder else f"{self.root}/{folder}" for folder in self._folders.get(name, [])]
+        return [self._path(folder) for folder in self._folders.get(name, [])]
 
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema, including what this object has staged."""
         return self._current(name, self.folders(name))
 
+    def read_for(self, name: str, batch: DataFrame) -> DataFrame:
+        """The rows whose value in the table's index column occurs in a stored ``batch``.
+
+        Each folder is narrowed to those before the folders are merged, so the rest of the table is never shuffled.
+        """
+        paths = self.folders(name)
+        return self._current(name, paths, Keys.of(batch, self._layouts[name].index) if paths else None)
+
+    def recall(self, name: str, batch: DataFrame) -> DataFrame:
+        """``read_for``, done once and kept as an intermediate table for several readers."""
+        rows = self.read_for(name, batch)
+        return materialize(rows, name) if self.folders(name) else rows
+
+    def read_since(self, name: str, start: datetime | Column) -> DataFrame:
+        """The rows from an instant on, of a table that is partitioned by day. Earlier days are not opened."""
+        if not self._layouts[name].time:
+            raise ValueError(f"The table {name} is not partitioned by day.")
+        return self._layouts[name].scan(self.spark, self._schemas[name], self.folders(name), start)
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Stage more rows for a table, and return them as written."""
-        return self._stage(name, rows, keep=self._folders.get(name, []))
+        return self._stage(name, rows, older=self._folders.get(name, []))
 
     def revise(self, name: str, rows: DataFrame) -> DataFrame:
-        """Stage rows, one per key, that take the place of any with the same key, and return them as written."""
-        if name not in self._keys:
+        """Stage rows that take the place of all those with the same keys, and return them as written."""
+        if not self._layouts[name].keys:
             raise ValueError(f"The table {name} has no key.")
-        return self._stage(name, rows, keep=self._folders.get(name, []))
+        return self._stage(name, rows, older=self._folders.get(name, []))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Stage new contents for a table, and return them as written."""
-        return self._stage(name, rows, keep=[])
+        return self._stage(name, rows, older=[])
+
+    def replace_where(self, name: str, condition: Column, rows: DataFrame) -> None:
+        """In a table without keys, stage rows in place of those that meet a condition. Only their folders change."""
+        if self._layouts[name].keys:
+            raise ValueError(f"The table {name} is changed by key.")
+        scans = {folder: self._scan(name, [self._path(folder)]) for folder in self._folders.get(name, [])}
+        untouched = [folder for folder, scan in scans.items() if scan.where(condition).isEmpty()]
+        others = (scan.where(~condition.eqNullSafe(True)) for folder, scan in scans.items() if folder not in untouched)
+        self._stage(name, reduce(DataFrame.union, others, self._shaped(name, rows)), older=untouched)
 
     def commit(self) -> None:
         """Show all staged changes and ``counters`` to readers at once."""
-        for name in [name for name, folders in self._folders.items() if len(folders) > MAX_FOLDERS]:
-            self._merge_newest(name)
+        for name in self._folders:
+            while len(self._folders[name]) > MAX_FOLDERS:
+                self._merge(name)
         manifest = json.dumps({"tables": self._folders, "counters": self.counters}, indent=1)
         files.publish_bytes(self.spark, self._manifest_path(self.version + 1), manifest.encode())
         self.version += 1
 
-    def _stage(self, name: str, rows: DataFrame, keep: list[str]) -> DataFrame:
+    def _stage(self, name: str, rows: DataFrame, older: Sequence[str], newer: Sequence[str] = ()) -> DataFrame:
         folder = f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex}"
-        rows.to(StructType.fromDDL(self._schemas[name])).write.parquet(f"{self.root}/{folder}")
-        self._folders[name] = [*keep, folder]
-        return self._scan(name, self.folders(name)[-1:])
-
-    def _merge_newest(self, name: str) -> None:
-        """Merge the folders from the first that is no larger than all later ones together, or else the last two."""
-        paths = self.folders(name)
-        sizes = [files.size(self.spark, path) for path in paths]
-        outgrown = (index for index, size in enumerate(sizes[:-2]) if size <= sum(sizes[index + 1 :]))
-        first = next(outgrown, len(paths) - 2)
-        self._stage(name, self._current(name, paths[first:]), keep=self._folders[name][:first])
-
-    def _current(self, name: str, paths: list[str]) -> DataFrame:
-        if name not in self._keys or len(paths) < 2:
-            return self._scan(name, paths)
-        keys, (oldest, *later) = list(self._keys[name]), (self._scan(name, [path]) for path in paths)
-        revised = reduce(DataFrame.union, (rows.withColumn("age", F.lit(-index)) for index, rows in enumerate(later)))
-        values = F.struct(*oldest.drop(*keys).columns)
-        newest = revised.groupBy(*keys).agg(F.min_by(values, "age").alias("values")).select(*keys, "values.*")
-        unrevised = oldest.join(revised, keys, "anti").select(oldest.columns)
-        return unrevised.unionByName(later[0] if len(later) == 1 else newest)
+        self._layouts[name].write(self._shaped(name, rows), self._path(folder))
+        self._folders[name] = [*older, folder, *newer]
+        return self._scan(name, [self._path(folder)])
+
+    def _merge(self, name: str) -> None:
+        folders, paths, layout = self._folders[name], self.folders(name), self._layouts[name]
+        chosen = folders_to_merge([files.size(self.spark, path) for path in paths])
+        rows = self._current(name, paths[chosen])
+        if layout.within:
+            rows = rows.sortWithinPartitions(*layout.keys, layout.within)
+        elif not layout.time:
+            # Without this, a merge could leave as many small files as it found.
+            rows = rows.hint("rebalance")
+        self._stage(name, rows, folders[: chosen.start], folders[chosen.stop :])
+
+    def _current(self, name: str, paths: list[str], wanted: Keys | None = None) -> DataFrame:
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return wanted.select(rows) if wanted else rows
+
+        keys, within = list(self._layouts[name].keys), self._layouts[name].within
+        if not keys or len(paths) < 2:
+            return narrowed(self._scan(name, paths))
+        scans = [self._scan(name, [path]).withColumn("revision", F.lit(number)) for number, path in enumerate(paths)]
+        rows, later = (narrowed(reduce(DataFrame.union, scans[first:])) for first in (0, 1))
+        # The oldest folder is usually the largest. It hides nothing, so its keys need not be gathered.
+        newest = later.groupBy(*keys).agg(F.max("revision").alias("newest"))
+        joined = lookup(rows, newest, keys, within, "left") if within else rows.join(newest, keys, "left")
+        return joined.where("revision = coalesce(newest, 0)").select(rows.drop("revision").columns)
 
     def _scan(self, name: str, paths: list[str]) -> DataFrame:
-        schema = self._schemas[name]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
+        return self._layouts[name].scan(self.spark, self._schemas[name], paths)
+
+    def _shaped(self, name: str, rows: DataFrame) -> DataFrame:
+        return rows.to(StructType.fromDDL(self._schemas[name]))
+
+    def _path(self, folder: str) -> str:
+        return folder if ":" in folder else f"{self.root}/{folder}"
 
     def _newest_version(self) -> int:
         """Manifests are numbered without gaps, so a search finds the last one without listing them all."""
@@ -131,3 +182,45 @@ class TableSet:
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/manifests/{version:08d}.json"
+
+
+def folders_to_merge(sizes: Sequence[int]) -> slice:
+    """The neighbouring folders whose merge costs least per folder saved, preferring those that are worth merging."""
+
+    def drawbacks(chosen: slice) -> tuple[bool, float]:
+        own = sizes[chosen]
+        return sum(own) < _LEAST_GROWTH * max(own), sum(own) / (len(own) - 1)
+
+    return min((slice(first, last + 1) for first, last in combinations(range(len(sizes)), 2)), key=drawbacks)
+
+
+@dataclass(frozen=True)
+class OutputTable:
+    """A ``TableSet`` under ``folder/name`` that holds one table with keys, such as a kind of report."""
+
+    spark: SparkSession
+    folder: str
+    name: str
+    schema: str
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Replace all rows of the keys that occur in ``rows``. Doing so twice changes nothing."""
+        tables = self._open()
+        tables.revise(_REVISIONS, rows)
+        tables.commit()
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._open().read(_REVISIONS)
+
+    def read_for(self, batch: DataFrame) -> DataFrame:
+        """The current rows that a batch concerns, as from ``TableSet.read_for``."""
+        return self._open().read_for(_REVISIONS, batch)
+
+    def folders(self) -> list[str]:
+        """The paths that make up the table, oldest first."""
+        return self._open().folders(_REVISIONS)
+
+    def _open(self) -> TableSet:
+        root, layouts = f"{self.folder}/{self.name}", {_REVISIONS: LAYOUTS[self.name]}
+        return TableSet(self.spark, root, {_REVISIONS: self.schema}, layouts=layouts)

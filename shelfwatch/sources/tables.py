@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwatch.sources import files
 from shelfwatch.sources.schemas import INPUT_TABLES
 
+# Beyond this many partitions, listing the whole table is cheaper than asking for each.
+MAX_NAMED_PARTITIONS = 10_000
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder of plain tables keeps one of them, as a Parquet file or a directory of such files."""
@@ -21,6 +24,23 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
+def read_partitions(folder: str, name: str, batch: DataFrame, column: str) -> DataFrame:
+    """At least the rows of an input table whose integer ``column`` has one of a batch's values.
+
+    If the table is partitioned by that column, as in ``responses.parquet/run_id=7/``, only the batch's own partitions
+    are listed, so the cost of opening it does not grow with its age. Any other table is returned whole.
+    """
+    spark, path = batch.sparkSession, table_path(folder, name)
+    if not (files.first_entry(spark, path) or "").startswith(f"{column}="):
+        return read_table(spark, folder, name)
+    values = batch.select(column).dropna().distinct().take(MAX_NAMED_PARTITIONS + 1)
+    partitions = [f"{path}/{column}={value}" for (value,) in values] if len(values) <= MAX_NAMED_PARTITIONS else [path]
+    nothing = empty_table(spark, INPUT_TABLES[name])
+    if not (present := [partition for partition in partitions if files.exists(spark, partition)]):
+        return nothing
+    return spark.read.schema(nothing.schema).option("basePath", path).parquet(*present).select(nothing.columns)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share out a scan that is about to be parsed if it would leave most cores idle. A large scan is left alone.
 

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import partial
@@ -47,6 +47,18 @@ def materialize(rows: DataFrame, label: str, about: int | None = None) -> DataFr
     return stored
 
 
+def materialize_parts(parts: Iterable[DataFrame], label: str) -> DataFrame:
+    """Like ``materialize`` for the union of one or more parts, each computed only when the one before is written."""
+    remaining = iter(parts)
+    first = next(remaining)
+    path = scratch_path(first.sparkSession, label)
+    first.write.parquet(path)
+    _made_in_scope.get([]).append(path)
+    for part in remaining:
+        part.write.mode("append").parquet(path)
+    return first.sparkSession.read.schema(first.schema).parquet(path)
+
+
 def count_rows(rows: DataFrame) -> int:
     """The number of rows. A result of ``materialize`` was counted while it was written, which saves a job."""
     # The count comes by an event that Spark may drop under load. ``Observation.get`` would then wait for ever, so

@@ -2,8 +2,8 @@
 
 Each product's state never expires, and lives in a table that is committed together with the output. Keyed
 streaming state would pass all of a hot product's captures through one task; a table lets a batch use the
-sliced scans of the batch operators. A batch writes the state of its own products only. A repeated batch finds its
-own effect in the state and adds nothing.
+sliced scans of the batch operators. A batch reads and writes the state of its own products only. A repeated batch
+finds its own effect in the state and adds nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,7 @@ from shelfwatch.streaming.batches import DEFAULT_INTERVAL_SECONDS, for_each_batc
 
 def alert_tables(spark: SparkSession, folder: str) -> TableSet:
     """The ``alerts`` that ``stream_alerts`` has raised, and its ``latest_captures``."""
-    return TableSet(spark, folder, schemas.LIVE_ALERT_TABLES, keys=schemas.STATE_KEYS)
+    return TableSet(spark, folder, schemas.LIVE_ALERT_TABLES)
 
 
 def stream_alerts(
@@ -29,7 +29,7 @@ def stream_alerts(
 
     def apply(batch: DataFrame) -> None:
         tables = alert_tables(batch.sparkSession, folder)
-        latest = tables.read("latest_captures")
+        latest = tables.recall("latest_captures", batch)
         side_by_side(
             tables.spark,
             lambda: tables.append("alerts", live_alerts(batch, latest)),
@@ -42,7 +42,7 @@ def stream_alerts(
 
 def record_low_tables(spark: SparkSession, folder: str) -> TableSet:
     """The ``record_lows`` that ``stream_record_lows`` has announced, and its ``lowest_prices``."""
-    return TableSet(spark, folder, schemas.RECORD_LOW_TABLES, keys=schemas.STATE_KEYS)
+    return TableSet(spark, folder, schemas.RECORD_LOW_TABLES)
 
 
 def stream_record_lows(
@@ -52,7 +52,7 @@ def stream_record_lows(
 
     def apply(batch: DataFrame) -> None:
         tables = record_low_tables(batch.sparkSession, folder)
-        lows = tables.read("lowest_prices")
+        lows = tables.recall("lowest_prices", batch)
         side_by_side(
             tables.spark,
             lambda: tables.append("record_lows", record_lows(batch, lows)),

@@ -14,18 +14,17 @@ from shelfwatch.functions.dates import floor_to, shifted
 from shelfwatch.functions.urls import host
 from shelfwatch.operators.fetches import is_http_error, with_shop
 from shelfwatch.operators.picks import last_per
-from shelfwatch.operators.runs import narrowed_to_runs
-from shelfwatch.plans.keyed_table import KeyedTable
 from shelfwatch.sources import schemas
-from shelfwatch.sources.table_set import TableSet
+from shelfwatch.sources.keys import Keys
+from shelfwatch.sources.table_set import OutputTable, TableSet
 from shelfwatch.streaming.batches import DEFAULT_INTERVAL_SECONDS, for_each_batch
 
 SESSION_GAP = timedelta(minutes=30)
 _FETCH_COUNTS = ("attempt_count", "no_connection_count", "http_error_count")
 
 
-def _catalog_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, folder, "catalog", schemas.LIVE_CATALOG, ("url",))
+def _catalog_table(spark: SparkSession, folder: str) -> OutputTable:
+    return OutputTable(spark, folder, "catalog", schemas.LIVE_CATALOG)
 
 
 def stream_catalog(
@@ -58,7 +57,7 @@ def stream_fetch_windows(
 
     def apply(batch: DataFrame) -> None:
         tables = _fetch_tables(batch.sparkSession, folder)
-        counted = narrowed_to_runs(tables.read("counted_responses"), batch, key="response_id")
+        counted = Keys.of(batch, "response_id").prune(tables.read("counted_responses"))
         new = tables.append("counted_responses", batch.distinct().join(counted, "response_id", "anti"))
         counts = new.groupBy("run_id", floor_to("fetched_at", timedelta(hours=1))).agg(
             F.count("*"), F.count_if(F.isnull("status")), F.count_if(is_http_error())
@@ -80,8 +79,8 @@ def fetch_windows(runs: DataFrame, folder: str) -> DataFrame:
     return with_shop(run_hours, runs).groupBy("shop_host", "hour_start").agg(*totals)
 
 
-def _burst_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, folder, "bursts", schemas.POLLING_BURSTS, ("host", "period_start"))
+def _burst_table(spark: SparkSession, folder: str) -> OutputTable:
+    return OutputTable(spark, folder, "bursts", schemas.POLLING_BURSTS)
 
 
 def stream_polling_sessions(

@@ -1,6 +1,6 @@
 """A tracker in plain Python that works through one run and one product at a time, to compare the Spark jobs with."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from tests import plain_documents as plain
 from tests.support import stored_records
@@ -152,3 +152,28 @@ class PlainStore:
                         "message": f"{headline} para {new['name']}: {show(old[field])} -> {show(new[field])}",
                     }
                 )
+
+
+def periodic_log(folder: str) -> list[tuple]:
+    """The run, line number, iteration, kind, URL and text of every line that periodic scraping would show."""
+    scraper, iterations, log = PlainScraper(folder), Counter(), []
+    store = PlainStore(folder, [unit for run in scraper.runs for unit in scraper.kept(run)])
+    captures = {(row["run_id"], row["input_pos"], row["link_pos"]): row for row in store.added}
+    for run in filter(scraper.inputs, scraper.runs):
+        series, start = (run["shop_host"], run["all_products"], run["list_id"]), run["started_at"]
+        iterations[series] += 1
+        lines = [("start", None, f"--- Captura {iterations[series]} | {start.isoformat(timespec='seconds')} ---")]
+        for unit in scraper.units(run):
+            url, reason = unit["url"], unit["reason"]
+            if capture := captures.get((run["run_id"], unit["input_pos"], unit["link_pos"])):
+                state = f"€{unit['price_cents'] / 100:.2f} | {'disponible' if unit['available'] else 'agotado'}"
+                lines.append(("ok", url, f"[OK] {unit['name']} | {state} | {url}"))
+                raised = (alert for alert in store.alerts if alert["capture_id"] == capture["id"])
+                lines += [("alert", url, f"  [ALERTA] {alert['message']}") for alert in raised]
+            elif unit["outcome"] == "error":
+                prefix = "Conexión fallida en " if reason == "fetch_failed" else "No se pudo procesar "
+                lines.append(("error", url, f"[ERROR] {prefix * (unit['stage'] == 'extract')}{url}: {reason}"))
+        if scraper.outcome(run)["report_made"]:
+            lines.append(("report", None, f"[REPORTE-RUN] scrape_run_{start:%Y%m%d_%H%M%S}"))
+        log += [(run["run_id"], number, iterations[series], *line) for number, line in enumerate(lines)]
+    return log

@@ -62,6 +62,11 @@ def test_the_start_time_reaches_the_scan(spark, data_dir, nodes):
     assert any("GreaterThanOrEqual(captured_at" in scan for scan in scans)
 
 
+def test_captures_stay_where_they_are_to_meet_their_exchange_rates(spark, data_dir, nodes):
+    converted = history.price_history_in_euros(spark, data_dir)
+    assert nodes(converted, "BroadcastHashJoin") and not nodes(converted, "Exchange")
+
+
 def test_top_rows_are_limited_before_the_shuffle(spark, data_dir, nodes):
     assert any("Partial" in node for node in nodes(alerts.biggest_drops_per_shop(spark, data_dir), "WindowGroupLimit"))
     assert nodes(reports.top_priced_products(spark, data_dir), "TakeOrderedAndProject")

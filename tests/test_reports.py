@@ -3,7 +3,6 @@
 import pyarrow.parquet as pq
 
 from shelfwatch.operators.search import search_products
-from shelfwatch.plans.keyed_table import KeyedTable
 from shelfwatch.plans.reporting import (
     export_product_reports,
     export_run_reports,
@@ -11,10 +10,11 @@ from shelfwatch.plans.reporting import (
     run_report_table,
 )
 from shelfwatch.queries.reports import SEARCH_PRODUCTS_SQL
+from shelfwatch.sources import table_set
 from shelfwatch.sources.store import TrackerStore
 from shelfwatch.sources.tables import read_tables
 from tests.awkward_tables import write_tables
-from tests.support import SHOP, assert_matches_sql, at, records, table, tuples
+from tests.support import SHOP, assert_matches_sql, at, records, stored_records, table, tuples
 
 
 def test_a_rerun_replaces_only_the_product_reports_that_it_writes(spark, tmp_path_factory):
@@ -66,12 +66,28 @@ def test_run_reports_are_kept_apart_and_replaced_by_run(spark, tmp_path):
     assert [tuple(share.values()) for share in second["stock_split"]] == [("Disponible", 2, 100.0), ("Agotado", 0, 0.0)]
 
 
-def test_folding_revisions_keeps_the_newest_rows(spark, tmp_path):
-    schema = "key bigint, value bigint"
-    keyed = KeyedTable(spark, str(tmp_path), "values", schema, ("key",), max_revisions=2)
-    for value, keys in enumerate([[1, 2, 3], [2, 3], [3], [1]]):
-        keyed.upsert(table(spark, schema, [(key, value) for key in keys]))
-    assert tuples(keyed.read()) == [(1, 3), (2, 1), (3, 2)]
+def test_merging_revisions_keeps_the_newest_rows_of_each_key(spark, tmp_path, monkeypatch, slice_rows):
+    slice_rows(10)
+    monkeypatch.setattr(table_set, "MAX_FOLDERS", 3)
+    schema, expected = "report_name string, point_no bigint, value bigint", {}
+    keyed = table_set.OutputTable(spark, str(tmp_path), "product_reports", schema)
+    for value, (names, points) in enumerate([("abc", 50), ("bc", 2), ("c", 3), ("ad", 5000), ("b", 1), ("a", 4)]):
+        expected |= {name: [(name, point, value) for point in range(points)] for name in names}
+        keyed.upsert(table(spark, schema, [row for name in names for row in expected[name]]))
+        assert tuples(keyed.read()) == sum(expected.values(), []) and len(keyed.folders()) <= 3
+
+
+def test_twenty_small_exports_never_rewrite_a_full_one(spark, data_dir, tmp_path):
+    store, folder = TrackerStore(spark, data_dir), str(tmp_path)
+    first, *others = [product["url"] for product in stored_records(data_dir, "products")[-21:]]
+    export_product_reports(store, folder, first)
+    export_product_reports(store, folder)
+    reports = product_report_table(spark, folder)
+    full_export, points = reports.folders()[-1], tuples(reports.read())
+    for term in others:
+        export_product_reports(store, folder, term)
+    assert full_export in reports.folders() and len(reports.folders()) <= table_set.MAX_FOLDERS
+    assert tuples(reports.read()) == points
 
 
 def test_many_terms_are_matched_through_a_join(spark, any_dir):

@@ -8,13 +8,15 @@ from operator import itemgetter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from shelfwatch.plans.reporting import export_run_reports, run_report_table
+from shelfwatch.queries.scraping import OUTCOME_COLUMNS
 from shelfwatch.sources.store import TrackerStore
 from shelfwatch.sources.tables import read_table, read_tables, stream_table, table_path
 from shelfwatch.streaming import alerts, monitors, runs
 from tests import plain_documents as plain
-from tests.plain_tracker import PlainScraper, PlainStore
+from tests.plain_tracker import PlainScraper, PlainStore, periodic_log
 from tests.support import arrow_table, assert_same_rows, at, records, stored_records, tuples
 
 
@@ -159,11 +161,39 @@ def test_ingest(spark, deliver, awkward_dir, tmp_path):
     assert_same_rows(records(tables.read("captures").where("run_id IS NOT NULL")), expected.added)
     assert_same_rows(records(tables.read("products")), list(expected.products.values()))
     assert_same_rows(records(tables.read("errors")), errors)
-    assert_same_rows(records(tables.read("scrape_outcomes").drop("abort_reason", "offending_input")), outcomes)
+    assert_same_rows(records(tables.read("scrape_outcomes").select(*OUTCOME_COLUMNS)), outcomes)
     reported = tuples(run_report_table(spark, str(tmp_path / "reports")).read(), "run_id")
     assert reported == [(outcome["run_id"],) for outcome in outcomes if outcome["report_made"]]
 
 
+def test_the_log_is_published_batch_by_batch_despite_a_stop_after_storing(spark, awkward_dir, tmp_path, monkeypatch):
+    store, landing, results = TrackerStore(spark, f"{tmp_path}/store", awkward_dir), tmp_path / "in", tmp_path / "out"
+    listed, expected = pq.read_table(table_path(awkward_dir, "scrape_runs")), periodic_log(awkward_dir)
+    landing.mkdir()
+
+    def catch_up() -> list[tuple]:
+        stream = stream_table(spark, str(landing), "scrape_runs")
+        runs.stream_scrape_log(stream, awkward_dir, store, str(results), interval_seconds=None).awaitTermination()
+        return tuples(spark.read.parquet(table_path(results, "log")))
+
+    def fail(*arguments, **options):
+        raise OSError("storage went away")
+
+    pq.write_table(listed.slice(0, 14), landing / "1.parquet")
+    assert catch_up() == [line for line in expected if line[0] <= 14]
+    published = {path: path.read_bytes() for path in results.glob("*.parquet/part-*")}
+
+    pq.write_table(listed.slice(14), landing / "2.parquet")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="storage went away"):
+        patch.setattr(runs, "export_scrape_results", fail)
+        catch_up()
+    assert store.read("scrape_outcomes").count() == len(listed)
+    assert catch_up() == expected and max(line[2] for line in expected) > 1
+    assert all(path.read_bytes() == content for path, content in published.items())
+    for name, stored in {"alerts": "alerts", "errors": "errors", "outcomes": "scrape_outcomes"}.items():
+        assert tuples(spark.read.parquet(table_path(results, name))) == tuples(store.read(stored))
+
+
 def test_a_timed_stream_keeps_running(spark, awkward_dir, tmp_path):
     landing, output = tmp_path / "landing", str(tmp_path / "output")
     landing.mkdir()
