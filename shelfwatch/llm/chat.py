@@ -6,13 +6,14 @@ which part of the span is text and which is markup. If an output does not begin
 rewrites history, for instance by dropping old reasoning. That is reported, and the texts are located by the
 stand-ins alone, in the final output.
 
-A long conversation is rendered in segments, each after a few turns of context. That bounds what a task holds and
-keeps the work linear, and the segments' texts join up to the whole for any template that looks no further back.
+A black box may let any turn depend on any other, so it is always given the whole conversation, in one task and in
+time that grows with the square of the turns. A ``LocalTemplate`` promises to look back only a few turns. Its long
+conversations are rendered in segments on many tasks and in linear time, and the segments join up to the same text.
 """
 
 import os
 from collections.abc import Callable, Collection, Sequence
-from itertools import pairwise
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,8 +27,6 @@ from shelfwatch.operators.slices import Slices, overall_sum, position
 Message = tuple[str, str]
 Template = Callable[[Sequence[Message]], str]
 
-DEFAULT_SEGMENT_TURNS = 32
-CONTEXT_TURNS = 2
 _FORMATTED = (
     "text string, rewrites_history boolean, "
     "turns array<struct<role: string, start: int, stop: int, text_start: int, text_stop: int, in_loss: boolean>>"
@@ -43,23 +42,38 @@ class Span(NamedTuple):
     text_stop: int
 
 
+@dataclass(frozen=True)
+class LocalTemplate:
+    """A template that only ever appends, and whose text for a turn depends on at most ``context_turns`` before it."""
+
+    render: Template
+    context_turns: int = 2
+    segment_turns: int = 32
+
+    def __post_init__(self):
+        if not 1 <= self.context_turns <= self.segment_turns:
+            raise ValueError("The context must have from one turn to a whole segment.")
+
+    def __call__(self, messages: Sequence[Message]) -> str:
+        return self.render(messages)
+
+
+DEFAULT_TEMPLATE = LocalTemplate(chat_template.render)
+
+
 def format_conversations(
-    turns: DataFrame,
-    template: Template = chat_template.render,
-    loss_roles: Collection[str] = ("assistant",),
-    segment_turns: int = DEFAULT_SEGMENT_TURNS,
+    turns: DataFrame, template: Template = DEFAULT_TEMPLATE, loss_roles: Collection[str] = ("assistant",)
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Returns one row per ``conv_id`` and ``segment`` (from 0) of ``n_segments``: its ``text``, whether the template
     ``rewrites_history``, and its ``turns`` with their spans. The loss mask is the text span of each turn ``in_loss``.
+    Only a ``LocalTemplate`` gives more than one segment, and the job fails if a segment shows its promise to be false.
 
     A null text or role is empty, and no text is ever cut. Rows go by ``turn``, nulls last, and ties by role and text.
     Repeated rows are all turns, the rows with a null id form one conversation, and an empty table gives no rows.
     Other input columns are ignored, whatever their names.
     """
-    if segment_turns < CONTEXT_TURNS:
-        raise ValueError(f"A segment needs at least {CONTEXT_TURNS} turns.")
     supply_package(turns.sparkSession)
 
     def format_segment(rows: list[dict]) -> dict:
@@ -67,6 +81,8 @@ def format_conversations(
         context = sum(row["is_context"] for row in rows)
         text, spans, rewrites_history = locate_turns(template, messages)
         skipped = spans[context].start if context else 0
+        if context and (rewrites_history or not template(messages[:context] + messages).endswith(text[skipped:])):
+            raise ValueError("The template looks further back than it promises. Pass it as a plain function.")
         own = [
             (role, *(place - skipped for place in span), role in loss_roles)
             for (role, _), span in zip(messages[context:], spans[context:])
@@ -79,7 +95,7 @@ def format_conversations(
     def format_segments(segments: pa.Array) -> pa.Array:
         return pa.array([format_segment(rows.as_py()) for rows in segments], result_type)
 
-    segments = _segments(turns, segment_turns).withColumn("formatted", format_segments("rows"))
+    segments = _segments(turns, template).withColumn("formatted", format_segments("rows"))
     return segments.select("conv_id", "segment", "n_segments", "formatted.*")
 
 
@@ -91,23 +107,24 @@ def loss_texts(formatted: DataFrame) -> Column:
 
 def locate_turns(template: Template, messages: list[Message]) -> tuple[str, list[Span], bool]:
     """The rendered text, each message's span in it, and whether the template rewrote earlier output on the way."""
-    prefixes = [messages[:count] for count in range(1, len(messages) + 1)]
-    outputs = ["", *map(template, prefixes)]
-    final = outputs[-1]
-    if all(later.startswith(earlier) for earlier, later in pairwise(outputs)):
-        spans = [
-            Span(len(earlier), len(later), *_locate_text(template, prefix, len(prefix) - 1, later, len(earlier)))
-            for prefix, (earlier, later) in zip(prefixes, pairwise(outputs))
-        ]
-        return final, spans, False
+    earlier, spans = "", []
+    for index in range(len(messages)):
+        prefix = messages[: index + 1]
+        if not (later := template(prefix)).startswith(earlier):
+            return *_locate_in_final_output(template, messages), True
+        spans.append(Span(len(earlier), len(later), *_locate_text(template, prefix, index, later, len(earlier))))
+        earlier = later
+    return earlier, spans, False
 
-    spans, start = [], 0
+
+def _locate_in_final_output(template: Template, messages: list[Message]) -> tuple[str, list[Span]]:
+    final, spans, start = template(messages), [], 0
     for index in range(len(messages)):
         text_start, text_stop = _locate_text(template, messages, index, final, start)
         stop = len(final) if index == len(messages) - 1 else text_stop
         spans.append(Span(start, stop, text_start, text_stop))
         start = stop
-    return final, spans, True
+    return final, spans
 
 
 def _locate_text(
@@ -123,25 +140,29 @@ def _locate_text(
     return start, len(output) - after
 
 
-def _segments(turns: DataFrame, segment_turns: int) -> DataFrame:
+def _segments(turns: DataFrame, template: Template) -> DataFrame:
     """The ordered ``rows`` of each segment, beginning with the context that it borrows from the one before."""
+    # Nulls become flags, because only keys and places without nulls can be cut into slices.
+    conversation, order = ["has_id", "id"], ["is_unnumbered", "turn"]
     rows = turns.select(
-        "conv_id",
-        F.col("turn").isNull().alias("is_unnumbered"),
+        F.isnotnull("conv_id").alias("has_id"),
+        F.coalesce("conv_id", F.lit(0).cast(turns.schema["conv_id"].dataType)).alias("id"),
+        F.isnull("turn").alias("is_unnumbered"),
         F.coalesce("turn", F.lit(0)).alias("turn"),
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    slices = Slices.of(rows, ["conv_id"], ["is_unnumbered", "turn"]).then_by("role", "text")
+    slices = Slices.of(rows, conversation, order).then_by("role", "text")
     numbered = slices.scan(rows, number=position(), total=overall_sum(F.lit(1)))
 
-    def segment_of(number: Column) -> Column:
-        return F.floor((number - 1) / segment_turns)
-
-    own, last_served = segment_of(F.col("number")), segment_of(F.least(F.col("number") + CONTEXT_TURNS, "total"))
+    own = last_served = last = F.lit(0).cast("bigint")
+    if isinstance(template, LocalTemplate):
+        numbers = F.col("number"), F.least(F.col("number") + template.context_turns, "total"), F.col("total")
+        own, last_served, last = (F.floor((number - 1) / template.segment_turns) for number in numbers)
     row = F.struct("number", "role", "text", (F.col("segment") != own).alias("is_context"))
     return (
         numbered.withColumn("segment", F.explode(F.sequence(own, last_served)))
-        .groupBy("conv_id", "segment", (segment_of(F.col("total")) + 1).alias("n_segments"))
+        .groupBy(*conversation, "segment", (last + 1).alias("n_segments"))
         .agg(F.sort_array(F.collect_list(row)).alias("rows"))
+        .withColumn("conv_id", F.when(F.col("has_id"), F.col("id")))
     )

@@ -6,12 +6,14 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
-from shelfwatch.llm.chat import format_conversations, locate_turns
+from shelfwatch.llm.chat import LocalTemplate, format_conversations, locate_turns, loss_texts
 from shelfwatch.llm.chat_digests import digest_conversations
 from shelfwatch.llm.chat_template import parse, render, unescape
+from shelfwatch.llm.tables import read_corpus
 from tests.llm.samples import cluttered, prose
-from tests.support import records, tuples
+from tests.support import records, stored_records, tuples
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 FRAGMENTS = ["<s>", "</s>", "[INST]", "[/INST]", "[ROLE]", "[/ROLE]", "/s>", "INST]", *"<[\\ab\n😀"]
@@ -47,6 +49,32 @@ def closing(messages):
     return trimming(messages) + "<|done|>"
 
 
+def numbering(messages):
+    return trimming([(f"{role} {number}", text) for number, (role, text) in enumerate(messages)])
+
+
+def reasoning_turns(count: int) -> list[tuple[str, str]]:
+    return [("assistant", f"<think>hm</think>a{turn}") if turn % 2 else ("user", f"q{turn}") for turn in range(count)]
+
+
+@pytest.mark.parametrize(("template", "rewrites"), [(forgetting, True), (closing, True), (numbering, False)])
+def test_any_template_sees_the_whole_of_a_long_conversation(spark, template, rewrites):
+    rows = [(count, turn, *said) for count in (32, 33, 34, 1001) for turn, said in enumerate(reasoning_turns(count))]
+    formatted = format_conversations(cluttered(spark, TURNS, rows), template)
+    found = tuples(formatted.select("conv_id", "text", "rewrites_history", loss_texts(formatted)))
+    assert [row[0] for row in found] == [32, 33, 34, 1001]
+    for count, text, rewrites_history, losses in found:
+        assert (text, rewrites_history) == (template(reasoning_turns(count)), rewrites)
+        assert losses == re.findall(r"<\|assistant.*\n(.*)<\|end", text) and len(losses) == count // 2
+
+
+@pytest.mark.parametrize("template", [forgetting, closing, numbering])
+def test_a_false_promise_of_locality_fails_the_job(spark, template):
+    turns = cluttered(spark, TURNS, [(1, turn, *said) for turn, said in enumerate(reasoning_turns(34))])
+    with pytest.raises(PythonException, match="looks further back"):
+        format_conversations(turns, LocalTemplate(template)).collect()
+
+
 @pytest.mark.parametrize(
     ("template", "rewrites", "first_answer"),
     [(trimming, False, "<think>hm</think>user"), (forgetting, True, "user"), (closing, True, "<think>hm</think>user")],
@@ -72,13 +100,22 @@ def test_odd_rows(spark):
 def test_segments_of_a_hot_conversation_join_up(spark, slice_rows):
     slice_rows(100)
     messages = [(("user", "assistant")[turn % 2], f"[INST] {turn}") for turn in range(1001)]
-    rows = [(conv_id, turn, *messages[turn]) for conv_id, count in enumerate((1001, 32, 33)) for turn in range(count)]
+    counts = {0: 1001, 1: 32, 2: 33, None: 500}
+    rows = [(conv_id, turn, *messages[turn]) for conv_id, count in counts.items() for turn in range(count)]
     formatted = format_conversations(cluttered(spark, TURNS, rows))
     segments = tuples(formatted.where("conv_id = 0"), "segment", "text")
     assert len(segments) == 32 and "".join(text for _, text in segments) == render(messages)
-    expected = [plain_digests(conv_id, messages[:count]) for conv_id, count in enumerate((1001, 32, 33))]
+    expected = [plain_digests(conv_id, messages[:count]) for conv_id, count in counts.items()]
     assert tuples(digest_conversations(formatted)) == expected
 
 
 def test_empty_table(spark):
     assert records(digest_conversations(format_conversations(cluttered(spark, TURNS, [])))) == []
+
+
+def test_sample_conversations(spark, data_dir):
+    conversations = {}
+    for row in sorted(stored_records(data_dir, "conversations"), key=lambda row: (row["conv_id"], row["turn"])):
+        conversations.setdefault(row["conv_id"], []).append((row["role"], row["text"]))
+    found = digest_conversations(format_conversations(read_corpus(spark, data_dir, "conversations")))
+    assert tuples(found) == [plain_digests(*conversation) for conversation in conversations.items()]
