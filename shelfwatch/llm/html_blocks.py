@@ -1,17 +1,18 @@
 """A page's blocks of text, each with the path of tags that leads to it.
 
-The reader is tolerant and takes linear time: end tags may be missing or stray, and a page may stop anywhere.
+The reader is tolerant and takes linear time: end tags may be missing or stray, and a page may stop anywhere. It
+passes over only what a page does not show as text. Menus, adverts and comments are read too, on paths with a ``Mark``.
 """
 
 import html
 import re
 from collections import Counter
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import count
 from typing import NamedTuple
 
+from shelfwatch.llm.page_marks import COMMENTS_HEADING, Mark, label_words, mark_of, names_a_topic
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _SUBHEADINGS = HEADINGS - {"h1"}
 # Block elements that divide a page into regions, and those that only structure the text within one.
@@ -30,27 +31,8 @@ _RAW_TEXT = {
 # The open elements that a start tag ends. Every block element also ends a paragraph.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS |= {"tr": {"td", "th", "tr"}} | dict.fromkeys(HEADINGS, HEADINGS)
-
-# Elements, and words in a class, id or role, by which authors mark what is not their article.
-_FURNITURE_TAGS = frozenset("nav aside footer dialog menu button select label svg template object video audio".split())
-_FURNITURE_WORDS = frozenset(
-    """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager footer contentinfo copyright
-    sidebar aside complementary related recommended share sharing social ad ads advert adverts advertisement
-    advertising sponsor sponsored promo banner cookie cookies consent gdpr notice alert popup modal dialog newsletter
-    subscribe signup login search comment comments reply replies discussion""".split()
-)
-_MASTHEAD_WORDS = frozenset(("header", "masthead", "topbar"))
-# Classes such as "has-sidebar" and "tag-social" describe an element's surroundings or topic, not the element.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:\S*[-_])?(?:has|with|no|tag|category)[-_]\S*")
-_CAMEL_CASE = re.compile(r"(?<![A-Za-z])[A-Za-z][a-z]++(?:[A-Z][a-z]++)++(?![A-Z])")
-# A form or a telling name may also belong to a wrapper of the whole article, as in "content-sidebar-wrap".
-_DOUBTFUL = ("form", "named")
-# The headings that open a region of reader comments, in English, French, German and Spanish.
-_COMMENTS_HEADING = re.compile(
-    r"(?:\d+ |reader |user )?(?:comments?|replies|commentaires?|kommentare|comentarios)(?: ?\(\d+\))?:?"
-    r"|\d+ responses?|leave a (?:comment|reply)",
-    re.I,
-)
+# Controls and embedded objects, whose content is not shown as text.
+_UNSHOWN = frozenset("button select label svg template object video audio".split())
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*+>?"""
@@ -64,11 +46,15 @@ _LONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 @dataclass(eq=False, slots=True)
 class TagPath:
-    """The block elements from the root to some text. Elements of equal tag and class share a path."""
+    """The block elements from the root to some text. Elements of equal tag and ``label`` share a path."""
 
     parent: "TagPath | None"
     tag: str
-    in_article: bool
+    label: str = ""
+    mark: Mark | None = None
+    declared: str = ""
+    """``main`` or ``article``, if the last element says that it is one."""
+    in_article: bool = False
 
 
 class Block(NamedTuple):
@@ -81,27 +67,17 @@ class Block(NamedTuple):
     """Numbers the innermost region element around the text. One path may lead through many of those."""
 
 
-class Reading(NamedTuple):
-    """A page's paths, parents first, and its blocks in order."""
-
-    paths: list[TagPath]
-    blocks: list[Block]
-    lost_headline: bool
-    """No headline was read, but one lies in a form or in an element that is furniture only by its name."""
-
-
 class _Element(NamedTuple):
     tag: str
     path: TagPath
     region: int
     in_link: bool
-    furniture: str
-    """Why the element's text is passed over, or empty."""
+    is_shown: bool
 
 
-def read_blocks(page: str, unwrap: bool = False) -> Reading:
-    """Read a page without the text that is marked as furniture. ``unwrap`` ignores doubtful marks around a headline."""
-    reader = _Reader(unwrap)
+def read_blocks(page: str) -> tuple[list[TagPath], list[Block]]:
+    """A page's paths, parents first, and its blocks in order."""
+    reader = _Reader()
     position = 0
     while found := _MARKUP.search(page, position):
         if found.start() > position:
@@ -119,26 +95,25 @@ def read_blocks(page: str, unwrap: bool = False) -> Reading:
             position = _RAW_TEXT[tag].search(page, position).start()
     reader.text(page[position:])
     reader.end_block()
-    lost_headline = reader.passed_headline and not any(block.path.tag == "h1" for block in reader.blocks)
-    return Reading(list(reader.paths.values()), reader.blocks, lost_headline)
+    return list(reader.paths.values()), reader.blocks
 
 
 class _Reader:
-    def __init__(self, unwrap: bool):
-        root = TagPath(None, "body", False)
+    def __init__(self):
+        root = TagPath(None, "body")
         self.paths: dict[tuple, TagPath] = {(): root}
         self.blocks: list[Block] = []
-        self.passed_headline = False
-        self._unwrap = unwrap
-        self._stack = [_Element("", root, 0, False, "")]
+        self._stack = [_Element("", root, 0, False, True)]
         self._region_numbers = count(1)
         self._open = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
+        # The regions that are marked by an id which may yet turn out to be their title, each with that id's words.
+        self._possible_titles: dict[int, tuple[TagPath, frozenset[str]]] = {}
 
     def text(self, raw: str) -> None:
         element = self._stack[-1]
-        if not element.furniture:
+        if element.is_shown:
             # Python refuses to read numbers of thousands of digits; eight are out of range already.
             text = html.unescape(_LONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw
             self._pieces.append(text)
@@ -148,16 +123,14 @@ class _Reader:
     def end_block(self) -> None:
         if self._pieces:
             text, element = " ".join("".join(self._pieces).split()), self._stack[-1]
-            opens_region = self.blocks and self.blocks[-1].region < element.region
-            if opens_region and element.path.tag in _SUBHEADINGS and _COMMENTS_HEADING.fullmatch(text):
-                self._mark_innermost("furniture", lambda around: around.region == element.region)
-            elif text:
-                self.blocks.append(Block(element.path, text, self._link_chars, element.region))
+            if element.path.tag in _SUBHEADINGS and self.blocks and self.blocks[-1].region < element.region:
+                self._entitle(element, text)
+            if text:
+                self.blocks.append(Block(self._stack[-1].path, text, self._link_chars, element.region))
             self._pieces, self._link_chars = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
-        is_block = tag in _BLOCKS
-        if is_block:
+        if tag in _BLOCKS:
             self.end_block()
             while (innermost := self._stack[-1].path.tag) == "p" or innermost in _ENDS.get(tag, ()):
                 self.end(innermost)
@@ -166,29 +139,16 @@ class _Reader:
         if tag in _WITHOUT_CONTENT or tag in _FRAME or (tag == "svg" and attributes.endswith("/")):
             return
 
-        if tag == "h1" and self._stack[-1].furniture in _DOUBTFUL:
-            self.passed_headline = True
-            if self._unwrap:
-                self._mark_innermost("", lambda around: around.furniture in _DOUBTFUL)
-
-        _, path, region, in_link, furniture = self._stack[-1]
-        classes, role = _describe(tag, attributes)
-        if role == "named" and (self._open["pre"] or self._open["code"]):
-            # In a listing, a class such as "comment" only chooses a colour.
-            role = ""
-        if (role == "main" and furniture != "hidden") or (role == "article" and furniture == "form"):
-            # Some sites wrap the whole page in a form, or in an element named after its sidebar.
-            furniture = ""
-        elif role in ("hidden", "furniture", *_DOUBTFUL) or (role == "masthead" and not path.in_article):
-            furniture = role if furniture in ("", *_DOUBTFUL) else furniture
-        if is_block:
-            key = (path, tag, classes)
-            if key not in self.paths:
-                self.paths[key] = TagPath(path, tag, path.in_article or role in ("main", "article"))
-            path = self.paths[key]
+        _, path, region, in_link, is_shown = self._stack[-1]
+        values = _values(attributes) if attributes else {}
+        is_shown = is_shown and tag not in _UNSHOWN and not (values and _is_hidden(values))
+        if tag in _BLOCKS:
             region = next(self._region_numbers) if tag in REGIONS else region
-        in_link = in_link or (tag == "a" and "href" in attributes.lower())
-        self._stack.append(_Element(tag, path, region, in_link, furniture))
+            path = self._enter(path, tag, values, region)
+        elif tag == "a" and "href" in values:
+            # A heading that links to a place in its own page is its own anchor.
+            in_link = not (path.tag in HEADINGS and values["href"].startswith("#"))
+        self._stack.append(_Element(tag, path, region, in_link, is_shown))
         self._open[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -200,37 +160,49 @@ class _Reader:
             self._stack.pop()
             self._open[closed] -= 1
 
-    def _mark_innermost(self, furniture: str, applies: Callable[[_Element], bool]) -> None:
-        """Change the mark of the open elements, from the innermost outwards for as long as a condition ``applies``."""
-        for depth in reversed(range(len(self._stack))):
-            if not applies(self._stack[depth]):
-                return
-            self._stack[depth] = self._stack[depth]._replace(furniture=furniture)
-
-
-def _describe(tag: str, attributes: str) -> tuple[str, str]:
-    """An element's classes, and the part that it says it plays in the page."""
-    if not attributes:
-        return "", _role(tag, "", "")
-    values = {name.lower(): value.strip("\"'") for name, value in reversed(_ATTRIBUTE.findall(attributes))}
-    classes, is_unspoken = values.get("class", ""), values.get("aria-hidden", "").lower() == "true"
-    if "hidden" in values or is_unspoken or _INVISIBLE_STYLE.search(values.get("style", "")):
-        return classes, "hidden"
-    # The id of a heading or an anchor usually repeats its words, so only that of a region tells anything.
-    name = values.get("id", "") if tag in REGIONS or tag in ("ul", "ol") else ""
-    return classes or name.rstrip("0123456789"), _role(tag, values.get("role", "").lower(), f"{classes} {name}")
-
-
-@lru_cache(maxsize=4096)
-def _role(tag: str, declared: str, labels: str) -> str:
-    if "main" in (tag, declared):
-        return "main"
-    if tag in _FURNITURE_TAGS or declared in _FURNITURE_WORDS:
-        return "furniture"
-    hyphenated = _CAMEL_CASE.sub(lambda name: re.sub("(?<=[a-z])(?=[A-Z])", "-", name[0]), labels).lower()
-    words = {declared, *re.findall("[a-z]+", _DESCRIPTIVE_CLASS.sub("", hyphenated))}
-    if words & _FURNITURE_WORDS:
-        return "named"
-    if tag == "header" or words & _MASTHEAD_WORDS:
-        return "masthead"
-    return next((role for role in ("article", "form") if role in (tag, declared)), "")
+    def _enter(self, parent: TagPath, tag: str, values: dict[str, str], region: int) -> TagPath:
+        classes, role = values.get("class", ""), values.get("role", "").lower()
+        # The id of a heading or a paragraph usually repeats its words, so only that of a region or list tells anything.
+        name = values.get("id", "") if tag in REGIONS or tag in ("ul", "ol") else ""
+        mark, mark_by_class = mark_of(tag, role, f"{classes} {name}"), mark_of(tag, role, classes)
+        # Sections take their ids from their titles, as in "related-work". Any two signs of that outweigh the words
+        # of an id: it belongs to a section, it names a topic, or the heading that follows repeats it.
+        is_section = tag == "section" or "section" in classes.split()
+        signs = is_section + names_a_topic(name) if mark != mark_by_class else 0
+        if is_section and signs != 1:
+            mark, name = mark_by_class, ""
+        if mark is Mark.MASTHEAD:
+            mark = None if parent.in_article else Mark.LANDMARK
+        declared = next((part for part in ("main", "article") if part in (tag, role)), "")
+        label = name if signs == 1 else classes or name.rstrip("0123456789")
+        path = self._child(parent, "section" if is_section and tag == "div" else tag, label, mark, declared)
+        if signs == 1 and not mark_by_class:
+            self._possible_titles[region] = path, label_words(name)
+        return path
+
+    def _entitle(self, heading: _Element, text: str) -> None:
+        """Take note of a heading that opens its region."""
+        if COMMENTS_HEADING.fullmatch(text):
+            comments = self._child(heading.path.parent, "div", text, Mark.LANDMARK, "")
+            for depth in reversed(range(len(self._stack))):
+                if self._stack[depth].region != heading.region:
+                    break
+                self._stack[depth] = self._stack[depth]._replace(path=comments)
+        elif heading.region in self._possible_titles:
+            path, words = self._possible_titles[heading.region]
+            if words == label_words(text):
+                path.mark = None
+
+    def _child(self, parent: TagPath, tag: str, label: str, mark: Mark | None, declared: str) -> TagPath:
+        if (key := (parent, tag, label, mark, declared)) not in self.paths:
+            self.paths[key] = TagPath(*key, in_article=parent.in_article or bool(declared))
+        return self.paths[key]
+
+
+def _values(attributes: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in reversed(_ATTRIBUTE.findall(attributes))}
+
+
+def _is_hidden(values: dict[str, str]) -> bool:
+    is_unspoken = values.get("aria-hidden", "").lower() == "true"
+    return "hidden" in values or is_unspoken or bool(_INVISIBLE_STYLE.search(values.get("style", "")))

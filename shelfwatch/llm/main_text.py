@@ -5,30 +5,40 @@ notices have paths of their own with little of either, and comments scatter thei
 page is judged alone, where it is read:
 
 1. *Aggregate* length and punctuation per path, as totals and as ratios per region and per node.
-2. *Smooth* each feature over the tree of paths, so that a heading or a list gains from the paragraphs beside it.
-3. *Fuse* the features into one score.
-4. *Threshold* the score against the page's best, and keep the blocks of the paths that pass.
+2. *Weigh* each path by the marks along it. The best path under those weights is the article's *core*. Marks around
+   the core evidently belong to wrappers and are forgiven, whatever the article's length. All others count in full.
+3. *Smooth* each feature over the tree of paths, so that a heading or a list gains from the paragraphs beside it.
+4. *Fuse* the features into one score, and smooth that along the page: a path gains from those on both sides of it.
+5. *Threshold* the score against the page's best, and keep the blocks of the paths that pass.
 """
 
+import math
 import re
 from collections import defaultdict
+from collections.abc import Iterable
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.html_blocks import HEADINGS, REGIONS, Block, Reading, TagPath, read_blocks
+from shelfwatch.llm.html_blocks import HEADINGS, REGIONS, Block, TagPath, read_blocks
+from shelfwatch.llm.page_marks import Mark
 from shelfwatch.llm.tasks import map_chunks
 
 DEFAULT_THRESHOLD = 0.5
 
+Scores = dict[TagPath, float]
+
 _PUNCTUATION = re.compile("[.,;:!?…、。，；：！？،؟।]")
-# The share of a feature that crosses the border of a region, and the weight of text outside a declared article.
+# The share of a feature that crosses the border of a region, and that of a marked element.
 _ACROSS_REGIONS = 0.2
+_ACROSS_MARKS = 0.0001
+# The weights of text outside a declared article, and of text under a doubtful mark while the core is sought.
 _OUTSIDE_ARTICLE = 0.001
+_DOUBTFUL = 0.3
 _MAX_LINK_SHARE = 0.6
-# Text named as furniture is the article after all if it has the headline and this much more than twice the rest.
-_WRAPPED_CHARS = 200
+_EXHIBITS = ("pre", "table", "figure")
 
 
 def extract_main_text(pages: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -49,74 +59,160 @@ def extract_main_text(pages: DataFrame, threshold: float = DEFAULT_THRESHOLD) ->
 
 def main_text(page: str | None, threshold: float = DEFAULT_THRESHOLD) -> str:
     """The blocks whose paths score at least ``threshold`` times the page's best, joined by empty lines."""
-    reading = read_blocks(page or "")
-    text = _select(reading, threshold)
-    if reading.lost_headline:
-        unwrapped = _select(read_blocks(page, unwrap=True), threshold)
-        if len(unwrapped) >= 2 * len(text) + _WRAPPED_CHARS:
-            return unwrapped
-    return text
-
-
-def _select(reading: Reading, threshold: float) -> str:
-    paths, blocks, _ = reading
-    features = _aggregate(blocks)
-    if not features:
+    paths, blocks = read_blocks(page or "")
+    by_path = defaultdict(list)
+    for block in blocks:
+        by_path[block.path].append(block)
+    features = {path: _aggregate(own) for path, own in by_path.items() if _is_prose(path, own)}
+    priors = _priors(paths, blocks)
+    core = max(features, key=lambda path: _fuse(priors[path] * value for value in features[path]), default=None)
+    if core is None or not priors[core]:
         return ""
-    scores = dict.fromkeys(features, 1.0)
-    for feature in zip(*features.values()):
-        smoothed = _smooth(paths, dict(zip(features, feature)))
-        for path in scores:
-            scores[path] *= smoothed[path] ** 0.5
+
+    wrappers = _with_ancestors([core])
+    weights = _multiplied(paths, {path: _ACROSS_MARKS for path in paths if path.mark and path not in wrappers})
+    outside = _OUTSIDE_ARTICLE if core.in_article else 1
+    tree = _Tree(paths, features, wrappers)
+    smoothed = [
+        tree.smooth({path: value * weights[path] * (path.in_article or outside) for path, value in zip(features, own)})
+        for own in zip(*features.values())
+    ]
+    scores = {path: _fuse(feature[path] for feature in smoothed) for path in features}
+    scores = _smooth_along_page(blocks, scores, weights, core)
     least = threshold * max(scores.values())
-    return "\n\n".join(block.text for block in blocks if block.path in scores and scores[block.path] >= least)
+    return "\n\n".join(block.text for block in blocks if scores[block.path] >= least)
 
 
-def _aggregate(blocks: list[Block]) -> dict[TagPath, tuple[float, ...]]:
-    """Length, length per region, punctuation and punctuation per node of each path that is not a list of links."""
-    by_path = defaultdict(list)
-    for block in blocks:
-        by_path[block.path].append(block)
+def _are_links(blocks: list[Block]) -> bool:
+    return sum(block.link_chars for block in blocks) > _MAX_LINK_SHARE * sum(len(block.text) for block in blocks)
+
+
+def _is_prose(path: TagPath, blocks: list[Block]) -> bool:
+    return (path.in_article and path.tag in ("h1", "p")) or not _are_links(blocks)
+
+
+def _aggregate(blocks: list[Block]) -> tuple[float, ...]:
+    """The length outside links, length per region, punctuation and punctuation per node of a path's blocks."""
+    plain = max(sum(len(block.text) - block.link_chars for block in blocks), 1)
+    stops = 1 + sum(len(_PUNCTUATION.findall(block.text)) for block in blocks)
+    return plain, plain / len({block.region for block in blocks}), stops, stops / len(blocks)
 
-    features, outside_weight = {}, 1 if _articles_are_teasers(blocks) else _OUTSIDE_ARTICLE
-    for path, own in by_path.items():
-        length, linked = sum(len(block.text) for block in own), sum(block.link_chars for block in own)
-        if linked <= _MAX_LINK_SHARE * length or (path.in_article and path.tag in ("h1", "p")):
-            weight = 1 if path.in_article else outside_weight
-            plain = weight * max(length - linked, 1)
-            marks = weight * (1 + sum(len(_PUNCTUATION.findall(block.text)) for block in own))
-            features[path] = plain, plain / len({block.region for block in own}), marks, marks / len(own)
-    return features
 
+def _fuse(features: Iterable[float]) -> float:
+    return math.sqrt(math.prod(features))
 
-def _articles_are_teasers(blocks: list[Block]) -> bool:
+
+def _with_ancestors(paths: Iterable[TagPath]) -> set[TagPath]:
+    found = set()
+    for path in paths:
+        while path and path not in found:
+            found.add(path)
+            path = path.parent
+    return found
+
+
+def _multiplied(paths: list[TagPath], factors: Scores) -> Scores:
+    """For each path, the product of the factors from the root down to it. A missing factor is 1."""
+    products = {None: 1.0}
+    for path in paths:
+        products[path] = products[path.parent] * factors.get(path, 1)
+    return products
+
+
+def _priors(paths: list[TagPath], blocks: list[Block]) -> Scores:
+    """How far the markup alone allows that a path is the core."""
+    excused = _with_ancestors(path for path in paths if path.declared == "main")
+    excused |= {around for around in _with_ancestors(path for path in paths if path.declared) if around.tag == "form"}
+    factors = {path: _DOUBTFUL * (path.mark is Mark.DOUBTFUL) for path in paths if path.mark and path not in excused}
+
+    # A name counts for less if it stands around the page's top heading, and the page has no such heading elsewhere.
+    in_reach = _multiplied(paths, {path: 0 for path in factors if path.mark is Mark.LANDMARK})
+    headings = [block for block in blocks if block.path.tag in HEADINGS and in_reach[block.path]]
+    top_tag, weights = min((heading.path.tag for heading in headings), default=""), _multiplied(paths, factors)
+    top_headings = [heading for heading in headings if heading.path.tag == top_tag]
+    if top_headings and all(weights[heading.path] < 1 for heading in top_headings):
+        by_region = defaultdict(list)
+        for block in blocks:
+            by_region[block.region].append(block)
+        menus = {region for region, own in by_region.items() if _are_links(own)}
+        headed = _with_ancestors(heading.path for heading in top_headings if heading.region not in menus)
+        factors |= {path: max(factors[path], int(top_tag[1]) ** -3) for path in headed & factors.keys()}
+        weights = _multiplied(paths, factors)
+
+    outside = 1 if _articles_are_teasers([block for block in headings if weights[block.path]]) else _OUTSIDE_ARTICLE
+    return {path: weights[path] * (1 if path.in_article and weights[path] == 1 else outside) for path in paths}
+
+
+def _articles_are_teasers(headings: list[Block]) -> bool:
     """Whether the headline stands outside the declared articles, and all their headings link to other pages."""
-    headings = [block for block in blocks if block.path.tag in HEADINGS]
     are_links = [heading.link_chars >= len(heading.text) for heading in headings if heading.path.in_article]
     headlines = [heading.path for heading in headings if heading.path.tag == "h1"]
     return bool(are_links and headlines) and all(are_links) and not any(path.in_article for path in headlines)
 
 
-def _smooth(paths: list[TagPath], feature: dict[TagPath, float]) -> dict[TagPath, float]:
-    """Give each path the greatest value of any path, damped by every border of a region that lies between them.
+class _Tree:
+    """The tree of paths, with the share of a value that passes each edge upwards and downwards.
+
+    The border of a region damps both ways, and a mark all but stops a value. Regions within one article, and plain
+    sections, have no borders. A region that only frames a listing, a table or a figure takes in what is around it.
+    """
 
-    Values rise from the leaves to the root and then sink again. Regions within one article have no borders, and a
-    heading takes the full value of the regions that stand next to it.
+    def __init__(self, paths: list[TagPath], with_text: Iterable[TagPath], wrappers: set[TagPath]):
+        in_running_text = _multiplied(paths, {path: 0 for path in paths if path.tag in _EXHIBITS})
+        has_running_text = _with_ancestors(filter(in_running_text.get, with_text))
+        self._paths, self._edges = paths, []
+        for path in paths[1:]:
+            is_within_article = path.parent.in_article and path.parent.tag != "main" and path.tag != "article"
+            is_plain_section = path.tag == "section" and path.label in ("", "section")
+            up = _ACROSS_REGIONS if path.tag in REGIONS and not is_within_article and not is_plain_section else 1
+            down = up if path in has_running_text else 1
+            if path.mark and path not in wrappers:
+                up = down = _ACROSS_MARKS
+            self._edges.append((path, up, down))
+
+    def smooth(self, feature: Scores) -> Scores:
+        """Give each path the greatest value of any path, damped by the edges between them.
+
+        Values rise from the leaves to the root and then sink again. A heading takes the full value of the regions
+        that stand next to it.
+        """
+        best_child = dict.fromkeys(self._paths, 0.0)
+        smoothed = best_child | feature
+        for path, up, _ in reversed(self._edges):
+            smoothed[path.parent] = max(smoothed[path.parent], smoothed[path] * up)
+            best_child[path.parent] = max(best_child[path.parent], smoothed[path])
+        for path, _, down in self._edges:
+            around = max(smoothed[path.parent], best_child[path.parent] if path.tag in HEADINGS else 0)
+            smoothed[path] = max(smoothed[path], around * down)
+        return smoothed
+
+
+def _smooth_along_page(blocks: list[Block], scores: Scores, weights: Scores, core: TagPath) -> Scores:
+    """Raise each path to the lesser of the best scores before and after all its blocks, times its weight.
+
+    The headline counts as much as the core, so a lead between the two passes. Lists of links stay at 0.
     """
-    rising = dict.fromkeys(paths, 0.0) | feature
-    best_child = dict.fromkeys(paths, 0.0)
-    for path in reversed(paths[1:]):
-        leaves_region = path.tag in REGIONS and (path.tag == "article" or not _within_article(path.parent))
-        rising[path.parent] = max(rising[path.parent], rising[path] * (_ACROSS_REGIONS if leaves_region else 1))
-        best_child[path.parent] = max(best_child[path.parent], rising[path])
-
-    smoothed = {paths[0]: rising[paths[0]]}
-    for path in paths[1:]:
-        enters_region = path.tag in REGIONS and path.parent is paths[0]
-        inherited = smoothed[path.parent] * (_ACROSS_REGIONS if enters_region else 1)
-        smoothed[path] = max(rising[path], inherited, best_child[path.parent] if path.tag in HEADINGS else 0)
-    return smoothed
-
-
-def _within_article(path: TagPath) -> bool:
-    return path.in_article and path.tag != "main"
+    in_order = [scores.get(block.path, 0) for block in blocks]
+    if (headline := _find_headline(blocks, scores, weights, core)) is not None:
+        in_order[headline] = scores[core]
+    before, after = accumulate(in_order, max), reversed(list(accumulate(reversed(in_order), max)))
+    enclosed = {}
+    for block, bound in zip(blocks, map(min, before, after)):
+        enclosed[block.path] = min(bound, enclosed.get(block.path, bound))
+    return {
+        path: max(scores.get(path, 0), bound * weights[path]) if path in scores or path.tag in HEADINGS else 0
+        for path, bound in enclosed.items()
+    }
+
+
+def _find_headline(blocks: list[Block], scores: Scores, weights: Scores, core: TagPath) -> int | None:
+    """The place of the highest heading that leads up to the core with no menu in between."""
+    headline = None
+    for place in reversed(range(next(place for place, block in enumerate(blocks) if block.path is core))):
+        path = blocks[place].path
+        has_left_article = headline is not None and blocks[headline].path.in_article and not path.in_article
+        if path not in scores or has_left_article:
+            break
+        if path.tag in HEADINGS and weights[path] == 1 and (headline is None or path.tag < blocks[headline].path.tag):
+            headline = place
+    return headline

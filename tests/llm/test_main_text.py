@@ -1,7 +1,9 @@
 """Main text of made-up pages whose article is known."""
 
 import html
+import random
 import re
+from html.parser import HTMLParser
 
 import pytest
 
@@ -67,6 +69,10 @@ def test_markup_of_all_sorts(page, expected):
         "<article>{story}<section><h2>3 Comments</h2><article>{remark}</article></section></article>",
         "<main>{story}<div><h3><b>Kommentare</b> (1)</h3><div>{remark}</div></div></main>",
         "<div class=banner><h1>Site</h1>{remark}</div><div class=xAdQz>{story}</div>",
+        "<div>{story}<div class=x>{remark}</div><div class=y>All rights reserved.</div></div>",
+        "<div class=x><h1>Site</h1></div>{links}<div class=y>We use small files.</div><div class=z>{story}</div>",
+        "<aside><article>{remark}</article></aside><div>{story}</div><div id=comments><article>{remark}</article>",
+        "<nav>{links}<main>{story}</main>",
     ],
 )
 def test_layouts_whose_marks_mislead_or_are_missing(layout):
@@ -74,6 +80,48 @@ def test_layouts_whose_marks_mislead_or_are_missing(layout):
     assert main_text(page).split("\n\n") == ["Headline", *STORY]
 
 
+@pytest.mark.parametrize("count", [1, 2, 3, 20])
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+@pytest.mark.parametrize("wrapper", ["form id=page", "div class=content-sidebar-wrap", "div class=sidebar-left"])
+def test_a_wrapped_article_of_any_length_is_kept(wrapper, heading, count):
+    story = f"<{heading}>Headline</{heading}>" + f"<p>{STORY[0]}</p>" * count
+    page = f"<{wrapper}><div id=menu>{LINKS}</div><div>{story}</div><div class=sidebar>{PARAGRAPHS}</div>"
+    assert main_text(page).split("\n\n") == ["Headline", *[STORY[0]] * count]
+
+
+def test_one_sentence_in_a_form_around_the_page_is_kept():
+    assert main_text(f"<form id=page>{LINKS}<p>It rained.</p></form><footer>{PARAGRAPHS}</footer>") == "It rained."
+
+
+@pytest.mark.parametrize("around", ["article", "main", "div"])
+def test_sections_named_after_their_topics_stay(around):
+    sections = """<section id=discussion><h2>Discussion</h2><p>One.</p></section>
+        <section id="binary-search"><p>Two.</p></section>
+        <div class=section id="related-work"><h2>Related work</h2><p>Three.</p></div>
+        <section id="related-posts"><h2>You may like</h2><p>A teaser.</p></section>"""
+    expected = [*STORY, "Discussion", "One.", "Two.", "Related work", "Three."]
+    assert main_text(f"<{around}>{PARAGRAPHS}{sections}</{around}>").split("\n\n") == expected
+
+
+def test_a_separate_lead_linked_subheadings_and_exhibits_stay():
+    page = f"""{LINKS}<div class=a><h1>Headline</h1><p>A lead.</p></div><div class=b>{PARAGRAPHS}
+        <h2><a href="#more">More</a></h2><div class=c>A box.</div><h3><a href="/other">Other</a></h3>{LINKS}
+        {PARAGRAPHS}<div class=d><pre>x = 1</pre></div><div class=e>Thanks, I liked it.</div></div>"""
+    assert main_text(page).split("\n\n") == ["Headline", "A lead.", *STORY, "More", "A box.", "Other", *STORY, "x = 1"]
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_random_layouts_without_any_mark_give_their_articles(seed):
+    chance = random.Random(seed)
+    furniture = [LINKS, "<p>We use small files. Fine?</p>", "All rights reserved.", f"<div><p>{STORY[0]}</div>" * 3]
+    story = STORY * chance.randint(1, 9)
+    page = "<h1>Headline</h1>" + "".join(f"<p>{text}" for text in story)
+    for depth in range(chance.randint(1, 4)):
+        before, after = (f"<div class={side}{depth}>{chance.choice(furniture)}</div>" for side in "ba")
+        page = f"{before}<div class=w{depth}>{page}</div>{after}"
+    assert main_text(page).split("\n\n") == ["Headline", *story]
+
+
 def test_a_site_name_does_not_turn_furniture_into_an_article():
     assert main_text(f"<div class=menu><h1>Site</h1><p>All the news.</p>{LINKS}</div>") == ""
 
@@ -103,3 +151,16 @@ def test_sample_pages_give_exactly_their_articles(spark, data_dir):
 
     expected = sorted((page["page_id"], article(page["html"])) for page in stored_records(data_dir, "pages"))
     assert tuples(page_main_text(spark, data_dir), "page_id", "text") == expected
+
+
+def test_without_a_threshold_all_shown_text_of_the_sample_is_returned(data_dir):
+    class PlainReader(HTMLParser):
+        shown = ""
+
+        def handle_data(self, data):
+            self.shown += data * (self.lasttag not in ("title", "script", "style"))
+
+    for page in stored_records(data_dir, "pages"):
+        (reader := PlainReader()).feed(page["html"])
+        everything = main_text(page["html"], threshold=0)
+        assert "".join(everything.split()) == "".join(reader.shown.split()) and everything != main_text(page["html"])
