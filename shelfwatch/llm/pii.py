@@ -41,7 +41,7 @@ def replace_personal_data(
 
     def rewrite(chunks: Iterator[pa.RecordBatch]) -> Iterator[list]:
         among = detectors([name for pool in given_names.values() for name in pool])
-        surrogates = Surrogates(key, given_names.values())
+        surrogates = Surrogates(key, given_names)
         for chunk in chunks:
             texts = chunk.column(text_column)
             rewritten, spans = [None] * len(chunk), [[]] * len(chunk)
@@ -51,7 +51,10 @@ def replace_personal_data(
             columns[text_column] = pc.coalesce(pa.array(rewritten, texts.type), texts)
             yield [*columns, spans]
 
-    return map_partitions(rows, rewrite, f"{rows.schema.toNullable().toDDL()}, {_ENTITIES}")
+    # Columns travel under their numbers, since Spark would take a dot in a name for a path.
+    numbered = rows.toDF(*(f"column_{number}" for number in range(len(rows.columns))))
+    rewritten = map_partitions(numbered, rewrite, f"{numbered.schema.toNullable().toDDL()}, {_ENTITIES}")
+    return rewritten.toDF(*rows.columns, "entities")
 
 
 def count_entities(replaced: DataFrame) -> DataFrame:
@@ -64,12 +67,13 @@ def count_entities(replaced: DataFrame) -> DataFrame:
     )
 
 
-def _substitute(text: str, entities: list[Entity], surrogates: Surrogates) -> tuple[str, list[Entity]]:
-    assigned = surrogates.assign({(kind, text[start:stop]) for start, stop, kind in entities})
+def _substitute(text: str, entities: list[Entity], surrogates: Surrogates) -> tuple[str, list[tuple]]:
+    genders = {text[start:stop]: gender for start, stop, _, gender in entities if gender}
+    assigned = surrogates.assign({(kind, text[start:stop]) for start, stop, kind, _ in entities}, genders)
     parts, spans, copied, shift = [], [], 0, 0
-    for start, stop, kind in entities:
+    for start, stop, kind, _ in entities:
         surrogate = assigned[kind, text[start:stop]]
         parts += [text[copied:start], surrogate]
-        spans.append(Entity(start + shift, start + shift + len(surrogate), kind))
+        spans.append((start + shift, start + shift + len(surrogate), kind))
         copied, shift = stop, shift + len(surrogate) - (stop - start)
     return "".join(parts) + text[copied:], spans

@@ -20,6 +20,8 @@ class Entity(NamedTuple):
     start: int
     stop: int
     kind: str
+    gender: str = ""
+    """For a given name, the gender that a title shows."""
 
 
 class Detector(NamedTuple):
@@ -31,9 +33,31 @@ class Detector(NamedTuple):
 
 # The fixed beginnings of common access keys and tokens.
 KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|xox[abprs]-|[sr]k_(?:live|test)_|sk-|eyJ)"
-_SECRET_NAME = r"""(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)["']?[ \t]*[:=][ \t]*"""
+_ASSIGNED = r"""["']?[ \t]*[:=][ \t]*"""
+_PASSWORD = "password|passwd|passphrase|pwd|passwort|mot de passe|contraseña"
+_PASSWORD_NAME = f"(?i:{_PASSWORD}){_ASSIGNED}"
+_SECRET_NAME = f"(?i:{_PASSWORD}|secret|token|(?:api|access|secret)[_-]?key){_ASSIGNED}"
+# A separator ends an unquoted value only if another setting follows it.
+_UNQUOTED = r"""((?:[^\s"',;&]|[,;&](?![\w.-]++=)){5,}[\w=])"""
+# The words that forms, manuals and programs put where a password would stand.
+_NO_PASSWORDS = frozenset(
+    """changed confirm contact correct expired forgot hidden incorrect invalid minimum missing optional password
+    please required secret should string undefined""".split()
+)
+_PRIVATE_KEY_START = re.compile("-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----")
+# What may stand between the lines of a key: line ends, also escaped, the quotes of source code, and headers.
+_KEY_GAP = r"""(?:[\s"',]|\\++[nr]|\+(?=\s)|(?:Proc-Type|DEK-Info): [^\s\\]*+|(?:Version|Comment): [^\n\\]{0,99}+)*+"""
+_KEY_LINE = re.compile(rf"{_KEY_GAP}((?:[A-Za-z0-9+/=]|\\/){{16,}}+|[A-Za-z0-9+/=]++(?={_KEY_GAP}(?:=|-----END)))")
+_IBAN = re.compile(r"(?a)\b[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?\b")
+_SHORTEST_IBAN = 15
 _IMPERSONAL_ADDRESSES = ("0.0.0.0", "127.0.0.1", "255.255.255.0", "255.255.255.255")
-_TITLE = r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Monsieur|Madame|Sr|Sra|Srta|Señor|Señora)"
+# Titles, each with the gender that it shows.
+_TITLES = (
+    dict.fromkeys("Mrs Ms Miss Frau Mme Mlle Madame Sra Srta Señora".split(), "female")
+    | dict.fromkeys("Mr Herr Monsieur Sr Señor".split(), "male")
+    | dict.fromkeys("Dr Prof".split(), "")
+)
+_TITLE = f"(?:{'|'.join(_TITLES)})"
 _CAPITAL = "[A-ZÀ-ÖØ-ÞČŁŚŠŽΆ-ΩЀ-Я]"
 _NAME = rf"(?:[OD]['’]|Ma?c)?{_CAPITAL}(?:(?!{_CAPITAL})[^\W\d_])++(?!\w)"
 _PARTICLE = "(?:van(?: de[nr]?)?|von(?: der)?|de la|del?|d[aiu]|bin)"
@@ -81,6 +105,27 @@ def _is_code(value: str) -> bool:
     return len(value) >= 24 or bool(digits_of(value))
 
 
+def _find_private_keys(text: str) -> Iterator[Entity]:
+    """Each line of a key is an entity of its own, so that whatever frames the lines stays intact."""
+    for start in _PRIVATE_KEY_START.finditer(text):
+        line = start
+        while line := _KEY_LINE.match(text, line.end()):
+            yield Entity(*line.span(1), "secret")
+
+
+def _find_accounts(text: str) -> Iterator[Entity]:
+    """The pattern may run on into a word in capitals, so groups are given back until the check digits fit."""
+    position = 0
+    while match := _IBAN.search(text, position):
+        groups = match[0].split(" ")
+        while len(number := "".join(groups)) >= _SHORTEST_IBAN and iban_remainder(number) != 1:
+            groups.pop()
+        position = match.start() + 1
+        if len(number) >= _SHORTEST_IBAN:
+            position = match.start() + len(" ".join(groups))
+            yield Entity(match.start(), position, "iban")
+
+
 def _by_pattern(kind: str, hint: str, pattern: str, is_valid: Callable[[str], bool] = bool) -> Detector:
     """Finds the matches of a pattern, or of its last group if it has any."""
     compiled = re.compile(pattern)
@@ -96,7 +141,8 @@ def _by_pattern(kind: str, hint: str, pattern: str, is_valid: Callable[[str], bo
 _PATTERN_DETECTORS = (
     _by_pattern("email", "@", r"(?<![\w.%+-])[.%+-]*+(\w[\w.%+-]*+@(?:[\w-]++\.)+[^\W\d_]{2,})"),
     _by_pattern("secret", _SECRET_NAME + "[\"']", _SECRET_NAME + r"""(?:"([^"\s]{6,}+)"|'([^'\s]{6,}+)')"""),
-    _by_pattern("secret", _SECRET_NAME, _SECRET_NAME + r"""([^\s"',;&]{5,}[\w=])""", _is_code),
+    _by_pattern("secret", _SECRET_NAME, _SECRET_NAME + _UNQUOTED, _is_code),
+    _by_pattern("secret", _PASSWORD_NAME, _PASSWORD_NAME + _UNQUOTED, lambda value: value.lower() not in _NO_PASSWORDS),
     _by_pattern("secret", "Bearer |: Basic ", r"(?a)\b(?:Bearer|Authorization: Basic) ([\w.~+/-]{11,}\w)", _is_code),
     _by_pattern("secret", "://[^/]*@", r"://[^\s/:@]*+:([^\s/?#@]++)@"),
     _by_pattern(
@@ -104,13 +150,8 @@ _PATTERN_DETECTORS = (
         KEY_PREFIX + r"[\w-]{16}",
         rf"(?a)(?<![\w-])(?:A[KS]IA[A-Z0-9]{{16}}\b|{KEY_PREFIX}(?=[\w-]*\d)[\w-]{{16,}}+(?:\.[\w-]{{10,}}+)*+)",
     ),
-    _by_pattern("secret", "PRIVATE KEY-----", r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]++)-----END"),
-    _by_pattern(
-        "iban",
-        r"[A-Z]{2}\d\d",
-        r"(?a)\b[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?\b",
-        lambda value: iban_remainder(value.replace(" ", "")) == 1,
-    ),
+    Detector("PRIVATE KEY", _find_private_keys),
+    Detector(r"[A-Z]{2}\d\d", _find_accounts),
     _by_pattern(
         "card",
         r"\d{4}[ -]?\d{4}",
@@ -152,7 +193,7 @@ def detectors(given_names: Collection[str]) -> tuple[Detector, ...]:
     given = "(?:" + "|".join([*map(re.escape, sorted(known)), r"[^\s\S]"]) + ")"
     part = rf"(?:{_CAPITAL}\. ){{0,3}}(?!{_TITLE}\b){_NAME}(?:-{_NAME})?"
     full_name = re.compile(
-        rf"(?<![\w-])(?:{_TITLE}\.? |{_INTRODUCTION} |(?={given}[ -](?:{_PARTICLE} )?{part}))"
+        rf"(?<![\w-])(?:((?:{_TITLE}\.? ){{1,3}})|{_INTRODUCTION} |(?={given}[ -](?:{_PARTICLE} )?{part}))"
         rf"((?:{given}[ -]){{0,3}}(?:{_PARTICLE} )?{part}(?: {part})?)"
     )
     name_word = re.compile(rf"(?<!\w)(?:{_NAME}|(?:[OD]['’])?{_CAPITAL}{{3,}}+(?!\w))")
@@ -160,14 +201,23 @@ def detectors(given_names: Collection[str]) -> tuple[Detector, ...]:
     def find_people(text: str) -> Iterator[Entity]:
         """A title, a phrase or a known given name introduces a person.
 
-        Any word of that name then counts throughout the text, also in capitals.
+        Any word of that name then counts throughout the text, also in capitals. A word is a given name if it is a
+        known one, or if it only ever opens a name of several parts.
         """
-        introduced = sorted({word for name in full_name.findall(text) for word in name_word.findall(name)})
-        kinds = {word: "given_name" if word in known else "family_name" for word in introduced}
+        genders, later_words = {}, set()
+        for titles, name in full_name.findall(text):
+            gender = max(map(_TITLES.get, re.findall(r"\w+", titles)), default="")
+            opening = name_word.findall(name.partition(" ")[0]) if " " in name else []
+            for word in name_word.findall(name):
+                genders[word] = genders.get(word) or gender
+                if word not in opening:
+                    later_words.add(word)
+        family_names = later_words - known
+        kinds = {word: ("family_name",) if word in family_names else ("given_name", genders[word]) for word in genders}
         kinds |= {word.upper(): kind for word, kind in kinds.items()}
         for match in name_word.finditer(text) if kinds else ():
             if match[0] in kinds:
-                yield Entity(*match.span(), kinds[match[0]])
+                yield Entity(*match.span(), *kinds[match[0]])
 
     hint = rf"(?:{_TITLE}\.?|{_INTRODUCTION}|{given})[ -](?:{_PARTICLE} )?{_CAPITAL}"
     return *_PATTERN_DETECTORS, Detector(hint, find_people)

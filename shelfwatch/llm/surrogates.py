@@ -3,6 +3,9 @@
 All values of one shape are arranged in a single cycle, in an order that only the key's holder can compute, and a
 value's surrogate is its successor there. So no value stands for itself, equal values get equal surrogates and
 different values different ones, in every document and on every executor, without any table of values seen.
+
+A given name that is not listed is the exception: it draws a listed one of its script and gender, and so is sure to
+differ only from the other names of its own document.
 """
 
 import hashlib
@@ -10,9 +13,10 @@ import math
 import re
 import string
 import unicodedata
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import cache
 from itertools import batched
+from os.path import commonprefix
 
 from shelfwatch.llm.pii_detection import KEY_PREFIX, digits_of, iban_remainder, luhn_sum
 
@@ -34,48 +38,48 @@ _DIALLING_PREFIX = re.compile(
 _FEISTEL_ROUNDS = 10
 _SYMBOLS_PER_CYCLE = 64
 _REDRAWS = 64
+_LETTERS = re.compile(r"[^\W\d_]+")
+# Holds the place of a name in an e-mail address while the rest is replaced.
+_GAP = "\0"
 
 
 class Surrogates:
-    """Surrogates under a secret ``key``. A given name is replaced by another of its pool in ``name_pools``."""
+    """Surrogates under a secret ``key``. ``name_pools`` lists given names by script and gender."""
 
-    def __init__(self, key: bytes, name_pools: Iterable[Sequence[str]]):
+    def __init__(self, key: bytes, name_pools: Mapping[tuple[str, str], Sequence[str]]):
         self._key = hashlib.sha256(key).digest()
-        self._pool_of = {name: pool for pool in name_pools for name in pool}
+        self._pools = name_pools
+        self._pool_of = {name: pool for pool in name_pools.values() for name in pool}
 
-    def assign(self, entities: Collection[tuple[str, str]]) -> dict[tuple[str, str], str]:
+    def assign(
+        self, entities: Collection[tuple[str, str]], genders: Mapping[str, str] | None = None
+    ) -> dict[tuple[str, str], str]:
         """Surrogates for the (kind, value) entities of one document, checked for collisions.
 
         Spellings of one value get spellings of one surrogate. A surrogate that is another entity's real value, or
         its surrogate, would confuse the two, so that entity moves further along its cycle in this document. Should
         a document use up nearly a whole cycle, the real values of other entities are allowed as a last resort.
+        ``genders`` has what titles show about given names. The names in an e-mail address follow their owner's.
         """
-        real = {_identity(*entity) for entity in entities}
-        issued: set[str] = set()
-        steps: dict[tuple[str, str], int] = {}
-        assigned = {}
-        for kind, value in sorted(entities):
-            referent = kind, _identity(kind, value)
-            if referent not in steps:
-                steps[referent] = (
-                    self._steps_to_free(kind, value, lambda drawn: drawn in issued or drawn in real)
-                    or self._steps_to_free(kind, value, lambda drawn: drawn in issued or drawn == referent[1])
-                    or 1
-                )
-            surrogate = value
-            for _ in range(steps[referent]):
-                surrogate = self.successor(kind, surrogate)
-            issued.add(_identity(kind, surrogate))
-            assigned[kind, value] = surrogate
-        return assigned
-
-    def successor(self, kind: str, value: str) -> str:
+        addresses = {value for kind, value in entities if kind == "email"}
+        others = {entity for entity in entities if entity[0] != "email"}
+        assigned = self._assign_apart(others.union(*map(self._owner, addresses)), genders or {})
+        names = {_as_in_address(name): drawn for (kind, name), drawn in assigned.items() if kind.endswith("_name")}
+        masked = {address: _without_names(address, names) for address in addresses}
+        rests = self._assign_apart({("email", rest) for rest, _ in masked.values()}, {})
+        for address, (rest, fillings) in masked.items():
+            assigned["email", address] = "".join(map(str.__add__, rests["email", rest].split(_GAP), [*fillings, ""]))
+        return {entity: assigned[entity] for entity in entities}
+
+    def successor(self, kind: str, value: str, gender: str = "") -> str:
         """The value that follows in the cycle of all values of this kind and shape."""
         match kind:
             case "given_name" | "family_name" if value.isupper() and value != value.capitalize():
-                return self.successor(kind, value.capitalize()).upper()
+                return self.successor(kind, value.capitalize(), gender).upper()
             case "given_name" if len(self._pool_of.get(value, ())) > 1:
                 return self._advance(kind, [value], [self._pool_of[value]])[0]
+            case "given_name" if value not in self._pool_of and (pool := self._pool_for(value, gender)):
+                return pool[int.from_bytes(hashlib.blake2b(value.encode(), key=self._key).digest()) % len(pool)]
             case "given_name" | "family_name":
                 return self._respell(kind, value, 0, _GENDERED_ENDING.search(value).start(), _SOUNDS)
             case "email":
@@ -96,9 +100,46 @@ class Surrogates:
             case _:
                 return self._respell(kind, value, re.match(f"{KEY_PREFIX}?", value).end(), len(value), _HEX_SYMBOLS)
 
-    def _steps_to_free(self, kind: str, value: str, is_taken: Callable[[str], bool]) -> int | None:
+    def _assign_apart(self, entities: set[tuple[str, str]], genders: Mapping[str, str]) -> dict[tuple[str, str], str]:
+        real = {_identity(*entity) for entity in entities}
+        issued: set[str] = set()
+        draws: dict[tuple[str, str], tuple[str, int]] = {}
+        assigned = {}
+        # Listed names go first, since only they cannot fall back on being respelled when their pool runs out.
+        for kind, value in sorted(entities, key=lambda entity: (entity[1] not in self._pool_of, entity)):
+            referent, gender = (kind, _identity(kind, value)), genders.get(value, "")
+            if referent not in draws:
+                cycle = kind
+                steps = self._steps_to_free(kind, value, gender, lambda drawn: drawn in issued or drawn in real)
+                if not steps:
+                    cycle = "family_name" if kind == "given_name" and value not in self._pool_of else kind
+                    steps = self._steps_to_free(cycle, value, "", lambda drawn: drawn in issued or drawn == referent[1])
+                draws[referent] = cycle, steps or 1
+            surrogate, (cycle, steps) = value, draws[referent]
+            for _ in range(steps):
+                surrogate = self.successor(cycle, surrogate, gender)
+            issued.add(_identity(kind, surrogate))
+            assigned[kind, value] = surrogate
+        return assigned
+
+    def _pool_for(self, name: str, gender: str) -> Sequence[str]:
+        """The listed names of an unlisted one's script and gender. Without a title, the most similar ending decides."""
+        script = unicodedata.name(name[0], "").partition(" ")[0].lower()
+
+        def likeness(pool: Sequence[str]) -> list[int]:
+            return sorted((len(commonprefix([name[::-1], listed[::-1]])) for listed in pool), reverse=True)
+
+        pools = [pool for (its_script, _), pool in self._pools.items() if its_script == script]
+        return self._pools.get((script, gender)) or max(pools, key=likeness, default=())
+
+    def _owner(self, address: str) -> list[tuple[str, str]]:
+        """The person in an address that opens with a listed given name, who then has one surrogate everywhere."""
+        words = [word.capitalize() for word in _LETTERS.findall(address.rpartition("@")[0])]
+        return list(zip(("given_name", "family_name"), words)) if words and words[0] in self._pool_of else []
+
+    def _steps_to_free(self, kind: str, value: str, gender: str, is_taken: Callable[[str], bool]) -> int | None:
         for steps in range(1, _REDRAWS):
-            value = self.successor(kind, value)
+            value = self.successor(kind, value, gender)
             if not is_taken(_identity(kind, value)):
                 return steps
         return None
@@ -140,6 +181,28 @@ class Surrogates:
                 return number
 
 
+def _as_in_address(name: str) -> str:
+    return "".join(filter(str.isalpha, unicodedata.normalize("NFD", name.lower())))
+
+
+def _without_names(address: str, names: Mapping[str, str]) -> tuple[str, list[str]]:
+    """An address with a gap for each word that is one of ``names`` or two joined, and the surrogates for the gaps."""
+    local_part, _, domain = address.rpartition("@")
+    lengths, fillings = sorted({len(name) for name in names}, reverse=True), []
+
+    def leave_gap(word: re.Match) -> str:
+        plain = _as_in_address(word[0])
+        for first, second in ((plain[:length], plain[length:]) for length in lengths):
+            if first in names and (not second or second in names):
+                filling = _as_in_address(names[first] + names.get(second, ""))
+                recase = str.upper if word[0].isupper() else str.capitalize if word[0][0].isupper() else str.lower
+                fillings.append(recase(filling))
+                return _GAP
+        return word[0]
+
+    return f"{_LETTERS.sub(leave_gap, local_part)}@{domain}", fillings
+
+
 def _identity(kind: str, value: str) -> str:
     """What all spellings of one value have in common."""
     if kind == "phone":
