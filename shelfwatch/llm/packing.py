@@ -63,8 +63,8 @@ def place_pieces(pieces: DataFrame, capacity: int = DEFAULT_CAPACITY) -> DataFra
     that the two new ones replace any of their names. Pieces of equal length are dealt out by a hash of their ids,
     so the result does not depend on partitioning. No pieces give no rows.
     """
-    carried = F.struct(*pieces.drop("sequence_id", "offset").columns).alias("carried")
-    stored = materialize(pieces.select("length", F.xxhash64("doc_id", "piece").alias("lot"), carried), "pieces")
+    unplaced = pieces.drop("sequence_id", "offset")
+    stored = materialize(unplaced.selectExpr("length", "xxhash64(doc_id, piece) AS lot", "struct(*) carried"), "pieces")
     histogram = dict(stored.groupBy("length").count().head(capacity + 1))
     if not all(length is not None and 1 <= length <= capacity for length in histogram):
         raise ValueError(f"Every length must be from 1 to {capacity}.")

@@ -13,6 +13,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+LARGEST_COMPLEMENT = 3
+
 
 class Pattern(NamedTuple):
     """So many ``sequences`` that each hold the same ``parts``, as (length, times), and leave ``gap`` tokens free."""
@@ -27,12 +29,31 @@ class Pattern(NamedTuple):
 
 
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Place ``histogram[length]`` pieces of each length: in exactly full sequences first, the rest by best fit."""
+    """Place ``histogram[length]`` pieces of each length: in exactly full sequences first, the rest by best fit.
+
+    Complements of many pieces can use up the short ones that long leftovers need. So unless a plan leaves no whole
+    sequence to gain, smaller complements are tried too, down to best fit alone, and the shortest plan is kept.
+    """
+    fewest = -(-sum(length * count for length, count in histogram.items()) // capacity)
+    plans = []
+    for largest in range(LARGEST_COMPLEMENT, -1, -1):
+        plans.append(_plan(histogram, capacity, largest))
+        if count_sequences(plans[-1]) == fewest:
+            return plans[-1]
+    return min(*plans, _best_fit(histogram, capacity), key=count_sequences)
+
+
+def count_sequences(plan: list[Pattern]) -> int:
+    """How many sequences a plan takes."""
+    return sum(pattern.sequences for pattern in plan)
+
+
+def _plan(histogram: Mapping[int, int], capacity: int, largest_complement: int) -> list[Pattern]:
     stock = _Stock(histogram, capacity)
     patterns, residual = [], {}
     for length in sorted(histogram, reverse=True):
         while stock.counts[length]:
-            if parts := _exact_fill(stock, length, capacity):
+            if parts := _exact_fill(stock, length, capacity, largest_complement):
                 patterns.append(Pattern(0, tuple(parts.items()), stock.take(parts)))
             else:
                 residual[length] = stock.take(Counter([length]))
@@ -91,13 +112,13 @@ class _Stock:
                     self._ways[size, shift:] += coefficient * sign**uses * self._ways[size - uses, : width - shift]
 
 
-def _exact_fill(stock: _Stock, longest: int, capacity: int) -> Counter | None:
-    """Pieces in stock that fill a sequence: some of the longest length, and a complement of up to three."""
+def _exact_fill(stock: _Stock, longest: int, capacity: int, largest_complement: int) -> Counter | None:
+    """Pieces in stock that fill a sequence: some of the longest length, and a complement of a few others."""
     for times in range(min(capacity // longest, stock.counts[longest]), 0, -1):
         gap = capacity - times * longest
-        if gap > 3 * longest:
+        if gap > largest_complement * longest:
             break
-        for size in range(4):
+        for size in range(largest_complement + 1):
             for complement in stock.complements(gap, size, longest):
                 parts = Counter({longest: times}) + Counter(complement)
                 if stock.available(parts):

@@ -22,7 +22,7 @@ _ALPHANUMERIC_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 CLASHING_COLUMNS = """
     counts kept n_words words start length offset ids rank salt position size node label first digest doc id own host
     language key date payload segment number total rows listed_id component_id entities piece line
-    term item value part share runs period fingerprint
+    term item value part share runs period fingerprint a.b
 """.split()
 
 ODD_TEXTS = [

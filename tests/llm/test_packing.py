@@ -2,6 +2,7 @@
 
 import math
 import random
+from bisect import bisect_left, insort
 from collections import Counter
 
 import numpy as np
@@ -49,6 +50,30 @@ def test_exact_complements_succeed_where_best_fit_wastes_room():
     assert sum(pattern.sequences for pattern in patterns) == 9
 
 
+def plain_best_fit(lengths: list[int], capacity: int) -> int:
+    gaps = []
+    for length in sorted(lengths, reverse=True):
+        tightest = bisect_left(gaps, length)
+        insort(gaps, (gaps.pop(tightest) if tightest < len(gaps) else capacity) - length)
+    return len(gaps)
+
+
+@pytest.mark.parametrize(
+    ("count", "distribution", "parameters"),
+    [
+        (20_000, "gauss", (700, 150)),
+        (5000, "uniform", (1, 2048)),
+        (5000, "uniform", (600, 1499)),
+        (5000, "lognormvariate", (6, 1)),
+        (300, "triangular", (200, 1200)),
+    ],
+)
+def test_no_plan_is_longer_than_plain_best_fit_decreasing(count, distribution, parameters):
+    draw = getattr(random.Random(1), distribution)
+    lengths = [min(max(round(draw(*parameters)), 1), 2048) for _ in range(count)]
+    assert sum(pattern.sequences for pattern in plan_sequences(Counter(lengths), 2048)) <= plain_best_fit(lengths, 2048)
+
+
 def test_odd_long_and_repeated_rows(spark):
     around_the_capacity = [" a" * count for count in (2046, 2047, 2048, 4095)]
     rows = [*enumerate([*ODD_TEXTS, prose(1, 50_000), *around_the_capacity]), (3, "one"), (None, "x")]
