@@ -3,7 +3,8 @@
 Every node selects signature positions by a hash of its own path, and sends each of its documents to the child
 named by that document's minwise token there. A node selects 1/s positions on average, where s is the similarity
 sought, so a pair of that similarity shares one node per level on average while dissimilar pairs part quickly.
-Branching stops at nodes that are small, or so dense with similar documents that they would hardly shrink.
+Branching stops at nodes that are small, or so dense with similar documents that they would hardly shrink. It also
+stops at the depth for which the number of trees was chosen, so the recall holds for every pair.
 """
 
 import math
@@ -26,13 +27,11 @@ from shelfwatch.sources.workspace import materialize
 
 # Documents descend this many levels between two shuffles.
 LEVELS_PER_PASS = 4
-# The depth of leaf for which the number of trees is chosen. Pairs in shallower leaves are found more surely.
+# Whatever is still crowded at this depth counts as dense. Pairs in shallower leaves are found more surely than planned.
 PLANNED_DEPTH = 12
 # A node is dense if its documents agree, on average, in this share of the similarity sought.
 _DENSE_SHARE = 0.8
 _WITNESSES = 16
-# Whatever is still crowded at this depth counts as dense, and so is compared exhaustively.
-_LAST_DEPTH = 64
 
 
 class Leaves(NamedTuple):
@@ -65,13 +64,11 @@ def grow_trees(documents: DataFrame, signatures: DataFrame, similarity: float, t
     small, dense, about = [], [], None
     for depth in count(LEVELS_PER_PASS, LEVELS_PER_PASS):
         members = materialize(_descend(descending, similarity), f"level-{depth}", about)
-        shared = materialize(_in_shared_nodes(members), f"shared-{depth}", about)
-        # Many trees end in the same small leaf. Named after its members, it need be compared only once.
-        small.append(shared.where(F.col("size") <= node_size).select(F.col("roster").alias("node"), "size", "doc_id"))
-        crowded = shared.where(F.col("size") > node_size).select("node", "size", "doc_id")
+        finished, crowded = split_by_size(members, node_size, about)
+        small.append(finished)
         if not (about := crowded.count()):
             break
-        least_agreement = _DENSE_SHARE * similarity if depth < _LAST_DEPTH else 0
+        least_agreement = _DENSE_SHARE * similarity if depth < PLANNED_DEPTH else 0
         verdicts = materialize(_density(crowded, signatures, least_agreement, about), "density", about)
         judged = lookup(crowded, verdicts, ["node"], "doc_id", "left", about)
         judged = materialize(judged, f"crowded-{depth}", about)
@@ -83,13 +80,19 @@ def grow_trees(documents: DataFrame, signatures: DataFrame, similarity: float, t
     return Leaves(reduce(DataFrame.union, small), reduce(DataFrame.union, dense, crowded.limit(0)))
 
 
-def _in_shared_nodes(members: DataFrame) -> DataFrame:
-    """The members of nodes of two or more, with their node's ``size`` and a hash of its whole ``roster``."""
+def split_by_size(members: DataFrame, node_size: int, about: int | None) -> tuple[DataFrame, DataFrame]:
+    """The stored ``members`` of small nodes of two or more, and those of larger nodes, with their node's ``size``.
+
+    The latter keep all their columns.
+    """
     marks = F.shiftrightunsigned(F.xxhash64("doc_id"), 36)
     scanned = Slices.of(members, ["node"], ["doc_id"]).scan(
         members, size=overall_sum(F.lit(1)), least=overall_min("doc_id"), marks=overall_sum(marks)
     )
-    return scanned.where("size > 1").selectExpr("node", "size", "doc_id", "xxhash64(size, least, marks) AS roster")
+    shared = scanned.where("size > 1").selectExpr(*members.columns, "size", "xxhash64(size, least, marks) AS roster")
+    shared, is_small = materialize(shared, "shared-nodes", about), F.col("size") <= node_size
+    # Many paths end in the same small leaf. Named after its members, it need be compared only once.
+    return shared.where(is_small).selectExpr("roster AS node", "doc_id", "size"), shared.where(~is_small).drop("roster")
 
 
 def _density(crowded: DataFrame, signatures: DataFrame, least_agreement: float, about: int) -> DataFrame:

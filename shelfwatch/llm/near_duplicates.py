@@ -4,13 +4,14 @@
 2. ``chosen_paths`` branches the signatures in independent trees until the nodes are small or dense.
 3. Each member of a dense leaf is compared with a central member, its *hub*. That settles the bulk of a large group
    of near copies in linear time, since documents known to be connected need no further comparison.
-4. Every leaf is compared exhaustively. In a small one, signatures first rule out the hopeless pairs. In a dense
-   one, documents form blocks, and each block that is not settled meets all others.
-5. Those comparisons are on full sets, in *tiles* of two blocks of bounded size. The tiles are the same for all
-   trees, so a pair found many times is confirmed once. Only spanning links leave a tile.
-6. Connected components of all links give the groups.
-
-Texts move only in steps 3 and 5, and only those of candidates. No step writes out the pairs of a group.
+4. Where that leaves a dense leaf divided, exact ``prefix_lists`` take its place. Long lists are settled by hubs once
+   more, and in what is still long, each block of documents that is not settled meets the others.
+5. Small leaves and short lists are compared exhaustively, after signatures have ruled out the hopeless pairs.
+6. All comparisons are on full sets, in *tiles* of two blocks, which are bounded in documents and in shingles. The
+   tiles are the same for all trees, so a pair found many times is confirmed once. Only spanning links leave a tile.
+7. Connected components of all links give the groups.
+
+Texts move only to tiles, and only those of candidates. No step writes out the pairs of a group.
 """
 
 import math
@@ -23,14 +24,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.chosen_paths import Leaves, grow_trees, signature_matrix, trees_for
+from shelfwatch.llm.chosen_paths import Leaves, grow_trees, signature_matrix, split_by_size, trees_for
+from shelfwatch.llm.prefix_lists import prefix_lists, undecided
 from shelfwatch.llm.shingle_sets import SIGNATURE_TOKENS, ShingleSets
 from shelfwatch.llm.tables import drop_ids, filter_keys, keep_ids
 from shelfwatch.llm.tasks import map_chunks, map_groups, run_bounds
 from shelfwatch.llm.words import cut_bytes
 from shelfwatch.operators.components import connected_components
-from shelfwatch.operators.slices import lookup
-from shelfwatch.sources.workspace import count_rows, materialize, scratch_path, short_lived_tables, write_and_read
+from shelfwatch.operators.slices import Slices, lookup
+from shelfwatch.sources.tables import empty_table
+from shelfwatch.sources.workspace import count_rows, materialize, short_lived_tables
 
 # A pair goes on to the exact comparison unless its signatures fall short by more standard deviations than this.
 _SIGNATURE_MARGIN = 4.5
@@ -44,9 +47,11 @@ class Settings:
     percent: int = 80
     """Two documents are linked if their sets share at least this much of their union."""
     recall: float = 0.999
-    """The chance to find a link of just that similarity in a leaf at ``chosen_paths.PLANNED_DEPTH``."""
+    """The least chance that a pair of just that similarity shares a leaf."""
     node_size: int = 256
     """Nodes up to this size are not branched further. A tile holds about twice as many documents at most."""
+    block_shingles: int = 1_000_000
+    """A block of long documents is divided until it has about this many shingles, or a single document."""
 
     @property
     def similarity(self) -> float:
@@ -62,9 +67,8 @@ def find_near_duplicates(documents: DataFrame, settings: Settings = Settings())
     equal id are one document, linked through any of their texts. A row with a null id is linked with nothing, has a
     null component and is kept. Other input columns are ignored, whatever their names.
     """
-    spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-    with short_lived_tables(spark):
+    with short_lived_tables(documents.sparkSession) as keep:
         sketches = materialize(_sketch(texts, settings), "sketches")
         total = count_rows(sketches)
         comparable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -74,7 +78,7 @@ def find_near_duplicates(documents: DataFrame, settings: Settings = Settings())
         copies = _exact_copies(comparable, total)
         distinct = comparable.join(filter_keys(copies, "doc_id", "digest"), ["doc_id", "digest"], "anti")
 
-        signatures, trees = comparable.select("doc_id", "signature"), trees_for(settings.recall, settings.similarity)
+        signatures, trees = comparable.drop("digest"), trees_for(settings.recall, settings.similarity)
         leaves = grow_trees(distinct, signatures, settings.similarity, trees, settings.node_size)
         links = _links(leaves, signatures, total, texts, settings).union(copies.select("doc_id", "first"))
 
@@ -85,7 +89,7 @@ def find_near_duplicates(documents: DataFrame, settings: Settings = Settings())
         result = sketches.join(grouped, "doc_id", "left").select(
             "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
         )
-        return write_and_read(result, scratch_path(spark, "near-duplicates"))
+        return keep(result, "near-duplicates")
 
 
 def drop_near_duplicates(documents: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -113,59 +117,128 @@ def _exact_copies(sketches: DataFrame, total: int) -> DataFrame:
 
 def _links(leaves: Leaves, signatures: DataFrame, total: int, texts: DataFrame, settings: Settings) -> DataFrame:
     """Confirmed ``left`` and ``right`` ids that connect whatever similar pairs share a leaf."""
-    # A document's home is the block with which it travels to exact comparisons. By default that is its largest leaf.
-    places = leaves.small.groupBy("doc_id").agg(F.max_by("node", _rank("size", "node")).alias("home"))
-    places = places.withColumn("label", F.col("doc_id"))
-    calls = []
+    search = _Search(leaves, signatures, texts, settings)
     if dense_rows := leaves.dense.count():
-        followers, dense_calls = _settle(leaves.dense, dense_rows, texts, settings)
-        places = places.join(followers, "doc_id", "anti").unionByName(followers)
-        calls.append(dense_calls)
-    places = materialize(places, "places", total)
-
-    described = places.join(keep_ids(signatures, places), "doc_id")
-    calls.append(_candidates(leaves.small.distinct().join(described, "doc_id"), settings.similarity))
-    tile = F.xxhash64(F.least("home", "partner"), F.greatest("home", "partner")).alias("tile")
-    tiles = reduce(DataFrame.unionByName, calls).select(tile, F.lit(0).alias("rank"), "doc_id").distinct()
-    settled = places.where("doc_id != label").select("doc_id", "label")
-    return _confirm(materialize(tiles, "tiles", total), texts, settings).union(settled)
+        search.resolve_dense(leaves.dense, dense_rows)
+    return search.links(total)
 
 
-def _settle(dense: DataFrame, rows: int, texts: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
-    """Compare the members of dense leaves, which take so many ``rows``, with their hubs.
+class _Search:
+    """The comparisons that are still to be made, and the links that are known.
 
-    Returns each member's ``home`` and ``label``, where equal labels are connected, and the ``partner`` homes that
-    it still has to meet.
+    Documents of equal ``label`` are known to be connected. A document's ``home`` is the block with which it travels to
+    tiles, and a *call* sends it to the tile of its home and a ``partner`` home.
     """
 
-    def with_homes(members: DataFrame, *group: str) -> DataFrame:
-        """Deal the members of each group into blocks of about a node's size."""
-        blocks = members.groupBy(*group).agg(F.ceil(F.count("*") / settings.node_size).alias("blocks"))
-        home = F.xxhash64(*group, F.pmod(F.xxhash64("doc_id"), "blocks"))
-        return lookup(members, blocks, group, "doc_id").withColumn("home", home)
-
-    # The more of a group's nodes a document is in, and the larger they are, the closer it is to the group's centre.
-    weighed = dense.withColumn("weight", F.sum("size").over(Window.partitionBy("doc_id")))
-    pivots = weighed.groupBy("node").agg(F.max(F.struct("weight", "doc_id")).alias("pivot"))
-    led = materialize(lookup(dense, pivots, ["node"], "doc_id", row_count=rows), "dense", rows)
-    hubs = materialize(led.groupBy("doc_id").agg(F.max("pivot").doc_id.alias("hub")), "hubs", rows)
-
-    tiles = with_homes(hubs, "hub").selectExpr("home AS tile", "posexplode(array(hub, doc_id)) AS (rank, doc_id)")
-    links = _confirm(materialize(tiles.distinct(), "tiles", rows), texts, settings).where("left != right")
-    labels = links.groupBy(F.col("left").alias("doc_id")).agg(F.min("right").alias("label"))
-    labelled = hubs.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-    labelled = materialize(labelled.withColumn("settled", F.col("label") == F.col("hub")), "labels", rows)
-    followers = materialize(with_homes(labelled, "hub", "settled").select("doc_id", "home", "label"), "homes", rows)
-
-    # Homes that are wholly connected to a leaf's pivot need not meet each other there.
-    is_open = F.bool_or(F.col("label") != F.col("pivot.doc_id")).alias("is_open")
-    present = materialize(led.join(followers, "doc_id").groupBy("node", "home").agg(is_open), "dense-homes", rows)
-    meetings = (
-        lookup(present, present.where("is_open").selectExpr("node", "home AS partner"), ["node"], "home")
-        .selectExpr("stack(2, home, partner, partner, home) AS (home, partner)")
-        .distinct()
-    )
-    return followers, followers.join(meetings, "home").drop("label")
+    def __init__(self, leaves: Leaves, signatures: DataFrame, texts: DataFrame, settings: Settings):
+        self._signatures, self._texts, self._settings = signatures, texts, settings
+        self._small = leaves.small.withColumn("is_list", F.lit(False))
+        self._followers = empty_table(texts.sparkSession, "doc_id bigint, home bigint, label bigint")
+        self._listed = empty_table(texts.sparkSession, "doc_id bigint")
+        self._calls: list[DataFrame] = []
+        self._known_links: list[DataFrame] = []
+
+    def resolve_dense(self, dense: DataFrame, rows: int) -> None:
+        """Reduce dense leaves, which take so many ``rows``, to known links, short lists and calls."""
+        # The more of a group's nodes a document is in, and the larger they are, the closer it is to the group's centre.
+        self._settle(dense, F.sum("size").over(Window.partitionBy("doc_id")), rows)
+        labels = dense.join(self._followers, "doc_id").groupBy("node").agg(F.expr("min(label) < max(label) AS differ"))
+        in_divided_leaves = lookup(dense, labels.where("differ"), ["node"], "doc_id", "semi", rows)
+        self._listed = materialize(in_divided_leaves.select("doc_id").distinct(), "listed", rows)
+        if not count_rows(self._listed):
+            return
+
+        sets = _sets(keep_ids(self._texts, self._listed), self._settings)
+        long_lists, rows = self._set_short_lists_aside(prefix_lists(sets, self._settings.percent))
+        if rows:
+            self._settle(long_lists, F.col("reach") - F.col("n_shingles"), rows)
+            long_lists, rows = self._set_short_lists_aside(long_lists)
+        if rows:
+            self._call_open_blocks(long_lists, rows)
+
+    def links(self, total: int) -> DataFrame:
+        """Make the remaining comparisons among ``total`` documents, and return all links."""
+        # Unless a document follows a hub, its home is its largest small leaf.
+        largest = F.max_by("node", _rank("size", "node")).alias("leaf"), F.max("size").alias("leaf_size")
+        places = materialize(self._small.groupBy("doc_id").agg(*largest), "places", total)
+        members = (
+            places.join(keep_ids(self._signatures, places), "doc_id")
+            .join(self._followers, "doc_id", "left")
+            .join(self._listed.withColumn("is_listed", F.lit(True)), "doc_id", "left")
+            .join(self._small.distinct(), "doc_id")
+            .select(
+                *("node", "doc_id", "signature"),
+                F.coalesce("home", self._block(F.col("leaf"), F.col("leaf_size"))).alias("home"),
+                F.coalesce("label", "doc_id").alias("label"),
+                F.expr("is_listed IS NOT NULL AND NOT is_list AS is_listed_elsewhere"),
+            )
+        )
+        calls = reduce(DataFrame.unionByName, self._calls, _candidates(members, self._settings.similarity))
+        tile = F.xxhash64(F.least("home", "partner"), F.greatest("home", "partner")).alias("tile")
+        tiles = materialize(calls.select(tile, F.lit(0).alias("rank"), "doc_id").distinct(), "tiles", total)
+        return reduce(DataFrame.union, self._known_links, _confirm(tiles, self._texts, self._settings))
+
+    def _settle(self, members: DataFrame, centrality: Column, rows: int) -> None:
+        """Compare each of some nodes' stored ``members`` with the most central member of any of its nodes."""
+        weighed = members.withColumn("weight", centrality)
+        pivots = weighed.groupBy("node").agg(F.max(F.struct("weight", "doc_id")).alias("pivot"))
+        led = lookup(members, pivots, ["node"], "doc_id", row_count=rows)
+        hubs = led.groupBy("doc_id").agg(F.max("pivot").doc_id.alias("hub")).join(self._signatures, "doc_id")
+        hubs = materialize(hubs.groupBy("doc_id", "hub").agg(F.sum("n_shingles").alias("n_shingles")), "hubs", rows)
+
+        hub_first = "posexplode(array(hub, doc_id)) AS (rank, doc_id)"
+        tiles = self._with_homes(hubs, "hub").selectExpr("home AS tile", hub_first)
+        links = _confirm(materialize(tiles.distinct(), "tiles", rows), self._texts, self._settings)
+        firsts = links.where("left != right").groupBy(F.col("left").alias("doc_id")).agg(F.min("right").alias("first"))
+        reached = hubs.join(firsts, "doc_id", "left").withColumn("first", F.coalesce("first", "doc_id"))
+        reached = materialize(reached.withColumn("settled", F.col("first") == F.col("hub")), "reached", rows)
+
+        # A document takes the label of the one that it reached. Its earlier label stays among the known links.
+        earlier = self._followers.selectExpr("doc_id AS first", "label")
+        homed = self._with_homes(reached, "hub", "settled")
+        labelled = Slices.of(reached, ["first"], ["doc_id"]).join(homed, earlier, "left")
+        followers = materialize(labelled.selectExpr("doc_id", "home", "coalesce(label, first) AS label"), "homes", rows)
+        self._known_links.append(followers.where("doc_id != label").select("doc_id", "label"))
+        self._followers = followers.union(self._followers.join(followers, "doc_id", "anti"))
+
+    def _set_short_lists_aside(self, entries: DataFrame) -> tuple[DataFrame, int]:
+        """Drop what the labels decide, and treat short lists as small leaves. Returns the rest, and its count."""
+        entries = undecided(entries, self._followers)
+        if not (rows := count_rows(entries)):
+            return entries, 0
+        short_lists, long_lists = split_by_size(entries, self._settings.node_size, rows)
+        self._small = self._small.union(short_lists.withColumns({"node": F.xxhash64("node"), "is_list": F.lit(True)}))
+        return long_lists, long_lists.count()
+
+    def _call_open_blocks(self, lists: DataFrame, rows: int) -> None:
+        members = lists.join(self._followers, "doc_id")
+        blocks = materialize(members.groupBy("node", "home").agg(F.bool_or("is_open").alias("is_open")), "blocks", rows)
+        meetings = (
+            lookup(blocks, blocks.where("is_open").selectExpr("node", "home AS partner"), ["node"], "home")
+            .selectExpr("stack(2, home, partner, partner, home) AS (home, partner)")
+            .distinct()
+        )
+        self._calls.append(members.select("doc_id", "home").distinct().join(meetings, "home"))
+
+    def _with_homes(self, members: DataFrame, *group: str) -> DataFrame:
+        """Deal the stored members of each group into blocks of about a node's size."""
+        blocks = F.ceil(F.col("count") / self._settings.node_size)
+        home = self._block(F.xxhash64(*group, F.pmod(F.xxhash64("doc_id"), blocks)), F.col("count") / blocks)
+        return lookup(members, members.groupBy(*group).count(), group, "doc_id").withColumn("home", home)
+
+    def _block(self, whole: Column, members: Column) -> Column:
+        """A document's part of a block of so many ``members``. The longer the document, the fewer share its part."""
+        excess = F.greatest(members * F.col("n_shingles") / self._settings.block_shingles, F.lit(1))
+        parts = F.pow(2, F.ceil(F.log2(excess))).cast("bigint")
+        return F.xxhash64(whole, parts, F.pmod(F.xxhash64(whole, "doc_id"), parts))
+
+
+def _sets(texts: DataFrame, settings: Settings) -> DataFrame:
+    def list_shingles(chunk: pa.RecordBatch) -> list:
+        sets = ShingleSets.of(chunk["text"], settings.shingle_words)
+        return [chunk["doc_id"], pa.ListArray.from_arrays(sets.offsets, sets.hashes.view(np.int64))]
+
+    return map_chunks(texts, list_shingles, "doc_id bigint, shingles array<bigint>")
 
 
 def _rank(size: str, node: str) -> Column:
@@ -174,13 +247,16 @@ def _rank(size: str, node: str) -> Column:
 
 
 def _candidates(members: DataFrame, similarity: float) -> DataFrame:
-    """Compare all signatures in each small node, and give both sides of a promising pair the other's home."""
+    """Compare all signatures in each small node, and give both sides of a promising pair the other's home.
+
+    Pairs of equal label are connected already, and pairs that are both listed are left to the prefix lists.
+    """
     deviation = math.sqrt(similarity * (1 - similarity) * SIGNATURE_TOKENS)
     least_agreement = similarity * SIGNATURE_TOKENS - _SIGNATURE_MARGIN * deviation
 
     def candidates(chunk: pa.RecordBatch) -> list:
         nodes, labels, homes = (chunk[name].to_numpy() for name in ("node", "label", "home"))
-        tokens = signature_matrix(chunk["signature"])
+        tokens, is_listed = signature_matrix(chunk["signature"]), np.asarray(chunk["is_listed_elsewhere"])
         distinct_homes, home_numbers = np.unique(homes, return_inverse=True)
         calls, lefts = [], np.arange(len(chunk))
         # Pairing each row with the one so many rows further covers all nodes of the chunk at once.
@@ -188,6 +264,7 @@ def _candidates(members: DataFrame, similarity: float) -> DataFrame:
             lefts = lefts[lefts < len(chunk) - distance]
             lefts = lefts[nodes[lefts] == nodes[lefts + distance]]
             left = lefts[labels[lefts] != labels[lefts + distance]]
+            left = left[~(is_listed[left] & is_listed[left + distance])]
             left = left[(tokens[left] == tokens[left + distance]).sum(1, dtype=np.uint16) >= least_agreement]
             right = left + distance
             calls += [left * len(chunk) + home_numbers[right], right * len(chunk) + home_numbers[left]]

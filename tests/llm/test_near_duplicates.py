@@ -1,15 +1,19 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
+import random
+
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
-from shelfwatch.llm import tasks
-from shelfwatch.llm.chosen_paths import trees_for
+from shelfwatch.llm import chosen_paths, near_duplicates, tasks
+from shelfwatch.llm.chosen_paths import grow_trees, trees_for
 from shelfwatch.llm.near_duplicates import Settings, find_near_duplicates
 from shelfwatch.llm.queries import near_duplicate_groups
 from shelfwatch.llm.shingle_sets import ShingleSets
 from tests.llm.samples import ODD_TEXTS, documents, edited, plain_groups, prose
-from tests.support import records, stored_records, tuples
+from tests.support import records, stored_records, table, tuples
 
 
 def numbered(prefix: str, start: int, stop: int) -> str:
@@ -38,6 +42,64 @@ def test_large_groups_with_fringes_and_a_common_passage(spark):
     assert tuples(found) == plain_groups(texts, 2)
 
 
+@pytest.fixture
+def tile_sizes(monkeypatch):
+    """The number of texts sent to each tile."""
+    sizes, confirm = [], near_duplicates._confirm
+
+    def counting(tiles, *rest):
+        sizes.extend(count for (count,) in tuples(tiles.groupBy("tile").count(), "count"))
+        return confirm(tiles, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_confirm", counting)
+    return sizes
+
+
+def test_pages_from_one_template_cost_linear_work_and_their_true_pairs_are_found(spark, tile_sizes):
+    sent = []
+    for count in (2000, 8000):
+        pages = [f"{prose(0, 85)} {prose(seed, 15)}" for seed in range(1, count + 1)]
+        twins = [edited(page, seed, 3) for seed, page in enumerate(pages[: count // 20])]
+        found = find_near_duplicates(documents(spark, enumerate(pages + twins)), Settings(shingle_words=2))
+        assert tuples(found, "doc_id", "component_id") == [(row, row % count) for row in range(count + len(twins))]
+        sent.append(sum(tile_sizes) - sum(sent))
+    assert sent[1] <= 5 * sent[0] <= 5 * 2 * 2000
+
+
+@pytest.mark.parametrize("family", ["own text of any length", "slots with few values", "excerpts"])
+def test_templates_whose_pages_link_only_in_part(spark, family):
+    chance, template = random.Random(1), prose(0, 90).split()
+
+    def page(seed: int) -> list[str]:
+        if family == "slots with few values":
+            return [word if place % 4 else f"{word}v{chance.randrange(2)}" for place, word in enumerate(template)]
+        if family == "excerpts":
+            return [*template[chance.randrange(12) : 90 - chance.randrange(12)], prose(seed, chance.randint(7, 10))]
+        return [*template, prose(seed, chance.randint(8, 20))]
+
+    texts = {seed: " ".join(page(seed)) for seed in range(1, 700)}
+    expected = plain_groups(texts, 2)
+    found = find_near_duplicates(documents(spark, texts.items()), Settings(shingle_words=2, node_size=16))
+    assert tuples(found) == expected and 1 < sum(kept for *_, kept in expected) < 600
+
+
+def test_tiles_of_long_documents_hold_few_of_them(spark, tile_sizes):
+    texts = {seed: edited(prose(seed // 60, 1000), seed, 5) for seed in range(80)}
+    found = find_near_duplicates(documents(spark, texts.items()), Settings(node_size=32, block_shingles=2000))
+    assert tuples(found) == plain_groups(texts, 5) and max(tile_sizes) <= 10
+
+
+def test_pairs_on_the_threshold_stay_together_down_to_the_deepest_leaves(spark, monkeypatch):
+    # With no node small or dense, every pair has to descend all the way.
+    monkeypatch.setattr(chosen_paths, "_DENSE_SHARE", 2)
+    texts = [numbered(f"p{pair}", 0, stop) for pair in range(1000) for stop in (80, 100)]
+    rows = enumerate(map(bytes, ShingleSets.of(pa.array(texts), 1).signatures()))
+    signatures = table(spark, "doc_id bigint, signature binary", rows)
+    leaves = grow_trees(signatures, signatures, 0.8, trees_for(0.999, 0.8), node_size=1).dense
+    together = leaves.groupBy("node", F.expr("doc_id DIV 2 AS pair")).agg(F.count_distinct("doc_id").alias("count"))
+    assert together.where("count = 2").select("pair").distinct().count() >= 990
+
+
 def test_empty_table(spark):
     assert records(find_near_duplicates(documents(spark, []))) == []
 
