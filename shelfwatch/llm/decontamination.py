@@ -20,11 +20,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.tables import drop_ids
+from shelfwatch.llm.tables import drop_rejected, with_stand_in_ids
 from shelfwatch.llm.tasks import map_partitions
 from shelfwatch.llm.words import Words, folding, offsets_of, ranges
-from shelfwatch.operators.slices import lookup
-from shelfwatch.sources.workspace import materialize, scratch_path, short_lived_tables, write_and_read
+from shelfwatch.operators.slices import Slices, lookup
+from shelfwatch.sources.workspace import count_rows, materialize, short_lived_tables
 
 DEFAULT_WINDOW_WORDS = 10
 DEFAULT_FILTER_BITS = 1 << 26
@@ -50,17 +50,18 @@ def find_contamination(
     null. So no documents give no rows, and an empty benchmark leaves all clean. Other input columns are ignored,
     whatever their names.
     """
-    spark = documents.sparkSession
     row_key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
     texts = documents.select(row_key.alias("doc"), "text")
-    with short_lived_tables(spark):
+    with short_lived_tables(documents.sparkSession) as keep:
         item_windows = materialize(_windows(benchmark, window_words), "windows")
         prefixes = materialize(_prefixes(item_windows, texts, filter_bits), "prefixes")
         scanned = materialize(_probe(texts, _ShingleFilter.of(prefixes, filter_bits), window_words), "probes")
         hits = materialize(_verify(scanned.where("shingle IS NOT NULL"), prefixes), "hits")
 
         sources = item_windows.select(F.concat_ws(" ", "words").alias("window"), "item_id").distinct()
-        items = lookup(hits.withColumn("doc_id", F.col("doc.doc_id")), sources, ["window"], "doc_id")
+        # However often a document repeats a window, it meets that window's items once.
+        held = hits.select("doc", "window", F.xxhash64("doc").alias("lot"))
+        items = Slices.of(held, ["window"], ["lot"], count_rows(hits)).join(held.distinct(), sources)
         items = items.groupBy("doc").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
         result = (
             scanned.where("shingle IS NULL")
@@ -74,15 +75,15 @@ def find_contamination(
                 F.col("n_hit").isNotNull().alias("contaminated"),
             )
         )
-        return write_and_read(result, scratch_path(spark, "contamination"))
+        return keep(result, "contamination")
 
 
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, window_words: int = DEFAULT_WINDOW_WORDS
 ) -> DataFrame:
-    """The rows, with all their columns, whose ``doc_id`` is not that of a contaminated one. Null counts as an id."""
-    found = find_contamination(documents, benchmark, window_words).where("contaminated").select("doc_id")
-    return drop_ids(documents, found)
+    """The clean rows, with all their columns. Rows of one id go together, and one without an id is judged alone."""
+    found = find_contamination(with_stand_in_ids(documents), benchmark, window_words)
+    return drop_rejected(documents, found.where("contaminated"))
 
 
 @dataclass(frozen=True)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.binding import let
 from shelfwatch.llm.language_model import LanguageModel
 from shelfwatch.llm.main_text import main_text
-from shelfwatch.llm.tables import drop_ids
+from shelfwatch.llm.tables import drop_rejected, with_stand_in_ids
 from shelfwatch.llm.tasks import map_chunks
 from shelfwatch.operators.slices import lookup
 from shelfwatch.sources.workspace import materialize
@@ -85,9 +85,9 @@ def identify_pages(pages: DataFrame, model: LanguageModel, fusion: Fusion = Fusi
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, fusion: Fusion = Fusion()) -> DataFrame:
-    """The rows, with all their columns, whose ``doc_id`` is not that of a rejected one. Null counts as an id."""
-    rejected = identify_documents(documents, model, fusion).where("NOT kept").select("doc_id")
-    return drop_ids(documents, materialize(rejected, "rejected"))
+    """The kept rows, with all their columns. Rows of one id go together, and one without an id is judged alone."""
+    rejected = identify_documents(with_stand_in_ids(documents), model, fusion).where("NOT kept").select("doc_id")
+    return drop_rejected(documents, materialize(rejected, "rejected"))
 
 
 def _rows(table: DataFrame, key: str, content: str, **evidence: Column) -> DataFrame:

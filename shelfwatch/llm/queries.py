@@ -11,7 +11,7 @@ from shelfwatch.llm.language import identify_documents, identify_pages
 from shelfwatch.llm.language_model import LanguageModel
 from shelfwatch.llm.main_text import extract_main_text
 from shelfwatch.llm.near_duplicates import Settings, find_near_duplicates
-from shelfwatch.llm.packing import cut_into_pieces, place_pieces
+from shelfwatch.llm.packing import assemble_sequences, cut_into_pieces, place_pieces
 from shelfwatch.llm.periodic_runs import collapse_periodic_runs
 from shelfwatch.llm.pii import replace_personal_data
 from shelfwatch.llm.quality import apply_quality_rules
@@ -165,8 +165,12 @@ def periodic_run_digests(documents: DataFrame) -> DataFrame:
 
 def piece_layout(documents: DataFrame) -> DataFrame:
     """Pack documents, carrying a checksum of each piece in place of its ids."""
-    pieces = cut_into_pieces(documents, Vocabulary.load(documents.sparkSession, "byte_bpe_50k.json"), end_id=0)
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return place_pieces(_pieces(documents).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def token_sequences(documents: DataFrame) -> DataFrame:
+    """The sequences that ``piece_layout`` describes for the same documents, with their ids."""
+    return assemble_sequences(place_pieces(_pieces(documents)))
 
 
 def surrogate_key(spark: SparkSession) -> bytes:
@@ -177,5 +181,9 @@ def surrogate_key(spark: SparkSession) -> bytes:
     return (key or _TRIAL_KEY).encode()
 
 
+def _pieces(documents: DataFrame) -> DataFrame:
+    return cut_into_pieces(documents, Vocabulary.load(documents.sparkSession, "byte_bpe_50k.json"), end_id=0)
+
+
 def _spread(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spread(read_corpus(spark, data_dir, table))

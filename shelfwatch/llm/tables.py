@@ -23,12 +23,22 @@ def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def keep_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is in the stored table ``ids``. Null counts as an id."""
-    return _filter_by_id(documents, ids, "semi")
+    return _filter_by_id(documents, documents["doc_id"], ids, "semi")
 
 
 def drop_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in the stored table ``ids``. Null counts as an id."""
-    return _filter_by_id(documents, ids, "anti")
+    return _filter_by_id(documents, documents["doc_id"], ids, "anti")
+
+
+def with_stand_in_ids(documents: DataFrame) -> DataFrame:
+    """Give the rows without a ``doc_id`` a hash of their text for one, so that each can be judged on its own."""
+    return documents.withColumn("doc_id", _id_or_stand_in(documents))
+
+
+def drop_rejected(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """Like ``drop_ids``, for ids that come from judging ``with_stand_in_ids(documents)``."""
+    return _filter_by_id(documents, _id_or_stand_in(documents), ids, "anti")
 
 
 def filter_keys(stored: DataFrame, *columns: Column | str) -> DataFrame:
@@ -37,7 +47,11 @@ def filter_keys(stored: DataFrame, *columns: Column | str) -> DataFrame:
     return F.broadcast(keys) if count_rows(stored) <= MAX_BROADCAST_IDS else keys.distinct()
 
 
-def _filter_by_id(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+def _id_or_stand_in(documents: DataFrame) -> Column:
+    return F.coalesce(documents["doc_id"].cast("bigint"), F.xxhash64(documents["text"]))
+
+
+def _filter_by_id(documents: DataFrame, own_id: Column, ids: DataFrame, how: str) -> DataFrame:
     """With few ids the documents stay where they are. Otherwise both sides shuffle."""
     listed = filter_keys(ids, F.col("doc_id").alias("listed_id"))
-    return documents.join(listed, documents["doc_id"].eqNullSafe(listed["listed_id"]), how)
+    return documents.join(listed, own_id.eqNullSafe(listed["listed_id"]), how)

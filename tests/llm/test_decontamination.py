@@ -6,6 +6,7 @@ import pytest
 
 from shelfwatch.llm.decontamination import find_contamination
 from shelfwatch.llm.queries import benchmark_contamination
+from shelfwatch.operators.slices import Slices
 from tests.llm.samples import ODD_TEXTS, cluttered, documents, plain_search, prose
 from tests.support import records, stored_records, tuples
 
@@ -37,6 +38,14 @@ def test_odd_rows_with_a_full_and_a_sparse_filter(spark, filter_bits):
     assert sorted(found, key=repr) == sorted(plain_search(rows, items), key=repr)
 
 
+def test_a_repeated_window_meets_its_items_once(spark, monkeypatch):
+    joined, join = [], Slices.join
+    monkeypatch.setattr(Slices, "join", lambda *sides: joined.append((rows := join(*sides)).count()) or rows)
+    items = cluttered(spark, ITEMS, [(number, "0 " * 10) for number in range(1000)])
+    found = find_contamination(documents(spark, [(1, "0 " * 20_000)]), items)
+    assert tuples(found, "n_hit", "item_ids") == [(20_000, list(range(1000)))] and max(joined) <= 20_000
+
+
 def test_empty_tables(spark):
     assert records(find_contamination(documents(spark, []), cluttered(spark, ITEMS, [(1, "a")]))) == []
     assert tuples(find_contamination(documents(spark, [(1, "a")]), cluttered(spark, ITEMS, []))) == [

@@ -1,5 +1,9 @@
 """Language identification: held-out accuracy, and the effect of each kind of evidence."""
 
+import random
+
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfwatch.llm.language import Fusion, identify_documents, identify_pages
@@ -41,6 +45,32 @@ def test_markup_suffix_and_neighbours_decide_what_the_text_leaves_open(spark, mo
     assert [row[1:] for row in found[: len(cases)]] == [(language, language != "und") for *_, language in cases]
 
 
+def test_posteriors_equal_a_plain_computation(spark, model):
+    chance, classes = random.Random(1), ["de", "fr", "und"]
+    hosts = [(chance.choice("ab"), chance.choice(["x.de", "y.fr", "z.com", "z.com"])) for _ in range(60)]
+    declared = [chance.choice(["de", "fr", "ja", ""]) for _ in hosts]
+    texts = [chance.choice([SHARED, SHARED, "baba", "kiki zozo", "zo", GERMAN]) for _ in hosts]
+
+    def likelihoods(claim: str, accuracy: float) -> list[float]:
+        return [accuracy if name == claim else (1 - accuracy) / 2 for name in classes]
+
+    own = np.exp(np.pad(model.log_likelihoods(pa.array(texts))[0].astype(np.longdouble), ((0, 0), (0, 1))))
+    own *= [likelihoods(claim, 0.85) for claim in declared]
+    own *= [likelihoods(site.partition(".")[2], 0.7) for _, site in hosts]
+    own /= own.sum(axis=1, keepdims=True)
+    expected = []
+    for row, host in enumerate(hosts):
+        prior = np.full(3, 1 / 3)
+        for level in (2, 1, 0):
+            peers = [other for other, theirs in enumerate(hosts) if other != row and theirs[level:] == host[level:]]
+            prior = (own[peers].sum(axis=0) + 10 * prior) / (len(peers) + 10)
+        posterior = own[row] * prior / (own[row] @ prior)
+        expected.append((row, classes[posterior.argmax()], pytest.approx(float(posterior.max()), abs=1e-5)))
+
+    pages = [(row, "http://%s.%s/" % hosts[row], f"<html lang='{declared[row]}'><p>{texts[row]}") for row in range(60)]
+    assert tuples(identify_pages(cluttered(spark, PAGES, pages), model).drop("kept")) == expected
+
+
 def test_odd_rows(spark, model):
     texts = [None, "", "123 ?!", "совсем другой язык здесь", GERMAN * 20_000, FRENCH.upper(), FRENCH, SHARED]
     rows = [(number, text, "de", None) for number, text in enumerate(texts)]
