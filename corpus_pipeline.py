@@ -2,10 +2,12 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder, which supplies the
 labelled documents for the language model and the benchmark. All but the last return the columns of ``documents``
-and no others. Nulls pass through unless a stage says otherwise, rows of equal id stay or go together, and an empty
-table gives an empty table.
+and no others, so extra columns are ignored whatever their names. Nulls pass through unless a stage says otherwise.
+Rows of equal id stay or go together, a row without an id is judged alone, and an empty table gives an empty table.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,39 +16,54 @@ from shelfwatch.llm.language import keep_identified
 from shelfwatch.llm.language_model import LanguageModel
 from shelfwatch.llm.near_duplicates import drop_near_duplicates
 from shelfwatch.llm.pii import replace_personal_data
-from shelfwatch.llm.queries import piece_layout, surrogate_key
+from shelfwatch.llm.queries import piece_layout, surrogate_key, token_sequences
 from shelfwatch.llm.tables import read_corpus
-from shelfwatch.sources.tables import spread
+from shelfwatch.sources.tables import spread, table_path
 from shelfwatch.sources.workspace import materialize, scratch_path, short_lived_tables, write_and_read
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language is unknown or doubtful, which includes null, empty and letterless texts."""
+    """Drop the documents whose language is unknown or doubtful, which includes null, empty and letterless texts.
+
+    Every word of a long text counts. A text on which two languages tie is doubtful, unless its source decides.
+    """
     model = LanguageModel.fit(read_corpus(spark, sf_dir, "documents"))
     return keep_identified(_documents(docs), model)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, at 80% of five-word shingles, keep the least id. Wordless texts all stay."""
+    """Of each group of near duplicates, at 80% of five-word shingles, keep the least id. Wordless texts all stay.
+
+    Every shingle of a long text counts, a pair at exactly 80% is linked, and a row without an id always stays.
+    """
     return drop_near_duplicates(_documents(docs))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    A long text is searched to its end, and a null or empty one is clean. One item is enough, however many match.
+    """
     return drop_contaminated(_documents(docs), read_corpus(spark, sf_dir, "benchmark"))
 
 
 def use_surrogates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data, and bring ``n_chars`` up to date for the texts that change. No document is dropped."""
+    """Replace personal data, and bring ``n_chars`` up to date for the texts that change. No document is dropped.
+
+    A long text is searched to its end. Of two findings that overlap, the earlier and then the longer is replaced.
+    """
     replaced = replace_personal_data(_documents(docs), surrogate_key(spark))
     n_chars = F.when(F.size("entities") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return replaced.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of 2,048 tokens. A null text is just the end token."""
+    """Place every piece of every document in a sequence of 2,048 tokens. A null text is just the end token.
+
+    Only a text that is too long for one sequence is cut. Pieces of equal length are dealt out by a hash of their ids.
+    """
     return piece_layout(_documents(docs))
 
 
@@ -59,14 +76,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read again by the next."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the data folder's documents, and return where each piece lies in which sequence.
+
+    Each result is written as Parquet and read again by the next stage. The last two stay in ``folder``, by default a
+    new one in the shared scratch folder: the cleaned ``documents`` and their ``pieces``. All others are removed.
+    """
+    folder = folder or scratch_path(spark, "corpus")
+    logging.getLogger(__name__).info("The cleaned documents and their pieces go to %s", folder)
+    delivered = {"pii": "documents", "packing": "pieces"}
     docs = read_corpus(spark, sf_dir, "documents")
-    *filters, (last_name, last_stage) = STAGES
     with short_lived_tables(spark):
-        for name, stage in filters:
-            docs = materialize(stage(spark, docs, sf_dir), name)
-        return write_and_read(last_stage(spark, docs, sf_dir), scratch_path(spark, last_name))
+        for name, stage in STAGES:
+            rows = stage(spark, docs, sf_dir)
+            if name in delivered:
+                docs = write_and_read(rows, table_path(folder, delivered[name]))
+            else:
+                docs = materialize(rows, name)
+    return docs
+
+
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The token ids of every sequence that ``run`` has laid out in ``folder``, with the bounds of its documents."""
+    return token_sequences(_documents(read_corpus(spark, folder, "documents")))
 
 
 def _documents(docs: DataFrame) -> DataFrame:
