@@ -1,13 +1,15 @@
 """Each stage on its own input, and all stages in a row."""
 
 import re
+import zlib
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from shelfwatch.llm import tables
 from shelfwatch.llm.tables import CORPUS_TABLES
-from tests.llm.samples import cluttered, count_sequences, edited, plain_groups, plain_search
+from tests.llm.samples import checksum, cluttered, count_sequences, edited, plain_groups, plain_ids, plain_search
 from tests.support import records, stored_records, table, tuples
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -40,6 +42,12 @@ def test_stage_keeps_all_but_its_own_cases(spark, data_dir, rows, name, dropped)
     assert found == expected
 
 
+@pytest.mark.parametrize(("name", "rejected"), [("language_id", 4), ("decontamination", 5)])
+def test_a_rejected_row_without_an_id_takes_no_other_with_it(spark, data_dir, rows, name, rejected):
+    good, bad = ((None, *rows[number][1:]) for number in (0, rejected))
+    assert tuples(STAGES[name](spark, cluttered(spark, CORPUS_TABLES["documents"], [good, bad]), data_dir)) == [good]
+
+
 def test_last_stage_packs_every_row(spark, data_dir, rows):
     placed = records(STAGES["packing"](spark, cluttered(spark, CORPUS_TABLES["documents"], rows), data_dir))
     assert sum(piece["piece"] == 0 for piece in placed) == len(rows) and count_sequences(placed, 2048)
@@ -59,11 +67,24 @@ def test_ids_filter_alike_with_and_without_a_broadcast(spark, monkeypatch):
         assert tuples(tables.keep_ids(documents, ids)) == [(2,), (None,)]
 
 
-def test_whole_run(spark, data_dir):
+def test_whole_run_delivers_training_data_and_leaves_nothing_else(spark, data_dir, tmp_path):
     texts = {row["doc_id"]: row["text"] for row in stored_records(data_dir, "documents")}
     items = [tuple(item.values()) for item in stored_records(data_dir, "benchmark")]
     firsts = {doc_id for doc_id, *_, kept in plain_groups(texts, 5) if kept}
     expected = firsts - {doc_id for doc_id, _, hit, _ in plain_search(texts.items(), items) if hit}
-    placed = records(corpus_pipeline.run(spark, data_dir))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch = set(shared.glob("*/*/"))
+    placed = records(corpus_pipeline.run(spark, data_dir, str(tmp_path)))
+    assert set(shared.glob("*/*/")) == scratch
     differing = {piece["doc_id"] for piece in placed} ^ expected
     assert count_sequences(placed, 2048) and len(differing) < 20 and all(len(texts[key]) < 100 for key in differing)
+
+    cleaned = {row["doc_id"]: row["text"] for row in stored_records(tmp_path, "documents")}
+    assert any(text != texts[doc_id] for doc_id, text in cleaned.items())
+    ids = dict(zip(cleaned, plain_ids("byte_bpe_50k.json", cleaned.values(), 0)))
+    sequences = dict(tuples(corpus_pipeline.training_sequences(spark, str(tmp_path)), "sequence_id", "ids"))
+    assert sum(map(len, sequences.values())) == 4 * sum(map(len, ids.values()))
+    for piece in placed:
+        assert piece["ids_crc32"] == checksum(ids[piece["doc_id"]][piece["start"] :][: piece["length"]])
+        packed = sequences[piece["sequence_id"]][4 * piece["offset"] :][: 4 * piece["length"]]
+        assert piece["ids_crc32"] == zlib.crc32(packed)
