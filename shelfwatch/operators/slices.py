@@ -101,6 +101,11 @@ def overall_min(value: Column | str) -> Step:
     return _overall(value, F.min)
 
 
+def overall_max(value: Column | str) -> Step:
+    """The greatest ``value`` over all rows of the key."""
+    return _overall(value, F.max)
+
+
 def _overall(value: Column | str, aggregate: Callable[..., Column]) -> Step:
     everything = Window.unboundedPreceding, Window.unboundedFollowing
     return Step(
