@@ -3,7 +3,8 @@
 1. A task adds the postings of its documents to a *block* with a dictionary of its own, until memory is full.
 2. The block is spilled as a *run*, sorted by term within each hash shard and cut into *pages*.
 3. Spark brings the pages of a shard together in the order of their first terms, and a heap merges them. It opens
-   a page only when it reaches that term, so it holds one page per run, however long the runs are.
+   a page only when it reaches that term, so it holds one page per run at most. The shards grow in number with the
+   input, so those pages stay few or small however many runs there are.
 
 Texts are read once and never move. A term that is in every document costs one entry per run, and a language or a
 source with most of the documents is spread over all shards like any other.
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from shelfwatch.llm.tasks import map_partitions, run_bounds
+from shelfwatch.llm.tasks import map_partitions, pieces_of, run_bounds
 from shelfwatch.llm.words import Words, folding, offsets_of
 
 DEFAULT_BLOCK_BYTES = 48 << 20
@@ -32,6 +33,8 @@ Entry = tuple[bytes, int, list[str], list[int]]
 
 _LETTERS = folding(bytes(byte for byte in range(128) if not chr(byte).isalpha()))
 _PAGE_POSTINGS = 2048
+_INPUT_BYTES_PER_SHARD = 16 << 20
+_MOST_SHARDS = 1 << 23
 _ROWS_PER_BATCH = 20_000
 # Roughly what Python spends on a key of a dictionary, besides its characters.
 _KEY_BYTES = 120
@@ -53,7 +56,8 @@ def term_frequencies(documents: DataFrame, min_documents: int = 1, block_bytes:
     is a document, also a repeated one, and an empty table gives no rows. Other input columns are ignored.
     """
     texts = documents.select(*(F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source", "text")))
-    shards = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = pieces_of(texts, _INPUT_BYTES_PER_SHARD, _MOST_SHARDS)
 
     def index(chunks: Iterator[pa.RecordBatch]) -> Iterator[list]:
         block = _Block()
@@ -68,7 +72,7 @@ def term_frequencies(documents: DataFrame, min_documents: int = 1, block_bytes:
         rows = _frequencies(_read_pages(chunks), min_documents, shards)
         return (list(zip(*batch)) for batch in batched(rows, _ROWS_PER_BATCH))
 
-    pages = map_partitions(texts, index, _PAGES).repartitionById(shards, "shard")
+    pages = map_partitions(texts, index, _PAGES).repartitionById(tasks, F.col("shard") % tasks)
     merged = map_partitions(pages.sortWithinPartitions("shard", "lang", F.col("terms")[0]), merge, _FREQUENCIES)
     return merged.withColumn("term", F.col("term").cast("string"))
 

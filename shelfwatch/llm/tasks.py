@@ -41,6 +41,12 @@ def supply_package(spark: SparkSession) -> None:
     _supplied_applications.add(context.applicationId)
 
 
+def pieces_of(rows: DataFrame, piece_bytes: int, most: int) -> int:
+    """Into how many pieces of a size to cut rows, going by the planner's estimate; no fewer than a shuffle would."""
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return max(min(estimate // piece_bytes, most), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def arrow_schema(columns: str) -> pa.Schema:
     """The Arrow form of a list of columns in SQL."""
     return to_arrow_schema(StructType.fromDDL(columns))

@@ -75,19 +75,16 @@ def test_tiles_slices_and_shuffled_joins_change_nothing(spark, slice_rows, monke
     assert tuples(audited) == sorted(plain_audit(rows, 3))
 
 
-@pytest.mark.parametrize("block_bytes", [1, 1 << 30])
-def test_frequencies_do_not_depend_on_when_blocks_spill(spark, block_bytes):
+@pytest.mark.parametrize(("block_bytes", "shard_bytes"), [(1, 1 << 30), (1 << 30, 1 << 30), (1, 1)])
+def test_frequencies_do_not_depend_on_blocks_or_shards(spark, settings, monkeypatch, block_bytes, shard_bytes):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
+    monkeypatch.setattr("shelfwatch.llm.postings._INPUT_BYTES_PER_SHARD", shard_bytes)
     rows = skewed_rows(1500, 40, 200)
     expected = Counter((lang, term, source) for lang, source, text in rows for term in plain_words(text, TERM))
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
-    try:
-        found = records(term_frequencies(cluttered(spark, DOCUMENTS, rows), block_bytes=block_bytes))
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-    assert sorted(((row["lang"], row["term"], row["source"]), row["occurrences"]) for row in found) == sorted(
-        expected.items()
-    )
-    assert len({(row["lang"], row["term_id"]) for row in found}) == len({key[:2] for key in expected})
+    counted = term_frequencies(cluttered(spark, DOCUMENTS, rows), block_bytes=block_bytes)
+    found = tuples(counted, "lang", "term", "source", "occurrences", "term_id")
+    assert [(row[:3], row[3]) for row in found] == sorted(expected.items())
+    assert len({(row[0], row[-1]) for row in found}) == len({key[:2] for key in expected})
 
 
 def test_the_merge_holds_one_page_per_run():
