@@ -25,13 +25,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.llm import bit_packing, task_files
-from shelfwatch.llm.tasks import CHUNK_BYTES, map_partitions, run_bounds
+from shelfwatch.llm.tasks import CHUNK_BYTES, map_partitions, pieces_of, run_bounds
 from shelfwatch.llm.tokenizer import TOKEN_ID, Vocabulary
 from shelfwatch.llm.words import cut_bytes, offsets_of
 from shelfwatch.operators.slices import Slices, running_sum
 from shelfwatch.sources.workspace import materialize, short_lived_tables, write_and_read
 
 DEFAULT_BLOCK_TOKENS = 1 << 16
+_INPUT_BYTES_PER_FILE = 256 << 20
+_MOST_FILES = 1 << 15
+_ORDERING_CHARS = 64
 _FOOTER = struct.Struct("<5q8s")
 _MAGIC = b"TOKPACK1"
 _FILE_SUMMARY = "file string, first_doc_id bigint, last_doc_id bigint, n_documents bigint, n_tokens bigint"
@@ -45,8 +48,8 @@ def write_token_files(
     ``folder`` must be new or empty. Returns the manifest: one row per file, with the ``start`` of its ids.
 
     A null or empty text is just the end id, and a very long one spans many blocks. Null ids come first, rows of equal
-    id are ordered by text, and repeated rows are all written. An empty table gives a manifest without files. Other
-    input columns are ignored, whatever their names.
+    id are ordered by the start and then a hash of their text, and repeated rows are all written. An empty table gives
+    a manifest without files. Other input columns are ignored, whatever their names.
     """
     spark = documents.sparkSession
     uri = task_files.make_folder(spark, folder)
@@ -63,7 +66,9 @@ def write_token_files(
 
     # Texts are ordered before they are encoded, because choosing the ranges evaluates its input a second time.
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    order = "doc_id", F.substring("text", 1, _ORDERING_CHARS), F.xxhash64("text")
+    ranges = texts.repartitionByRange(pieces_of(texts, _INPUT_BYTES_PER_FILE, _MOST_FILES), *order)
+    ordered = ranges.sortWithinPartitions(*order)
     with short_lived_tables(spark):
         written = materialize(map_partitions(ordered, write_file, _FILE_SUMMARY), "token-files")
         placed = Slices.of(written, [], ["file"]).scan(written, end=running_sum("n_tokens"))
@@ -139,9 +144,9 @@ class TokenFile:
 
 def _write(
     stream: pa.NativeFile, encoded: Iterable[tuple[pa.Array, np.ndarray, np.ndarray]], bits: int, block_tokens: int
-) -> tuple[list[int | None], int]:
+) -> tuple[pa.Array, int]:
     """Stream chunks of document ids, token ids and offsets to a file. Returns all document ids and the token count."""
-    doc_ids, lengths, block_sizes, sums = [], [], [], []
+    id_parts, lengths, block_sizes, sums = [], [], [], []
 
     def write_blocks(ids: np.ndarray) -> None:
         for start in range(0, len(ids), block_tokens):
@@ -152,15 +157,16 @@ def _write(
 
     waiting = np.empty(0, TOKEN_ID)
     for chunk_doc_ids, ids, offsets in encoded:
-        doc_ids += chunk_doc_ids.to_pylist()
+        # A copy, since the column itself would keep the texts of its whole batch in memory.
+        id_parts.append(pa.concat_arrays([chunk_doc_ids]))
         lengths.append(np.diff(offsets))
         waiting = np.concatenate((waiting, ids))
         full, waiting = np.split(waiting, [len(waiting) - len(waiting) % block_tokens])
         write_blocks(full)
     write_blocks(waiting)
 
-    token_offsets = offsets_of(np.concatenate(lengths))
-    for part in (offsets_of(block_sizes), sums, [doc_id or 0 for doc_id in doc_ids], token_offsets):
+    doc_ids, token_offsets = pa.concat_arrays(id_parts), offsets_of(np.concatenate(lengths))
+    for part in (offsets_of(block_sizes), sums, doc_ids.fill_null(0), token_offsets):
         stream.write(np.asarray(part, "<i8").tobytes())
-    stream.write(_FOOTER.pack(bits, block_tokens, len(sums), len(doc_ids), doc_ids.count(None), _MAGIC))
+    stream.write(_FOOTER.pack(bits, block_tokens, len(sums), len(doc_ids), doc_ids.null_count, _MAGIC))
     return doc_ids, int(token_offsets[-1])
