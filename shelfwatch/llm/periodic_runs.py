@@ -44,7 +44,7 @@ def collapse_periodic_runs(
     ``min_words`` words and ``min_periods`` periods. Runs may overlap or nest, and are listed by start and then period.
     A word goes, with the white space before it, if any run holds it after its first period. All else stays as written.
 
-    A null or empty text has no runs and is returned as it is. A text of any length is searched whole, in about 150
+    A null or empty text has no runs and is returned as it is. A text of any length is searched whole, in about 120
     bytes of memory per word. Every input row gives one output row, also if it is repeated or its id is null, so an
     empty table gives none. Other input columns are ignored, whatever their names. Nothing is shuffled.
     """
@@ -77,7 +77,8 @@ def find_runs(symbols: np.ndarray) -> np.ndarray:
 
     The first and last symbols must occur nowhere else.
     """
-    squares = np.hstack(list(_branching_squares(SuffixArray.of(symbols))))
+    index = SuffixArray.of(symbols)
+    squares = np.hstack([some for slab in index.branchings() for some in _branching_squares(index, *slab)])
     ends, periods = squares[:, np.lexsort(squares[::-1])]
     found = [np.empty((3, 0), np.int64)]
     # Of the squares that end at one place, the shortest is primitive. Its run absorbs all that fit into it, and the
@@ -101,9 +102,10 @@ def _joined(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return symbols + np.repeat(alphabets, np.append(words.counts, 0) + 1), separators
 
 
-def _branching_squares(index: SuffixArray) -> Iterator[np.ndarray]:
-    """The ends and periods of all branching squares, some at a time."""
-    first, border, stop = index.branchings()
+def _branching_squares(
+    index: SuffixArray, first: np.ndarray, border: np.ndarray, stop: np.ndarray
+) -> Iterator[np.ndarray]:
+    """The ends and periods of the squares that branch at some borders, a slab at a time."""
     left_is_smaller = border - first <= stop - border
     smaller_first, sizes = np.where(left_is_smaller, first, border), np.minimum(border - first, stop - border)
     larger_first, larger_stop = np.where(left_is_smaller, border, first), np.where(left_is_smaller, stop, border)

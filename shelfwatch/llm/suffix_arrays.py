@@ -4,14 +4,15 @@ Every step works on whole arrays, and needs memory in proportion to the sequence
 also for a sequence of one repeated symbol.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 from shelfwatch.llm.tasks import run_bounds
 
-# The most symbols that are compared at once.
-SLAB_CELLS = 1 << 20
+# The most symbols, borders or suffixes that a step looks at in one go.
+SLAB_CELLS = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -31,17 +32,19 @@ class SuffixArray:
         starts, ranks = _sort_suffixes(symbols)
         return cls(starts, ranks, _common_prefixes(symbols, starts, ranks))
 
-    def branchings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every border between two children of an LCP interval, as the arrays ``first``, ``border`` and ``stop``.
+    def branchings(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Every border between two children of an LCP interval, in slabs of ``first``, ``border`` and ``stop``.
 
         The suffixes from ``first`` up to ``border`` are the interval's earlier children, and those from there up to
         ``stop`` its next child. Two suffixes from opposite sides share exactly ``common[border]`` symbols, and any
         two that share a symbol are on opposite sides of exactly one border.
         """
-        borders, size = np.flatnonzero(self.common), len(self.common)
-        depths, backwards = self.common[borders], np.append(self.common, 0)[::-1]
-        stops = size - _last_below(backwards, size - borders - 1, depths + 1)
-        return _last_below(self.common, borders - 1, depths), borders, stops
+        size, forwards, backwards = len(self.common), _minima(self.common), _minima(np.append(self.common, 0)[::-1])
+        for start in range(0, size, SLAB_CELLS):
+            borders = start + np.flatnonzero(self.common[start : start + SLAB_CELLS])
+            depths = self.common[borders]
+            stops = size - _last_below(backwards, size - borders - 1, depths + 1)
+            yield _last_below(forwards, borders - 1, depths), borders, stops
 
 
 def match_lengths(symbols: np.ndarray, ones: np.ndarray, others: np.ndarray, step: int) -> np.ndarray:
@@ -87,14 +90,23 @@ def _common_prefixes(symbols: np.ndarray, starts: np.ndarray, ranks: np.ndarray)
     return np.maximum.accumulate(match_ends)[starts] - starts
 
 
-def _last_below(values: np.ndarray, places: np.ndarray, limits: np.ndarray) -> np.ndarray:
+def _minima(values: np.ndarray) -> list[np.ndarray]:
+    """The values, the minima of their pairs, the minima of the pairs of those, and so on."""
+    levels = [values]
+    while len(levels[-1]) > 1:
+        levels.append(np.minimum(levels[-1][:-1:2], levels[-1][1::2]))
+    return levels
+
+
+def _last_below(minima: list[np.ndarray], places: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """For each place, the last one up to it whose value is below the limit. The first value is below all limits.
 
-    What is not found in two steps is sought among the minima of pairs, and so on.
+    What is not found in two steps is sought one level up.
     """
+    values, *coarser = minima
     found = places - (values[places] >= limits)
     pending = np.flatnonzero(values[found] >= limits)
     if len(pending):
-        pairs = _last_below(np.minimum(values[:-1:2], values[1::2]), (found[pending] - 1) // 2, limits[pending])
+        pairs = _last_below(coarser, (found[pending] - 1) // 2, limits[pending])
         found[pending] = 2 * pairs + (values[2 * pairs + 1] < limits[pending])
     return found
