@@ -22,6 +22,8 @@ _PROSE = HEADINGS | frozenset(
     figure figcaption details summary fieldset legend hgroup""".split()
 )
 _BLOCKS = REGIONS | _PROSE
+# The label of the regions that have no class, but a title of their own.
+TITLED = "titled"
 _WITHOUT_CONTENT = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FRAME = frozenset(("html", "head", "body"))
 # Elements whose content is not markup, and the pattern of their end.
@@ -40,6 +42,7 @@ _MARKUP = re.compile(
     re.S,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_HEADING_AHEAD = re.compile(r"\s*+<h[1-6]", re.I)
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _LONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
@@ -90,7 +93,7 @@ def read_blocks(page: str) -> tuple[list[TagPath], list[Block]]:
         if closes:
             reader.end(tag)
         elif tag not in _RAW_TEXT:
-            reader.start(tag, attributes)
+            reader.start(tag, attributes, tag in REGIONS and bool(_HEADING_AHEAD.match(page, position)))
         elif not attributes.endswith("/"):
             position = _RAW_TEXT[tag].search(page, position).start()
     reader.text(page[position:])
@@ -113,7 +116,7 @@ class _Reader:
 
     def text(self, raw: str) -> None:
         element = self._stack[-1]
-        if element.is_shown:
+        if element.is_shown and (self._pieces or not raw.isspace()):
             # Python refuses to read numbers of thousands of digits; eight are out of range already.
             text = html.unescape(_LONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw
             self._pieces.append(text)
@@ -129,7 +132,7 @@ class _Reader:
                 self.blocks.append(Block(self._stack[-1].path, text, self._link_chars, element.region))
             self._pieces, self._link_chars = [], 0
 
-    def start(self, tag: str, attributes: str) -> None:
+    def start(self, tag: str, attributes: str, is_headed: bool) -> None:
         if tag in _BLOCKS:
             self.end_block()
             while (innermost := self._stack[-1].path.tag) == "p" or innermost in _ENDS.get(tag, ()):
@@ -144,8 +147,12 @@ class _Reader:
         is_shown = is_shown and tag not in _UNSHOWN and not (values and _is_hidden(values))
         if tag in _BLOCKS:
             region = next(self._region_numbers) if tag in REGIONS else region
-            path = self._enter(path, tag, values, region)
-        elif tag == "a" and "href" in values:
+            path = self._enter(path, tag, values, region, is_headed)
+        elif "class" in values and path.tag in REGIONS and not self._pieces and not self._open["code"]:
+            # Outside running text, a marked inline element is a block of its own.
+            if mark := mark_of(tag, "", values["class"]):
+                path = self._child(path, tag, values["class"], mark, "")
+        if tag == "a" and "href" in values:
             # A heading that links to a place in its own page is its own anchor.
             in_link = not (path.tag in HEADINGS and values["href"].startswith("#"))
         self._stack.append(_Element(tag, path, region, in_link, is_shown))
@@ -155,12 +162,12 @@ class _Reader:
         closed = None
         while self._open[tag] and closed != tag:
             closed = self._stack[-1].tag
-            if closed in _BLOCKS:
+            if closed in _BLOCKS or closed == self._stack[-1].path.tag:
                 self.end_block()
             self._stack.pop()
             self._open[closed] -= 1
 
-    def _enter(self, parent: TagPath, tag: str, values: dict[str, str], region: int) -> TagPath:
+    def _enter(self, parent: TagPath, tag: str, values: dict[str, str], region: int, is_headed: bool) -> TagPath:
         classes, role = values.get("class", ""), values.get("role", "").lower()
         # The id of a heading or a paragraph usually repeats its words, so only that of a region or list tells anything.
         name = values.get("id", "") if tag in REGIONS or tag in ("ul", "ol") else ""
@@ -170,11 +177,12 @@ class _Reader:
         is_section = tag == "section" or "section" in classes.split()
         signs = is_section + names_a_topic(name) if mark != mark_by_class else 0
         if is_section and signs != 1:
-            mark, name = mark_by_class, ""
-        if mark is Mark.MASTHEAD:
-            mark = None if parent.in_article else Mark.LANDMARK
+            mark, name = mark_by_class, name and TITLED
+        if mark is Mark.MASTHEAD and parent.in_article:
+            mark = None
         declared = next((part for part in ("main", "article") if part in (tag, role)), "")
-        label = name if signs == 1 else classes or name.rstrip("0123456789")
+        shape = TITLED if is_headed else values.get("colspan", "")
+        label = name if signs == 1 else classes or name.rstrip("0123456789") or shape
         path = self._child(parent, "section" if is_section and tag == "div" else tag, label, mark, declared)
         if signs == 1 and not mark_by_class:
             self._possible_titles[region] = path, label_words(name)

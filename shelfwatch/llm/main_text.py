@@ -8,21 +8,21 @@ page is judged alone, where it is read:
 2. *Weigh* each path by the marks along it. The best path under those weights is the article's *core*. Marks around
    the core evidently belong to wrappers and are forgiven, whatever the article's length. All others count in full.
 3. *Smooth* each feature over the tree of paths, so that a heading or a list gains from the paragraphs beside it.
-4. *Fuse* the features into one score, and smooth that along the page: a path gains from those on both sides of it.
-5. *Threshold* the score against the page's best, and keep the blocks of the paths that pass.
+4. *Fuse* the features into one score, and smooth that along the page: a node gains from those on both sides of it.
+5. *Threshold* the score against the page's best, and keep the blocks that pass.
 """
 
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Container, Iterable, Iterator
 from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.html_blocks import HEADINGS, REGIONS, Block, TagPath, read_blocks
+from shelfwatch.llm.html_blocks import HEADINGS, REGIONS, TITLED, Block, TagPath, read_blocks
 from shelfwatch.llm.page_marks import Mark
 from shelfwatch.llm.tasks import map_chunks
 
@@ -69,7 +69,8 @@ def main_text(page: str | None, threshold: float = DEFAULT_THRESHOLD) -> str:
     if core is None or not priors[core]:
         return ""
 
-    wrappers = _with_ancestors([core])
+    headline = _find_headline(paths, blocks, features, core)
+    wrappers = _with_ancestors([core] if headline is None else [core, blocks[headline].path])
     weights = _multiplied(paths, {path: _ACROSS_MARKS for path in paths if path.mark and path not in wrappers})
     outside = _OUTSIDE_ARTICLE if core.in_article else 1
     tree = _Tree(paths, features, wrappers)
@@ -78,9 +79,9 @@ def main_text(page: str | None, threshold: float = DEFAULT_THRESHOLD) -> str:
         for own in zip(*features.values())
     ]
     scores = {path: _fuse(feature[path] for feature in smoothed) for path in features}
-    scores = _smooth_along_page(blocks, scores, weights, core)
     least = threshold * max(scores.values())
-    return "\n\n".join(block.text for block in blocks if scores[block.path] >= least)
+    along_page = _smooth_along_page(blocks, scores, weights, headline)
+    return "\n\n".join(block.text for block, score in zip(blocks, along_page) if score >= least)
 
 
 def _are_links(blocks: list[Block]) -> bool:
@@ -126,7 +127,7 @@ def _priors(paths: list[TagPath], blocks: list[Block]) -> Scores:
     factors = {path: _DOUBTFUL * (path.mark is Mark.DOUBTFUL) for path in paths if path.mark and path not in excused}
 
     # A name counts for less if it stands around the page's top heading, and the page has no such heading elsewhere.
-    in_reach = _multiplied(paths, {path: 0 for path in factors if path.mark is Mark.LANDMARK})
+    in_reach = _multiplied(paths, {path: 0 for path in factors if path.mark in (Mark.LANDMARK, Mark.MASTHEAD)})
     headings = [block for block in blocks if block.path.tag in HEADINGS and in_reach[block.path]]
     top_tag, weights = min((heading.path.tag for heading in headings), default=""), _multiplied(paths, factors)
     top_headings = [heading for heading in headings if heading.path.tag == top_tag]
@@ -153,7 +154,7 @@ def _articles_are_teasers(headings: list[Block]) -> bool:
 class _Tree:
     """The tree of paths, with the share of a value that passes each edge upwards and downwards.
 
-    The border of a region damps both ways, and a mark all but stops a value. Regions within one article, and plain
+    The border of a region damps both ways, and a mark all but stops a value. Regions within one article, and titled
     sections, have no borders. A region that only frames a listing, a table or a figure takes in what is around it.
     """
 
@@ -163,8 +164,8 @@ class _Tree:
         self._paths, self._edges = paths, []
         for path in paths[1:]:
             is_within_article = path.parent.in_article and path.parent.tag != "main" and path.tag != "article"
-            is_plain_section = path.tag == "section" and path.label in ("", "section")
-            up = _ACROSS_REGIONS if path.tag in REGIONS and not is_within_article and not is_plain_section else 1
+            is_titled_section = path.tag == "section" and path.label in (TITLED, "section")
+            up = _ACROSS_REGIONS if path.tag in REGIONS and not is_within_article and not is_titled_section else 1
             down = up if path in has_running_text else 1
             if path.mark and path not in wrappers:
                 up = down = _ACROSS_MARKS
@@ -173,46 +174,42 @@ class _Tree:
     def smooth(self, feature: Scores) -> Scores:
         """Give each path the greatest value of any path, damped by the edges between them.
 
-        Values rise from the leaves to the root and then sink again. A heading takes the full value of the regions
-        that stand next to it.
+        Values rise from the leaves to the root and then sink again.
         """
-        best_child = dict.fromkeys(self._paths, 0.0)
-        smoothed = best_child | feature
+        smoothed = dict.fromkeys(self._paths, 0.0) | feature
         for path, up, _ in reversed(self._edges):
             smoothed[path.parent] = max(smoothed[path.parent], smoothed[path] * up)
-            best_child[path.parent] = max(best_child[path.parent], smoothed[path])
         for path, _, down in self._edges:
-            around = max(smoothed[path.parent], best_child[path.parent] if path.tag in HEADINGS else 0)
-            smoothed[path] = max(smoothed[path], around * down)
+            smoothed[path] = max(smoothed[path], smoothed[path.parent] * down)
         return smoothed
 
 
-def _smooth_along_page(blocks: list[Block], scores: Scores, weights: Scores, core: TagPath) -> Scores:
-    """Raise each path to the lesser of the best scores before and after all its blocks, times its weight.
+def _smooth_along_page(blocks: list[Block], scores: Scores, weights: Scores, headline: int | None) -> Iterator[float]:
+    """Raise each block from its path's score to the lesser of the best before and after it, times its weight.
 
-    The headline counts as much as the core, so a lead between the two passes. Lists of links stay at 0.
+    The headline counts as much as the best path, so a lead between the two passes. Lists of links stay at 0.
     """
-    in_order = [scores.get(block.path, 0) for block in blocks]
-    if (headline := _find_headline(blocks, scores, weights, core)) is not None:
-        in_order[headline] = scores[core]
-    before, after = accumulate(in_order, max), reversed(list(accumulate(reversed(in_order), max)))
-    enclosed = {}
-    for block, bound in zip(blocks, map(min, before, after)):
-        enclosed[block.path] = min(bound, enclosed.get(block.path, bound))
-    return {
-        path: max(scores.get(path, 0), bound * weights[path]) if path in scores or path.tag in HEADINGS else 0
-        for path, bound in enclosed.items()
-    }
-
-
-def _find_headline(blocks: list[Block], scores: Scores, weights: Scores, core: TagPath) -> int | None:
-    """The place of the highest heading that leads up to the core with no menu in between."""
-    headline = None
+    own = [scores.get(block.path, 0) for block in blocks]
+    if headline is not None:
+        own[headline] = max(scores.values())
+    before, after = accumulate(own, max), reversed(list(accumulate(reversed(own), max)))
+    for block, score, around in zip(blocks, own, map(min, before, after)):
+        yield max(score, around * weights[block.path]) if block.path in scores or block.path.tag in HEADINGS else 0
+
+
+def _find_headline(paths: list[TagPath], blocks: list[Block], prose: Container[TagPath], core: TagPath) -> int | None:
+    """The place of the highest unmarked heading that leads up to the core.
+
+    Beyond a menu, a heading counts only if it stands in a region around the core. One in a header counts only if there
+    is no other, and if that header is not the whole page's.
+    """
+    wrappers, headline, is_past_menu = _with_ancestors([core]) - {paths[0]}, None, False
+    marked = [path for path in paths if path.mark and path not in wrappers]
+    trust = _multiplied(paths, {path: (path.mark is Mark.MASTHEAD and path.parent in wrappers) / 2 for path in marked})
     for place in reversed(range(next(place for place, block in enumerate(blocks) if block.path is core))):
-        path = blocks[place].path
-        has_left_article = headline is not None and blocks[headline].path.in_article and not path.in_article
-        if path not in scores or has_left_article:
-            break
-        if path.tag in HEADINGS and weights[path] == 1 and (headline is None or path.tag < blocks[headline].path.tag):
-            headline = place
+        path, found = blocks[place].path, None if headline is None else blocks[headline].path
+        is_past_menu |= path not in prose
+        if path.tag in HEADINGS and trust[path] and (not is_past_menu or path.parent in wrappers and path in prose):
+            if not found or (path.tag < found.tag and trust[path] == 1 and path.in_article >= found.in_article):
+                headline = place
     return headline

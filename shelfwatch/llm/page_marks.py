@@ -11,7 +11,7 @@ class Mark(Enum):
     LANDMARK = auto()
     """HTML itself defines it as something else, as it does ``nav`` and ``footer``."""
     MASTHEAD = auto()
-    """It is a header, which is a landmark unless it heads an article."""
+    """It is a header, which heads the site unless it turns out to head the article."""
     NAMED = auto()
     """A class or id calls it furniture."""
     DOUBTFUL = auto()

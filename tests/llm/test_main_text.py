@@ -73,6 +73,9 @@ def test_markup_of_all_sorts(page, expected):
         "<div class=x><h1>Site</h1></div>{links}<div class=y>We use small files.</div><div class=z>{story}</div>",
         "<aside><article>{remark}</article></aside><div>{story}</div><div id=comments><article>{remark}</article>",
         "<nav>{links}<main>{story}</main>",
+        "<div><div>{story}</div><div>{remark}</div><div><p>All rights reserved.</p></div></div>",
+        "<main>{story}<section><div>{remark}</div></section></main>",
+        "<h1>Site</h1><article>{story}<span class=share>Share this</span></article><h3>Popular</h3>{links}",
     ],
 )
 def test_layouts_whose_marks_mislead_or_are_missing(layout):
@@ -89,6 +92,11 @@ def test_a_wrapped_article_of_any_length_is_kept(wrapper, heading, count):
     assert main_text(page).split("\n\n") == ["Headline", *[STORY[0]] * count]
 
 
+def test_a_header_that_heads_the_article_stays():
+    page = f"<header><h1>Site</h1></header><div><header><h1>Headline</h1><p>A lead.</p></header><div>{PARAGRAPHS}"
+    assert main_text(page).split("\n\n") == ["Headline", "A lead.", *STORY]
+
+
 def test_one_sentence_in_a_form_around_the_page_is_kept():
     assert main_text(f"<form id=page>{LINKS}<p>It rained.</p></form><footer>{PARAGRAPHS}</footer>") == "It rained."
 
