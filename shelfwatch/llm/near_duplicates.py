@@ -31,9 +31,9 @@ from shelfwatch.llm.tables import drop_ids, filter_keys, keep_ids
 from shelfwatch.llm.tasks import map_chunks, map_groups, run_bounds
 from shelfwatch.llm.words import cut_bytes
 from shelfwatch.operators.components import connected_components
-from shelfwatch.operators.slices import Slices, lookup
+from shelfwatch.operators.slices import Slices, lookup, overall_max, overall_min
 from shelfwatch.sources.tables import empty_table
-from shelfwatch.sources.workspace import count_rows, materialize, short_lived_tables
+from shelfwatch.sources.workspace import count_rows, fits_broadcast, materialize, short_lived_tables
 
 # A pair goes on to the exact comparison unless its signatures fall short by more standard deviations than this.
 _SIGNATURE_MARGIN = 4.5
@@ -142,17 +142,19 @@ class _Search:
         """Reduce dense leaves, which take so many ``rows``, to known links, short lists and calls."""
         # The more of a group's nodes a document is in, and the larger they are, the closer it is to the group's centre.
         self._settle(dense, F.sum("size").over(Window.partitionBy("doc_id")), rows)
-        labels = dense.join(self._followers, "doc_id").groupBy("node").agg(F.expr("min(label) < max(label) AS differ"))
-        in_divided_leaves = lookup(dense, labels.where("differ"), ["node"], "doc_id", "semi", rows)
-        self._listed = materialize(in_divided_leaves.select("doc_id").distinct(), "listed", rows)
-        if not count_rows(self._listed):
+        extremes = Slices.of(dense, ["node"], ["doc_id"], rows).scan(
+            dense.join(self._followers, "doc_id"), least=overall_min("label"), greatest=overall_max("label")
+        )
+        listed = materialize(extremes.where("least < greatest").select("doc_id", "label").distinct(), "listed", rows)
+        if not count_rows(listed):
             return
 
-        sets = _sets(keep_ids(self._texts, self._listed), self._settings)
-        long_lists, rows = self._set_short_lists_aside(prefix_lists(sets, self._settings.percent))
+        self._listed = listed.select("doc_id")
+        entries = prefix_lists(_sets(self._texts, listed, self._settings), self._settings.percent)
+        long_lists, rows = self._set_short_lists_aside(entries, count_rows(entries))
         if rows:
             self._settle(long_lists, F.col("reach") - F.col("n_shingles"), rows)
-            long_lists, rows = self._set_short_lists_aside(long_lists)
+            long_lists, rows = self._set_short_lists_aside(long_lists.join(self._followers, "doc_id"), rows)
         if rows:
             self._call_open_blocks(long_lists, rows)
 
@@ -201,9 +203,9 @@ class _Search:
         self._known_links.append(followers.where("doc_id != label").select("doc_id", "label"))
         self._followers = followers.union(self._followers.join(followers, "doc_id", "anti"))
 
-    def _set_short_lists_aside(self, entries: DataFrame) -> tuple[DataFrame, int]:
+    def _set_short_lists_aside(self, entries: DataFrame, rows: int) -> tuple[DataFrame, int]:
         """Drop what the labels decide, and treat short lists as small leaves. Returns the rest, and its count."""
-        entries = undecided(entries, self._followers)
+        entries = undecided(entries, rows)
         if not (rows := count_rows(entries)):
             return entries, 0
         short_lists, long_lists = split_by_size(entries, self._settings.node_size, rows)
@@ -233,12 +235,15 @@ class _Search:
         return F.xxhash64(whole, parts, F.pmod(F.xxhash64(whole, "doc_id"), parts))
 
 
-def _sets(texts: DataFrame, settings: Settings) -> DataFrame:
+def _sets(texts: DataFrame, labels: DataFrame, settings: Settings) -> DataFrame:
+    """The ``shingles`` of the documents in a stored table of ``labels``."""
+
     def list_shingles(chunk: pa.RecordBatch) -> list:
         sets = ShingleSets.of(chunk["text"], settings.shingle_words)
-        return [chunk["doc_id"], pa.ListArray.from_arrays(sets.offsets, sets.hashes.view(np.int64))]
+        return [chunk["doc_id"], chunk["label"], pa.ListArray.from_arrays(sets.offsets, sets.hashes.view(np.int64))]
 
-    return map_chunks(texts, list_shingles, "doc_id bigint, shingles array<bigint>")
+    labelled = texts.join(F.broadcast(labels) if fits_broadcast(labels) else labels, "doc_id")
+    return map_chunks(labelled, list_shingles, "doc_id bigint, label bigint, shingles array<bigint>")
 
 
 def _rank(size: str, node: str) -> Column:

@@ -11,14 +11,16 @@ own reach nobody, and so are never compared.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.slices import lookup, lookup_stored
+from shelfwatch.operators.slices import Slices, lookup_stored, overall_max, overall_min
 from shelfwatch.sources.workspace import count_rows, materialize
 
+_ENTRY = ("node", "doc_id", "n_shingles", "reach")
+
 
 def prefix_lists(sets: DataFrame, percent: int) -> DataFrame:
-    """Store the entries of all lists, from rows of ``doc_id`` and ``shingles``. An id may have several sets.
+    """Store the entries of all lists, from rows of ``doc_id``, ``label`` and ``shingles``. An id may have several.
 
-    An entry has its list's shingle as ``node``, and a ``doc_id`` with its ``n_shingles`` and ``reach``.
+    An entry has its list's shingle as ``node``, and a ``doc_id`` with its ``label``, ``n_shingles`` and ``reach``.
     """
     described = sets.withColumns({"n_shingles": F.size("shingles"), "version": F.hash("shingles")})
     shingles = materialize(described.withColumn("node", F.explode("shingles")).drop("shingles"), "shingles")
@@ -28,29 +30,26 @@ def prefix_lists(sets: DataFrame, percent: int) -> DataFrame:
         lookup_stored(shingles, shared, ["node"], "doc_id")
         .withColumn("left", F.row_number().over(from_commonest).cast("bigint"))
         .where(f"100 * left >= {percent}L * n_shingles")
-        .selectExpr("node", "doc_id", "n_shingles", f"left * {100 + percent} DIV {percent} - n_shingles AS reach")
+        .withColumn("reach", F.expr(f"left * {100 + percent} DIV {percent} - n_shingles"))
+        .select(*_ENTRY, "label")
     )
     return materialize(entries, "prefixes", count_rows(shingles) * (100 - percent) // 100)
 
 
-def undecided(entries: DataFrame, labels: DataFrame) -> DataFrame:
-    """Store the ``entries`` that may yet link documents of different ``labels``.
+def undecided(entries: DataFrame, rows: int) -> DataFrame:
+    """Of so many ``rows`` of entries, store those that may yet link documents of different labels.
 
     An entry ``is_open`` if its label is not that of its list's centre, which reaches furthest past its own size.
     Entries that are not open need not meet each other.
     """
-    rows = count_rows(entries)
-    labelled = entries.select("node", "doc_id", "n_shingles", "reach").join(labels.select("doc_id", "label"), "doc_id")
+    lists = Slices.of(entries, ["node"], ["doc_id"], rows)
     # The smaller document of a pair reaches at least its own size.
-    centres = labelled.where("reach >= n_shingles").groupBy("node").agg(
-        F.min("n_shingles").alias("least"), F.expr("max(struct(reach - n_shingles, doc_id, label)).label AS central")
-    )
-    reaching = lookup(labelled, materialize(centres, "centres", rows), ["node"], "doc_id", row_count=rows)
-    reaching = reaching.where("reach >= least").withColumn("is_open", F.expr("label != central"))
-
-    contested = reaching.where("is_open").groupBy("node").agg(
-        F.min("n_shingles").alias("least_open"), F.max("reach").alias("open_reach")
+    least, centre = F.expr("if(reach >= n_shingles, n_shingles, NULL)"), F.expr("(reach - n_shingles, doc_id, label)")
+    reaching = lists.scan(entries, least=overall_min(least), centre=overall_max(centre)).where("reach >= least")
+    contested = lists.scan(
+        lists.settle(reaching.selectExpr(*_ENTRY, "label != centre.label AS is_open")),
+        least_open=overall_min(F.expr("if(is_open, n_shingles, NULL)")),
+        open_reach=overall_max(F.expr("if(is_open, reach, NULL)")),
     )
-    kept = lookup(reaching, materialize(contested, "contested", rows), ["node"], "doc_id", row_count=rows)
-    kept = kept.where("is_open OR (n_shingles <= open_reach AND reach >= least_open)")
-    return materialize(kept.select("node", "doc_id", "n_shingles", "reach", "is_open"), "undecided", rows)
+    kept = contested.where("is_open OR (n_shingles <= open_reach AND reach >= least_open)")
+    return materialize(kept.select(*_ENTRY, "is_open"), "undecided", rows)
