@@ -22,7 +22,7 @@ _ROW_BYTES = 16
 
 @dataclass(frozen=True)
 class Keys:
-    """The distinct ``values`` of one ``column`` of a batch. Null is no key."""
+    """The ``values`` of one ``column`` of a batch, without repeats unless they are few anyway. Null is no key."""
 
     column: str
     values: DataFrame
@@ -35,11 +35,18 @@ class Keys:
     @classmethod
     def of(cls, batch: DataFrame, column: str) -> "Keys":
         """Measure the keys. This reads them at once, so ``batch`` should be a stored table or a cheap view of one."""
-        values = batch.select(column).dropna().distinct()
+        values = batch.select(column).dropna()
         size = F.sum(F.octet_length(F.col(column).cast("string")) + _ROW_BYTES)
-        count, size, least, greatest = values.agg(F.count("*"), size, F.min(column), F.max(column)).first()
-        listed = sorted(value for (value,) in values.take(count)) if count <= MAX_LISTED_KEYS else None
-        return cls(column, values, least, greatest, listed, listed is not None or size <= MAX_BROADCAST_BYTES)
+        measures = F.approx_count_distinct(column, rsd=0.15), size, F.min(column), F.max(column)
+        about, measured, least, greatest = values.agg(*measures).first()
+        if least == greatest:
+            return cls(column, values, least, greatest, [least], True)
+        if about <= MAX_LISTED_KEYS and len(first := values.distinct().take(MAX_LISTED_KEYS + 1)) <= MAX_LISTED_KEYS:
+            return cls(column, values, least, greatest, sorted(value for (value,) in first), True)
+        if measured > MAX_BROADCAST_BYTES:
+            values = values.distinct()
+            (measured,) = values.agg(size).first()
+        return cls(column, values, least, greatest, None, measured <= MAX_BROADCAST_BYTES)
 
     def prune(self, rows: DataFrame) -> DataFrame:
         """All rows that have one of the keys, and as few others as can be managed without a shuffle."""

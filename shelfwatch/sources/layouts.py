@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.dates import utc_day
@@ -50,9 +50,7 @@ class Layout:
             }
         rows.write.options(**options).partitionBy(*partition).parquet(path)
 
-    def scan(
-        self, spark: SparkSession, schema: str, paths: Sequence[str], since: datetime | Column | None = None
-    ) -> DataFrame:
+    def scan(self, spark: SparkSession, schema: str, paths: Sequence[str], since: datetime | None = None) -> DataFrame:
         """The rows in some folders, or those whose ``time`` is at or after ``since``."""
         if not paths:
             return empty_table(spark, schema)

@@ -48,7 +48,7 @@ STORE_TABLES = {
     "scrape_outcomes": """
         run_id bigint, status string, capture_count bigint, name_duplicates bigint, error_count bigint,
         skipped_count bigint, first_error_url string, report_made boolean, abort_reason string,
-        offending_input string, first_captured_at timestamp, started_at timestamp, iteration bigint
+        offending_input string, started_at timestamp, iteration bigint, store_version bigint
     """,
     # How often each shop has been scraped with each list, or as a whole.
     "scrape_series": "series string, iterations bigint",

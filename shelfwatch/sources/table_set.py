@@ -91,12 +91,17 @@ class TableSet:
         rows = self.read_for(name, batch)
         return materialize(rows, name) if self.folders(name) else rows
 
-    def read_since(self, name: str, start: datetime | Column) -> DataFrame:
+    def read_since(self, name: str, start: datetime) -> DataFrame:
         """The rows from an instant on, of a table that is partitioned by day. Earlier days are not opened."""
         if not self._layouts[name].time:
             raise ValueError(f"The table {name} is not partitioned by day.")
         return self._layouts[name].scan(self.spark, self._schemas[name], self.folders(name), start)
 
+    def read_from_version(self, name: str, version: int) -> DataFrame:
+        """Of a table without keys, at least the rows added from ``version`` on. Older folders are not even listed."""
+        own = [folder for folder in self._folders.get(name, []) if folder.startswith(f"{name}/")]
+        return self._scan(name, [self._path(folder) for folder in own if folder >= _folder_prefix(name, version)])
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Stage more rows for a table, and return them as written."""
         return self._stage(name, rows, older=self._folders.get(name, []))
@@ -130,7 +135,7 @@ class TableSet:
         self.version += 1
 
     def _stage(self, name: str, rows: DataFrame, older: Sequence[str], newer: Sequence[str] = ()) -> DataFrame:
-        folder = f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex}"
+        folder = _folder_prefix(name, self.version + 1) + uuid.uuid4().hex
         self._layouts[name].write(self._shaped(name, rows), self._path(folder))
         self._folders[name] = [*older, folder, *newer]
         return self._scan(name, [self._path(folder)])
@@ -184,6 +189,10 @@ class TableSet:
         return f"{self.root}/manifests/{version:08d}.json"
 
 
+def _folder_prefix(name: str, version: int) -> str:
+    return f"{name}/{version:08d}-"
+
+
 def folders_to_merge(sizes: Sequence[int]) -> slice:
     """The neighbouring folders whose merge costs least per folder saved, preferring those that are worth merging."""
 
