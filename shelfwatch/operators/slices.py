@@ -150,7 +150,7 @@ class _Cuts:
     """The same array with only the keys."""
     count: int
     is_cut: Column
-    """A predicate on the keys that holds for exactly the cut ones, and that a Parquet scan can use."""
+    """A predicate on the keys that holds for the cut ones, and that a Parquet scan can use."""
 
     def with_rank(
         self, rows: DataFrame, name: str, columns: Sequence[str], among: Column, has_passed: Callable[..., Column]
@@ -303,17 +303,20 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size:
         same_key = (F.get("probe", index - stride)[key] == point[key] for key in keys)
         return reduce(operator.and_, same_key, (index > 0) & (index % stride == 0))
 
-    found = ordered.select(F.filter("probe", starts_slice).alias("points")).toArrow()
+    hashes = F.transform("points", lambda point: F.xxhash64(F.lit(0), *(point[key] for key in keys)))
+    found = ordered.select(F.filter("probe", starts_slice).alias("points")).withColumn("hashes", hashes).toArrow()
     points = found["points"][0].values
     if len(points) == 0:
         return None
 
     # As subqueries the arrays reach each task once. As literals they would be printed and hashed with every plan.
-    constants = rows.sparkSession.createDataFrame(found)
+    constants = rows.sparkSession.createDataFrame(found.select(["points"]))
     point_keys = F.transform("points", lambda point: F.struct(*(point[key].alias(key) for key in keys)))
     tests = [F.col(key).isin(points.field(key).unique().to_pylist()) for key in keys]
     if len(keys) > 1:
-        tests.append(F.array_contains(constants.select(F.array_distinct(point_keys)).scalar(), F.struct(*keys)))
+        # Should another key have one of these hashes, it is merely treated as cut into a single slice.
+        own_hash = F.xxhash64(F.lit(0), *(F.col(key).try_cast(probe.schema[key].dataType) for key in keys))
+        tests.append(own_hash.isin(found["hashes"][0].values.unique().to_pylist()))
     is_cut = reduce(operator.and_, tests, F.lit(True))
     return _Cuts(constants.scalar(), constants.select(point_keys).scalar(), len(points), is_cut)
 
