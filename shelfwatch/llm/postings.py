@@ -34,7 +34,6 @@ Entry = tuple[bytes, int, list[str], list[int]]
 _LETTERS = folding(bytes(byte for byte in range(128) if not chr(byte).isalpha()))
 _PAGE_POSTINGS = 2048
 _INPUT_BYTES_PER_SHARD = 16 << 20
-_MOST_SHARDS = 1 << 23
 _ROWS_PER_BATCH = 20_000
 # Roughly what Python spends on a key of a dictionary, besides its characters.
 _KEY_BYTES = 120
@@ -57,7 +56,7 @@ def term_frequencies(documents: DataFrame, min_documents: int = 1, block_bytes:
     """
     texts = documents.select(*(F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source", "text")))
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = pieces_of(texts, _INPUT_BYTES_PER_SHARD, _MOST_SHARDS)
+    shards = pieces_of(texts, _INPUT_BYTES_PER_SHARD)
 
     def index(chunks: Iterator[pa.RecordBatch]) -> Iterator[list]:
         block = _Block()

@@ -18,6 +18,8 @@ from shelfwatch.sources.workspace import scratch_path
 
 # Working on a text takes some tens of times its size, and a few workers share an executor's spare memory.
 CHUNK_BYTES = 2 << 20
+# What the planner assumes of a table that it cannot measure.
+_UNKNOWN_SIZE = 2**63 - 1
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied_applications: set[str] = set()
@@ -41,10 +43,12 @@ def supply_package(spark: SparkSession) -> None:
     _supplied_applications.add(context.applicationId)
 
 
-def pieces_of(rows: DataFrame, piece_bytes: int, most: int) -> int:
-    """Into how many pieces of a size to cut rows, going by the planner's estimate; no fewer than a shuffle would."""
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return max(min(estimate // piece_bytes, most), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def pieces_of(rows: DataFrame, piece_bytes: int) -> int:
+    """How many pieces of a size the tables under ``rows`` make as stored, and at least as many as a shuffle has."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(tables.apply(number).stats().sizeInBytes())) for number in range(tables.size()))
+    pieces = sum(size for size in sizes if size < _UNKNOWN_SIZE) // piece_bytes
+    return max(pieces, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def arrow_schema(columns: str) -> pa.Schema:

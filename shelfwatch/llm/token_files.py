@@ -32,8 +32,7 @@ from shelfwatch.operators.slices import Slices, running_sum
 from shelfwatch.sources.workspace import materialize, short_lived_tables, write_and_read
 
 DEFAULT_BLOCK_TOKENS = 1 << 16
-_INPUT_BYTES_PER_FILE = 256 << 20
-_MOST_FILES = 1 << 15
+_INPUT_BYTES_PER_FILE = 1 << 30
 _ORDERING_CHARS = 64
 _FOOTER = struct.Struct("<5q8s")
 _MAGIC = b"TOKPACK1"
@@ -67,7 +66,7 @@ def write_token_files(
     # Texts are ordered before they are encoded, because choosing the ranges evaluates its input a second time.
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
     order = "doc_id", F.substring("text", 1, _ORDERING_CHARS), F.xxhash64("text")
-    ranges = texts.repartitionByRange(pieces_of(texts, _INPUT_BYTES_PER_FILE, _MOST_FILES), *order)
+    ranges = texts.repartitionByRange(pieces_of(texts, _INPUT_BYTES_PER_FILE), *order)
     ordered = ranges.sortWithinPartitions(*order)
     with short_lived_tables(spark):
         written = materialize(map_partitions(ordered, write_file, _FILE_SUMMARY), "token-files")
