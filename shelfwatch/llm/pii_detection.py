@@ -7,6 +7,7 @@ are searched with the detector's exact pattern.
 import ipaddress
 import re
 from collections.abc import Callable, Collection, Iterator
+from itertools import takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -47,9 +48,10 @@ _NO_PASSWORDS = frozenset(
 _PRIVATE_KEY_START = re.compile("-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----")
 # What may stand between the lines of a key: line ends, also escaped, the quotes of source code, and headers.
 _KEY_GAP = r"""(?:[\s"',]|\\++[nr]|\+(?=\s)|(?:Proc-Type|DEK-Info): [^\s\\]*+|(?:Version|Comment): [^\n\\]{0,99}+)*+"""
-_KEY_LINE = re.compile(rf"{_KEY_GAP}((?:[A-Za-z0-9+/=]|\\/){{16,}}+|[A-Za-z0-9+/=]++(?={_KEY_GAP}(?:=|-----END)))")
+_KEY_LINE = re.compile(rf"{_KEY_GAP}(?:((?:[A-Za-z0-9+/=]|\\/)++)|-----END)")
 _IBAN = re.compile(r"(?a)\b[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?\b")
 _SHORTEST_IBAN = 15
+_LONG_KEY_LINE = 16
 _IMPERSONAL_ADDRESSES = ("0.0.0.0", "127.0.0.1", "255.255.255.0", "255.255.255.255")
 # Titles, each with the gender that it shows.
 _TITLES = (
@@ -105,12 +107,23 @@ def _is_code(value: str) -> bool:
     return len(value) >= 24 or bool(digits_of(value))
 
 
+def _is_password(value: str) -> bool:
+    """Any word may be a password, but not an expression that fetches one."""
+    return value.lower() not in _NO_PASSWORDS and not re.search(r"[(\[{]|^[$<]|[._]pass", value)
+
+
 def _find_private_keys(text: str) -> Iterator[Entity]:
-    """Each line of a key is an entity of its own, so that whatever frames the lines stays intact."""
+    """Each line of a key is an entity of its own, so that whatever frames the lines stays intact.
+
+    A key that is cut off ends with its last long line. Plain words between the two markers are no key.
+    """
     for start in _PRIVATE_KEY_START.finditer(text):
-        line = start
-        while line := _KEY_LINE.match(text, line.end()):
-            yield Entity(*line.span(1), "secret")
+        lines, last = [], start
+        while (last := _KEY_LINE.match(text, last.end())) and last[1]:
+            lines.append(last)
+        if not last or all(line[1].isalpha() and line[1].islower() for line in lines):
+            lines = takewhile(lambda line: len(line[1]) >= _LONG_KEY_LINE, lines)
+        yield from (Entity(*line.span(1), "secret") for line in lines)
 
 
 def _find_accounts(text: str) -> Iterator[Entity]:
@@ -142,7 +155,7 @@ _PATTERN_DETECTORS = (
     _by_pattern("email", "@", r"(?<![\w.%+-])[.%+-]*+(\w[\w.%+-]*+@(?:[\w-]++\.)+[^\W\d_]{2,})"),
     _by_pattern("secret", _SECRET_NAME + "[\"']", _SECRET_NAME + r"""(?:"([^"\s]{6,}+)"|'([^'\s]{6,}+)')"""),
     _by_pattern("secret", _SECRET_NAME, _SECRET_NAME + _UNQUOTED, _is_code),
-    _by_pattern("secret", _PASSWORD_NAME, _PASSWORD_NAME + _UNQUOTED, lambda value: value.lower() not in _NO_PASSWORDS),
+    _by_pattern("secret", _PASSWORD_NAME, _PASSWORD_NAME + _UNQUOTED, _is_password),
     _by_pattern("secret", "Bearer |: Basic ", r"(?a)\b(?:Bearer|Authorization: Basic) ([\w.~+/-]{11,}\w)", _is_code),
     _by_pattern("secret", "://[^/]*@", r"://[^\s/:@]*+:([^\s/?#@]++)@"),
     _by_pattern(

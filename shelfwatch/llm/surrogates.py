@@ -38,6 +38,7 @@ _DIALLING_PREFIX = re.compile(
 _FEISTEL_ROUNDS = 10
 _SYMBOLS_PER_CYCLE = 64
 _REDRAWS = 64
+_LONGEST_NAME = 40
 _LETTERS = re.compile(r"[^\W\d_]+")
 # Holds the place of a name in an e-mail address while the rest is replaced.
 _GAP = "\0"
@@ -186,19 +187,19 @@ def _as_in_address(name: str) -> str:
 
 
 def _without_names(address: str, names: Mapping[str, str]) -> tuple[str, list[str]]:
-    """An address with a gap for each word that is one of ``names`` or two joined, and the surrogates for the gaps."""
+    """An address with gaps for the ``names`` in it, and their surrogates. A name may follow another, or an initial."""
     local_part, _, domain = address.rpartition("@")
-    lengths, fillings = sorted({len(name) for name in names}, reverse=True), []
-
-    def leave_gap(word: re.Match) -> str:
-        plain = _as_in_address(word[0])
-        for first, second in ((plain[:length], plain[length:]) for length in lengths):
-            if first in names and (not second or second in names):
-                filling = _as_in_address(names[first] + names.get(second, ""))
-                recase = str.upper if word[0].isupper() else str.capitalize if word[0][0].isupper() else str.lower
-                fillings.append(recase(filling))
-                return _GAP
-        return word[0]
+    fillings = []
+
+    def leave_gap(match: re.Match) -> str:
+        word, plain = match[0], _as_in_address(match[0])
+        recase = str.upper if word.isupper() else str.capitalize if word[0].isupper() else str.lower
+        for length in range(min(len(plain), _LONGEST_NAME)):
+            first, last = plain[:length], plain[length:]
+            if last in names and (length <= 1 or first in names):
+                fillings.append(recase(_as_in_address(names.get(first, "") + names[last])))
+                return word[0] + _GAP if length == 1 else _GAP
+        return word
 
     return f"{_LETTERS.sub(leave_gap, local_part)}@{domain}", fillings
 
@@ -207,6 +208,8 @@ def _identity(kind: str, value: str) -> str:
     """What all spellings of one value have in common."""
     if kind == "phone":
         return digits_of(value[_DIALLING_PREFIX.match(value).end() :])
+    if kind.endswith("_name"):
+        return _as_in_address(value)
     if kind in ("card", "iban"):
         return re.sub("[ -]", "", value)
     return value if kind == "secret" else value.lower()
