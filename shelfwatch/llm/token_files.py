@@ -33,7 +33,6 @@ from shelfwatch.sources.workspace import materialize, short_lived_tables, write_
 
 DEFAULT_BLOCK_TOKENS = 1 << 16
 _INPUT_BYTES_PER_FILE = 1 << 30
-_ORDERING_CHARS = 64
 _FOOTER = struct.Struct("<5q8s")
 _MAGIC = b"TOKPACK1"
 _FILE_SUMMARY = "file string, first_doc_id bigint, last_doc_id bigint, n_documents bigint, n_tokens bigint"
@@ -47,8 +46,8 @@ def write_token_files(
     ``folder`` must be new or empty. Returns the manifest: one row per file, with the ``start`` of its ids.
 
     A null or empty text is just the end id, and a very long one spans many blocks. Null ids come first, rows of equal
-    id are ordered by the start and then a hash of their text, and repeated rows are all written. An empty table gives
-    a manifest without files. Other input columns are ignored, whatever their names.
+    id are ordered by a hash of their text, and repeated rows are all written. An empty table gives a manifest
+    without files. Other input columns are ignored, whatever their names.
     """
     spark = documents.sparkSession
     uri = task_files.make_folder(spark, folder)
@@ -65,7 +64,7 @@ def write_token_files(
 
     # Texts are ordered before they are encoded, because choosing the ranges evaluates its input a second time.
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-    order = "doc_id", F.substring("text", 1, _ORDERING_CHARS), F.xxhash64("text")
+    order = "doc_id", F.xxhash64("text")
     ranges = texts.repartitionByRange(pieces_of(texts, _INPUT_BYTES_PER_FILE), *order)
     ordered = ranges.sortWithinPartitions(*order)
     with short_lived_tables(spark):

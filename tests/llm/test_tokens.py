@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from xxhash import xxh64_digest
 
 from shelfwatch.llm import bit_packing
 from shelfwatch.llm.queries import stored_token_ids
@@ -60,7 +61,8 @@ def test_width_follows_the_vocabulary():
 
 
 def test_odd_rows_round_trip_with_random_access(spark, tmp_path):
-    rows = [(None, "first"), (-5, "b"), (-5, "c"), (-5, "c"), *enumerate([*ODD_TEXTS, prose(1, 200_000)])]
+    tied = sorted("bcc", key=lambda text: int.from_bytes(xxh64_digest(text.encode(), seed=42), signed=True))
+    rows = [(None, "first"), *((-5, text) for text in tied), *enumerate([*ODD_TEXTS, prose(1, 200_000)])]
     expected = plain_ids(WORD_BPE, [text for _, text in rows], 100_000)
     folder = str(tmp_path / "with space")
     manifest = write_token_files(documents(spark, rows[::-1]), folder, Vocabulary.load(spark, WORD_BPE), 100_000, 1000)
@@ -84,6 +86,13 @@ def test_odd_rows_round_trip_with_random_access(spark, tmp_path):
         write_token_files(documents(spark, []), folder, Vocabulary.load(spark, WORD_BPE), 1)
 
 
+def test_rows_without_ids_are_spread_over_the_files(spark, tmp_path):
+    rows = documents(spark, [(None, prose(seed, 3)) for seed in range(800)])
+    manifest = write_token_files(rows, str(tmp_path), Vocabulary.load(spark, WORD_BPE), 1)
+    sizes = [count for (count,) in tuples(manifest, "n_documents")]
+    assert sum(sizes) == 800 and max(sizes) < 200
+
+
 def test_empty_table(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), Vocabulary.load(spark, WORD_BPE), 1)
     assert records(read_token_files(spark, str(tmp_path))) == []
