@@ -11,7 +11,7 @@ from shelfwatch.operators import summaries
 from shelfwatch.operators.history import product_history
 from shelfwatch.operators.search import list_catalog
 from shelfwatch.operators.url_lists import combine_urls
-from shelfwatch.plans.archiving import archive_old_captures
+from shelfwatch.plans.archiving import archive_old_captures, arrange_adopted_tables
 from shelfwatch.plans.exporting import export_scrape_results
 from shelfwatch.plans.reporting import export_product_reports
 from shelfwatch.plans.scraping import ingest_landed_runs, scrape_given_urls
@@ -91,6 +91,10 @@ def _archive(store: TrackerStore, options: argparse.Namespace) -> None:
     print(f"Archived {archive_old_captures(store, options.before)} captures.")
 
 
+def _arrange(store: TrackerStore, options: argparse.Namespace) -> None:
+    print(f"Arranged {', '.join(arrange_adopted_tables(store)) or 'nothing: no table is read in place'}.")
+
+
 def _instant(text: str) -> datetime:
     given = datetime.fromisoformat(text)
     return given if given.tzinfo else given.replace(tzinfo=UTC)
@@ -116,6 +120,7 @@ def _arguments() -> argparse.ArgumentParser:
     history = command("history", _history, "write one product's captures, numbered from the oldest")
     summary = command("summary", _summary, "write the totals, stock split and top prices of the recent captures")
     archive = command("archive", _archive, "move old captures that showed no change to the archive")
+    command("arrange", _arrange, "copy the tables adopted with --base into the store, by day and with Bloom filters")
 
     for reader in (scrape, watch, store):
         reader.add_argument("data_dir", help="the folder of input tables")

@@ -1,4 +1,4 @@
-"""Keeping the history small, by moving old captures that showed no change to an archive."""
+"""Keeping the history cheap to read: archiving old captures that showed no change, and arranging adopted tables."""
 
 from datetime import datetime
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from shelfwatch.concurrency import side_by_side
 from shelfwatch.operators.history import mark_redundant
 from shelfwatch.plans.storing import adopt_history
+from shelfwatch.sources.schemas import STORE_TABLES
 from shelfwatch.sources.store import TrackerStore
 from shelfwatch.sources.workspace import materialize, short_lived_tables
 
@@ -31,3 +32,16 @@ def archive_old_captures(store: TrackerStore, cutoff: datetime) -> int:
             )
             tables.commit()
     return moved
+
+
+def arrange_adopted_tables(store: TrackerStore) -> list[str]:
+    """Copy the tables that the store reads in place into its own layout, and return their names.
+
+    Readers of some days or of one product then skip most of the old history too, and the store no longer needs the
+    original tables, which stay untouched. No row changes, and what was stored since is not rewritten. All copies
+    appear in one commit, so the job may stop anywhere, and running it again changes nothing.
+    """
+    tables = store.open()
+    if arranged := [name for name in STORE_TABLES if tables.take_over(name)]:
+        tables.commit()
+    return arranged

@@ -5,7 +5,7 @@ and then applied to each scan in the cheapest form that their size allows:
 
 * a few are *listed* in the scan's own filter, which skips row groups by their statistics and Bloom filters;
 * more are *broadcast*, after their range has skipped what it can, so the large table still stays where it is;
-* only keys that are too many to broadcast are joined by a shuffle.
+* keys that are too many for that are *filtered* by a Bloom filter, so little more than their own rows is shuffled.
 """
 
 from collections.abc import Iterator
@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.sources.key_filter import KeyFilter
 from shelfwatch.sources.workspace import MAX_BROADCAST_BYTES, materialize
 
 MAX_LISTED_KEYS = 256
@@ -29,8 +30,8 @@ class Keys:
     least: int | str | None
     greatest: int | str | None
     listed: list | None
-    is_small: bool
-    """Whether the keys are listed, or may be broadcast."""
+    bloom_filter: KeyFilter | None = None
+    """What stands in for the keys if they are too many to broadcast."""
 
     @classmethod
     def of(cls, batch: DataFrame, column: str) -> "Keys":
@@ -40,20 +41,29 @@ class Keys:
         measures = F.approx_count_distinct(column, rsd=0.15), size, F.min(column), F.max(column)
         about, measured, least, greatest = values.agg(*measures).first()
         if least == greatest:
-            return cls(column, values, least, greatest, [least], True)
+            return cls(column, values, least, greatest, [least])
         if about <= MAX_LISTED_KEYS and len(first := values.distinct().take(MAX_LISTED_KEYS + 1)) <= MAX_LISTED_KEYS:
-            return cls(column, values, least, greatest, sorted(value for (value,) in first), True)
+            return cls(column, values, least, greatest, sorted(value for (value,) in first))
         if measured > MAX_BROADCAST_BYTES:
             values = values.distinct()
-            (measured,) = values.agg(size).first()
-        return cls(column, values, least, greatest, None, measured <= MAX_BROADCAST_BYTES)
+            measured, count = values.agg(size, F.count("*")).first()
+            if measured > MAX_BROADCAST_BYTES:
+                return cls(column, values, least, greatest, None, KeyFilter.of(values, count))
+        return cls(column, values, least, greatest, None)
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the keys are listed, or may be broadcast."""
+        return self.bloom_filter is None
 
     def prune(self, rows: DataFrame) -> DataFrame:
         """All rows that have one of the keys, and as few others as can be managed without a shuffle."""
         in_range = rows.where(F.col(self.column).between(self.least, self.greatest))
         if self.listed is not None:
             return in_range.where(F.col(self.column).isin(self.listed))
-        return self._matching(in_range, F.broadcast(self.values)) if self.is_small else in_range
+        if self.is_small:
+            return self._matching(in_range, F.broadcast(self.values))
+        return self.bloom_filter.passing(in_range)
 
     def select(self, rows: DataFrame) -> DataFrame:
         """Exactly the rows that have one of the keys."""

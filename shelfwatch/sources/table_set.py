@@ -11,6 +11,7 @@ each table. A job that stops halfway leaves only folders that no manifest names;
 A batch costs what it holds. It reads only the rows of its own keys from each folder, and writes only its own rows:
 in a table with keys, those hide all rows of equal key in older folders. When a table has many folders, neighbours of
 like size are merged, so a row is rewritten a logarithmic number of times and small batches leave a large folder alone.
+A reader of the whole table does not shuffle that folder either, but for the rows that may have been revised.
 
 Only one job may write to a root at a time.
 """
@@ -30,14 +31,18 @@ from pyspark.sql.types import StructType
 
 from shelfwatch.operators.slices import lookup
 from shelfwatch.sources import files
+from shelfwatch.sources.key_filter import KeyFilter
 from shelfwatch.sources.keys import Keys
 from shelfwatch.sources.layouts import LAYOUTS, Layout
 from shelfwatch.sources.tables import table_path
-from shelfwatch.sources.workspace import materialize
+from shelfwatch.sources.workspace import fits_broadcast, materialize
 
 MAX_FOLDERS = 16
 # A merge is worth its cost if the result is at least this many times the largest folder that goes into it.
 _LEAST_GROWTH = 1.5
+# Keeping the oldest folder out of a shuffle takes a few more jobs. They pay if it is large, and far above the rest.
+LARGE_FOLDER_BYTES = 32 << 20
+_LEAST_LEAD = 3
 _REVISIONS = "revisions"
 
 
@@ -125,6 +130,18 @@ class TableSet:
         others = (scan.where(~condition.eqNullSafe(True)) for folder, scan in scans.items() if folder not in untouched)
         self._stage(name, reduce(DataFrame.union, others, self._shaped(name, rows)), older=untouched)
 
+    def take_over(self, name: str) -> bool:
+        """Stage a copy of a table's adopted folder, in the table's layout. Returns whether it had such a folder."""
+        folders = self._folders.get(name, [])
+        if not (folders and _is_adopted(folders[0])):
+            return False
+        rows, layout = self._scan(name, folders[:1]), self._layouts[name]
+        if layout.index and not layout.time:
+            # With ranges that do not overlap, statistics alone rule out all files but one for a key.
+            rows = rows.repartitionByRange(layout.index)
+        self._stage(name, rows, older=[], newer=folders[1:])
+        return True
+
     def commit(self) -> None:
         """Show all staged changes and ``counters`` to readers at once."""
         for name in self._folders:
@@ -162,9 +179,25 @@ class TableSet:
         rows, later = (narrowed(reduce(DataFrame.union, scans[first:])) for first in (0, 1))
         # The oldest folder is usually the largest. It hides nothing, so its keys need not be gathered.
         newest = later.groupBy(*keys).agg(F.max("revision").alias("newest"))
-        joined = lookup(rows, newest, keys, within, "left") if within else rows.join(newest, keys, "left")
+
+        def beside_newest(some: DataFrame) -> DataFrame:
+            return lookup(some, newest, keys, within, "left") if within else some.join(newest, keys, "left")
+
+        if wanted or not self._oldest_dominates(paths):
+            joined = beside_newest(rows)
+        elif fits_broadcast(newest):
+            joined = rows.join(F.broadcast(newest), keys, "left")
+        else:
+            revised = KeyFilter.of(newest.select(keys))
+            contested = beside_newest(revised.passing(scans[0]).union(later))
+            joined = contested.unionByName(revised.failing(scans[0]), allowMissingColumns=True)
         return joined.where("revision = coalesce(newest, 0)").select(rows.drop("revision").columns)
 
+    def _oldest_dominates(self, paths: list[str]) -> bool:
+        sizes = (files.size(self.spark, path) for path in paths)
+        oldest = next(sizes)
+        return oldest >= LARGE_FOLDER_BYTES and oldest >= _LEAST_LEAD * sum(sizes)
+
     def _scan(self, name: str, paths: list[str]) -> DataFrame:
         return self._layouts[name].scan(self.spark, self._schemas[name], paths)
 
@@ -172,7 +205,7 @@ class TableSet:
         return rows.to(StructType.fromDDL(self._schemas[name]))
 
     def _path(self, folder: str) -> str:
-        return folder if ":" in folder else f"{self.root}/{folder}"
+        return folder if _is_adopted(folder) else f"{self.root}/{folder}"
 
     def _newest_version(self) -> int:
         """Manifests are numbered without gaps, so a search finds the last one without listing them all."""
@@ -189,6 +222,11 @@ class TableSet:
         return f"{self.root}/manifests/{version:08d}.json"
 
 
+def _is_adopted(folder: str) -> bool:
+    """A manifest names its own folders from the root, and adopted ones by their whole address."""
+    return ":" in folder
+
+
 def _folder_prefix(name: str, version: int) -> str:
     return f"{name}/{version:08d}-"
 

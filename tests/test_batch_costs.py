@@ -2,12 +2,13 @@
 
 import json
 import random
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
 from shelfwatch.plans import scraping, storing
-from shelfwatch.sources import keys
+from shelfwatch.sources import keys, table_set, workspace
 from shelfwatch.sources.keys import Keys
 from shelfwatch.sources.store import TrackerStore, trial_store
 from shelfwatch.sources.tables import read_partitions, read_table, read_tables, stream_table
@@ -68,6 +69,52 @@ def test_a_batch_of_captures_shuffles_only_its_own_state(
     assert old_prices == [900 if product % 2 else 800 for product in products]
 
 
+def test_a_batch_too_large_to_broadcast_still_shuffles_only_its_own_state(spark, tmp_path, measure, monkeypatch):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_BYTES", 1000)
+    folder, products = str(tmp_path / "output"), range(10, STATE_ROWS, 299)
+    tables = alerts.alert_tables(spark, folder)
+    fill_twice(tables, "latest_captures", LATEST, "price_cents")
+    tables.commit()
+    batch = [(STATE_ROWS + product, product, at(), 700, True, "EUR", SHOP) for product in products]
+    landing = land(tmp_path / "landing", "captures", batch)
+
+    with measure() as costs:
+        alerts.stream_alerts(stream_table(spark, landing, "captures"), folder, None).awaitTermination()
+    assert 0 < costs.shuffled_rows < 15 * len(products)
+    old_prices = [int(row[4]) for row in tuples(alerts.alert_tables(spark, folder).read("alerts"))]
+    assert old_prices == [900 if product % 2 else 800 for product in products]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [workspace.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "filtered"])
+def test_reading_a_revised_catalogue_shuffles_only_the_revised_rows(spark, measure, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(table_set, "LARGE_FOLDER_BYTES", 0)
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    tables, prices = trial_store(spark).open(), {}
+    for stop, step, cents in ((STATE_ROWS, 1, 900), (STATE_ROWS + 900, 300, 800), (STATE_ROWS, 600, 700)):
+        revised = spark.range(0, stop, step, 4).selectExpr(*CATALOG, *LAST_STATE, f"{cents}L AS last_price_cents")
+        tables.revise("products", revised)
+        prices |= dict.fromkeys(range(0, stop, step), cents)
+
+    with measure() as costs:
+        found = tuples(tables.read("products"), "id", "last_price_cents")
+    assert found == sorted(prices.items()) and costs.shuffled_rows < STATE_ROWS / 30
+
+
+@pytest.mark.parametrize("broadcast_bytes", [workspace.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "filtered"])
+def test_reading_revised_reports_shuffles_only_the_revised_ones(spark, tmp_path, measure, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(table_set, "LARGE_FOLDER_BYTES", 0)
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    reports = table_set.OutputTable(spark, str(tmp_path), "product_reports", "report_name string, point_no bigint")
+    points = spark.range(0, STATE_ROWS, 1, 4).toDF("point_no")
+    reports.upsert(points.selectExpr("*", "if(point_no % 3 = 0, 'hot', string(point_no DIV 30)) AS report_name"))
+    reports.upsert(table(spark, reports.schema, [("7", 0), ("new", 0)]))
+
+    with measure() as costs:
+        sizes = Counter(name for (name,) in tuples(reports.read(), "report_name"))
+    assert sizes == dict.fromkeys(map(str, range(STATE_ROWS // 30)), 20) | {"hot": STATE_ROWS // 3, "7": 1, "new": 1}
+    assert costs.shuffled_rows < 200
+
+
 def test_a_batch_of_one_run_neither_shuffles_the_catalogue_nor_lists_other_runs(spark, tmp_path, measure):
     store = TrackerStore(spark, str(tmp_path / "store"))
     tables = store.open()
@@ -122,14 +169,14 @@ def test_product_ids_go_on_without_a_search_of_the_catalogue(spark, awkward_dir,
     assert catalog == tuples(together.read("products")) and stepwise.open().counters["products"] == catalog[-1][0]
 
 
-@pytest.mark.parametrize(("listed", "broadcast", "pruned"), [(9, 0, [2, 4]), (0, 99, [2, 4]), (0, 0, [2, 3, 4])])
-def test_keys_select_alike_in_every_form(spark, monkeypatch, listed, broadcast, pruned):
+@pytest.mark.parametrize(("listed", "broadcast"), [(9, 0), (0, 99), (0, 0)])
+def test_keys_select_alike_in_every_form(spark, monkeypatch, listed, broadcast):
     monkeypatch.setattr(keys, "MAX_LISTED_KEYS", listed)
     monkeypatch.setattr(keys, "MAX_BROADCAST_BYTES", broadcast)
     rows, batch = spark.range(10).selectExpr("-id", "id"), table(spark, "id bigint", [(2,), (4,), (4,), (None,)])
     wanted = Keys.of(batch, "id")
     assert tuples(wanted.select(rows)) == [(-4, 4), (-2, 2)]
-    assert tuples(wanted.prune(rows), "id") == [(key,) for key in pruned]
+    assert tuples(wanted.prune(rows), "id") == [(2,), (4,)]
     assert Keys.of(batch.where("id IS NULL"), "id").select(rows).isEmpty()
 
 

@@ -1,4 +1,4 @@
-"""The stored history: what readers of some days or of one product skip, and archiving its old captures."""
+"""The stored history: what readers of some days or of one product skip, arranging it, and archiving old captures."""
 
 import re
 from datetime import timedelta
@@ -7,7 +7,7 @@ import pytest
 
 from shelfwatch.__main__ import main
 from shelfwatch.operators.changes import alert_feed, latest_captures
-from shelfwatch.plans.archiving import archive_old_captures
+from shelfwatch.plans.archiving import archive_old_captures, arrange_adopted_tables
 from shelfwatch.plans.storing import store_snapshots
 from shelfwatch.queries import history, reports
 from shelfwatch.sources.store import TrackerStore, trial_store
@@ -104,9 +104,45 @@ def test_an_interrupted_archiving_loses_and_doubles_nothing(steady, monkeypatch,
     assert tuples(steady.read("captures").union(steady.read("archived_captures"))) == before["captures"]
 
 
-def test_archive_history_and_summary_commands(spark, steady, tmp_path, monkeypatch):
+def test_arranging_lets_readers_skip_most_of_an_adopted_history(spark, many_days, tmp_path, measure):
+    for name in ("products", "captures"):
+        many_days.read(name).repartition(4).write.parquet(f"{tmp_path}/{name}.parquet")
+    store = TrackerStore(spark, str(tmp_path))
+
+    def rows_read() -> tuple[int, int]:
+        own = history.product_history(spark, store.root, 45_001)
+        with measure() as one_product:
+            assert tuples(own, "pos", "price_cents") == [(1, 45_000)]
+        with measure() as two_days:
+            assert store.recent(at(days=28))[0].count() == 2 * PRODUCTS / DAYS
+        return one_product.read_rows, two_days.read_rows
+
+    assert min(rows_read()) > PRODUCTS / 2
+    assert arrange_adopted_tables(store) == ["products", "captures"]
+    assert max(rows_read()) <= 3 * PRODUCTS / DAYS
+
+
+def test_arranging_changes_no_row_and_keeps_newer_folders_on_top(spark, steady, monkeypatch):
+    cheaper = (1, 1, f"{SHOP}/products/a", "a", "Tee", 300, "eur", True, SHOP, at(days=20))
+    store_snapshots(steady, table(spark, "snapshots", [cheaper]))
+    before, (adopted, newer) = store_contents(steady), steady.open().folders("captures")
+    with monkeypatch.context() as patch:
+        patch.setattr(TableSet, "commit", lambda tables: None)
+        arrange_adopted_tables(steady)
+    assert steady.open().folders("captures") == [adopted, newer]
+
+    assert arrange_adopted_tables(steady) == ["products", "captures"]
+    assert store_contents(steady) == before and tuples(steady.read("products"), "last_price_cents") == [(300,)]
+    copy, *rest = steady.open().folders("captures")
+    assert copy.startswith(steady.root) and rest == [newer] and spark.read.parquet(adopted).count() == 12
+    assert arrange_adopted_tables(steady) == arrange_adopted_tables(trial_store(spark)) == []
+    assert steady.open().version == 2
+
+
+def test_arrange_archive_history_and_summary_commands(spark, steady, tmp_path, monkeypatch):
     monkeypatch.setattr("shelfwatch.__main__.build_session", lambda: spark)
     for command in (
+        ("arrange",),
         ("archive", "--before", "2025-02-01"),
         ("history", "1", f"{tmp_path}/history"),
         ("summary", f"{tmp_path}/summary", "--since", "2025-01-11T01:00+01:00"),
