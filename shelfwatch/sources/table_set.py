@@ -183,12 +183,14 @@ class TableSet:
         def beside_newest(some: DataFrame) -> DataFrame:
             return lookup(some, newest, keys, within, "left") if within else some.join(newest, keys, "left")
 
+        # Where a key has one row per folder, those rows bound the keys closely, and are measured without a shuffle.
+        bound = newest if within else later.select(*keys, "revision")
         if wanted or not self._oldest_dominates(paths):
             joined = beside_newest(rows)
-        elif fits_broadcast(newest):
+        elif fits_broadcast(bound):
             joined = rows.join(F.broadcast(newest), keys, "left")
         else:
-            revised = KeyFilter.of(newest.select(keys))
+            revised = KeyFilter.of(bound.select(keys), bound.count())
             contested = beside_newest(revised.passing(scans[0]).union(later))
             joined = contested.unionByName(revised.failing(scans[0]), allowMissingColumns=True)
         return joined.where("revision = coalesce(newest, 0)").select(rows.drop("revision").columns)
