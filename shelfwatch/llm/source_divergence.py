@@ -30,8 +30,7 @@ PSEUDO_COUNT = 2
 
 _GROUP = ["lang", "source"]
 _LEAST_TILE_POSTINGS = 4096
-# The rows that introduce a tile's sources take this for a term id, and so come before its postings.
-_HEADER = -1
+_SIGN_BIT = -(2**63)
 _SLAB_ROWS = 2048
 
 
@@ -121,10 +120,13 @@ def _ranked_pairs(postings: DataFrame, groups: DataFrame, block_sources: int) ->
         """Each row once for every block of sources that its own block meets."""
         own, other = F.floor(F.col("number") / block_sources), F.col("other_block")
         tile = F.xxhash64("lang", F.least(own, other), F.greatest(own, other), "part")
+        # Headers get a negative term id, to come before the postings. It differs by tile, or a task would take
+        # the headers of all tiles without postings for one term and gather them.
+        term_id = F.coalesce("term_id", tile.bitwiseOR(_SIGN_BIT)).alias("term_id")
         return (
             rows.withColumn("part", part)
             .withColumn("other_block", F.expr("explode(sequence(0L, n_blocks - 1))"))
-            .select(tile.alias("tile"), "term_id", "number", "share", header.alias("header"))
+            .select(tile.alias("tile"), term_id, "number", "share", header.alias("header"))
         )
 
     def correct_pairs(chunks: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -135,7 +137,7 @@ def _ranked_pairs(postings: DataFrame, groups: DataFrame, block_sources: int) ->
         )
         return (_tile_values(map(itemgetter(1), own), block_sources) for _, own in groupby(pieces, itemgetter(0)))
 
-    floors = groups.withColumns({"term_id": F.lit(_HEADER), "share": smoothed_share(F.lit(0), "total", "n_terms")})
+    floors = groups.withColumns({"term_id": F.lit(None), "share": smoothed_share(F.lit(0), "total", "n_terms")})
     # Of all the tiles of two blocks, the first supplies the starting values.
     header = F.expr("struct(lang, source, if(part = 0, n_terms, 0) AS n_terms)")
     headers = in_tiles(floors, F.expr("explode(sequence(0L, n_parts - 1))"), header)

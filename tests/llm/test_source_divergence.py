@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfwatch.llm.postings import merge_pages, term_frequencies
 from shelfwatch.llm.queries import SOURCE_DIVERGENCES_SQL, source_divergences
 from shelfwatch.llm.source_divergence import Settings, audit_sources, smoothed_share
+from shelfwatch.llm.tasks import whole_groups
 from shelfwatch.sources import workspace
 from tests.llm.samples import ODD_TEXTS, cluttered, plain_words
 from tests.support import records, table, tuples
@@ -121,3 +122,17 @@ def test_sample_documents_match_the_sql(spark, data_dir):
         expected = sorted(connection.sql(SOURCE_DIVERGENCES_SQL).fetchall())
     audited = source_divergences(spark, data_dir)
     assert audited.dtypes[-2:] == [("value", "bigint"), ("rank", "int")] and tuples(audited) == expected
+
+
+def test_tiles_without_postings_are_not_gathered(spark, settings, monkeypatch):
+    def small_groups(chunks, key):
+        for chunk in whole_groups(chunks, key):
+            if len(chunk) > 40:
+                raise MemoryError(f"{len(chunk)} rows were held at once.")
+            yield chunk
+
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
+    monkeypatch.setattr("shelfwatch.llm.source_divergence.whole_groups", small_groups)
+    wordless = spark.range(60).selectExpr("'en' AS lang", "string(id) AS source", "'42' AS text")
+    values = [row.value for row in audit_sources(wordless, Settings(block_sources=2)).collect()]
+    assert values == [0] * (60 * 59)
