@@ -20,15 +20,17 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from shelfwatch.llm.gear_chunks import MAX_CHUNK_BYTES, Chunking
-from shelfwatch.llm.tasks import map_chunks, supply_package
+from shelfwatch.llm.tasks import map_beside, map_chunks, supply_package
 from shelfwatch.llm.words import flat_bytes, sorted_sets
 
 _MARK = np.dtype("<u8")
 
 
-def fingerprint_documents(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Each row's ``doc_id`` and the ``fingerprint`` of its ``text``. Odd rows are treated as by ``compare_texts``."""
-    return compare_texts(documents, [], chunking=chunking)
+def fingerprint_documents(
+    documents: DataFrame, chunking: Chunking = Chunking(), keys: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Each row's ``keys`` and the ``fingerprint`` of its ``text``. Odd rows are treated as by ``compare_texts``."""
+    return compare_texts(documents, [], keys, chunking)
 
 
 def compare_texts(
@@ -41,7 +43,8 @@ def compare_texts(
 
     A null text is empty. An empty text has the empty fingerprint, which is wholly like itself and unlike any other.
     Every byte of a long text counts, and equal texts have equal fingerprints. Every input row gives one output row,
-    also if it is repeated or its keys are null, so an empty table gives none. Other input columns are ignored.
+    also if it is repeated or its keys are null, so an empty table gives none. Other input columns are ignored, and
+    a key that is named like a result gives way to it.
     """
     texts = ["text", *others]
 
@@ -52,11 +55,10 @@ def compare_texts(
         codes = encoded.indices.to_numpy().reshape(len(texts), -1)
         fingerprints = pa.array([b64encode(marks) for marks in sets], pa.string())
         likenesses = ([_containment(sets[one], sets[other]) for one, other in zip(codes[0], row)] for row in codes[1:])
-        return [*chunk.select(keys).columns, *map(fingerprints.take, codes), *likenesses]
+        return [*map(fingerprints.take, codes), *likenesses]
 
-    columns = [f"`{name}` {kind}" for name, kind in rows.select(*keys).dtypes] + ["fingerprint string"]
-    columns += [f"`{name}_fingerprint` string" for name in others] + [f"`near_{name}` double" for name in others]
-    return map_chunks(rows.select(*dict.fromkeys([*keys, *texts])), compare, ", ".join(columns))
+    columns = [f"`{name}_fingerprint` string" for name in others] + [f"`near_{name}` double" for name in others]
+    return map_beside(rows, keys, texts, compare, ", ".join(["fingerprint string", *columns]))
 
 
 def containment(fingerprint: Column | str, other: Column | str) -> Column:

@@ -12,17 +12,16 @@ That takes O(n log n) tests for n words, with no limit on the period. Each text
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfwatch.llm.suffix_arrays import SLAB_CELLS, SuffixArray, match_lengths
-from shelfwatch.llm.tasks import map_chunks, run_bounds
+from shelfwatch.llm.tasks import map_beside, run_bounds
 from shelfwatch.llm.words import Words, ranges
 
 DEFAULT_MIN_WORDS = 6
@@ -31,13 +30,16 @@ DEFAULT_MIN_PERIODS = 4
 _AS_WRITTEN = bytes(range(256))
 _SPACED_WORD = re.compile(rb"\s*\S+")
 _RUN = "struct<start: bigint, length: bigint, period: bigint>"
-_RESULT = f"doc_id bigint, n_words bigint, runs array<{_RUN}>, text string"
+_RESULT = f"n_words bigint, runs array<{_RUN}>, text string"
 
 
 def collapse_periodic_runs(
-    documents: DataFrame, min_words: int = DEFAULT_MIN_WORDS, min_periods: int = DEFAULT_MIN_PERIODS
+    documents: DataFrame,
+    min_words: int = DEFAULT_MIN_WORDS,
+    min_periods: int = DEFAULT_MIN_PERIODS,
+    keys: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``n_words``, all its ``runs``, and its ``text`` with every run cut to its first period.
+    """Each row's ``keys``, ``n_words``, all its ``runs``, and its ``text`` with every run cut to its first period.
 
     Words lie between ASCII white space, are compared exactly and count from 0. A run is a stretch of words that no
     neighbouring word extends, with its ``start``, ``length`` and smallest ``period``. It counts if it has at least
@@ -47,6 +49,8 @@ def collapse_periodic_runs(
     A null or empty text has no runs and is returned as it is. A text of any length is searched whole, in about 120
     bytes of memory per word. Every input row gives one output row, also if it is repeated or its id is null, so an
     empty table gives none. Other input columns are ignored, whatever their names. Nothing is shuffled.
+
+    Pass all columns as ``keys`` to keep them without joining the texts back. One named like a result gives way to it.
     """
     if min_periods < 2:
         raise ValueError("A run has at least two periods.")
@@ -67,9 +71,9 @@ def collapse_periodic_runs(
             collapsed[row] = _without_words(texts[row].as_py(), starts[own] + periods[own], starts[own] + lengths[own])
         runs = pa.StructArray.from_arrays([starts, lengths, periods], ["start", "length", "period"])
         collapsed = pc.coalesce(pa.array(collapsed, texts.type), texts).view(pa.large_string())
-        return [chunk["doc_id"], words.counts, pa.ListArray.from_arrays(offsets, runs), collapsed]
+        return [words.counts, pa.ListArray.from_arrays(offsets, runs), collapsed]
 
-    return map_chunks(documents.select(F.col("doc_id").cast("bigint"), "text"), collapse, _RESULT)
+    return map_beside(documents, keys, ["text"], collapse, _RESULT)
 
 
 def find_runs(symbols: np.ndarray) -> np.ndarray:

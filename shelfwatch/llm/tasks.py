@@ -85,6 +85,31 @@ def map_chunks(rows: DataFrame, function: Callable[[pa.RecordBatch], Sequence],
     return map_partitions(rows, run, schema)
 
 
+def map_beside(
+    rows: DataFrame,
+    carried: Sequence[str],
+    inputs: Sequence[str],
+    function: Callable[[pa.RecordBatch], Sequence],
+    schema: str,
+) -> DataFrame:
+    """Like ``map_chunks`` on the ``inputs``, where each row gives one row, with the ``carried`` columns put first.
+
+    Those pass through untouched, whatever their names and types. One that is named like a result gives way to it.
+    """
+    results = StructType.fromDDL(schema).names
+    carried = [name for name in dict.fromkeys(carried) if name.lower() not in map(str.lower, results)]
+
+    def run(chunk: pa.RecordBatch) -> list:
+        return [*chunk.columns[: len(carried)], *function(chunk)]
+
+    run.__name__ = function.__name__
+    # Columns travel under their numbers, since Spark would take a dot in a name for a path.
+    numbered = [f"`{name.replace('`', '``')}` AS carried_{number}" for number, name in enumerate(carried)]
+    own_schema = rows.selectExpr(*numbered).schema.toNullable().toDDL()
+    narrow = rows.selectExpr(*numbered, *(f"`{name}`" for name in dict.fromkeys(inputs)))
+    return map_chunks(narrow, run, ", ".join(filter(None, (own_schema, schema)))).toDF(*carried, *results)
+
+
 def map_groups(
     rows: DataFrame, order: Sequence[str], function: Callable[[pa.RecordBatch], Sequence], schema: str
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from shelfwatch.llm.queries import periodic_run_digests
 from shelfwatch.llm.suffix_arrays import SuffixArray
 from shelfwatch.llm.tables import read_corpus
 from tests.llm.samples import ODD_TEXTS, documents, plain_run_digests, plain_runs, prose, written_words
-from tests.support import records, stored_records, tuples
+from tests.support import records, stored_records, table, tuples
 
 LOOPS = st.tuples(st.lists(st.integers(0, 2), max_size=5), st.integers(1, 6)).map(lambda loop: loop[0] * loop[1])
 SEQUENCES = st.tuples(st.lists(LOOPS, max_size=5), st.integers(1, 3)).map(lambda nest: sum(nest[0], []) * nest[1])
@@ -103,6 +103,18 @@ def test_other_limits_and_empty_table(spark):
         collapse_periodic_runs(documents(spark, []), min_periods=1)
 
 
+def test_columns_of_any_name_and_type_are_kept_without_a_join(spark):
+    schema = "doc_id string, `a.b` array<int>, `c``d` struct<e: double>, RUNS int, carried_0 int, text string"
+    rows = table(spark, schema, [("one", [1, None], (0.5,), 7, 8, "ha " * 9), ("two", None, None, None, None, None)])
+    found = collapse_periodic_runs(rows, keys=rows.columns)
+    assert found.columns == ["doc_id", "a.b", "c`d", "carried_0", "n_words", "runs", "text"]
+    assert sorted(found.collect()) == [
+        ("one", [1, None], (0.5,), 8, 9, [(0, 9, 1)], "ha "),
+        ("two", None, None, None, 0, [], None),
+    ]
+    assert tuples(collapse_periodic_runs(rows, keys=[]).drop("runs")) == [(0, None), (9, "ha ")]
+
+
 def test_sample_documents(spark, data_dir):
     rows = stored_records(data_dir, "documents")
     expected = sorted(plain_run_digests(row["doc_id"], written_words(row["text"])) for row in rows)
