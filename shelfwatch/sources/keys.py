@@ -6,15 +6,18 @@ and then applied to each scan in the cheapest form that their size allows:
 * a few are *listed* in the scan's own filter, which skips row groups by their statistics and Bloom filters;
 * more are *broadcast*, after their range has skipped what it can, so the large table still stays where it is;
 * keys that are too many for that are *filtered* by a Bloom filter, so little more than their own rows is shuffled.
+
+In each form, the scan of a sorted table can also skip the widest gaps between the keys.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.sources.key_filter import KeyFilter
+from shelfwatch.sources.key_gaps import Gap, outside, widest_gaps
 from shelfwatch.sources.workspace import MAX_BROADCAST_BYTES, materialize
 
 MAX_LISTED_KEYS = 256
@@ -32,6 +35,7 @@ class Keys:
     listed: list | None
     bloom_filter: KeyFilter | None = None
     """What stands in for the keys if they are too many to broadcast."""
+    gaps: Sequence[Gap] = ()
 
     @classmethod
     def of(cls, batch: DataFrame, column: str) -> "Keys":
@@ -56,11 +60,16 @@ class Keys:
         """Whether the keys are listed, or may be broadcast."""
         return self.bloom_filter is None
 
+    def with_gaps(self) -> "Keys":
+        """The same keys, knowing their widest gaps. Finding those takes a few small jobs."""
+        return self if self.least == self.greatest else replace(self, gaps=widest_gaps(self.values))
+
     def prune(self, rows: DataFrame) -> DataFrame:
         """All rows that have one of the keys, and as few others as can be managed without a shuffle."""
-        in_range = rows.where(F.col(self.column).between(self.least, self.greatest))
+        key = F.col(self.column)
+        in_range = rows.where(key.between(self.least, self.greatest) & outside(key, self.gaps))
         if self.listed is not None:
-            return in_range.where(F.col(self.column).isin(self.listed))
+            return in_range.where(key.isin(self.listed))
         if self.is_small:
             return self._matching(in_range, F.broadcast(self.values))
         return self.bloom_filter.passing(in_range)

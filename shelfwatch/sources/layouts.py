@@ -27,12 +27,19 @@ class Layout:
     keys: tuple[str, ...] = ()
     """The columns by which newer rows take the place of older ones."""
     within: str | None = None
-    """The column that tells a key's rows apart, if a key has more than one."""
+    """The column that tells a key's rows apart, if a key has more than one. They are written in its order."""
     index: str | None = None
     """The column by which rows are looked up. Files are sorted by it, and carry Bloom filters of it."""
     time: str | None = None
     """The column by whose UTC day the table is partitioned."""
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Share out the rows of a folder that is to last, so that it gets few files and a reader needs few of them."""
+        if self.time or self.within:
+            return rows
+        # With ranges that do not overlap, statistics alone rule out all files but one for a key.
+        return rows.repartitionByRange(self.index) if self.index else rows.hint("rebalance")
+
     def write(self, rows: DataFrame, path: str) -> None:
         """Write rows to a new folder."""
         partition, options = [DAY] if self.time else [], {}
@@ -40,7 +47,8 @@ class Layout:
             # This gathers a quiet day into one file and still splits a busy one over many tasks.
             rows = rows.withColumn(DAY, utc_day(self.time)).hint("rebalance", DAY)
         if self.index:
-            rows = rows.sortWithinPartitions(*partition, self.index)
+            series = [*self.keys, self.within] if self.within else []
+            rows = rows.sortWithinPartitions(*partition, self.index, *series)
             options = {
                 "parquet.block.size": _ROW_GROUP_BYTES,
                 "parquet.bloom.filter.max.bytes": _LARGEST_FILTER_BYTES,
@@ -73,7 +81,7 @@ LAYOUTS = {
     "scrape_outcomes": Layout(index="run_id"),
     "scrape_series": Layout(keys=("series",), index="series"),
     "snapshot_outcomes": Layout(index="run_id"),
-    "product_reports": Layout(keys=("report_name",), within="point_no"),
+    "product_reports": Layout(keys=("report_name",), within="point_no", index="product_id"),
     "run_reports": Layout(keys=("run_id",), index="run_id"),
     "catalog": Layout(keys=("url",)),
     "bursts": Layout(keys=("host", "period_start")),

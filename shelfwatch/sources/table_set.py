@@ -84,12 +84,21 @@ class TableSet:
         return self._current(name, self.folders(name))
 
     def read_for(self, name: str, batch: DataFrame) -> DataFrame:
-        """The rows whose value in the table's index column occurs in a stored ``batch``.
+        """The rows whose value in the table's index column occurs in a stored ``batch``."""
+        return self.read_by(name, self.keys_for(name, batch)) if self.folders(name) else self.read(name)
+
+    def read_by(self, name: str, wanted: Keys) -> DataFrame:
+        """The rows with one of the ``wanted`` values, in a column that no revision of a row changes.
 
         Each folder is narrowed to those before the folders are merged, so the rest of the table is never shuffled.
         """
-        paths = self.folders(name)
-        return self._current(name, paths, Keys.of(batch, self._layouts[name].index) if paths else None)
+        return self._current(name, self.folders(name), wanted)
+
+    def keys_for(self, name: str, batch: DataFrame) -> Keys:
+        """A stored batch's values of a table's index column, with their gaps if the table is large enough to gain."""
+        wanted = Keys.of(batch, self._layouts[name].index)
+        is_large = any(files.size(self.spark, path) >= LARGE_FOLDER_BYTES for path in self.folders(name))
+        return wanted.with_gaps() if is_large else wanted
 
     def recall(self, name: str, batch: DataFrame) -> DataFrame:
         """``read_for``, done once and kept as an intermediate table for several readers."""
@@ -135,11 +144,7 @@ class TableSet:
         folders = self._folders.get(name, [])
         if not (folders and _is_adopted(folders[0])):
             return False
-        rows, layout = self._scan(name, folders[:1]), self._layouts[name]
-        if layout.index and not layout.time:
-            # With ranges that do not overlap, statistics alone rule out all files but one for a key.
-            rows = rows.repartitionByRange(layout.index)
-        self._stage(name, rows, older=[], newer=folders[1:])
+        self._stage(name, self._layouts[name].gather(self._scan(name, folders[:1])), older=[], newer=folders[1:])
         return True
 
     def commit(self) -> None:
@@ -158,14 +163,9 @@ class TableSet:
         return self._scan(name, [self._path(folder)])
 
     def _merge(self, name: str) -> None:
-        folders, paths, layout = self._folders[name], self.folders(name), self._layouts[name]
+        folders, paths = self._folders[name], self.folders(name)
         chosen = folders_to_merge([files.size(self.spark, path) for path in paths])
-        rows = self._current(name, paths[chosen])
-        if layout.within:
-            rows = rows.sortWithinPartitions(*layout.keys, layout.within)
-        elif not layout.time:
-            # Without this, a merge could leave as many small files as it found.
-            rows = rows.hint("rebalance")
+        rows = self._layouts[name].gather(self._current(name, paths[chosen]))
         self._stage(name, rows, folders[: chosen.start], folders[chosen.stop :])
 
     def _current(self, name: str, paths: list[str], wanted: Keys | None = None) -> DataFrame:
