@@ -13,7 +13,7 @@ from shelfwatch.operators.search import list_catalog
 from shelfwatch.operators.url_lists import combine_urls
 from shelfwatch.plans.archiving import archive_old_captures, arrange_adopted_tables
 from shelfwatch.plans.exporting import export_scrape_results
-from shelfwatch.plans.reporting import export_product_reports
+from shelfwatch.plans.reporting import export_product_reports, refresh_product_reports
 from shelfwatch.plans.scraping import ingest_landed_runs, scrape_given_urls
 from shelfwatch.plans.storing import store_snapshots
 from shelfwatch.session import build_session
@@ -58,7 +58,8 @@ def _watch(store: TrackerStore, options: argparse.Namespace) -> None:
     interval = None if options.catch_up else options.interval
     folder = _results_folder(store, options)
     print(f"Each batch's log, alerts, errors, outcomes and reports are added to {folder}")
-    stream_scrape_log(runs, options.data_dir, store, folder, options.reports, interval).awaitTermination()
+    query = stream_scrape_log(runs, options.data_dir, store, folder, options.reports, interval, options.product_reports)
+    query.awaitTermination()
 
 
 def _results_folder(store: TrackerStore, options: argparse.Namespace) -> str:
@@ -70,7 +71,10 @@ def _store(store: TrackerStore, options: argparse.Namespace) -> None:
 
 
 def _report(store: TrackerStore, options: argparse.Namespace) -> None:
-    export_product_reports(store, options.folder, options.product)
+    if options.changed:
+        refresh_product_reports(store, options.folder)
+    else:
+        export_product_reports(store, options.folder, options.product)
 
 
 def _list(store: TrackerStore, options: argparse.Namespace) -> None:
@@ -78,7 +82,8 @@ def _list(store: TrackerStore, options: argparse.Namespace) -> None:
 
 
 def _history(store: TrackerStore, options: argparse.Namespace) -> None:
-    product_history(store.read("captures"), options.product_id).write.parquet(options.folder)
+    captures = store.captures_with_archive() if options.with_archive else store.read("captures")
+    product_history(captures, options.product_id).write.parquet(options.folder)
 
 
 def _summary(store: TrackerStore, options: argparse.Namespace) -> None:
@@ -134,9 +139,13 @@ def _arguments() -> argparse.ArgumentParser:
     scrape.add_argument("--urls-file", help="a text file, or a folder of them, with further such URLs")
     watch.add_argument("--interval", type=int, default=DEFAULT_INTERVAL_SECONDS, help="seconds between batches")
     watch.add_argument("--catch-up", action="store_true", help="stop once all landed runs are applied")
+    watch.add_argument("--product-reports", help="a folder of product reports to bring up to date after each batch")
     report.add_argument("folder", help="the reports folder; reports of the same name are replaced")
-    report.add_argument("--product", help="only products whose name or URL contains this")
+    selection = report.add_mutually_exclusive_group()
+    selection.add_argument("--product", help="only products whose name or URL contains this")
+    selection.add_argument("--changed", action="store_true", help="only products whose reports are out of date")
     history.add_argument("product_id", type=int, help="the id that list shows")
+    history.add_argument("--with-archive", action="store_true", help="include the captures that were archived")
     for writer in (listing, history, summary):
         writer.add_argument("folder", help="a folder that does not exist yet")
     for timed, option in ((summary, "--since"), (archive, "--before")):

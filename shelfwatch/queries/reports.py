@@ -70,12 +70,7 @@ def export_product_reports(
     )
 
 
-EXPORT_PRODUCT_REPORTS_SQL = f"""
-SELECT c.id AS capture_id, product_id, p.id || '_' || {sql.slug("name")} AS report_name,
-       row_number() OVER w AS point_no, captured_at, price_cents / 100 AS price_eur, available::INT AS stock,
-       lead(captured_at) OVER w AS valid_to
-FROM captures c JOIN products p ON p.id = product_id WINDOW w AS (PARTITION BY product_id ORDER BY captured_at, c.id)
-"""
+EXPORT_PRODUCT_REPORTS_SQL = sql.product_reports("captures", "products")
 
 
 def export_run_reports(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

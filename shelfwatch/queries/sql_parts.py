@@ -83,6 +83,17 @@ def alerts_of(compared: str) -> str:
     )"""
 
 
+def product_reports(captures: str, products: str) -> str:
+    """The points of every product's report."""
+    return f"""
+    SELECT c.id AS capture_id, product_id, p.id || '_' || {slug("p.name")} AS report_name,
+           row_number() OVER w AS point_no, captured_at, price_cents / 100 AS price_eur, available::INT AS stock,
+           lead(captured_at) OVER w AS valid_to
+    FROM {captures} c JOIN {products} p ON p.id = product_id
+    WINDOW w AS (PARTITION BY product_id ORDER BY captured_at, c.id)
+    """
+
+
 KEPT = f"""first_of_url AS (
     SELECT * FROM snapshots QUALIFY row_number() OVER (PARTITION BY run_id, url ORDER BY snapshot_id) = 1
 ), kept AS (

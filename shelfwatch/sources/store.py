@@ -38,6 +38,11 @@ class TrackerStore:
         """One table as it is now."""
         return self.open().read(name)
 
+    def captures_with_archive(self) -> DataFrame:
+        """Every capture ever stored, exactly once, even while some are being archived."""
+        tables = self.open()
+        return tables.read("captures").union(tables.read("archived_captures"))
+
     def recent(self, start: datetime) -> tuple[DataFrame, DataFrame]:
         """The captures from a time-zone-aware instant on, without opening earlier days, and the catalogue."""
         tables = self.open()

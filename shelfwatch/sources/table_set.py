@@ -112,7 +112,7 @@ class TableSet:
         return self._layouts[name].scan(self.spark, self._schemas[name], self.folders(name), start)
 
     def read_from_version(self, name: str, version: int) -> DataFrame:
-        """Of a table without keys, at least the rows added from ``version`` on. Older folders are not even listed."""
+        """At least the rows written from ``version`` on, even superseded ones. Older folders are not listed."""
         own = [folder for folder in self._folders.get(name, []) if folder.startswith(f"{name}/")]
         return self._scan(name, [self._path(folder) for folder in own if folder >= _folder_prefix(name, version)])
 
@@ -252,12 +252,21 @@ class OutputTable:
     name: str
     schema: str
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Replace all rows of the keys that occur in ``rows``. Doing so twice changes nothing."""
+    def upsert(self, rows: DataFrame, counters: Mapping[str, int] | None = None) -> None:
+        """Replace all rows of the keys that occur in ``rows``. Doing so twice changes nothing.
+
+        ``counters``, if given, take the place of the table's own in the same commit.
+        """
         tables = self._open()
         tables.revise(_REVISIONS, rows)
+        if counters is not None:
+            tables.counters = dict(counters)
         tables.commit()
 
+    def counters(self) -> dict[str, int]:
+        """The counters that were last given to ``upsert``."""
+        return self._open().counters
+
     def read(self) -> DataFrame:
         """The current rows."""
         return self._open().read(_REVISIONS)

@@ -145,10 +145,13 @@ def test_arrange_archive_history_and_summary_commands(spark, steady, tmp_path, m
         ("arrange",),
         ("archive", "--before", "2025-02-01"),
         ("history", "1", f"{tmp_path}/history"),
+        ("history", "1", f"{tmp_path}/whole", "--with-archive"),
         ("summary", f"{tmp_path}/summary", "--since", "2025-01-11T01:00+01:00"),
     ):
         main(["--store", steady.root, "--base", steady.base, *command])
     written = spark.read.parquet(f"{tmp_path}/history")
     assert tuples(written, "pos", "capture_id") == list(enumerate([0, 3, 4, 5, 6, 10], 1))
+    whole = spark.read.parquet(f"{tmp_path}/whole")
+    assert tuples(whole, "pos", "capture_id") == list(enumerate([0, 1, 99, *range(2, 11)], 1))
     assert tuples(spark.read.parquet(f"{tmp_path}/summary/run_summary.parquet")) == [(1, 1, 0, 4.0)]
     assert tuples(spark.read.parquet(f"{tmp_path}/summary/top_priced_products.parquet")) == [(1, "Tee", 4.0)]
