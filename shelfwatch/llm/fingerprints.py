@@ -5,7 +5,7 @@ A fingerprint is the set of a text's content-defined chunks. Each chunk is a *ma
 The *containment* of one fingerprint in another is the share of its chunks that the other has too, weighted by length.
 Fingerprints are comparable only if they were made with the same ``Chunking``.
 
-Texts are fingerprinted where they are read. Nothing here shuffles.
+Texts are fingerprinted where they are read. Only the comparison with a whole collection shuffles, and only marks.
 """
 
 from base64 import b64decode, b64encode
@@ -22,6 +22,8 @@ from xxhash import xxh3_64_intdigest
 from shelfwatch.llm.gear_chunks import MAX_CHUNK_BYTES, Chunking
 from shelfwatch.llm.tasks import map_beside, map_chunks, supply_package
 from shelfwatch.llm.words import flat_bytes, sorted_sets
+from shelfwatch.operators.slices import lookup
+from shelfwatch.sources.workspace import materialize
 
 _MARK = np.dtype("<u8")
 
@@ -73,6 +75,27 @@ def containment(fingerprint: Column | str, other: Column | str) -> Column:
     return contained(fingerprint, other)
 
 
+def containment_in_collection(fingerprints: DataFrame, collection: DataFrame) -> DataFrame:
+    """How much of each document a collection already holds, in any of its texts: what a new crawl repeats of an old.
+
+    Both tables have a ``fingerprint``, and no text is needed. Returns each ``doc_id`` of the first with the length of
+    its distinct chunks, ``chunk_bytes``, that of those in the collection, ``known_bytes``, and their ratio,
+    ``containment``. Documents are never paired, and a chunk that many of them share is spread over many tasks.
+
+    A null or empty fingerprint has no bytes and containment 0. Rows of equal id add up to one row, and null counts as
+    an id. Repeats in the collection change nothing, an empty one holds nothing, and other columns are ignored.
+    """
+    own = materialize(_marks(fingerprints), "marks")
+    known = _marks(collection.select("fingerprint", F.lit(0).alias("doc_id"))).select("mark").distinct()
+    length = F.col("mark").bitwiseAND(MAX_CHUNK_BYTES)
+    return (
+        lookup(own, known.withColumn("known_length", length), ["mark"], "place", "left")
+        .groupBy("doc_id")
+        .agg(F.sum(length).alias("chunk_bytes"), F.sum(F.zeroifnull("known_length")).alias("known_bytes"))
+        .withColumn("containment", F.zeroifnull(F.try_divide("known_bytes", "chunk_bytes")))
+    )
+
+
 def chunk_spans(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Every chunk's ``doc_id``, its ``start`` and ``length`` in UTF-8 bytes, and its ``mark``.
 
@@ -111,6 +134,19 @@ class _Chunks:
         return [marks[start:stop] for start, stop in pairwise(offsets.tolist())]
 
 
+def _marks(fingerprints: DataFrame) -> DataFrame:
+    """One row per ``doc_id`` and ``mark``, with a ``place`` by which to spread equal marks even if ids are null."""
+
+    def unpack(batch: pa.RecordBatch) -> list:
+        # An empty fingerprint keeps its row as one mark of no length.
+        sets = [b64decode(text or "") or bytes(_MARK.itemsize) for text in batch["fingerprint"].to_pylist()]
+        owners = np.repeat(np.arange(len(batch)), [len(marks) // _MARK.itemsize for marks in sets])
+        return [batch["doc_id"].take(owners), np.frombuffer(b"".join(sets), _MARK).astype(np.int64)]
+
+    narrow = fingerprints.select(F.col("doc_id").cast("bigint"), "fingerprint")
+    return map_chunks(narrow, unpack, "doc_id bigint, mark bigint").withColumn("place", F.monotonically_increasing_id())
+
+
 def _containment(marks: np.ndarray, other_marks: np.ndarray) -> float:
     if not (len(marks) and len(other_marks)):
         return float(len(marks) == len(other_marks))
