@@ -104,10 +104,11 @@ def test_reading_a_revised_catalogue_shuffles_only_the_revised_rows(spark, measu
 def test_reading_revised_reports_shuffles_only_the_revised_ones(spark, tmp_path, measure, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(table_set, "LARGE_FOLDER_BYTES", 0)
     monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", broadcast_bytes)
-    reports = table_set.OutputTable(spark, str(tmp_path), "product_reports", "report_name string, point_no bigint")
-    points = spark.range(0, STATE_ROWS, 1, 4).toDF("point_no")
-    reports.upsert(points.selectExpr("*", "if(point_no % 3 = 0, 'hot', string(point_no DIV 30)) AS report_name"))
-    reports.upsert(table(spark, reports.schema, [("7", 0), ("new", 0)]))
+    schema = "report_name string, product_id bigint, point_no bigint"
+    reports = table_set.OutputTable(spark, str(tmp_path), "product_reports", schema)
+    points = spark.range(0, STATE_ROWS, 1, 4).selectExpr("id AS point_no", "if(id % 3 = 0, -1, id DIV 30) product_id")
+    reports.upsert(points.selectExpr("*", "if(product_id < 0, 'hot', string(product_id)) AS report_name"))
+    reports.upsert(table(spark, schema, [("7", 7, 0), ("new", STATE_ROWS, 0)]))
 
     with measure() as costs:
         sizes = Counter(name for (name,) in tuples(reports.read(), "report_name"))

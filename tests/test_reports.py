@@ -69,10 +69,10 @@ def test_run_reports_are_kept_apart_and_replaced_by_run(spark, tmp_path):
 def test_merging_revisions_keeps_the_newest_rows_of_each_key(spark, tmp_path, monkeypatch, slice_rows):
     slice_rows(10)
     monkeypatch.setattr(table_set, "MAX_FOLDERS", 3)
-    schema, expected = "report_name string, point_no bigint, value bigint", {}
+    schema, expected = "report_name string, product_id bigint, point_no bigint, value bigint", {}
     keyed = table_set.OutputTable(spark, str(tmp_path), "product_reports", schema)
     for value, (names, points) in enumerate([("abc", 50), ("bc", 2), ("c", 3), ("ad", 5000), ("b", 1), ("a", 4)]):
-        expected |= {name: [(name, point, value) for point in range(points)] for name in names}
+        expected |= {name: [(name, ord(name), point, value) for point in range(points)] for name in names}
         keyed.upsert(table(spark, schema, [row for name in names for row in expected[name]]))
         assert tuples(keyed.read()) == sum(expected.values(), []) and len(keyed.folders()) <= 3
 
