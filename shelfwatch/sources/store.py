@@ -6,9 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.sources.keys import Keys
 from shelfwatch.sources.schemas import STORE_TABLES
 from shelfwatch.sources.table_set import TableSet
-from shelfwatch.sources.workspace import scratch_path
+from shelfwatch.sources.workspace import materialize, scratch_path
 
 _TIME_COLUMNS = {"products": "last_seen_at", "captures": "captured_at", "alerts": "created_at"}
 
@@ -44,9 +45,16 @@ class TrackerStore:
         return tables.read("captures").union(tables.read("archived_captures"))
 
     def recent(self, start: datetime) -> tuple[DataFrame, DataFrame]:
-        """The captures from a time-zone-aware instant on, without opening earlier days, and the catalogue."""
+        """The captures from a time-zone-aware instant on, without opening earlier days, and at least their products.
+
+        A large catalogue is narrowed to those where it is read, so that joining the two does not shuffle the rest.
+        """
         tables = self.open()
-        return tables.read_since("captures", start), tables.read("products")
+        captures = tables.read_since("captures", start)
+        if not tables.is_large("products"):
+            return captures, tables.read("products")
+        sighted = materialize(captures.selectExpr("product_id AS id").distinct(), "sighted-products")
+        return captures, tables.read_by("products", Keys.of(sighted, "id"))
 
     def describe(self) -> DataFrame:
         """The size, next free id and time span of the products, captures and alerts."""

@@ -79,6 +79,10 @@ class TableSet:
         """The paths that make up a table, oldest first."""
         return [self._path(folder) for folder in self._folders.get(name, [])]
 
+    def is_large(self, name: str) -> bool:
+        """Whether reading less of a table is worth a few more jobs."""
+        return any(files.size(self.spark, path) >= LARGE_FOLDER_BYTES for path in self.folders(name))
+
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema, including what this object has staged."""
         return self._current(name, self.folders(name))
@@ -97,8 +101,7 @@ class TableSet:
     def keys_for(self, name: str, batch: DataFrame) -> Keys:
         """A stored batch's values of a table's index column, with their gaps if the table is large enough to gain."""
         wanted = Keys.of(batch, self._layouts[name].index)
-        is_large = any(files.size(self.spark, path) >= LARGE_FOLDER_BYTES for path in self.folders(name))
-        return wanted.with_gaps() if is_large else wanted
+        return wanted.with_gaps() if self.is_large(name) else wanted
 
     def recall(self, name: str, batch: DataFrame) -> DataFrame:
         """``read_for``, done once and kept as an intermediate table for several readers."""

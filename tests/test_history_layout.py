@@ -10,6 +10,7 @@ from shelfwatch.operators.changes import alert_feed, latest_captures
 from shelfwatch.plans.archiving import archive_old_captures, arrange_adopted_tables
 from shelfwatch.plans.storing import store_snapshots
 from shelfwatch.queries import history, reports
+from shelfwatch.sources import table_set
 from shelfwatch.sources.store import TrackerStore, trial_store
 from shelfwatch.sources.table_set import TableSet
 from tests.awkward_tables import write_tables
@@ -40,6 +41,16 @@ def test_a_start_time_prunes_the_days_before_it(spark, many_days, measure, setti
     assert costs.read_rows < PRODUCTS + 3 * (2 * PRODUCTS / DAYS)
 
 
+def test_a_short_period_does_not_shuffle_a_large_catalogue(spark, many_days, measure, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(table_set, "LARGE_FOLDER_BYTES", 0)
+    with measure() as costs:
+        named = tuples(reports.named_captures_since(spark, many_days.root, at(days=29, seconds=2000)), "name")
+    assert sorted(int(name) for (name,) in named) == list(range(2000 * DAYS + 29, PRODUCTS, DAYS))
+    assert costs.shuffled_rows < 4 * len(named)
+    assert reports.named_captures_since(spark, many_days.root, at(days=DAYS)).isEmpty()
+
+
 @pytest.mark.parametrize("with_filters", [True, False])
 def test_bloom_filters_let_one_products_history_skip_most_row_groups(spark, many_days, measure, settings, with_filters):
     settings({"parquet.filter.bloom.enabled": str(with_filters).lower()})
