@@ -3,6 +3,8 @@
 With all tokens in one order, the rarest first, every set is filed under its shortest prefix that only a few sets
 have. A possible superset walks the tree along its own tokens, and goes deeper only where it is crowded. Each step
 meets a bounded number of sets, so the candidates grow in proportion to the input even if all tokens are common.
+
+A walk carries two bitmaps of its superset rather than the tokens, which would be copied once for each of them.
 """
 
 from functools import reduce
@@ -13,34 +15,51 @@ from pyspark.sql import functions as F
 from shelfwatch.operators.slices import lookup
 from shelfwatch.sources.workspace import count_rows, materialize
 
+_ROOT = "0L"
+_BITMAPS = ("bits_0", "bits_1")
+
 
-def containment_candidates(sets: DataFrame, supersets: DataFrame, crowded: int = 8) -> DataFrame:
+def containment_candidates(sets: DataFrame, supersets: DataFrame, crowded: int = 8, screen: bool = False) -> DataFrame:
     """Pairs of a set and a superset, whose columns begin with ``other_``, that include every true containment.
 
     Both inputs have an ``id`` and non-empty ``tokens`` in the common order. ``sets`` is stored, and holds no set
-    twice. ``crowded`` changes the work, never the contained pairs.
+    twice. ``crowded`` changes the work, never the contained pairs. With ``screen``, the pairs that the bitmaps rule
+    out are dropped before the supersets' tokens are joined.
     """
 
     def node_at(depth: Column | str) -> Column:
-        return F.xxhash64(F.slice("tokens", 1, depth)).alias("node")
+        path = F.slice("tokens", 1, depth)
+        return F.aggregate(path, F.expr(_ROOT), lambda node, token: F.xxhash64(node, token)).alias("node")
 
     depths = sets.withColumn("depth", F.explode(F.sequence(F.lit(1), F.size("tokens"))))
     prefixes = materialize(depths.select("id", "depth", node_at(F.col("depth"))), "prefixes")
     forks = materialize(prefixes.groupBy("node", "depth").count().where(F.col("count") > crowded), "forks")
     passed = lookup(prefixes, forks, ["node"], "id", "semi").groupBy("id").agg(F.max("depth").alias("passed"))
-    filed = sets.join(passed, "id", "left").select("id", "tokens", node_at(F.coalesce("passed", F.lit(0)) + 1))
+    # Stored arrays of tokens are many times larger in memory, so Spark must not pick a side to broadcast by its files.
+    placed = _with_bitmaps(sets).join(passed.hint("merge"), "id", "left")
+    filed = placed.withColumn("node", node_at(F.coalesce("passed", F.lit(0)) + 1)).hint("merge")
+    stored = materialize(_with_bitmaps(supersets), "supersets")
+    others = stored.toDF(*(f"other_{name}" for name in stored.columns))
 
-    start = supersets.selectExpr("id AS other_id", "tokens AS other_tokens", "slice(tokens, 1, 0) AS path", "0 AS used")
-    visits = [_step(start)]
+    visits = [_step(others.selectExpr("*", f"{_ROOT} AS node", "0 AS used"))]
     for _ in range(forks.agg(F.max("depth")).first()[0] or 0):
-        visits.append(_step(lookup(visits[-1], forks, ["node"], "other_id", "semi")))
+        going_on = lookup(visits[-1], forks, ["node"], "other_id", "semi").select("other_id", "node", "used")
+        visits.append(_step(going_on.join(others.hint("merge"), "other_id")))
     met = lookup(reduce(DataFrame.union, visits), filed, ["node"], "other_id", row_count=sum(map(count_rows, visits)))
-    return met.select("id", "tokens", "other_id", "other_tokens")
+    if screen:
+        met = met.where(" AND ".join(f"({bits} & ~other_{bits}) = 0" for bits in _BITMAPS))
+    return met.join(others.hint("merge"), "other_id").select("id", "tokens", "other_id", "other_tokens")
+
+
+def _with_bitmaps(sets: DataFrame) -> DataFrame:
+    """Each token sets one bit of each bitmap, so a superset has all the bits of the sets that it contains."""
+    bitmap = "aggregate(tokens, 0L, (bits, token) -> bits | shiftleft(1L, pmod(hash('{0}', token), 64))) AS {0}"
+    return sets.selectExpr("id", "tokens", *map(bitmap.format, _BITMAPS))
 
 
 def _step(walks: DataFrame) -> DataFrame:
     """Extend each walk by every token of its set that comes after the last one ``used``."""
     longer = walks.selectExpr("*", "posexplode(slice(other_tokens, used + 1, size(other_tokens)))").selectExpr(
-        "other_id", "other_tokens", "array_append(path, col) AS path", "used + pos + 1 AS used"
+        "other_id", *(f"other_{bits}" for bits in _BITMAPS), "xxhash64(node, col) AS node", "used + pos + 1 AS used"
     )
-    return materialize(longer.withColumn("node", F.xxhash64("path")), "visits")
+    return materialize(longer, "visits")

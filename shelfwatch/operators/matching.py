@@ -11,6 +11,9 @@ Two wordings name the same article when
 
 An article is a connected group of wordings. Slips are worked out once, between the words of the vocabulary, which
 makes rule 2 an exact containment join. No word is too common to be compared.
+
+Words, wordings and articles all grow with the catalogue, so their joins ask for a merge. Spark sizes them by their
+compressed files, even after an explode, and would otherwise build hundreds of megabytes of broadcasts on the driver.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -45,7 +48,7 @@ def match_across_shops(
         .agg(F.min("id").alias("article_id"), F.count_distinct("host").alias("shop_count"))
         .where("shop_count >= 2")
     )
-    shared = lookup(members, articles, on=["component"], spread_by="id")
+    shared = lookup(members, articles.hint("merge"), on=["component"], spread_by="id")
     best_cents = overall_min(F.expr("if(available AND price_cents > 0, price_cents, NULL)"))
     return (
         Slices.of(members, ["component", "currency"], ["id"])
@@ -65,7 +68,7 @@ def _listings(products: DataFrame, captures: DataFrame) -> DataFrame:
     )
     usual = captures.groupBy(F.col("product_id").alias("id"), "currency").agg(F.avg(F.ln("price_cents")).alias("usual"))
     saved = "last_seen_at AS captured_at, last_price_cents AS price_cents, last_available AS available, currency"
-    worded = products.withColumn("wording", F.array_join(words("name"), " "))
+    worded = materialize(products.drop("handle").withColumn("wording", F.array_join(words("name"), " ")), "worded")
     described = (
         worded.join(histories, "id", "left")
         .withColumn("state", F.expr(f"if(seen.captured_at >= last_seen_at, seen, struct({saved}))"))
@@ -89,9 +92,9 @@ def _similar_wordings(listings: DataFrame, min_shared_weight: float) -> DataFram
         return one_is_whole & (weight(common[0]) >= F.col("needed")) & (weight(common[1]) >= F.col("other_needed"))
 
     ranked = rarest_first(wordings)
-    pairs = containment_candidates(ranked.select("id", F.col("tokens.token").alias("tokens")), _with_slips(ranked))
+    pairs = containment_candidates(ranked.selectExpr("id", "tokens.token AS tokens"), _with_slips(ranked), screen=True)
     pairs = pairs.where("id != other_id AND size(array_except(tokens, other_tokens)) = 0").select("id", "other_id")
-    weighed = ranked.withColumn("needed", min_shared_weight * weight("tokens"))
+    weighed = ranked.withColumn("needed", min_shared_weight * weight("tokens")).hint("merge")
     common_words = F.array(_found_in("tokens", "other_tokens"), _found_in("other_tokens", "tokens"))
     return (
         lookup(materialize(pairs, "contained"), weighed, on=["id"], spread_by="other_id")
@@ -111,14 +114,14 @@ def _with_slips(ranked: DataFrame) -> DataFrame:
     blanked = vocabulary.withColumn("pattern", F.explode(F.expr(blanks)))
     slips = (
         blanked.select("token", "pattern")
-        .join(blanked.select("word", "pattern"), "pattern")
+        .join(blanked.select("word", "pattern").hint("merge"), "pattern")
         .where(_is_slip(F.col("word.token"), F.col("token")))
         .groupBy("token")
         .agg(F.collect_set("word").alias("slips"))
     )
     offered = F.array_append(F.coalesce("slips", F.array()), F.col("word"))
     return (
-        lookup(occurrences, slips, on=["token"], spread_by="id", how="left")
+        lookup(occurrences, slips.hint("merge"), on=["token"], spread_by="id", how="left")
         .groupBy("id")
         .agg(F.array_distinct(F.sort_array(F.flatten(F.collect_list(offered))).token).alias("tokens"))
     )
@@ -137,7 +140,7 @@ def _found_in(tokens: str, other_tokens: str) -> Column:
 
 
 def _without_price_conflicts(links: DataFrame, listings: DataFrame, max_price_ratio: float) -> DataFrame:
-    levels = listings.groupBy("wording_id", "currency").agg(F.avg("usual"))
+    levels = listings.groupBy("wording_id", "currency").agg(F.avg("usual")).hint("merge")
     return (
         links.join(levels.toDF("left", "currency", "left_level"), "left")
         .join(levels.toDF("right", "currency", "right_level"), ["right", "currency"], "left")

@@ -26,8 +26,9 @@ def rarest_first(items: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     occurrences = items.select("id", *within, F.explode("tokens").alias("token"))
     count = items.agg(F.sum(F.size("tokens"))).first()[0] or 0
     frequencies = occurrences.groupBy(*keys).agg(F.count("*").alias("frequency"))
+    # Spark sizes exploded rows by the files that they come from, and left to itself would broadcast all occurrences.
     ranked = (
-        lookup(occurrences, frequencies, on=keys, spread_by="id", row_count=count)
+        lookup(occurrences, frequencies.hint("merge"), on=keys, spread_by="id", row_count=count)
         .groupBy("id", *within)
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "token"))).alias("tokens"))
     )

@@ -1,6 +1,7 @@
 """Connected components, near-duplicate names and matching across shops."""
 
 import random
+import re
 from collections import defaultdict
 from itertools import combinations, pairwise
 
@@ -124,3 +125,16 @@ def test_matches_agree_with_handles_which_matching_never_sees(spark, large_data_
     matched = reworded_pairs(groups_of(articles.items()))
     alike = [one["handle"].split("-")[:2] == other["handle"].split("-")[:2] for one, other in matched]
     assert sum(alike) >= 0.9 * len(alike) > 0
+
+
+def test_the_words_of_a_catalogue_are_never_broadcast(spark, measure):
+    # The names are made up for the test, each with a word of its own.
+    draw = random.Random(5)
+    crowd = [("z.example", "taza " + "".join(draw.choices("bcdfghjklm", k=12)), 900) for _ in range(200)]
+    products = catalog(spark, [("a.example", "taza zanzibar", 900), ("b.example", "taza zanzibor", 900), *crowd])
+    with measure() as costs:
+        matches = tuples(match_across_shops(products, table(spark, "captures")), "product_id", "article_id")
+    assert matches == [(0, 0), (1, 0)]
+    broadcast = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", "\n".join(costs.plans))
+    assert broadcast
+    assert [columns for columns in broadcast if re.search(r"(tokens?|word|pattern)#", columns)] == []
