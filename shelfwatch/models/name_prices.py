@@ -1,22 +1,16 @@
 """What a product should cost, judging by its name alone: a check on prices that have no history yet."""
 
-from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.concurrency import side_by_side
 from shelfwatch.functions.text import name_key, words
+from shelfwatch.models.ridge import predict_held_out
 from shelfwatch.sources.workspace import materialize
 
 _RIDGE_PENALTY = 0.3
 _MAX_ITERATIONS = 40
-# Words are hashed to this many times as many features, up to a number that bounds the size of the model.
-_FEATURES_PER_WORD = 32
-_MAX_FEATURES = 1 << 22
 # The estimate where there is nothing at all to learn from, and the greatest logarithm that a price can have.
 _UNINFORMED_CENTS = 2000
 _MAX_LOG_CENTS = 44
@@ -31,12 +25,13 @@ class Estimates(NamedTuple):
 
 
 def estimate_prices(products: DataFrame, currency: str = "EUR", folds: int = 3) -> Estimates:
-    """Estimate every price in one currency by a ridge regression of log price on all words of the name, hashed.
+    """Estimate every price in one currency by a ridge regression of log price on all words of the name.
 
     Products are dealt into folds by name, and each fold is scored by a model of the other folds, so no
     estimate has seen the price of its product or of a namesake.
     """
     priced = products.where((F.col("currency") == currency) & (F.col("last_price_cents") > 0)).select(
+        F.monotonically_increasing_id().alias("example"),
         F.col("id").alias("product_id"),
         F.col("last_price_cents").alias("price_cents"),
         F.ln("last_price_cents").alias("label"),
@@ -44,9 +39,7 @@ def estimate_prices(products: DataFrame, currency: str = "EUR", folds: int = 3)
         F.pmod(F.xxhash64(name_key("name")), folds).alias("fold"),
     )
     priced = materialize(priced, "priced-names")
-    examples = _word_hasher(priced).transform(priced)
-    scored = side_by_side(products.sparkSession, *(partial(_score_fold, examples, fold) for fold in range(folds)))
-    predictions = reduce(DataFrame.unionByName, scored)
+    predictions = _score(priced, folds)
 
     median = priced.agg(F.percentile_approx("price_cents", 0.5)).scalar()
     errors = predictions.select(
@@ -55,22 +48,13 @@ def estimate_prices(products: DataFrame, currency: str = "EUR", folds: int = 3)
     return Estimates(predictions, *errors.toDF("model", "median").agg(F.avg("model"), F.avg("median")).first())
 
 
-def _word_hasher(priced: DataFrame) -> HashingTF:
-    """Every word gets a feature, however rare it is, and few words have to share one."""
-    (distinct_words,) = priced.select(F.explode("words")).agg(F.approx_count_distinct("col")).first()
-    features = min(1 << (_FEATURES_PER_WORD * distinct_words).bit_length(), _MAX_FEATURES)
-    return HashingTF(numFeatures=features, binary=True, inputCol="words", outputCol="features")
-
-
-def _score_fold(examples: DataFrame, fold: int) -> DataFrame:
-    training, held_out = examples.where(F.col("fold") != fold), examples.where(F.col("fold") == fold)
-    count, lowest, highest = training.agg(F.count("*"), F.min("price_cents"), F.max("price_cents")).first()
-    if lowest == highest:
-        estimate = F.lit(float(lowest or _UNINFORMED_CENTS))
-    else:
-        model = LinearRegression(
-            regParam=_RIDGE_PENALTY / count, standardization=False, solver="l-bfgs", maxIter=_MAX_ITERATIONS
-        ).fit(training)
-        held_out = model.transform(held_out)
-        estimate = F.exp(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_MAX_LOG_CENTS)))
-    return held_out.select("product_id", "price_cents", estimate.alias("estimated_cents"))
+def _score(priced: DataFrame, folds: int) -> DataFrame:
+    """Only a fold whose training prices differ needs a model. Any other is given the one price that there is."""
+    prices = (F.when(F.col("fold") != fold, F.col("price_cents")) for fold in range(folds))
+    training = priced.agg(*(F.struct(F.min(price), F.max(price), F.avg(F.ln(price))) for price in prices)).first()
+    estimate = F.lit([float(lowest or _UNINFORMED_CENTS) for lowest, _, _ in training])[F.col("fold")]
+    if means := {fold: mean for fold, (lowest, highest, mean) in enumerate(training) if lowest != highest}:
+        priced = priced.join(predict_held_out(priced, means, _RIDGE_PENALTY, _MAX_ITERATIONS).hint("merge"), "example")
+        modelled = F.exp(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_MAX_LOG_CENTS)))
+        estimate = F.when(F.isnull("prediction"), estimate).otherwise(modelled)
+    return priced.select("product_id", "price_cents", estimate.alias("estimated_cents"))

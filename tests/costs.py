@@ -15,6 +15,7 @@ class Costs:
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
     most_rows_read_by_a_task: int = 0
+    most_bytes_returned_by_a_task: int = 0
     plans: list[str] = field(default_factory=list)
 
     def add(self, event: dict) -> None:
@@ -24,6 +25,7 @@ class Costs:
             rows, shuffled = metrics["Input Metrics"]["Records Read"], metrics["Shuffle Write Metrics"]
             self.read_rows += rows
             self.most_rows_read_by_a_task = max(self.most_rows_read_by_a_task, rows)
+            self.most_bytes_returned_by_a_task = max(self.most_bytes_returned_by_a_task, metrics["Result Size"])
             self.shuffled_rows += shuffled["Shuffle Records Written"]
             self.shuffled_bytes += shuffled["Shuffle Bytes Written"]
 
