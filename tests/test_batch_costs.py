@@ -218,3 +218,17 @@ def test_too_many_pages_for_one_broadcast_are_read_in_ranges(spark, awkward_dir,
     expected = [unit for run in scraper.runs for unit in scraper.units(run)]
     assert len(parsed) > 2 and count == len(expected)
     assert_same_rows(records(units.where("stage = 'extract'")), [u for u in expected if u["stage"] == "extract"])
+
+
+def test_adopting_a_large_history_sorts_little_more_than_its_latest_captures(spark, tmp_path, monkeypatch):
+    # Each product's newest time occurs twice, and is not that of its greatest id. The last two rows lack a value.
+    rows = [(n, n % 20, at(hours=n // 20 % 50), n, True, "EUR", SHOP) for n in range(2200)]
+    rows += [(3000, 20, None, 1, True, "EUR", SHOP), (3001, None, at(), 1, True, "EUR", SHOP)]
+    pq.write_table(arrow_table("captures", rows), tmp_path / "captures.parquet")
+    compared, pick = [], storing.latest_captures
+    monkeypatch.setattr(table_set, "LARGE_FOLDER_BYTES", 1)
+    monkeypatch.setattr(storing, "latest_captures", lambda some: compared.append(some.count()) or pick(some))
+    tables = TrackerStore(spark, str(tmp_path)).open()
+    storing.adopt_history(tables)
+    assert tuples(tables.read("latest_captures"), "id") == [(n,) for n in (*range(1980, 2000), 3000, 3001)]
+    assert compared[0] < 100
